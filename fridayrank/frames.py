@@ -8,7 +8,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+def literal_frame(
+    spark: SparkSession, rows: Sequence[tuple], schema: StructType | str
+) -> DataFrame:
     """A frame of the given tuples. Arrow hands them to the JVM, so no Python worker starts."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

@@ -1,6 +1,6 @@
 """Expressions for CSV text held in a column.
 
-``from_csv`` needs one schema for all rows and hides a wrong field count, so it can't judge
+``from_csv`` needs one schema for all rows and hides a wrong field count, so it can't check
 lines whose headers differ from file to file.
 """
 

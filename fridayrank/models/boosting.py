@@ -79,7 +79,7 @@ class Cells:
         n_rows = F.sum("weight")
         mean, mean_square = F.sum("total") / n_rows, F.sum("squares") / n_rows
         explained = F.sum(F.col("total") * F.col("label")) / n_rows
-        variances = [F.greatest(mean_square - part, F.lit(0.0)) for part in (mean * mean, explained)]
+        variances = [F.greatest(mean_square - part, F.lit(0.0)) for part in (mean**2, explained)]
         rows = self.frame.groupBy("data_type").agg(n_rows, mean, *variances).collect()
         return {data_type: Split(*values) for data_type, *values in rows}
 

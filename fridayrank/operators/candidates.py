@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fridayrank.functions.dates import parse_yyyymmdd
@@ -51,10 +51,10 @@ def extreme_picks(scores: DataFrame, n: int) -> DataFrame:
 
 def turnover(signals: DataFrame) -> DataFrame:
     """Per model and date, how tickers and signals differ from exactly one week earlier."""
-    dated = signals.withColumn("day", parse_yyyymmdd(F.col("friday_date")))
-    by_ticker = Window.partitionBy("model_name", "ticker").orderBy("day")
+    change = F.abs(F.col("signal") - _week_before("signal", "model_name", "ticker"))
     weeks = (
-        dated.withColumn("change", F.abs(F.col("signal") - _week_before("signal", by_ticker)))
+        signals.withColumn("day", F.unix_date(parse_yyyymmdd(F.col("friday_date"))))
+        .withColumn("change", change)
         .groupBy("model_name", "friday_date", "day")
         .agg(
             F.count("*").alias("n_tickers"),
@@ -62,7 +62,7 @@ def turnover(signals: DataFrame) -> DataFrame:
             F.avg("change").alias("mean_abs_change"),
         )
     )
-    earlier = _week_before("n_tickers", Window.partitionBy("model_name").orderBy("day"))
+    earlier = _week_before("n_tickers", "model_name")
     dropped = F.coalesce(earlier - F.col("n_common"), F.lit(0)).alias("n_dropped")
     return weeks.select(
         "model_name", "friday_date", "n_tickers", "n_common", dropped, "mean_abs_change"
@@ -116,6 +116,5 @@ def _pair_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             )
 
 
-def _week_before(col: str, series: WindowSpec) -> Column:
-    is_adjacent = F.datediff("day", F.lag("day").over(series)) == 7
-    return F.when(is_adjacent, F.lag(col).over(series))
+def _week_before(col: str, *by: str) -> Column:
+    return F.first(col).over(Window.partitionBy(*by).orderBy("day").rangeBetween(-7, -7))

@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def relabel(df: DataFrame, col: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in ``col`` with their components. A node without one stands for itself."""
     labels = components.select(F.col("node").alias(col), F.col("component").alias("_label"))
-    return df.join(labels, col, "left").withColumn(col, F.coalesce("_label", col)).select(df.columns)
+    labelled = df.join(labels, col, "left")
+    return labelled.withColumn(col, F.coalesce("_label", col)).select(df.columns)
 
 
 def _links(edges: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from fridayrank.storage.scratch import materialize
 def price_snapshot(
     current: DataFrame, universe: DataFrame, ticker_map: DataFrame, start: date = HISTORY_START
 ) -> DataFrame:
-    """Those of the current prices that belong to eligible symbols, as ``trade_date, ticker, price``.
+    """The current prices of the eligible symbols alone, as ``trade_date, ticker, price``.
 
     The ticker is the one that the symbol maps back to. It may be null, and two symbols may
     lead to the same one.

@@ -4,11 +4,11 @@ Every input holds one row per key and date, so a series is bounded by the calend
 often the key was downloaded. Windows count rows, not days, and gaps aren't filled.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fridayrank.functions.numbers import gain_loss, safe_ratio, strength_index
@@ -20,6 +20,8 @@ TRAILING = "trailing"
 BY_TICKER = ("ticker",)
 BY_SYMBOL = ("yahoo",)
 
+_MOVES = ("gain", "loss")
+
 
 def rolling_mean(
     df: DataFrame,
@@ -31,8 +33,9 @@ def rolling_mean(
     output: str | None = None,
 ) -> DataFrame:
     """Add the mean of the last ``n`` rows, this one included; null unless all are present."""
-    series = Window.partitionBy(*by).orderBy(order)
-    return df.withColumn(output or f"{col}_mean", _full_mean(col, series, n))
+    frame = Window.partitionBy(*by).orderBy(order).rowsBetween(1 - n, Window.currentRow)
+    mean = F.when(F.count(col).over(frame) == n, F.sum(col).over(frame) / n)
+    return df.withColumn(output or f"{col}_mean", mean)
 
 
 def price_delta(df: DataFrame, *, by: Sequence[str] = BY_TICKER) -> DataFrame:
@@ -59,12 +62,16 @@ def rsi(
     output: str = "rsi",
 ) -> DataFrame:
     """Add the relative strength index from the plain means of the last ``interval`` changes."""
-    means = {
-        "_up": _full_mean("gain", _series(by), interval),
-        "_down": _full_mean("loss", _series(by), interval),
-    }
-    index = strength_index(F.col("_up"), F.col("_down"))
-    return price_delta(df, by=by).withColumns(means).select(*df.columns, index.alias(output))
+    # A missing change, the first one included, enters as NaN and so voids every mean that holds
+    # it. That saves counting each frame's rows, which would cost as much as the sums.
+    frame = _series(by).rowsBetween(1 - interval, Window.currentRow)
+    changes = price_delta(df, by=by).withColumns(
+        {move: F.coalesce(move, F.lit(math.nan)) for move in _MOVES}
+    )
+    means = changes.withColumns(
+        {move: F.nanvl(F.sum(move).over(frame), F.lit(None)) / interval for move in _MOVES}
+    )
+    return means.select(*df.columns, strength_index(F.col("gain"), F.col("loss")).alias(output))
 
 
 def sma(
@@ -110,43 +117,37 @@ def wilder_rsi(
 ) -> DataFrame:
     """Per key and date, the recursively smoothed ``avg_gain``, ``avg_loss`` and ``rsi``.
 
-    Each average builds on the one before, which no window frame expresses. So each series is
-    packed into an array and smoothed in pandas, many series per Arrow batch.
+    An average starts as the plain mean of the first changes and then builds on the one before,
+    which no window frame expresses. Spark sorts and differences the series; the recursion runs
+    over the sorted rows as they stream by, carrying two numbers from batch to batch.
     """
 
-    @F.pandas_udf("array<double>")
-    def smoothed_rises(histories: pd.Series) -> pd.Series:
-        return histories.map(lambda prices: _smoothed_rises(prices, interval))
-
-    series = df.groupBy(*by).agg(
-        F.sort_array(F.collect_list(F.struct("trade_date", "price"))).alias("_rows")
-    )
-    prices = F.col("_rows.price")
-    smoothed = series.select(
-        *by,
-        F.col("_rows.trade_date").alias("trade_date"),
-        smoothed_rises(prices).alias("avg_gain"),
-        smoothed_rises(F.transform(prices, lambda price: -price)).alias("avg_loss"),
+    def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = dict.fromkeys(_MOVES, 0.0)
+        for batch in batches:
+            change_nos = batch["change_no"].to_numpy().tolist()
+            for move in _MOVES:
+                average, averages, sizes = carried[move], [], batch[move].to_numpy().tolist()
+                for change_no, size in zip(change_nos, sizes, strict=True):
+                    if change_no > interval:
+                        average = ((interval - 1) * average + size) / interval
+                    else:
+                        average = average + size / interval if change_no else 0.0
+                    averages.append(average)
+                carried[move] = average
+                column = pa.array(averages, pa.float64())
+                batch = batch.set_column(batch.schema.get_field_index(move), move, column)
+            yield batch
+
+    changes = price_delta(df.withColumn("change_no", F.row_number().over(_series(by)) - 1), by=by)
+    changes = changes.select(*by, "trade_date", "change_no", *_MOVES).fillna(0.0, _MOVES)
+    smoothed = changes.sortWithinPartitions(*by, "trade_date").mapInArrow(smooth, changes.schema)
+    gain, loss = (F.when(F.col("change_no") >= interval, F.col(move)) for move in _MOVES)
+    index = 100 * safe_ratio(gain, gain + loss)
+    return smoothed.select(
+        *by, "trade_date", gain.alias("avg_gain"), loss.alias("avg_loss"), index.alias("rsi")
     )
-    rows = smoothed.select(*by, F.inline(F.arrays_zip("trade_date", "avg_gain", "avg_loss")))
-    gain, loss = F.col("avg_gain"), F.col("avg_loss")
-    return rows.withColumn("rsi", 100 * safe_ratio(gain, gain + loss))
-
-
-def _smoothed_rises(prices: np.ndarray, interval: int) -> np.ndarray:
-    """The recursive average of a series' rises, seeded with the plain mean of the first ones."""
-    averages = np.full(len(prices), np.nan)
-    if len(prices) > interval:
-        rises = np.diff(prices).clip(min=0)
-        seeded = pd.Series(np.append(rises[:interval].mean(), rises[interval:]))
-        averages[interval:] = seeded.ewm(alpha=1 / interval, adjust=False).mean()
-    return averages
 
 
 def _series(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy("trade_date")
-
-
-def _full_mean(col: str, series: WindowSpec, n: int) -> Column:
-    frame = series.rowsBetween(1 - n, Window.currentRow)
-    return F.when(F.count(col).over(frame) == n, F.sum(col).over(frame) / n)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fridayrank.functions.dates import utc_date
-from fridayrank.functions.numbers import finite_or_null, is_finite
+from fridayrank.functions.numbers import finite_or_null
+from fridayrank.operators.panel import drop_incomplete
 from fridayrank.settings import LATE_AFTER_DAYS
 
 PRICE_KEY = ("yahoo", "trade_date")
@@ -16,7 +17,7 @@ PRICE_KEY = ("yahoo", "trade_date")
 
 def priced_rows(log: DataFrame) -> DataFrame:
     """The rows that carry a price. Zero and negative prices do."""
-    return log.where(is_finite(F.col("adj_close")))
+    return drop_incomplete(log, [*PRICE_KEY, "adj_close"])
 
 
 def current_prices(log: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def is_late(fetched_at: Column) -> Column:
 
 
 def feed_quality(log: DataFrame) -> DataFrame:
-    """Per symbol, counts of repeats, missing values, revisions and late dates, and the worst gap."""
+    """Per symbol, the repeats, missing values, revisions, late dates and longest gap."""
     price = F.col("price")
     downloads = log.groupBy(*PRICE_KEY, "fetched_at").agg(
         F.count("*").alias("copies"), F.max(finite_or_null(F.col("adj_close"))).alias("price")

@@ -31,7 +31,8 @@ def outages(failed: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
         F.min(moment).alias("first"), F.max(moment).alias("last")
     )
     in_order = Window.partitionBy("error_kind").orderBy("slot")
-    numbered = slots.withColumn("is_new", F.col("first") - F.lag("last").over(in_order) > gap).select(
+    is_new = F.col("first") - F.lag("last").over(in_order) > gap
+    numbered = slots.withColumn("is_new", is_new).select(
         "error_kind", "slot", F.count_if("is_new").over(in_order).alias("outage_no")
     )
     return (

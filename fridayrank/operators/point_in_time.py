@@ -21,10 +21,10 @@ MAX_AGE_DAYS = 14
 
 
 def friday_prices(prices: DataFrame, run_date: date, max_age_days: int = MAX_AGE_DAYS) -> DataFrame:
-    """Each symbol's latest price on or before every Friday through the live one, if fresh enough."""
+    """Each symbol's latest price as of every Friday through the live one, if fresh enough."""
     day, friday = F.col("trade_date"), F.col("friday")
     next_day = F.lead(day).over(Window.partitionBy("yahoo").orderBy(day))
-    valid_to = F.least(F.date_sub(next_day, 1), F.date_add(day, max_age_days), live_friday(run_date))
+    valid_to = F.least(next_day - 1, day + max_age_days, live_friday(run_date))
     served = prices.withColumn("valid_to", valid_to).withColumn(
         "friday", _each_friday(next_friday(day), F.col("valid_to"))
     )

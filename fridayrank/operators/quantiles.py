@@ -38,7 +38,7 @@ def quantile_bucket(
     cuts = _cuts_from_arrays(df.where(~is_crowded), cols, q, date)
     if crowded:
         cuts = cuts.unionByName(_cuts_from_positions(df.where(is_crowded), cols, q, date))
-    buckets = [_bucket(F.col(col), F.col(f"{col}_cuts"), q).alias(f"{col}_quintile") for col in cols]
+    buckets = [_bucket(col, q).alias(f"{col}_quintile") for col in cols]
     # One row per calendar date, however many tickers there are.
     return df.join(F.broadcast(cuts), date, "left").select(*df.columns, *buckets)
 
@@ -98,6 +98,7 @@ def _cuts(value_at: Callable[[Column], Column], size: Column, q: int) -> Column:
     return F.when(below[0] < below[q], F.array(*cuts))
 
 
-def _bucket(value: Column, cuts: Column, q: int) -> Column:
+def _bucket(col: str, q: int) -> Column:
+    value, cuts = F.col(col), F.col(f"{col}_cuts")
     passed = sum(F.when(value > cuts[index], 1).otherwise(0) for index in range(q - 1))
     return F.when(value.isNotNull() & cuts.isNotNull(), passed).cast("float")

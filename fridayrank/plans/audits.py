@@ -33,7 +33,8 @@ def trend_series_health(
 ) -> DataFrame:
     """Find the search series that are missing, too short, incomplete or stale."""
     inputs = Inputs(spark, input_dir)
-    return series_health(common.search_terms(inputs), common.trend_weeks(inputs, run_date), run_date)
+    weeks = common.trend_weeks(inputs, run_date)
+    return series_health(common.search_terms(inputs), weeks, run_date)
 
 
 def target_distribution(spark: SparkSession, input_dir: str) -> DataFrame:

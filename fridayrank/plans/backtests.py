@@ -74,8 +74,7 @@ def walk_forward_backtest(
     if not folds:
         schema = "friday_date int, fold int, past_rows bigint, n_rows bigint, score double"
         return literal_frame(spark, [], schema)
-    predictions = union_panels(*folds).select(*LABEL_KEY, "fold", "past_rows", "target", "prediction")
-    scores = era_scores(predictions, by=["fold", "past_rows"])
+    scores = era_scores(union_panels(*folds), by=["fold", "past_rows"])
     return scores.select("friday_date", "fold", "past_rows", "n_rows", "score")
 
 

@@ -103,7 +103,7 @@ def model_pair_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def greedy_model_blend(spark: SparkSession, input_dir: str, *, rounds: int = 10) -> DataFrame:
-    """Build an ensemble, each time adding the model that best fits the blend to the train labels."""
+    """Build an ensemble, each time adding the model that most improves its train score."""
     inputs = Inputs(spark, input_dir)
     signals = candidate_signals(inputs["candidate_scores"].distinct())
     picks = greedy_blend(signals, split_labels(inputs.targets), rounds)

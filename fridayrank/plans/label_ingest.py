@@ -40,5 +40,5 @@ def target_upsert(
     if not labels.exists():
         labels.replace(distinct_labels(inputs.targets).withColumn("merge_action", F.lit(KEPT)))
     incoming = materialize(newest_labels(parse_label_files(inputs["target_files"])))
-    labels.merge(changed_labels(incoming, labels.read().where(labels.range_of(incoming))))
+    labels.merge(changed_labels(incoming, labels.read_around(incoming)))
     return labels.read()

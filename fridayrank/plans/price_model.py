@@ -1,4 +1,4 @@
-"""Jobs that fit, apply and judge the price model. Without train rows each returns no rows."""
+"""Jobs that fit, apply and evaluate the price model. Without train rows each returns no rows."""
 
 from datetime import date
 
@@ -51,7 +51,7 @@ def price_model_train(
     output_dir: str | None = None,
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
-    """Fit boosted trees to the 12 lag features, save ``price_model``, and report each split's error.
+    """Fit boosted trees to the 12 lag features, save ``price_model``, and report its errors.
 
     ``baseline_rmse`` is the error of always predicting the mean train target.
     """
@@ -149,7 +149,8 @@ def price_trend_model(
     means = trend.groupBy(*LABEL_KEY).agg(F.avg("signal").alias("trend_signal"))
     joined = join_large(common.training_rows(inputs), means, LABEL_KEY, "left")
     level = F.ceil(F.col("trend_signal") * TREND_LEVELS)
-    rows = materialize(joined.fillna(NEUTRAL_SIGNAL, "trend_signal").withColumn("trend_level", level))
+    filled = joined.fillna(NEUTRAL_SIGNAL, "trend_signal")
+    rows = materialize(filled.withColumn("trend_level", level))
     model = train_model(Cells.from_rows(rows, [*FEATURES, "trend_level"]), boosting)
     return predict(model, select_split(rows, VALIDATION), keep=("trend_signal", "target"))
 
@@ -163,7 +164,8 @@ def labelled_and_live_rows(prices: DataFrame, targets: DataFrame, run_date: date
     """The features of a snapshot's train, validation and live rows, told apart by ``data_type``."""
     fridays = common.friday_features(prices)
     labelled = select_split(training_set(fridays, targets), *SPLITS)
-    return fill_live_defaults(union_validation_live(labelled, live_slice(fridays, run_date)), run_date)
+    rows = union_validation_live(labelled, live_slice(fridays, run_date))
+    return fill_live_defaults(rows, run_date)
 
 
 def fit_and_predict(rows: DataFrame, boosting: Boosting) -> DataFrame:
@@ -183,4 +185,5 @@ def predict(
 def evaluate(predictions: DataFrame, folder: str) -> DataFrame:
     """Write each era's score and curves to ``era_scores``, and return the metrics per split."""
     curves = score_curves(era_scores(select_split(predictions, *SPLITS)))
-    return evaluation_report(Table(predictions.sparkSession, f"{folder}/era_scores").replace(curves))
+    table = Table(predictions.sparkSession, f"{folder}/era_scores")
+    return evaluation_report(table.replace(curves))

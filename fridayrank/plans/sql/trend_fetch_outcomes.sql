@@ -8,7 +8,8 @@ WITH topics AS (
     GROUP BY trend_topics
 ),
 terms AS (
-    SELECT *, ticker IN (SELECT ticker FROM trend_cache WHERE run_date = DATE '2021-06-08') AS cached
+    SELECT *, ticker IN (SELECT ticker FROM trend_cache WHERE run_date = DATE '2021-06-08')
+                  AS cached
     FROM search_terms_resolve
 )
 SELECT ticker, trend_topics,

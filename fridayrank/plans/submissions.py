@@ -22,7 +22,7 @@ from fridayrank.plans.trend_ingest import trend_ingest_resume
 from fridayrank.settings import DEFAULT_RUN_DATE, DENIED_SEARCH_WORDS
 from fridayrank.sources.inputs import Inputs
 from fridayrank.sources.sinks import write_submission
-from fridayrank.storage.scratch import output_folder
+from fridayrank.storage.scratch import materialize, output_folder
 from fridayrank.storage.table import Table
 
 
@@ -42,7 +42,7 @@ def price_signal_submission(
     folder = output_folder(spark, output_dir)
     prices = price_snapshot_export(spark, input_dir, output_dir=folder)
     rows = labelled_and_live_rows(prices, Inputs(spark, input_dir).targets, run_date)
-    predictions = fit_and_predict(rows, boosting)
+    predictions = materialize(fit_and_predict(rows, boosting))
     Table(spark, f"{folder}/price_metrics").replace(evaluate(predictions, folder))
     submission = price_signal(predictions)
     write_submission(submission, submission_path(folder, "price"))

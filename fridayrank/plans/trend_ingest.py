@@ -74,8 +74,8 @@ def trend_fetch_outcomes(
 ) -> DataFrame:
     """Account for every term of a run: cached, fetched, empty or exhausted, and the attempts."""
     inputs = Inputs(spark, input_dir)
-    cached_tickers = inputs.trend_cache(run_date).select("ticker", F.lit(True).alias("is_cached"))
-    terms = materialize(common.search_terms(inputs).join(cached_tickers.distinct(), "ticker", "left"))
+    saved = inputs.trend_cache(run_date).select("ticker", F.lit(True).alias("is_cached"))
+    terms = materialize(common.search_terms(inputs).join(saved.distinct(), "ticker", "left"))
     pending = terms.where(F.col("is_cached").isNull())
     answers = materialize(recorded_answers(pending, inputs["trend_responses"]))
     cached = terms.where("is_cached").select(

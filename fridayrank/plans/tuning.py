@@ -95,12 +95,14 @@ def feature_subset_search(
         return literal_frame(spark, [], schema)
     trials = list(backward_elimination(cells, boosting))
     scores = _mean_era_scores([trial.model for trial in trials], select_split(rows, VALIDATION))
-    as_good = [step for step, score in enumerate(scores) if score is None or score >= scores[0] - slack]
+    chosen = max(
+        step for step, score in enumerate(scores) if score is None or score >= scores[0] - slack
+    )
     report = []
     for step, (trial, score) in enumerate(zip(trials, scores, strict=True)):
         names = [name for name, _ in importances(trial.model)]
         errors = [trial.rmse[split] for split in SPLITS]
-        report.append((len(names), " ".join(names), names[-1], *errors, score, step == as_good[-1]))
+        report.append((len(names), " ".join(names), names[-1], *errors, score, step == chosen))
     return literal_frame(spark, report, schema)
 
 

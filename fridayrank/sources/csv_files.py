@@ -1,5 +1,7 @@
 """CSV files with a header, written and read so that text comes back exactly as it was."""
 
+import csv
+import io
 from collections.abc import Sequence
 from posixpath import dirname
 
@@ -72,9 +74,11 @@ def write_single_csv(df: DataFrame, path: str) -> None:
         df.write.options(**_DIALECT).csv(folder)
         pieces = sorted(files.names(folder), key=lambda name: int(name.split("-")[1]))
         files.write_text(f"{folder}/header", _header_line(df.columns))
-        files.publish(files.concatenate([f"{folder}/{name}" for name in ("header", *pieces)]), path)
+        files.concatenate([f"{folder}/{name}" for name in ("header", *pieces)], f"{folder}/whole")
+        files.publish(f"{folder}/whole", path)
 
 
 def _header_line(names: Sequence[str]) -> str:
-    quoted = [name if name.isidentifier() else '"' + name.replace('"', '""') + '"' for name in names]
-    return ",".join(quoted) + "\n"
+    line = io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(names)
+    return line.getvalue()

@@ -38,7 +38,8 @@ def parse_label_files(files: DataFrame) -> DataFrame:
 def newest_labels(lines: DataFrame) -> DataFrame:
     """Per ticker and date, the ok line that came last: by receipt, then file, then line."""
     arrival = F.struct("received_at", "file_id", "line_no", "data_type", "target")
-    newest = lines.where(F.col("status") == OK).groupBy(*LABEL_KEY).agg(F.max(arrival).alias("line"))
+    valid = lines.where(F.col("status") == OK)
+    newest = valid.groupBy(*LABEL_KEY).agg(F.max(arrival).alias("line"))
     return newest.select(*LABEL_KEY, "line.data_type", "line.target")
 
 
@@ -64,12 +65,12 @@ def _layout(header: Column) -> Column:
 
 def _status() -> Column:
     fields, day = F.col("fields"), F.col("friday_date")
-    is_date = day.rlike(_DATE) & F.regexp_replace(day, _DATE, "$1-$2-$3").try_cast("date").isNotNull()
+    parsed_day = F.regexp_replace(day, _DATE, "$1-$2-$3").try_cast("date")
     return (
         F.when(F.col("layout").isNull(), "bad_header")
         .when(fields.isNull() | (F.size(fields) != F.col("layout.width")), "bad_shape")
         .when(F.col("ticker") == "", "bad_ticker")
-        .when(~is_date, "bad_date")
+        .when(~day.rlike(_DATE) | parsed_day.isNull(), "bad_date")
         .when(~F.col("data_type").isin(*SPLITS), "bad_split")
         .when(~F.col("target").rlike(_FROM_ZERO_TO_ONE), "bad_target")
         .otherwise(OK)

@@ -112,7 +112,8 @@ def fetch_outcomes(terms: DataFrame, answers: DataFrame) -> DataFrame:
     """Per term, whether it was ``fetched``, came back ``empty`` or was ``exhausted``."""
     weeks = F.array_distinct(F.array_compact(F.col("points.week_start")))
     n_weeks = F.coalesce(F.array_size(weeks), F.lit(0))
-    outcome = F.when(~F.col("succeeded"), "exhausted").when(n_weeks > 0, "fetched").otherwise("empty")
+    succeeded = F.col("succeeded")
+    outcome = F.when(~succeeded, "exhausted").when(n_weeks > 0, "fetched").otherwise("empty")
     topics = answers.select(
         "trend_topics", outcome.alias("outcome"), "attempts", n_weeks.alias("n_weeks"), "last_error"
     )

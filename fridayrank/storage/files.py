@@ -37,24 +37,22 @@ class Files:
         with closing(self._fs.create(self._path(path), False)) as stream:
             stream.write(text.encode())
 
-    def concatenate(self, pieces: Sequence[str]) -> str:
-        """Join files of one folder end to end and return the path of the result.
+    def concatenate(self, pieces: Sequence[str], path: str) -> None:
+        """Join files end to end into a new file in the same folder.
 
         HDFS does this by relinking blocks. Elsewhere the bytes are streamed through a buffer.
         """
-        first, *rest = [self._path(piece) for piece in pieces]
-        rest = [piece for piece in rest if self._fs.getFileStatus(piece).getLen() > 0]
-        if not rest:
-            return pieces[0]
-        if self._fs.hasPathCapability(first, "fs.capability.paths.concat"):
-            self._fs.concat(first, self._java_array(self._path, rest))
-            return pieces[0]
-        joined = f"{pieces[0]}.joined"
-        with closing(self._fs.create(self._path(joined), False)) as target:
-            for piece in (first, *rest):
-                with closing(self._fs.open(piece)) as source:
-                    self._hadoop.io.IOUtils.copyBytes(source, target, _COPY_BUFFER_BYTES)
-        return joined
+        target = self._path(path)
+        sources = [self._path(piece) for piece in pieces]
+        sources = [source for source in sources if self._fs.getFileStatus(source).getLen() > 0]
+        if self._fs.hasPathCapability(target, "fs.capability.paths.concat"):
+            self.write_text(path, "")
+            self._fs.concat(target, self._java_array(self._path, sources))
+            return
+        with closing(self._fs.create(target, False)) as output:
+            for source in sources:
+                with closing(self._fs.open(source)) as stream:
+                    self._hadoop.io.IOUtils.copyBytes(stream, output, _COPY_BUFFER_BYTES)
 
     def publish(self, finished: str, path: str) -> None:
         """Rename a finished file to its final name, in place of an earlier edition."""

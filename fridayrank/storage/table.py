@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,10 +54,10 @@ class Table:
         full, changes = self._scan(folders[0]), self._newest_changes(folders[1:])
         return full.join(changes, self.keys, "left_anti").unionByName(changes).select(full.columns)
 
-    def range_of(self, rows: DataFrame) -> Column:
-        """A filter for the stored rows within the ``cluster_by`` values that ``rows`` span."""
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows within the range of ``cluster_by`` values that ``rows`` span."""
         low, high = rows.agg(F.min(self._cluster_by), F.max(self._cluster_by)).first()
-        return F.col(self._cluster_by).between(low, high)
+        return self.read().where(F.col(self._cluster_by).between(low, high))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""

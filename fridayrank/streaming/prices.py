@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from fridayrank.functions.dates import utc_hour
 from fridayrank.functions.numbers import is_finite
 from fridayrank.operators.indicators import BY_SYMBOL, rsi
-from fridayrank.operators.joins import join_large
 from fridayrank.operators.logs import PRICE_KEY, current_prices, is_late, priced_rows
 from fridayrank.operators.merges import changed_rows, with_stored
 from fridayrank.operators.panel import last_rows
@@ -36,8 +35,7 @@ class CurrentPrices:
         stored = F.col("stored")
         is_newer = stored.isNull() | (F.col("fetched_at") > stored["fetched_at"])
         came_earlier = F.col("first_fetched_at") < stored["first_fetched_at"]
-        nearby = self.table.read().where(self.table.range_of(batch))
-        matched = with_stored(incoming, nearby, PRICE_KEY)
+        matched = with_stored(incoming, self.table.read_around(batch), PRICE_KEY)
         changes = matched.where(is_newer | came_earlier).select(
             *PRICE_KEY,
             F.when(is_newer, F.col("adj_close")).otherwise(stored["adj_close"]).alias("adj_close"),
@@ -91,18 +89,14 @@ class LatestRsi:
 
 
 class FeedMonitor:
-    """Per UTC hour of download, the distinct rows and how many were missing or late."""
+    """Per UTC hour of download, the distinct rows and how many were missing or late.
+
+    A repeat may come in any later batch. So all arrivals are logged, and a batch counts afresh
+    the hours that it touches instead of adding to them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.seen = Table(
-            spark,
-            f"{folder}/seen",
-            schema=(
-                "yahoo string, trade_date date, fetched_at timestamp, "
-                "fetched_hour bigint, is_missing boolean"
-            ),
-            cluster_by="fetched_hour",
-        )
+        self.arrivals = Table(spark, f"{folder}/arrivals", cluster_by="fetched_hour")
         self.hours = Table(
             spark,
             f"{folder}/hours",
@@ -120,15 +114,13 @@ class FeedMonitor:
             F.unix_seconds(utc_hour(F.col("fetched_at"))).alias("fetched_hour"),
             (~is_finite(F.col("adj_close"))).alias("is_missing"),
         )
+        self.arrivals.merge(rows)
         # One row per clock hour, however many downloads there are.
-        touched = F.broadcast(rows.select("fetched_hour").distinct())
-        nearby = self.seen.range_of(rows)
-        earlier = self.seen.read().where(nearby)
-        self.seen.merge(join_large(rows.distinct(), earlier, rows.columns, "left_anti"))
-        # Counting the touched hours afresh, rather than adding to them, makes a replay harmless.
-        counted = self.seen.read().where(nearby).join(touched, "fetched_hour", "left_semi")
+        hours = F.broadcast(rows.select("fetched_hour").distinct())
+        nearby = self.arrivals.read_around(rows)
+        touched = nearby.join(hours, "fetched_hour", "left_semi").distinct()
         self.hours.merge(
-            counted.groupBy(F.timestamp_seconds("fetched_hour").alias("hour_start")).agg(
+            touched.groupBy(F.timestamp_seconds("fetched_hour").alias("hour_start")).agg(
                 F.count("*").alias("n_rows"),
                 F.count_if("is_missing").alias("missing_rows"),
                 F.count_if(is_late(F.col("fetched_at"))).alias("late_rows"),

@@ -4,6 +4,7 @@ import math
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fridayrank.sources.inputs import Inputs
@@ -24,18 +25,23 @@ class View(Protocol):
         """The result as it stands."""
 
 
-def read_stream(inputs: Inputs, name: str, folder: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def read_stream(
+    inputs: Inputs, name: str, folder: str, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
     """Stream the named table so that what it holds now arrives in about ``batches`` batches.
 
     A Parquet folder is watched where it lies, and files added later are picked up. A table in
-    a single file is first dealt out, once, to several files under the job's ``folder``.
+    a single file is first cut by time, once, into several files under the job's ``folder``.
     """
     spark, source = inputs.spark, inputs.path(name)
     if source.endswith(".csv") or not Files(spark, source).is_folder(source):
         landing = Table(spark, f"{folder}/landing/{name}")
         if not landing.exists():
             rows = inputs[name]
-            landing.replace(rows.repartition(batches * max(rows.rdd.getNumPartitions(), 1)))
+            arrival = "fetched_at" if "fetched_at" in rows.columns else "friday_date"
+            pieces = batches * spark.sparkContext.defaultParallelism
+            # The hash lets a single moment that holds many rows span several files.
+            landing.replace(rows.repartitionByRange(pieces, arrival, F.xxhash64(*rows.columns)))
         source = landing.versions.latest()
     n_files = len(spark.read.schema(SCHEMAS[name]).parquet(source).inputFiles())
     reader = spark.readStream.schema(SCHEMAS[name])

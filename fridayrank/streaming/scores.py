@@ -3,10 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fridayrank.operators.candidates import MODEL_SPLIT, candidate_era_scores, finite_scores
-from fridayrank.operators.joins import join_large
-from fridayrank.operators.labels import LABEL_KEY, split_labels
-from fridayrank.sources.schemas import SCHEMAS
+from fridayrank.operators.candidates import MODEL_SPLIT, candidate_era_scores
 from fridayrank.storage.table import Table
 
 
@@ -18,40 +15,28 @@ def predictions_and_labels(predictions: DataFrame, labels: DataFrame) -> DataFra
 class EraScores:
     """Each model's score per split and era.
 
-    One new row shifts every rank of its era, so both sides are kept, and a batch scores again
-    exactly the dates that it touches.
+    One new row shifts every rank of its era. So all arrivals are logged, repeats included, and
+    a batch scores afresh exactly the dates that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.predictions = Table(
-            spark,
-            f"{folder}/predictions",
-            schema=SCHEMAS["candidate_scores"],
-            cluster_by="friday_date",
-        )
-        self.labels = Table(
-            spark, f"{folder}/labels", schema=SCHEMAS["targets"], cluster_by="friday_date"
-        )
+        self.arrivals = Table(spark, f"{folder}/arrivals", cluster_by="friday_date")
         self.scores = Table(
             spark,
             f"{folder}/scores",
             keys=[*MODEL_SPLIT, "friday_date"],
-            schema="model_name string, data_type string, friday_date int, n_rows bigint, score double",
+            schema=(
+                "model_name string, data_type string, friday_date int, n_rows bigint, score double"
+            ),
         )
 
     def update(self, batch: DataFrame) -> None:
+        self.arrivals.merge(batch)
         # One value per calendar date.
         dates = [date for (date,) in batch.select("friday_date").distinct().collect()]
-
-        def touched(table: Table) -> DataFrame:
-            return table.read().where(F.col("friday_date").isin(dates))
-
-        stored = touched(self.predictions)
-        predictions = finite_scores(batch.select(stored.columns))
-        self.predictions.merge(join_large(predictions, stored, stored.columns, "left_anti"))
-        labels = split_labels(batch)
-        self.labels.merge(join_large(labels, touched(self.labels), LABEL_KEY, "left_anti"))
-        self.scores.merge(candidate_era_scores(touched(self.predictions), touched(self.labels)))
+        touched = self.arrivals.read().where(F.col("friday_date").isin(dates))
+        predictions = touched.drop("data_type", "target")
+        self.scores.merge(candidate_era_scores(predictions, targets=touched))
 
     def read(self) -> DataFrame:
         return self.scores.read()

@@ -114,10 +114,9 @@ class FetchOutages:
         is_affected = F.col("last_at") >= F.timestamp_micros(F.lit(earliest)) - MAX_GAP
         first_affected = F.least(F.unix_micros(F.min("first_at")), F.lit(earliest))
         since = F.timestamp_micros(F.lit(stored.where(is_affected).agg(first_affected).first()[0]))
-        recent = self.failures.read().where((F.col("fetched_on") >= utc_date(since)) & (moment >= since))
-        self.outages.replace(
-            stored.where(~is_affected).unionByName(outages(recent).where(is_affected))
-        )
+        recent_days = self.failures.read().where(F.col("fetched_on") >= utc_date(since))
+        redone = outages(recent_days.where(moment >= since)).where(is_affected)
+        self.outages.replace(stored.where(~is_affected).unionByName(redone))
 
     def read(self) -> DataFrame:
         return self.outages.read()

@@ -39,8 +39,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def assert_matches_sql(df: DataFrame, sql: str, input_dir: str | Path) -> None:
-    """The frame holds what the statement returns."""
-    assert_same_table(df.toArrow(), run_sql(sql, input_dir))
+    """The frame holds what the statement returns, and that is not nothing."""
+    expected = run_sql(sql, input_dir)
+    assert expected.num_rows > 0
+    assert_same_table(df.toArrow(), expected)
 
 
 def assert_rows(df: DataFrame, expected: list[tuple]) -> None:

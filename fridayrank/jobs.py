@@ -1,103 +1,19 @@
 """Every job that runs from an input folder alone, by name."""
 
-from fridayrank.plans import (
-    audits,
-    backtests,
-    candidates,
-    estimates,
-    features,
-    label_ingest,
-    listings,
-    price_ingest,
-    price_model,
-    series,
-    streams,
-    submissions,
-    trend_ingest,
-    tuning,
-    weekly,
-)
+from collections.abc import Callable
+from importlib import import_module
+from pkgutil import iter_modules
 
-_JOBS = (
-    weekly.weekly_run,
-    submissions.price_signal_submission,
-    submissions.trend_signal_submission,
-    submissions.trend_submission_after_restart,
-    submissions.price_trend_blend,
-    listings.eligible_symbols,
-    listings.symbol_batches,
-    listings.search_terms_resolve,
-    listings.ticker_map_conflicts,
-    listings.symbol_identity_groups,
-    price_ingest.price_batch_ingest,
-    price_ingest.price_fields_unpivot,
-    price_ingest.price_symbols_to_refetch,
-    price_ingest.price_history_upsert,
-    trend_ingest.trend_ingest_resume,
-    trend_ingest.trend_fetch_outcomes,
-    label_ingest.target_files_load,
-    label_ingest.target_upsert,
-    series.price_changes,
-    series.price_rsi,
-    series.smoothed_rsi,
-    series.price_moving_averages,
-    series.rsi_quintiles,
-    series.friday_asof_prices,
-    series.point_in_time_rsi,
-    series.latest_rows_per_symbol,
-    series.sorted_panel_ends,
-    series.trend_deviation,
-    features.price_snapshot_export,
-    features.price_cross_sections,
-    features.price_feature_panel,
-    features.trailing_feature_panel,
-    features.feature_panel_refresh,
-    features.ticker_feature_history,
-    features.live_feature_slice,
-    features.training_set_build,
-    price_model.price_model_train,
-    price_model.price_model_predictions,
-    price_model.price_model_evaluation,
-    price_model.price_model_era_curves,
-    price_model.price_prediction_histogram,
-    price_model.feature_importance,
-    price_model.price_trend_model,
-    tuning.validation_curve,
-    tuning.model_depth_search,
-    tuning.feature_subset_search,
-    backtests.feature_era_scores,
-    backtests.quintile_target_profile,
-    backtests.rsi_interval_sweep,
-    backtests.walk_forward_backtest,
-    backtests.trend_signal_backtest,
-    backtests.trend_window_sweep,
-    candidates.candidate_percentile_ranks,
-    candidates.era_scores,
-    candidates.era_score_report,
-    candidates.era_score_curves,
-    candidates.signal_histogram,
-    candidates.submission_validation,
-    candidates.top_bottom_picks,
-    candidates.signal_turnover,
-    candidates.model_pair_correlation,
-    candidates.greedy_model_blend,
-    audits.price_feed_quality,
-    audits.trend_series_health,
-    audits.target_distribution,
-    audits.coverage_counts,
-    audits.era_sizes,
-    audits.universe_dropout_reasons,
-    audits.lookahead_audit,
-    estimates.approx_rsi_quintile_edges,
-    estimates.approx_return_quantiles,
-    estimates.approx_signal_ranks,
-    estimates.approx_symbol_coverage,
-    streams.stream_current_prices,
-    streams.stream_rsi,
-    streams.stream_feed_monitor,
-    streams.stream_live_trend_signal,
-    streams.stream_fetch_outages,
-    streams.stream_era_scores,
-)
+from pyspark.sql import DataFrame
 
-JOBS = {job.__name__: job for job in _JOBS}
+from fridayrank import plans
+from fridayrank.plans.registry import registered
+
+
+def _discover() -> dict[str, Callable[..., DataFrame]]:
+    for module in iter_modules(plans.__path__, f"{plans.__name__}."):
+        import_module(module.name)
+    return dict(sorted(registered.items()))
+
+
+JOBS = _discover()

@@ -98,7 +98,9 @@ def union_panels(*dfs: DataFrame) -> DataFrame:
 
 
 def _leading_rows(df: DataFrame, order: Sequence[Column], n: int, by: Sequence[str]) -> DataFrame:
-    # Spark applies the limit in every task before the shuffle, so a hot group stays small.
+    # Either way Spark applies the limit in every task before the shuffle.
+    if not by:
+        place = (F.monotonically_increasing_id() + 1).cast("int")
+        return df.orderBy(*order).limit(n).withColumn("place", place)
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    candidates = df if by else df.orderBy(*order).limit(n)
-    return candidates.withColumn("place", place).where(F.col("place") <= n)
+    return df.withColumn("place", place).where(F.col("place") <= n)

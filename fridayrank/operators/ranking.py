@@ -23,6 +23,8 @@ def with_position(df: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFr
 
     ``order`` must tell apart all rows of a group that differ.
     """
+    if not by:
+        return with_position(df.withColumn("_all", F.lit(0)), order, ["_all"]).drop("_all")
     rows = materialize(_sorted_slices(df, order, by))
     keys = [*by, "_slice"]
     slices = rows.groupBy(*keys).agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fridayrank.operators.components import connected_components, relabel
-from fridayrank.operators.joins import join_hot
+from fridayrank.operators.joins import join_hot, join_large
 from fridayrank.operators.ranking import with_position
 from fridayrank.settings import SYMBOLS_PER_REQUEST
 from fridayrank.storage.scratch import materialize
@@ -46,7 +46,7 @@ def map_trend_ticker(trends: DataFrame, ticker_map: DataFrame, *, strict: bool =
     """
     if strict and (unknown := unknown_tickers(trends, ticker_map).first()):
         raise LookupError(f"The symbol map has no row for the ticker {unknown.ticker!r}")
-    return trends.join(lookup(ticker_map, "from_short"), "ticker")
+    return join_large(trends, lookup(ticker_map, "from_short"), ["ticker"])
 
 
 def unknown_tickers(trends: DataFrame, ticker_map: DataFrame) -> DataFrame:

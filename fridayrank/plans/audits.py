@@ -18,16 +18,19 @@ from fridayrank.operators.summaries import distinct_counts, row_counts, value_co
 from fridayrank.operators.symbols import lookup, map_universe_to_vendor
 from fridayrank.operators.trends import series_health
 from fridayrank.plans import common
+from fridayrank.plans.registry import job
 from fridayrank.settings import DEFAULT_RUN_DATE, ERA_THRESHOLD, FEATURES, TRAIN, VALIDATION
 from fridayrank.sources.inputs import Inputs
 from fridayrank.storage.scratch import materialize
 
 
+@job
 def price_feed_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Audit the price log per symbol for repeats, missing values, revisions, delays and gaps."""
     return feed_quality(Inputs(spark, input_dir)["prices_raw"])
 
 
+@job
 def trend_series_health(
     spark: SparkSession, input_dir: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -37,6 +40,7 @@ def trend_series_health(
     return series_health(common.search_terms(inputs), weeks, run_date)
 
 
+@job
 def target_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count how often each label value occurs, overall and per split, most frequent first."""
     return value_counts(
@@ -47,6 +51,7 @@ def target_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def coverage_counts(
     spark: SparkSession, input_dir: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -66,6 +71,7 @@ def coverage_counts(
     )
 
 
+@job
 def era_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show per label date how many rows survive each step, and whether the era is kept."""
     inputs = Inputs(spark, input_dir)
@@ -81,6 +87,7 @@ def era_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
     return sizes.withColumn("kept", kept)
 
 
+@job
 def universe_dropout_reasons(
     spark: SparkSession, input_dir: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -114,6 +121,7 @@ def universe_dropout_reasons(
     )
 
 
+@job
 def lookahead_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure per year how often seeing future prices moves a ticker to another quintile.
 

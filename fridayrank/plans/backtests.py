@@ -18,7 +18,8 @@ from fridayrank.operators.panel import drop_incomplete, filter_fridays, select_s
 from fridayrank.operators.scoring import cumulative_era_score, era_scores, score_summary
 from fridayrank.operators.trends import TIES, term_deviations, weekly_deviations
 from fridayrank.plans import common
-from fridayrank.settings import DEFAULT_RUN_DATE, ERA_THRESHOLD, FEATURES, SPLITS
+from fridayrank.plans.registry import job
+from fridayrank.settings import DEFAULT_RUN_DATE, ERA_THRESHOLD, FEATURES, SPLITS, TREND_WINDOW
 from fridayrank.sources.inputs import Inputs
 from fridayrank.storage.scratch import materialize
 
@@ -26,6 +27,7 @@ RSI_LOOKBACKS = (7, 14, 21, 28)
 TREND_LOOKBACKS = (4, 8, 13, 26)
 
 
+@job
 def feature_era_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Screen the 12 lag features by scoring each alone as if it were the prediction."""
     rows = select_split(common.training_rows(Inputs(spark, input_dir)), *SPLITS)
@@ -34,6 +36,7 @@ def feature_era_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     return score_summary(era_scores(values, "value", by=by), by).drop("median_score")
 
 
+@job
 def quintile_target_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the mean label for each combination of the two indicators' quintiles, per split."""
     rows = select_split(common.training_rows(Inputs(spark, input_dir)), *SPLITS)
@@ -46,6 +49,7 @@ def quintile_target_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def rsi_interval_sweep(
     spark: SparkSession, input_dir: str, *, lookbacks: Sequence[int] = RSI_LOOKBACKS
 ) -> DataFrame:
@@ -62,6 +66,7 @@ def rsi_interval_sweep(
     return scores.where(F.col("n_rows") > ERA_THRESHOLD)
 
 
+@job
 def walk_forward_backtest(
     spark: SparkSession, input_dir: str, *, blocks: int = 4, boosting: Boosting = DEFAULT_BOOSTING
 ) -> DataFrame:
@@ -78,15 +83,17 @@ def walk_forward_backtest(
     return scores.select("friday_date", "fold", "past_rows", "n_rows", "score")
 
 
+@job
 def trend_signal_backtest(
     spark: SparkSession, input_dir: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Score the trend signal against the labels week by week, with the running sum."""
     inputs = Inputs(spark, input_dir)
-    scores = _trend_scores(common.series_deviations(inputs, run_date), inputs.targets, by=())
-    return cumulative_era_score(scores, by=())
+    scores = _trend_scores(_deviations(inputs, run_date, [TREND_WINDOW]), inputs.targets)
+    return cumulative_era_score(scores, ["lookback"]).drop("lookback")
 
 
+@job
 def trend_window_sweep(
     spark: SparkSession,
     input_dir: str,
@@ -96,12 +103,9 @@ def trend_window_sweep(
 ) -> DataFrame:
     """Summarise the trend signal's weekly scores for means over several numbers of weeks."""
     inputs = Inputs(spark, input_dir)
-    weeks = common.trend_weeks(inputs, run_date)
-    topics = [weekly_deviations(weeks, n).withColumn("lookback", F.lit(n)) for n in lookbacks]
-    terms = materialize(common.search_terms(inputs))
-    deviations = term_deviations(terms, union_panels(*topics).drop("data_type"))
+    deviations = _deviations(inputs, run_date, lookbacks)
     sizes = deviations.groupBy("lookback").agg(F.count("*").alias("n_signals"))
-    summary = score_summary(_trend_scores(deviations, inputs.targets, ["lookback"]), ["lookback"])
+    summary = score_summary(_trend_scores(deviations, inputs.targets), ["lookback"])
     return (
         literal_frame(spark, [(n,) for n in lookbacks], "lookback int")
         .join(sizes, "lookback", "left")
@@ -110,7 +114,14 @@ def trend_window_sweep(
     )
 
 
-def _trend_scores(deviations: DataFrame, targets: DataFrame, by: Sequence[str]) -> DataFrame:
+def _deviations(inputs: Inputs, run_date: date, lookbacks: Sequence[int]) -> DataFrame:
+    """The unranked rows of the trend submission for each ``lookback``."""
+    weeks = common.trend_weeks(inputs, run_date)
+    topics = [weekly_deviations(weeks, n).withColumn("lookback", F.lit(n)) for n in lookbacks]
+    return term_deviations(common.search_terms(inputs), union_panels(*topics).drop("data_type"))
+
+
+def _trend_scores(deviations: DataFrame, targets: DataFrame) -> DataFrame:
     """Signals follow the order of the deviations, so scoring needs no signal to be computed."""
-    labels = known_labels(targets).drop("data_type")
-    return era_scores(join_large(deviations, labels, LABEL_KEY), "deviation", by=by, ties=TIES)
+    labelled = join_large(deviations, known_labels(targets), LABEL_KEY)
+    return era_scores(labelled, "deviation", by=["lookback"], ties=TIES)

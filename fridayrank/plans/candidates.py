@@ -23,6 +23,7 @@ from fridayrank.operators.labels import LABEL_KEY, known_labels, split_labels
 from fridayrank.operators.panel import select_split, union_panels
 from fridayrank.operators.scoring import evaluation_report, score_curves
 from fridayrank.operators.submission import fault_report, flag_faults
+from fridayrank.plans.registry import job
 from fridayrank.settings import DEFAULT_RUN_DATE, HISTOGRAM_BINS, LIVE, VALIDATION
 from fridayrank.sources.csv_files import write_csv
 from fridayrank.sources.inputs import Inputs
@@ -30,28 +31,33 @@ from fridayrank.storage.scratch import materialize, output_folder
 from fridayrank.storage.table import Table
 
 
+@job
 def candidate_percentile_ranks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn each model's raw predictions into percentile ranks per date."""
     signals = candidate_signals(Inputs(spark, input_dir)["candidate_scores"].distinct())
     return signals.select("model_name", "friday_date", "ticker", "signal")
 
 
+@job
 def era_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score each model in each era: the correlation of the target with the prediction's rank."""
     inputs = Inputs(spark, input_dir)
     return candidate_era_scores(inputs["candidate_scores"], inputs.targets)
 
 
+@job
 def era_score_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Summarise each model's era scores per split in six quality metrics."""
     return evaluation_report(era_scores(spark, input_dir), MODEL_SPLIT)
 
 
+@job
 def era_score_curves(spark: SparkSession, input_dir: str) -> DataFrame:
     """Follow each model over time with the 10-era mean and the running sum of its scores."""
     return score_curves(era_scores(spark, input_dir), MODEL_SPLIT)
 
 
+@job
 def signal_histogram(
     spark: SparkSession, input_dir: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -68,6 +74,7 @@ def signal_histogram(
     return summaries.signal_histogram(rows, "raw_score", HISTOGRAM_BINS, ["model_name"])
 
 
+@job
 def submission_validation(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -83,6 +90,7 @@ def submission_validation(
     return fault_report(flagged, inputs.universe)
 
 
+@job
 def top_bottom_picks(spark: SparkSession, input_dir: str, *, n: int = 10) -> DataFrame:
     """List each model's ``n`` highest and lowest tickers per date, with the label that followed."""
     inputs = Inputs(spark, input_dir)
@@ -92,16 +100,19 @@ def top_bottom_picks(spark: SparkSession, input_dir: str, *, n: int = 10) -> Dat
     )
 
 
+@job
 def signal_turnover(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how much each model's ranks change from one week to the next."""
     return turnover(candidate_signals(finite_scores(Inputs(spark, input_dir)["candidate_scores"])))
 
 
+@job
 def model_pair_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find redundant models by correlating the ranks of every two per date."""
     return pair_correlations(Inputs(spark, input_dir)["candidate_scores"])
 
 
+@job
 def greedy_model_blend(spark: SparkSession, input_dir: str, *, rounds: int = 10) -> DataFrame:
     """Build an ensemble, each time adding the model that most improves its train score."""
     inputs = Inputs(spark, input_dir)

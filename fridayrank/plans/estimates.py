@@ -8,6 +8,7 @@ from fridayrank.operators.logs import priced_rows
 from fridayrank.operators.quantiles import approx_quantiles
 from fridayrank.operators.ranking import approx_percentile_rank
 from fridayrank.operators.summaries import approx_coverage
+from fridayrank.plans.registry import job
 from fridayrank.plans.series import price_changes, price_rsi
 from fridayrank.settings import QUINTILES
 from fridayrank.sources.inputs import Inputs
@@ -15,6 +16,7 @@ from fridayrank.sources.inputs import Inputs
 RETURN_PERCENTILES = (1, 5, 50, 95, 99)
 
 
+@job
 def approx_rsi_quintile_edges(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate each date's four quintile edges of the strength index."""
     shares = {edge_no: edge_no / QUINTILES for edge_no in range(1, QUINTILES)}
@@ -22,6 +24,7 @@ def approx_rsi_quintile_edges(spark: SparkSession, input_dir: str) -> DataFrame:
     return approx_quantiles(indexes, "rsi", "trade_date", shares, label="edge_no", output="edge")
 
 
+@job
 def approx_return_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the median and tails of each year's daily returns, to bound plausible moves."""
     shares = {pct: pct / 100 for pct in RETURN_PERCENTILES}
@@ -31,6 +34,7 @@ def approx_return_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_signal_ranks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn each model's predictions into percentile ranks per date, to within 0.01."""
     scores = finite_scores(Inputs(spark, input_dir)["candidate_scores"])
@@ -38,6 +42,7 @@ def approx_signal_ranks(spark: SparkSession, input_dir: str) -> DataFrame:
     return ranked.select("model_name", "friday_date", "ticker", "raw_score", "signal")
 
 
+@job
 def approx_symbol_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate how many symbols and symbol-days have prices per month, per year and overall."""
     return approx_coverage(priced_rows(Inputs(spark, input_dir)["prices_raw"]))

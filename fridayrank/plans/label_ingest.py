@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from fridayrank.operators.labels import LABEL_KEY, distinct_labels
 from fridayrank.operators.merges import KEPT, changed_labels
+from fridayrank.plans.registry import job
 from fridayrank.sources.inputs import Inputs
 from fridayrank.sources.label_files import OK, newest_labels, parse_label_files
 from fridayrank.storage.scratch import materialize, output_folder
 from fridayrank.storage.table import Table
 
 
+@job
 def target_files_load(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -27,6 +29,7 @@ def target_files_load(
     return lines.drop("received_at", "raw_text")
 
 
+@job
 def target_upsert(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

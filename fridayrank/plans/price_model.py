@@ -28,6 +28,7 @@ from fridayrank.operators.submission import fill_live_defaults, union_validation
 from fridayrank.operators.summaries import signal_histogram
 from fridayrank.operators.trends import trend_signal
 from fridayrank.plans import common
+from fridayrank.plans.registry import job
 from fridayrank.settings import (
     DEFAULT_RUN_DATE,
     FEATURES,
@@ -44,6 +45,7 @@ from fridayrank.storage.table import Table
 TREND_LEVELS = 32
 
 
+@job
 def price_model_train(
     spark: SparkSession,
     input_dir: str,
@@ -68,6 +70,7 @@ def price_model_train(
     return literal_frame(spark, report, schema)
 
 
+@job
 def price_model_predictions(
     spark: SparkSession,
     input_dir: str,
@@ -89,6 +92,7 @@ def price_model_predictions(
     return Table(spark, f"{folder}/predictions").replace(predict(model, rows))
 
 
+@job
 def price_model_evaluation(
     spark: SparkSession,
     input_dir: str,
@@ -101,6 +105,7 @@ def price_model_evaluation(
     return evaluate(predictions, output_folder(spark, output_dir))
 
 
+@job
 def price_model_era_curves(
     spark: SparkSession, input_dir: str, *, boosting: Boosting = DEFAULT_BOOSTING
 ) -> DataFrame:
@@ -109,6 +114,7 @@ def price_model_era_curves(
     return score_curves(era_scores(select_split(predictions, *SPLITS)))
 
 
+@job
 def price_prediction_histogram(
     spark: SparkSession,
     input_dir: str,
@@ -123,6 +129,7 @@ def price_prediction_histogram(
     return signal_histogram(predictions, "prediction", HISTOGRAM_BINS)
 
 
+@job
 def feature_importance(
     spark: SparkSession, input_dir: str, *, boosting: Boosting = DEFAULT_BOOSTING
 ) -> DataFrame:
@@ -133,6 +140,7 @@ def feature_importance(
     return literal_frame(spark, report, "feature string, importance double, place int")
 
 
+@job
 def price_trend_model(
     spark: SparkSession,
     input_dir: str,

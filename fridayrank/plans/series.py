@@ -12,27 +12,32 @@ from fridayrank.operators.panel import first_rows, last_rows, sort_panel, union_
 from fridayrank.operators.point_in_time import friday_prices, rsi_then_and_now
 from fridayrank.operators.quantiles import quantile_bucket
 from fridayrank.plans import common
+from fridayrank.plans.registry import job
 from fridayrank.settings import DEFAULT_RUN_DATE
 from fridayrank.sources.inputs import Inputs
 from fridayrank.storage.scratch import materialize, output_folder
 from fridayrank.storage.table import Table
 
 
+@job
 def price_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute each symbol's change from its previous price, as gain, loss and return."""
     return price_delta(common.all_prices(Inputs(spark, input_dir)), by=BY_SYMBOL)
 
 
+@job
 def price_rsi(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute the relative strength index over 14 changes for every symbol and date."""
     return rsi(common.all_prices(Inputs(spark, input_dir)), by=BY_SYMBOL)
 
 
+@job
 def smoothed_rsi(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute the recursively smoothed strength index, which remembers a symbol's whole past."""
     return wilder_rsi(common.all_prices(Inputs(spark, input_dir)), by=BY_SYMBOL)
 
 
+@job
 def price_moving_averages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put the true 10-row moving average beside the whole-history value that the model uses."""
     prices = common.all_prices(Inputs(spark, input_dir))
@@ -40,12 +45,14 @@ def price_moving_averages(spark: SparkSession, input_dir: str) -> DataFrame:
     return sma(trailing, by=BY_SYMBOL, output="sma_whole")
 
 
+@job
 def rsi_quintiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Label every symbol's strength index 0 to 4 within its date."""
     buckets = quantile_bucket(materialize(price_rsi(spark, input_dir).drop("price")), ["rsi"])
     return buckets.select("yahoo", "trade_date", "rsi", "rsi_quintile")
 
 
+@job
 def friday_asof_prices(
     spark: SparkSession, input_dir: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -53,17 +60,20 @@ def friday_asof_prices(
     return friday_prices(common.all_prices(Inputs(spark, input_dir)), run_date)
 
 
+@job
 def point_in_time_rsi(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare each Friday's strength index as known that weekend with its revised value."""
     return rsi_then_and_now(Inputs(spark, input_dir)["prices_raw"])
 
 
+@job
 def latest_rows_per_symbol(spark: SparkSession, input_dir: str, *, n: int = 5) -> DataFrame:
     """Return every symbol's last ``n`` prices; ``recency`` 1 is the newest."""
     latest = last_rows(common.all_prices(Inputs(spark, input_dir)), ["trade_date"], n, BY_SYMBOL)
     return latest.select("yahoo", F.col("place").alias("recency"), "trade_date", "price")
 
 
+@job
 def sorted_panel_ends(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None, n: int = 5
 ) -> DataFrame:
@@ -78,6 +88,7 @@ def sorted_panel_ends(
     return union_panels(head, tail.where(F.col("row_no") > n)).select("row_no", *panel.columns)
 
 
+@job
 def trend_deviation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute how far each topic's weekly interest lies from its 13-week mean, over all history."""
     weeks = current_trends(Inputs(spark, input_dir)["trends_raw"])

@@ -1,15 +1,26 @@
-WITH RECURSIVE links AS (
-    SELECT a.map_order AS one, b.map_order AS other
-    FROM ticker_map a JOIN ticker_map b USING (bloomberg_ticker)
+WITH RECURSIVE spokes AS (
+    SELECT map_order, min(map_order) OVER (PARTITION BY bloomberg_ticker) AS hub
+    FROM ticker_map
+    WHERE bloomberg_ticker IS NOT NULL
     UNION
-    SELECT a.map_order, b.map_order FROM ticker_map a JOIN ticker_map b USING (yahoo)
+    SELECT map_order, min(map_order) OVER (PARTITION BY yahoo)
+    FROM ticker_map
+    WHERE yahoo IS NOT NULL
 ),
-reachable (map_order, reached) AS (
+links (one, other) AS (SELECT map_order, hub FROM spokes UNION SELECT hub, map_order FROM spokes),
+-- Each row takes the least number that a linked row has, until none changes.
+members (map_order, group_id) USING KEY (map_order) AS (
     SELECT map_order, map_order FROM ticker_map
     UNION
-    SELECT map_order, other FROM reachable JOIN links ON one = reached
+    SELECT other, min(changed.group_id)
+    FROM members changed
+    JOIN links ON one = changed.map_order
+    JOIN recurring.members known ON known.map_order = other
+    WHERE changed.group_id < known.group_id
+    GROUP BY other
 )
-SELECT r.map_order, min(reached) AS group_id, count(*) AS group_rows,
-       arg_max(bloomberg_ticker, reached) FILTER (bloomberg_ticker IS NOT NULL) AS current_ticker
-FROM reachable r JOIN ticker_map m ON m.map_order = reached
-GROUP BY r.map_order
+SELECT map_order, group_id, count(*) OVER listing AS group_rows,
+       arg_max(bloomberg_ticker, map_order) FILTER (bloomberg_ticker IS NOT NULL) OVER listing
+           AS current_ticker
+FROM members JOIN ticker_map USING (map_order)
+WINDOW listing AS (PARTITION BY group_id)

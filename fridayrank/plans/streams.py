@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fridayrank.plans import common
+from fridayrank.plans.registry import job
 from fridayrank.settings import DEFAULT_RUN_DATE
 from fridayrank.sources.inputs import Inputs
 from fridayrank.storage.scratch import output_folder
@@ -18,6 +19,7 @@ from fridayrank.streaming.scores import EraScores, predictions_and_labels
 from fridayrank.streaming.trends import FetchOutages, LiveTrendRanking
 
 
+@job
 def stream_current_prices(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -27,6 +29,7 @@ def stream_current_prices(
     return catch_up(downloads, CurrentPrices(spark, folder), folder)
 
 
+@job
 def stream_rsi(spark: SparkSession, input_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep every symbol's latest strength index current as prices and corrections arrive."""
     folder = f"{output_folder(spark, output_dir)}/latest_rsi"
@@ -34,6 +37,7 @@ def stream_rsi(spark: SparkSession, input_dir: str, *, output_dir: str | None =
     return catch_up(downloads, LatestRsi(spark, folder), folder)
 
 
+@job
 def stream_feed_monitor(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -43,6 +47,7 @@ def stream_feed_monitor(
     return catch_up(downloads, FeedMonitor(spark, folder), folder)
 
 
+@job
 def stream_live_trend_signal(
     spark: SparkSession,
     input_dir: str,
@@ -57,6 +62,7 @@ def stream_live_trend_signal(
     return catch_up(read_stream(inputs, "trends_raw", folder), view, folder)
 
 
+@job
 def stream_fetch_outages(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -66,6 +72,7 @@ def stream_fetch_outages(
     return catch_up(responses, FetchOutages(spark, folder), folder)
 
 
+@job
 def stream_era_scores(
     spark: SparkSession, input_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from fridayrank.operators.trends import (
 from fridayrank.plans import common
 from fridayrank.plans.features import price_snapshot_export
 from fridayrank.plans.price_model import evaluate, fit_and_predict, labelled_and_live_rows
+from fridayrank.plans.registry import job
 from fridayrank.plans.trend_ingest import trend_ingest_resume
 from fridayrank.settings import DEFAULT_RUN_DATE, DENIED_SEARCH_WORDS
 from fridayrank.sources.inputs import Inputs
@@ -26,6 +27,7 @@ from fridayrank.storage.scratch import materialize, output_folder
 from fridayrank.storage.table import Table
 
 
+@job
 def price_signal_submission(
     spark: SparkSession,
     input_dir: str,
@@ -49,6 +51,7 @@ def price_signal_submission(
     return submission
 
 
+@job
 def trend_signal_submission(
     spark: SparkSession,
     input_dir: str,
@@ -66,6 +69,7 @@ def trend_signal_submission(
     return _submit_trends(deviations, output_folder(spark, output_dir))
 
 
+@job
 def trend_submission_after_restart(
     spark: SparkSession,
     input_dir: str,
@@ -86,6 +90,7 @@ def trend_submission_after_restart(
     return _submit_trends(canonical_series(mapped), folder)
 
 
+@job
 def price_trend_blend(
     spark: SparkSession,
     input_dir: str,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fridayrank.operators.trends import BY_TERM, pending_terms
 from fridayrank.plans import common
+from fridayrank.plans.registry import job
 from fridayrank.settings import DEFAULT_RUN_DATE
 from fridayrank.sources.inputs import Inputs
 from fridayrank.sources.search_service import (
@@ -47,6 +48,7 @@ def download_trends(
     return collect_series(terms, ask, output_folder(spark, output_dir), run_date, terms_per_save)
 
 
+@job
 def trend_ingest_resume(
     spark: SparkSession,
     input_dir: str,
@@ -69,6 +71,7 @@ def trend_ingest_resume(
     return collect_series(common.search_terms(inputs), ask, folder, run_date)
 
 
+@job
 def trend_fetch_outcomes(
     spark: SparkSession, input_dir: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from fridayrank.operators.panel import select_split
 from fridayrank.operators.scoring import era_scores
 from fridayrank.plans import common
 from fridayrank.plans.price_model import model_path
+from fridayrank.plans.registry import job
 from fridayrank.settings import SPLITS, TRAIN, VALIDATION
 from fridayrank.sources.inputs import Inputs
 from fridayrank.storage.scratch import output_folder
@@ -28,6 +29,7 @@ DEPTHS = (2, 4, 6, 8)
 SCORE_SLACK = 0.005
 
 
+@job
 def validation_curve(
     spark: SparkSession, input_dir: str, *, boosting: Boosting = DEFAULT_BOOSTING
 ) -> DataFrame:
@@ -46,6 +48,7 @@ def validation_curve(
     return literal_frame(spark, report, schema)
 
 
+@job
 def model_depth_search(
     spark: SparkSession,
     input_dir: str,
@@ -73,6 +76,7 @@ def model_depth_search(
     return literal_frame(spark, report, schema)
 
 
+@job
 def feature_subset_search(
     spark: SparkSession,
     input_dir: str,

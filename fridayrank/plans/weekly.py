@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fridayrank.frames import literal_frame
+from fridayrank.plans.registry import job
 from fridayrank.plans.submissions import (
     price_signal_submission,
     submission_path,
@@ -36,6 +37,7 @@ class EmptySubmissionError(Exception):
     """A job ran to its end but had nothing to submit."""
 
 
+@job
 def weekly_run(
     spark: SparkSession,
     input_dir: str,
@@ -56,11 +58,11 @@ def weekly_run(
         _record(spark, f"{folder}/run_log", entry, notify)
 
     report = []
-    for job_name, job in WEEKLY_JOBS.items():
+    for job_name, submit in WEEKLY_JOBS.items():
         record(job_name, "started")
         path = submission_path(folder, job_name)
         try:
-            job(spark, input_dir, output_dir=folder, run_date=run_date)
+            submit(spark, input_dir, output_dir=folder, run_date=run_date)
             summary = _describe(read_submission(spark, path))
         except Exception as error:
             logger.exception("The %s job failed", job_name)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fridayrank.operators.ranking import with_position
-from fridayrank.storage.files import Files
+from fridayrank.storage.files import Files, TemporaryFolder
 from fridayrank.storage.versions import Versions
 
 # RFC 4180 quoting, and padding left alone.
@@ -69,7 +69,7 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     is renamed, so ``path`` never holds half a file.
     """
     files = Files(df.sparkSession, path)
-    with files.staging_folder(dirname(path) or ".") as staging:
+    with TemporaryFolder(df.sparkSession, dirname(path) or ".", "_staging") as staging:
         folder = f"{staging}/pieces"
         df.write.options(**_DIALECT).csv(folder)
         pieces = sorted(files.names(folder), key=lambda name: int(name.split("-")[1]))

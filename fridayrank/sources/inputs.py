@@ -16,7 +16,11 @@ def scan_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the named input table. A path that ends in ``.csv`` is CSV, any other Parquet."""
     if path.endswith(".csv"):
         return read_csv(spark, path, SCHEMAS[name]).replace("", None)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    # Spark would fill a column that the files lack with nulls, and the job would come out empty.
+    if missing := sorted(set(rows.columns) - set(spark.read.parquet(path).columns)):
+        raise ValueError(f"The table {path} lacks {missing}")
+    return rows
 
 
 def scan_universe(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """File operations on whatever file system a path names: local, HDFS or an object store."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Sequence
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -63,28 +63,33 @@ class Files:
         options = self._java_array(rename, [rename.OVERWRITE])
         context.rename(self._path(finished), self._path(path), options)
 
-    @contextmanager
-    def staging_folder(self, parent: str) -> Iterator[str]:
-        """A new hidden folder under ``parent`` that lasts as long as the ``with`` block."""
-        folder = self._new_folder(parent, "_staging")
-        try:
-            yield folder
-        finally:
-            self._fs.delete(self._path(folder), True)
-
-    def session_folder(self, parent: str) -> str:
-        """A new folder under ``parent`` that lasts until the application ends."""
-        folder = self._new_folder(parent, "session")
-        self._fs.deleteOnExit(self._path(folder))
-        return folder
-
-    def _new_folder(self, parent: str, prefix: str) -> str:
-        folder = f"{parent}/{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
-        return folder
-
     def _java_array(self, java_class, items: Sequence):
         array = self._gateway.new_array(java_class, len(items))
         for index, item in enumerate(items):
             array[index] = item
         return array
+
+
+class TemporaryFolder(Files):
+    """A folder under a name that nothing had before. These are all the library ever removes.
+
+    It lasts until it is removed, its ``with`` block ends or the application does.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent)
+        self.name = f"{prefix}-{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        self._folder = self._path(self.path)
+        self._fs.mkdirs(self._folder)
+        self._fs.deleteOnExit(self._folder)
+
+    def remove(self) -> None:
+        self._fs.delete(self._folder, True)
+        self._fs.cancelDeleteOnExit(self._folder)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()

@@ -1,27 +1,30 @@
 """Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from typing import TypeVar
 from uuid import uuid4
-from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from fridayrank.storage.files import Files
+from fridayrank.storage.files import TemporaryFolder
 
-_session_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+Result = TypeVar("Result", DataFrame, None)
+
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    # MLlib cuts the lineage of a long fit only if the context knows the folder too.
+    if context.getCheckpointDir() is None:
+        if not folder and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="fridayrank-"))
-        folder = context.getCheckpointDir()
-    return f"{folder.rstrip('/')}/fridayrank"
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="fridayrank-"))
+    return f"{(folder or context.getCheckpointDir()).rstrip('/')}/fridayrank"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -33,12 +36,29 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, once, and continue from the written result.
 
     This cuts the lineage in a way that outlives any executor, and tells Spark the result's
-    true size. The files are removed when the application ends.
+    true size. The files last until ``run_tidily`` lets go of them or the application ends.
     """
     spark = df.sparkSession
-    if spark.sparkContext not in _session_folders:
-        parent = shared_folder(spark)
-        _session_folders[spark.sparkContext] = Files(spark, parent).session_folder(parent)
-    path = f"{_session_folders[spark.sparkContext]}/{uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = TemporaryFolder(spark, shared_folder(spark), "table")
+    _scope.get([]).append(folder)
+    df.write.parquet(folder.path, mode="append")
+    return spark.read.schema(df.schema).parquet(folder.path)
+
+
+def run_tidily(work: Callable[[], Result]) -> Result:
+    """Do some work, then remove the tables that it materialized and its result doesn't read."""
+    made: list[TemporaryFolder] = []
+    needed: set[str] = set()
+    token = _scope.set(made)
+    try:
+        result = work()
+        if made and result is not None:
+            needed = {file.split("/")[-2] for file in result.inputFiles()}
+        return result
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            if folder.name in needed:
+                _scope.get([]).append(folder)
+            else:
+                folder.remove()

@@ -35,7 +35,10 @@ class CurrentPrices:
         stored = F.col("stored")
         is_newer = stored.isNull() | (F.col("fetched_at") > stored["fetched_at"])
         came_earlier = F.col("first_fetched_at") < stored["first_fetched_at"]
-        matched = with_stored(incoming, self.table.read_around(batch), PRICE_KEY)
+        # One restated history spans all dates. Spark broadcasts the keys of a small batch, so
+        # that only the stored rows it touches are shuffled.
+        touched = self.table.read_around(batch).join(incoming, list(PRICE_KEY), "left_semi")
+        matched = with_stored(incoming, touched, PRICE_KEY)
         changes = matched.where(is_newer | came_earlier).select(
             *PRICE_KEY,
             F.when(is_newer, F.col("adj_close")).otherwise(stored["adj_close"]).alias("adj_close"),

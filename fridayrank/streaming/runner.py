@@ -1,6 +1,7 @@
 """Read input tables as streams, and feed a stream to the view that it keeps current."""
 
 import math
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fridayrank.sources.inputs import Inputs
 from fridayrank.sources.schemas import SCHEMAS
 from fridayrank.storage.files import Files
+from fridayrank.storage.scratch import run_tidily
 from fridayrank.storage.table import Table
 
 DEFAULT_BATCHES = 3
@@ -50,7 +52,7 @@ def read_stream(
 
 def start(stream: DataFrame, view: View, folder: str, every: str | None = None) -> StreamingQuery:
     """Update the view with all that has arrived and stop, or go on ``every`` so often."""
-    writer = stream.writeStream.foreachBatch(lambda batch, _: view.update(batch))
+    writer = stream.writeStream.foreachBatch(lambda rows, _: run_tidily(partial(view.update, rows)))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 

@@ -13,7 +13,7 @@ from fridayrank.sources.schemas import SCHEMAS
 
 def run_sql(sql: str, input_dir: str | Path) -> pa.Table:
     """Run a statement in DuckDB over the tables of an input folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             path = Path(input_dir, f"{name}.parquet")

@@ -1,36 +1,38 @@
 """The jobs around the price model hold their own against a linear fit on the sample tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from fridayrank.models.boosting import Boosting, load_model
-from fridayrank.plans import backtests, price_model, submissions, tuning
+from fridayrank.jobs import JOBS
+from fridayrank.models.boosting import load_model
 from fridayrank.plans.sql import statement
+from fridayrank.plans.tuning import SCORE_SLACK
 from fridayrank.settings import FEATURES
 from fridayrank.sources.sinks import read_price_snapshot, read_submission
 from fridayrank.storage.table import Table
-from tests.compare import assert_matches_sql, assert_rows, assert_same_table, run_sql
+from tests.compare import assert_matches_sql, assert_rows, run_sql
 
 KEY = ["ticker", "friday_date", "data_type"]
 MODEL_JOBS = [
-    price_model.price_model_train,
-    price_model.price_model_predictions,
-    price_model.price_model_evaluation,
-    price_model.price_prediction_histogram,
-    price_model.feature_importance,
-    price_model.price_trend_model,
-    tuning.validation_curve,
-    tuning.model_depth_search,
-    tuning.feature_subset_search,
-    backtests.walk_forward_backtest,
+    "feature_subset_search",
+    "model_depth_search",
+    "walk_forward_backtest",
+    "price_signal_submission",
+    "price_model_train",
+    "price_model_predictions",
+    "price_model_evaluation",
+    "price_model_era_curves",
+    "price_prediction_histogram",
+    "feature_importance",
+    "price_trend_model",
+    "validation_curve",
 ]
 
 
-def to_pandas(df):
-    return df.toArrow().to_pandas()
-
-
 def linear_prediction(train, rows):
     def design(part):
         return np.column_stack([part[list(FEATURES)], np.ones(len(part))])
@@ -63,14 +65,34 @@ def labelled(sample_dir):
 
 
 @pytest.fixture(scope="module")
-def trained(spark, sample_dir, tmp_path_factory):
+def outputs(tmp_path_factory):
+    """The parent of each job's output folder."""
+    return tmp_path_factory.mktemp("outputs")
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, sample_dir, empty_dir, outputs):
+    """Look up a job's result on the sample or on empty tables. All run side by side."""
+
+    def run(name, input_dir):
+        writes = input_dir == sample_dir and "output_dir" in signature(JOBS[name]).parameters
+        options = {"output_dir": str(outputs / name)} if writes else {}
+        return JOBS[name](spark, input_dir, **options).toArrow().to_pandas()
+
+    pool = ThreadPoolExecutor(6)
+    cases = [(name, folder) for folder in (sample_dir, empty_dir) for name in MODEL_JOBS]
+    futures = {case: pool.submit(run, *case) for case in cases}
+    yield lambda name, input_dir=sample_dir: futures[name, input_dir].result()
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def trained(spark, sample_dir, outputs, result_of):
     """The training report, and the predictions that a later run makes with the saved model."""
-    output_dir = str(tmp_path_factory.mktemp("model"))
-    report = price_model.price_model_train(spark, sample_dir, output_dir=output_dir)
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(price_model, "train_model", lambda *_: pytest.fail("fitted again"))
-        predictions = price_model.price_model_predictions(spark, sample_dir, output_dir=output_dir)
-    return to_pandas(report).set_index("data_type"), to_pandas(predictions)
+    report, folder = result_of("price_model_train"), outputs / "price_model_train"
+    predictions = JOBS["price_model_predictions"](spark, sample_dir, output_dir=str(folder))
+    assert len(list((folder / "price_model").iterdir())) == 1
+    return report.set_index("data_type"), predictions.toArrow().to_pandas()
 
 
 def test_training_reports_the_true_errors(trained, labelled):
@@ -88,49 +110,56 @@ def test_predictions_cover_all_rows_and_depend_on_the_features_alone(trained, la
     assert (rows.groupby(list(FEATURES))["prediction"].nunique() == 1).all()
 
 
-def test_the_price_job_ranks_the_predictions(spark, sample_dir, trained, tmp_path):
-    result = submissions.price_signal_submission(spark, sample_dir, output_dir=str(tmp_path))
+def test_predicting_without_a_saved_model_fits_the_same_one(trained, result_of):
+    both = trained[1].merge(result_of("price_model_predictions"), "outer", KEY)
+    assert np.allclose(both["prediction_x"], both["prediction_y"])
+
+
+def test_the_price_job_ranks_the_predictions(spark, sample_dir, trained, result_of, outputs):
     rows = trained[1].query("data_type != 'train'").sort_values(KEY, ascending=[True, True, False])
     rows["signal"] = rows.groupby("friday_date")["prediction"].rank(method="first", pct=True)
-    assert_rows(result, list(rows[[*KEY, "signal"]].itertuples(index=False)))
+    expected = sorted(rows[[*KEY, "signal"]].itertuples(index=False))
+    assert sorted(result_of("price_signal_submission").itertuples(index=False)) == expected
 
-    written = read_submission(spark, f"{tmp_path}/price_submission.csv")
-    assert_same_table(written.toArrow(), result.toArrow())
-    snapshot = read_price_snapshot(spark, f"{tmp_path}/price_snapshot")
+    folder = outputs / "price_signal_submission"
+    assert_rows(read_submission(spark, f"{folder}/price_submission.csv"), expected)
+    snapshot = read_price_snapshot(spark, f"{folder}/price_snapshot")
     assert_matches_sql(snapshot, statement("price_snapshot_export"), sample_dir)
-    assert Table(spark, f"{tmp_path}/price_metrics").read().count() == 2
+    assert Table(spark, f"{folder}/price_metrics").read().count() == 2
 
 
-def test_the_evaluation_scores_every_era(spark, sample_dir, trained, labelled, tmp_path):
-    result = price_model.price_model_evaluation(spark, sample_dir, output_dir=str(tmp_path))
-    report = to_pandas(result).set_index("data_type").sort_index()
+def test_the_evaluation_scores_every_era(spark, trained, labelled, result_of, outputs):
+    report = result_of("price_model_evaluation").set_index("data_type").sort_index()
     scores = era_scores(trained[1].dropna(), "prediction").groupby("data_type")
     assert np.allclose(report[["mean_score", "std_score"]], scores.agg(["mean", "std"]))
     linear = era_scores(labelled, "linear").groupby("data_type").mean()
     assert (report["mean_score"] >= linear - 0.05).all()
-    written = Table(spark, f"{tmp_path}/era_scores").read().toArrow()
-    assert written.num_rows == report["n_eras"].sum()
-    assert_same_table(price_model.price_model_era_curves(spark, sample_dir).toArrow(), written)
+    written = Table(spark, f"{outputs}/price_model_evaluation/era_scores").read()
+    assert written.count() == report["n_eras"].sum()
+    pd.testing.assert_frame_equal(
+        written.toArrow().to_pandas().set_index(KEY[1:]).sort_index(),
+        result_of("price_model_era_curves").set_index(KEY[1:]).sort_index(),
+    )
 
 
-def test_histograms_count_the_models_predictions(spark, sample_dir, trained):
-    result = to_pandas(price_model.price_prediction_histogram(spark, sample_dir))
+def test_histograms_count_the_models_predictions(trained, result_of):
+    result = result_of("price_prediction_histogram")
     for data_type, bins in (("validation", 30), ("live", 10)):
         counts, _ = np.histogram(trained[1].query("data_type == @data_type")["prediction"], bins)
         part = result[result["data_type"] == data_type].sort_values("bin_no")
         assert part["n_rows"].tolist() == counts.tolist()
 
 
-def test_the_most_correlated_feature_is_important(spark, sample_dir, labelled):
-    result = to_pandas(price_model.feature_importance(spark, sample_dir)).sort_values("place")
+def test_the_most_correlated_feature_is_important(labelled, result_of):
+    result = result_of("feature_importance").sort_values("place")
     assert sorted(result["feature"]) == sorted(FEATURES)
     assert result["importance"].is_monotonic_decreasing
     strongest = labelled[list(FEATURES)].corrwith(labelled["target"]).abs().idxmax()
     assert strongest in result["feature"].head(3).tolist()
 
 
-def test_the_validation_curve_marks_its_lowest_point(spark, sample_dir, trained):
-    curve = to_pandas(tuning.validation_curve(spark, sample_dir)).set_index("round_no")
+def test_the_validation_curve_marks_its_lowest_point(trained, result_of):
+    curve = result_of("validation_curve").set_index("round_no")
     assert curve.index.tolist() == list(range(1, max(len(curve), 10) + 1))
     assert curve["train_rmse"].is_monotonic_decreasing
     assert curve.index[curve["is_best"]].tolist() == [curve["validation_rmse"].idxmin()]
@@ -138,30 +167,27 @@ def test_the_validation_curve_marks_its_lowest_point(spark, sample_dir, trained)
     assert curve.loc[kept["n_rounds"], "validation_rmse"] == pytest.approx(kept["rmse"])
 
 
-def test_the_best_depth_is_chosen_and_saved(spark, sample_dir, labelled, tmp_path):
-    result = tuning.model_depth_search(spark, sample_dir, output_dir=str(tmp_path))
-    trials = to_pandas(result).set_index("max_depth")
+def test_the_best_depth_is_chosen_and_saved(spark, labelled, result_of, outputs):
+    trials = result_of("model_depth_search").set_index("max_depth")
     best = trials["validation_rmse"].idxmin()
     assert trials["chosen"].to_dict() == {depth: depth == best for depth in (2, 4, 6, 8)}
     assert trials.loc[best, "validation_rmse"] <= 1.03 * rmse(labelled, "linear")["validation"]
-    assert load_model(spark, f"{tmp_path}/price_model").stages[-1].getMaxDepth() == best
+    saved = load_model(spark, f"{outputs}/model_depth_search/price_model")
+    assert saved.stages[-1].getMaxDepth() == best
 
 
-def test_the_smallest_feature_set_that_scores_as_well_is_chosen(spark, awkward_dir):
-    result = tuning.feature_subset_search(spark, awkward_dir, boosting=Boosting(1, max_depth=3))
-    trials = to_pandas(result).set_index("n_features")
+def test_the_smallest_feature_set_that_scores_as_well_is_chosen(result_of):
+    trials = result_of("feature_subset_search").set_index("n_features")
     sets = [set(names.split()) for names in trials["features"]]
     assert sets[0] == set(FEATURES)
-    assert [names - {weakest} for names, weakest in zip(sets, trials["weakest_feature"])] == [
-        *sets[1:],
-        set(),
-    ]
-    as_good = trials["validation_score"] >= trials.loc[12, "validation_score"] - tuning.SCORE_SLACK
+    left = [names - {name} for names, name in zip(sets, trials["weakest_feature"], strict=True)]
+    assert left == [*sets[1:], set()]
+    as_good = trials["validation_score"] >= trials.loc[12, "validation_score"] - SCORE_SLACK
     assert trials.index[trials["chosen"]].tolist() == [trials.index[as_good].min()]
 
 
-def test_the_trend_feature_loses_and_doubles_no_row(spark, sample_dir, labelled):
-    result = to_pandas(price_model.price_trend_model(spark, sample_dir)).set_index(KEY[:2])
+def test_the_trend_feature_loses_and_doubles_no_row(sample_dir, labelled, result_of):
+    result = result_of("price_trend_model").set_index(KEY[:2])
     validation = labelled.query("data_type == 'validation'").set_index(KEY[:2])
     assert sorted(result.index) == sorted(validation.index)
     trend = run_sql(statement("trend_signal_submission"), sample_dir).to_pandas()
@@ -171,11 +197,11 @@ def test_the_trend_feature_loses_and_doubles_no_row(spark, sample_dir, labelled)
     assert errors["validation"] <= 1.03 * rmse(labelled, "linear")["validation"]
 
 
-def test_walking_forward_scores_like_a_linear_fit(spark, sample_dir):
+def test_walking_forward_scores_like_a_linear_fit(sample_dir, result_of):
     sql = statement("training_set_build").replace("edition = 'whole'", "edition = 'trailing'")
     rows = run_sql(sql, sample_dir).to_pandas().assign(data_type="any")
     blocks = 4 * (rows["friday_date"].rank(method="dense") - 1) // rows["friday_date"].nunique()
-    result = to_pandas(backtests.walk_forward_backtest(spark, sample_dir)).set_index("friday_date")
+    result = result_of("walk_forward_backtest").set_index("friday_date")
     for fold in (1, 2, 3):
         past, block, eras = rows[blocks < fold], rows[blocks == fold], result.query("fold == @fold")
         assert eras["n_rows"].to_dict() == block["friday_date"].value_counts().to_dict()
@@ -184,6 +210,7 @@ def test_walking_forward_scores_like_a_linear_fit(spark, sample_dir):
         assert eras["score"].mean() >= linear.mean() - 0.05
 
 
-@pytest.mark.parametrize("job", MODEL_JOBS)
-def test_no_train_rows_give_no_result_rows(spark, empty_dir, job):
-    assert_rows(job(spark, empty_dir), [])
+@pytest.mark.parametrize("name", MODEL_JOBS)
+def test_no_train_rows_give_no_result_rows(empty_dir, result_of, name):
+    assert result_of(name, empty_dir).empty
+    assert result_of(name, empty_dir).dtypes.equals(result_of(name).dtypes)

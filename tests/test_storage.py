@@ -1,13 +1,15 @@
 from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from fridayrank.sources.inputs import scan_universe
 from fridayrank.storage.files import Files
-from fridayrank.storage.scratch import materialize, shared_folder
+from fridayrank.storage.scratch import materialize, run_tidily, shared_folder
 from fridayrank.storage.table import Table
 from tests.compare import assert_rows
 
@@ -80,9 +82,30 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert_rows(stored, [(0,), (1,), (2,)])
 
 
+def test_only_the_intermediate_tables_that_a_result_reads_are_kept(spark):
+    files = []
+
+    def work():
+        first = materialize(spark.range(3))
+        second = materialize(first.where("id > 0"))
+        files.extend(Path(urlparse(df.inputFiles()[0]).path) for df in (first, second))
+        return second
+
+    assert_rows(run_tidily(work), [(1,), (2,)])
+    run_tidily(lambda: assert_rows(run_tidily(work), [(1,), (2,)]))
+    assert [file.exists() for file in files] == [False, True, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert shared_folder(named) == "hdfs:///shared/fridayrank"
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(Mock(sparkContext=context, conf={}))
+    named = Mock(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert shared_folder(named) == "hdfs:///shared/fridayrank"
+    context.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
+
+
+def test_a_parquet_input_without_a_needed_column_is_refused(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "universe"))
+    with pytest.raises(ValueError, match="bloomberg_ticker"):
+        scan_universe(spark, str(tmp_path / "universe"))

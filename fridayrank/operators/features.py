@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fridayrank.functions.dates import live_friday
@@ -18,6 +18,9 @@ from fridayrank.operators.symbols import map_universe_to_vendor, map_vendor_to_c
 from fridayrank.settings import FEATURES, HISTORY_START, INDICATORS
 from fridayrank.storage.scratch import materialize
 
+# The most symbols of one ticker whose histories may meet in one task.
+MAX_SYMBOLS_PER_TICKER = 100
+
 
 def price_snapshot(
     current: DataFrame, universe: DataFrame, ticker_map: DataFrame, start: date = HISTORY_START
@@ -33,18 +36,30 @@ def price_snapshot(
     return normalize_panel(named, "trade_date", "bloomberg_ticker", "adj_close")
 
 
-def ticker_prices(snapshot: DataFrame) -> DataFrame:
-    """One row per known ticker and date. Of several symbols' prices the highest counts."""
-    known = snapshot.where(F.col("ticker").isNotNull())
-    return known.groupBy("ticker", "trade_date").agg(F.max("price").alias("price"))
+def ticker_prices(snapshot: DataFrame, ticker_map: DataFrame) -> DataFrame:
+    """One row per known ticker and date. Of several symbols' prices the highest counts.
+
+    The windows that follow gather each ticker in one task, and this step shares their shuffle.
+    That is safe only while no ticker has many symbols; otherwise the rows are reduced first.
+    """
+    known = drop_incomplete(snapshot, ["ticker"])
+    map_rows = drop_incomplete(ticker_map, ["bloomberg_ticker"]).groupBy("bloomberg_ticker").count()
+    if not map_rows.where(F.col("count") > MAX_SYMBOLS_PER_TICKER).isEmpty():
+        return known.groupBy("ticker", "trade_date").agg(F.max("price").alias("price"))
+    in_order = Window.partitionBy("ticker").orderBy("trade_date", "price")
+    is_highest = ~F.lead("trade_date").over(in_order).eqNullSafe(F.col("trade_date"))
+    highest = known.withColumn("is_highest", is_highest).where("is_highest")
+    return highest.select("ticker", "trade_date", "price")
 
 
-def price_features(snapshot: DataFrame, sma_mode: str = WHOLE_HISTORY) -> DataFrame:
+def price_features(
+    snapshot: DataFrame, ticker_map: DataFrame, sma_mode: str = WHOLE_HISTORY
+) -> DataFrame:
     """The feature panel: two indicators per ticker, their quintiles per date, and the lags.
 
     All days take part, before any label or weekday filter.
     """
-    indicators = rsi(sma(ticker_prices(snapshot), mode=sma_mode))
+    indicators = rsi(sma(ticker_prices(snapshot, ticker_map), mode=sma_mode))
     stored = materialize(indicators.select("ticker", "trade_date", "price", *INDICATORS))
     buckets = quantile_bucket(stored, INDICATORS)
     return lag_features(buckets, [f"{name}_quintile" for name in INDICATORS])

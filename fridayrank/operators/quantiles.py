@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fridayrank.operators.ranking import with_position
@@ -13,6 +14,9 @@ from fridayrank.settings import QUINTILES
 MAX_ARRAY_ROWS = 50_000
 SKETCH_ACCURACY = 2000
 
+# Bins 0.4% wide. The range of doubles holds a few hundred thousand of them.
+_BINS_PER_LOG_UNIT = 256
+
 
 def quantile_bucket(
     df: DataFrame,
@@ -70,31 +74,58 @@ def _cuts_from_arrays(df: DataFrame, cols: Sequence[str], q: int, date: str) ->
 
 def _cuts_from_positions(df: DataFrame, cols: Sequence[str], q: int, date: str) -> DataFrame:
     values = df.select(date, F.posexplode(F.array(*cols)).alias("_column", "_value")).dropna()
-    placed = with_position(values, ["_value"], [date, "_column"])
+    placed = _values_near_edges(values, [date, "_column"], q)
 
     def value_at(column: int, index: Column) -> Column:
-        wanted = (F.col("_column") == column) & (F.col("position") == index + 1)
+        wanted = (F.col("_column") == column) & (F.col("_index") == index)
         return F.max(F.when(wanted, F.col("_value")))
 
     cuts = [
-        _cuts(partial(value_at, column), F.col("group_size"), q).alias(f"{col}_cuts")
+        _cuts(partial(value_at, column), F.col("_size"), q).alias(f"{col}_cuts")
         for column, col in enumerate(cols)
     ]
     return placed.groupBy(date).agg(*cuts)
 
 
+def _values_near_edges(values: DataFrame, by: Sequence[str], q: int) -> DataFrame:
+    """The values around each edge, with their ``_index`` among all ``_size`` of their group.
+
+    A histogram on a logarithmic grid shows which bins hold an edge. Only their values, usually
+    a few per cent, are ranked; the result is exact even if one bin holds them all.
+    """
+    value, keys = F.col("_value"), [*by, "_bin"]
+    scaled = F.signum(value) * F.log1p(F.abs(value))
+    binned = values.withColumn("_bin", F.floor(scaled * _BINS_PER_LOG_UNIT))
+    group, n, before = Window.partitionBy(*by), F.col("count"), F.col("_before")
+    bins = (
+        binned.groupBy(*keys)
+        .count()
+        .withColumn("_before", F.sum(n).over(group.orderBy("_bin")) - n)
+        .withColumn("_size", F.sum(n).over(group))
+    )
+    indexes = F.array(*chain.from_iterable(_edge_neighbours(F.col("_size"), q)))
+    edge_bins = bins.where(F.exists(indexes, lambda index: index.between(before, before + n - 1)))
+    # At most two bins per edge, column and calendar date.
+    placed = with_position(binned.join(F.broadcast(edge_bins), keys), ["_value"], keys)
+    return placed.withColumn("_index", before + F.col("position") - 1)
+
+
+def _edge_neighbours(size: Column, q: int) -> list[tuple[Column, Column]]:
+    """For the edges 0 to ``q``, the indexes of the sorted values that each lies between."""
+    last = size.cast("bigint") - 1
+    return [(F.floor(last * edge / q), F.ceil(last * edge / q)) for edge in range(q + 1)]
+
+
 def _cuts(value_at: Callable[[Column], Column], size: Column, q: int) -> Column:
     """The cut values of one date, given its sorted values by index; null for a merged edge.
 
     An interpolated edge lies between two neighbouring values, so a value exceeds the edge
     exactly if it exceeds the lower neighbour. Cutting there avoids all rounding.
     """
-    last = size.cast("bigint") - 1
-    below = [value_at(F.floor(last * edge / q)) for edge in range(q + 1)]
-    cuts = [
-        F.when(below[edge - 1] < value_at(F.ceil(last * edge / q)), below[edge])
-        for edge in range(1, q)
-    ]
+    neighbours = _edge_neighbours(size, q)
+    below = [value_at(lower) for lower, _ in neighbours]
+    above = [value_at(upper) for _, upper in neighbours]
+    cuts = [F.when(below[edge - 1] < above[edge], below[edge]) for edge in range(1, q)]
     return F.when(below[0] < below[q], F.array(*cuts))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fridayrank.operators.components import connected_components, relabel
-from fridayrank.operators.joins import join_hot, join_large
+from fridayrank.operators.joins import join_hot
 from fridayrank.operators.ranking import with_position
 from fridayrank.settings import SYMBOLS_PER_REQUEST
 from fridayrank.storage.scratch import materialize
@@ -30,8 +30,8 @@ def lookup(ticker_map: DataFrame, name: str) -> DataFrame:
 
 def map_universe_to_vendor(universe: DataFrame, ticker_map: DataFrame) -> DataFrame:
     """Each eligible ``bloomberg_ticker`` that has a vendor symbol, once, with that symbol."""
-    eligible = lookup(ticker_map, "to_vendor").join(universe, "bloomberg_ticker", "left_semi")
-    return eligible.where(F.col("yahoo").isNotNull())
+    symbols = lookup(ticker_map, "to_vendor").where(F.col("yahoo").isNotNull())
+    return symbols.join(universe.distinct(), "bloomberg_ticker", "left_semi")
 
 
 def map_vendor_to_canonical(prices: DataFrame, ticker_map: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def map_trend_ticker(trends: DataFrame, ticker_map: DataFrame, *, strict: bool =
     """
     if strict and (unknown := unknown_tickers(trends, ticker_map).first()):
         raise LookupError(f"The symbol map has no row for the ticker {unknown.ticker!r}")
-    return join_large(trends, lookup(ticker_map, "from_short"), ["ticker"])
+    return join_hot(trends, lookup(ticker_map, "from_short"), "ticker")
 
 
 def unknown_tickers(trends: DataFrame, ticker_map: DataFrame) -> DataFrame:

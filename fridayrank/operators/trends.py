@@ -43,7 +43,7 @@ def join_search_terms(
 
 def pending_terms(terms: DataFrame, cache: DataFrame) -> DataFrame:
     """The terms whose ticker isn't cached under any topic."""
-    return terms.join(cache.select("ticker").distinct(), "ticker", "left_anti")
+    return join_hot(terms, cache.select("ticker").distinct(), "ticker", "left_anti")
 
 
 def recent_weeks(df: DataFrame, run_date: date) -> DataFrame:

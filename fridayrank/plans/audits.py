@@ -58,7 +58,7 @@ def coverage_counts(
     """Count what is left at each stage of the price job, from the universe to the live rows."""
     inputs = Inputs(spark, input_dir)
     prices = materialize(common.snapshot(inputs))
-    fridays = common.friday_features(prices)
+    fridays = common.friday_features(inputs, prices)
     return union_panels(
         row_counts(
             universe_rows=inputs.universe,
@@ -127,7 +127,8 @@ def lookahead_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Cross-tabulates the quintile of the whole-history level with that of the moving average.
     """
-    prices = ticker_prices(common.snapshot(Inputs(spark, input_dir)))
+    inputs = Inputs(spark, input_dir)
+    prices = ticker_prices(common.snapshot(inputs), inputs.ticker_map)
     levels = sma(sma(prices, output="whole"), mode=TRAILING, output="trailing").drop("price")
     cell = [
         F.year("trade_date").alias("trade_year"),

@@ -55,7 +55,7 @@ def rsi_interval_sweep(
 ) -> DataFrame:
     """Score the strength index as a signal in every large era, for several lookbacks at once."""
     inputs = Inputs(spark, input_dir)
-    prices = ticker_prices(common.snapshot(inputs))
+    prices = ticker_prices(common.snapshot(inputs), inputs.ticker_map)
     for lookback in lookbacks:
         prices = rsi(prices, lookback, output=f"rsi_{lookback}")
     indexes = F.map_from_arrays(F.lit(list(lookbacks)), F.array(*[f"rsi_{n}" for n in lookbacks]))
@@ -123,5 +123,7 @@ def _deviations(inputs: Inputs, run_date: date, lookbacks: Sequence[int]) -> Dat
 
 def _trend_scores(deviations: DataFrame, targets: DataFrame) -> DataFrame:
     """Signals follow the order of the deviations, so scoring needs no signal to be computed."""
-    labelled = join_large(deviations, known_labels(targets), LABEL_KEY)
+    # One ticker may own most series; with the labels written out, Spark can split its keys.
+    labels = materialize(known_labels(targets).drop("data_type"))
+    labelled = join_large(deviations, labels, LABEL_KEY)
     return era_scores(labelled, "deviation", by=["lookback"], ties=TIES)

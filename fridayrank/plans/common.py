@@ -33,12 +33,12 @@ def snapshot(inputs: Inputs) -> DataFrame:
 
 def feature_panel(inputs: Inputs, sma_mode: str = WHOLE_HISTORY) -> DataFrame:
     """The daily feature panel."""
-    return price_features(snapshot(inputs), sma_mode)
+    return price_features(snapshot(inputs), inputs.ticker_map, sma_mode)
 
 
-def friday_features(prices: DataFrame) -> DataFrame:
+def friday_features(inputs: Inputs, prices: DataFrame) -> DataFrame:
     """The Friday rows of a snapshot's panel, stored once for both training and live scoring."""
-    return materialize(filter_fridays(price_features(prices)))
+    return materialize(filter_fridays(price_features(prices, inputs.ticker_map)))
 
 
 def training_rows(inputs: Inputs, sma_mode: str = WHOLE_HISTORY) -> DataFrame:

@@ -84,7 +84,7 @@ def price_model_predictions(
     Only if the output folder holds no model yet is one fitted and saved first.
     """
     inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
-    rows = labelled_and_live_rows(common.snapshot(inputs), inputs.targets, run_date)
+    rows = labelled_and_live_rows(inputs, common.snapshot(inputs), run_date)
     model = load_model(spark, model_path(folder))
     if model is None and (fitted := train_model(Cells.from_rows(rows), boosting)):
         save_model(spark, fitted, model_path(folder))
@@ -124,7 +124,7 @@ def price_prediction_histogram(
 ) -> DataFrame:
     """Show whether the price model's live predictions are spread like its validation ones."""
     inputs = Inputs(spark, input_dir)
-    rows = labelled_and_live_rows(common.snapshot(inputs), inputs.targets, run_date)
+    rows = labelled_and_live_rows(inputs, common.snapshot(inputs), run_date)
     predictions = select_split(fit_and_predict(rows, boosting), *HISTOGRAM_BINS)
     return signal_histogram(predictions, "prediction", HISTOGRAM_BINS)
 
@@ -168,10 +168,10 @@ def model_path(folder: str) -> str:
     return f"{folder}/price_model"
 
 
-def labelled_and_live_rows(prices: DataFrame, targets: DataFrame, run_date: date) -> DataFrame:
+def labelled_and_live_rows(inputs: Inputs, prices: DataFrame, run_date: date) -> DataFrame:
     """The features of a snapshot's train, validation and live rows, told apart by ``data_type``."""
-    fridays = common.friday_features(prices)
-    labelled = select_split(training_set(fridays, targets), *SPLITS)
+    fridays = common.friday_features(inputs, prices)
+    labelled = select_split(training_set(fridays, inputs.targets), *SPLITS)
     rows = union_validation_live(labelled, live_slice(fridays, run_date))
     return fill_live_defaults(rows, run_date)
 

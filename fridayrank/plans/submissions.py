@@ -43,7 +43,7 @@ def price_signal_submission(
     """
     folder = output_folder(spark, output_dir)
     prices = price_snapshot_export(spark, input_dir, output_dir=folder)
-    rows = labelled_and_live_rows(prices, Inputs(spark, input_dir).targets, run_date)
+    rows = labelled_and_live_rows(Inputs(spark, input_dir), prices, run_date)
     predictions = materialize(fit_and_predict(rows, boosting))
     Table(spark, f"{folder}/price_metrics").replace(evaluate(predictions, folder))
     submission = price_signal(predictions)
@@ -101,7 +101,7 @@ def price_trend_blend(
 ) -> DataFrame:
     """Blend the price and trend signals into one ranking, and write ``blend_submission.csv``."""
     inputs = Inputs(spark, input_dir)
-    rows = labelled_and_live_rows(common.snapshot(inputs), inputs.targets, run_date)
+    rows = labelled_and_live_rows(inputs, common.snapshot(inputs), run_date)
     price = price_signal(fit_and_predict(rows, boosting))
     trend = project_submission(trend_signal(common.series_deviations(inputs, run_date)))
     blend = blend_submissions(price, trend)

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fridayrank.operators.joins import join_hot
 from fridayrank.operators.trends import BY_TERM, pending_terms
 from fridayrank.plans import common
 from fridayrank.plans.registry import job
@@ -78,7 +79,7 @@ def trend_fetch_outcomes(
     """Account for every term of a run: cached, fetched, empty or exhausted, and the attempts."""
     inputs = Inputs(spark, input_dir)
     saved = inputs.trend_cache(run_date).select("ticker", F.lit(True).alias("is_cached"))
-    terms = materialize(common.search_terms(inputs).join(saved.distinct(), "ticker", "left"))
+    terms = materialize(join_hot(common.search_terms(inputs), saved.distinct(), "ticker", "left"))
     pending = terms.where(F.col("is_cached").isNull())
     answers = materialize(recorded_answers(pending, inputs["trend_responses"]))
     cached = terms.where("is_cached").select(

@@ -7,10 +7,15 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from fridayrank.jobs import JOBS
+from fridayrank.operators.features import ticker_prices
+from fridayrank.operators.indicators import rsi
 from fridayrank.operators.joins import join_hot
 from fridayrank.operators.ranking import with_position
 from fridayrank.plans.sql import statement
-from tests.compare import assert_matches_sql, values
+from fridayrank.sources.schemas import SCHEMAS
+from fridayrank.sources.sinks import SNAPSHOT_SCHEMA
+from tests.compare import assert_matches_sql, assert_rows, values
+from tests.made_up import DAYS
 
 
 def final_plan(df) -> str:
@@ -19,6 +24,11 @@ def final_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffle_keys(plan: str) -> list[str]:
+    """The keys of each hash shuffle, in the order in which they run."""
+    return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+", "", plan))[::-1]
+
+
 def test_date_and_price_filters_reach_the_scan(spark, awkward_dir, configured):
     with configured({"spark.sql.maxMetadataStringLength": "2000"}):
         plan = final_plan(JOBS["price_cross_sections"](spark, awkward_dir))
@@ -28,11 +38,21 @@ def test_date_and_price_filters_reach_the_scan(spark, awkward_dir, configured):
 
 def test_the_log_is_reduced_before_any_symbol_is_gathered(spark, awkward_dir):
     plan = final_plan(JOBS["price_rsi"](spark, awkward_dir))
-    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+", "", plan))
-    assert shuffles == ["yahoo", "yahoo, trade_date"]
+    assert shuffle_keys(plan) == ["yahoo, trade_date", "yahoo"]
     assert "partial_max_by" in plan
 
 
+@pytest.mark.parametrize(
+    ("n_symbols", "shuffles"), [(3, ["ticker"]), (300, ["ticker, trade_date", "ticker"])]
+)
+def test_only_a_ticker_with_many_symbols_costs_an_extra_shuffle(frame, n_symbols, shuffles):
+    ticker_map = frame([(n, "a", "A", f"s{n}") for n in range(n_symbols)], SCHEMAS["ticker_map"])
+    rows = [(day, "A", float(n % 2)) for day in DAYS[:2] for n in range(n_symbols)]
+    result = rsi(ticker_prices(frame([*rows, (DAYS[0], None, 9.0)], SNAPSHOT_SCHEMA), ticker_map))
+    assert shuffle_keys(final_plan(result)) == shuffles
+    assert_rows(result, [("A", day, 1.0, None) for day in DAYS[:2]])
+
+
 def test_top_rows_are_picked_before_the_shuffle(spark, awkward_dir):
     plan = final_plan(JOBS["top_bottom_picks"](spark, awkward_dir))
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == 2

@@ -1,8 +1,9 @@
-"""The two join shapes that need care at scale."""
+"""The join shapes that need care at scale."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fridayrank.storage.scratch import materialize
 
@@ -27,3 +28,16 @@ def join_large(
     Labels compress to about a byte a row, so by file size Spark would broadcast millions.
     """
     return left.join(right.hint("merge"), list(on), how)
+
+
+def join_salted(rows: DataFrame, details: DataFrame, on: str) -> DataFrame:
+    """Give each row all the ``details`` of its key, although any share of rows may hold one key.
+
+    The result is far larger than either side, which adaptive execution doesn't notice. So the
+    rows of a key are spread over salts, and its details are copied once per salt that occurs:
+    a key with one row costs one copy.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+    copies = join_large(details, salted.select(on, "_salt").distinct(), [on])
+    return join_large(salted, copies, [on, "_salt"]).drop("_salt")

@@ -6,13 +6,13 @@ A *term* is a short ticker with one of its topics. Each term gives one weekly se
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fridayrank.functions.dates import last_sunday, to_yyyymmdd, week_to_friday
 from fridayrank.functions.numbers import safe_ratio
 from fridayrank.operators.indicators import rolling_mean
-from fridayrank.operators.joins import join_hot
+from fridayrank.operators.joins import join_hot, join_salted
 from fridayrank.operators.panel import drop_incomplete, filter_history
 from fridayrank.operators.ranking import percentile_rank
 from fridayrank.operators.symbols import map_trend_ticker
@@ -77,8 +77,18 @@ def weekly_deviations(
 ) -> DataFrame:
     """Each series' weeks that have a deviation, with ``friday_date`` and ``data_type``."""
     rows = label_latest_live(trend_deviation(weeks, n, by=by), by=by)
-    friday_date = to_yyyymmdd(week_to_friday(F.col("week_start"))).alias("friday_date")
-    return drop_incomplete(rows, ["deviation"]).select(*by, friday_date, "data_type", "deviation")
+    complete = drop_incomplete(rows, ["deviation"])
+    return complete.select(*by, _friday_date(), "data_type", "deviation")
+
+
+def deviations_by_lookback(weeks: DataFrame, lookbacks: Sequence[int]) -> DataFrame:
+    """Each topic's weekly deviations from the mean over each ``lookback``, from a single sort."""
+    for n in lookbacks:
+        weeks = trend_deviation(weeks, n).withColumnRenamed("deviation", f"deviation_{n}")
+    deviations = F.array(*[f"deviation_{n}" for n in lookbacks])
+    each = F.explode(F.map_from_arrays(F.lit(list(lookbacks)), deviations))
+    rows = weeks.select(*BY_TOPIC, _friday_date(), each.alias("lookback", "deviation"))
+    return drop_incomplete(rows, ["deviation"])
 
 
 def canonical_series(rows: DataFrame) -> DataFrame:
@@ -89,7 +99,7 @@ def canonical_series(rows: DataFrame) -> DataFrame:
 
 def term_deviations(terms: DataFrame, topic_deviations: DataFrame) -> DataFrame:
     """Hand each topic's deviations, computed once, to all the mapped terms that share it."""
-    return join_hot(canonical_series(terms), topic_deviations, "trend_topics")
+    return join_salted(canonical_series(terms), topic_deviations, "trend_topics")
 
 
 def trend_signal(deviations: DataFrame) -> DataFrame:
@@ -122,3 +132,7 @@ def series_health(terms: DataFrame, weeks: DataFrame, run_date: date) -> DataFra
     counts = ["n_weeks", "null_weeks", "zero_weeks"]
     rows = join_hot(terms, topics, "trend_topics", "left").fillna(0, counts)
     return rows.select(*BY_TERM, *counts, "last_week", health.alias("health"))
+
+
+def _friday_date() -> Column:
+    return to_yyyymmdd(week_to_friday(F.col("week_start"))).alias("friday_date")

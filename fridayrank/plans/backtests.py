@@ -16,7 +16,7 @@ from fridayrank.operators.joins import join_large
 from fridayrank.operators.labels import LABEL_KEY, join_targets, known_labels, split_labels
 from fridayrank.operators.panel import drop_incomplete, filter_fridays, select_split, union_panels
 from fridayrank.operators.scoring import cumulative_era_score, era_scores, score_summary
-from fridayrank.operators.trends import TIES, term_deviations, weekly_deviations
+from fridayrank.operators.trends import TIES, deviations_by_lookback, term_deviations
 from fridayrank.plans import common
 from fridayrank.plans.registry import job
 from fridayrank.settings import DEFAULT_RUN_DATE, ERA_THRESHOLD, FEATURES, SPLITS, TREND_WINDOW
@@ -103,7 +103,7 @@ def trend_window_sweep(
 ) -> DataFrame:
     """Summarise the trend signal's weekly scores for means over several numbers of weeks."""
     inputs = Inputs(spark, input_dir)
-    deviations = _deviations(inputs, run_date, lookbacks)
+    deviations = materialize(_deviations(inputs, run_date, lookbacks))
     sizes = deviations.groupBy("lookback").agg(F.count("*").alias("n_signals"))
     summary = score_summary(_trend_scores(deviations, inputs.targets), ["lookback"])
     return (
@@ -116,9 +116,8 @@ def trend_window_sweep(
 
 def _deviations(inputs: Inputs, run_date: date, lookbacks: Sequence[int]) -> DataFrame:
     """The unranked rows of the trend submission for each ``lookback``."""
-    weeks = common.trend_weeks(inputs, run_date)
-    topics = [weekly_deviations(weeks, n).withColumn("lookback", F.lit(n)) for n in lookbacks]
-    return term_deviations(common.search_terms(inputs), union_panels(*topics).drop("data_type"))
+    topics = deviations_by_lookback(common.trend_weeks(inputs, run_date), lookbacks)
+    return term_deviations(common.search_terms(inputs), topics)
 
 
 def _trend_scores(deviations: DataFrame, targets: DataFrame) -> DataFrame:

@@ -94,8 +94,9 @@ def submission_validation(
 def top_bottom_picks(spark: SparkSession, input_dir: str, *, n: int = 10) -> DataFrame:
     """List each model's ``n`` highest and lowest tickers per date, with the label that followed."""
     inputs = Inputs(spark, input_dir)
-    picks = extreme_picks(inputs["candidate_scores"], n)
-    return join_large(picks, known_labels(inputs.targets), LABEL_KEY, "left").select(
+    picks = materialize(extreme_picks(inputs["candidate_scores"], n))
+    labels = known_labels(inputs.targets.join(picks, list(LABEL_KEY), "left_semi"))
+    return picks.join(labels, list(LABEL_KEY), "left").select(
         "model_name", "friday_date", "side", "place", "ticker", "raw_score", "target"
     )
 

@@ -8,7 +8,7 @@ from fridayrank.operators.merges import KEPT, changed_labels
 from fridayrank.plans.registry import job
 from fridayrank.sources.inputs import Inputs
 from fridayrank.sources.label_files import OK, newest_labels, parse_label_files
-from fridayrank.storage.scratch import materialize, output_folder
+from fridayrank.storage.scratch import output_folder
 from fridayrank.storage.table import Table
 
 
@@ -21,7 +21,7 @@ def target_files_load(
     Writes the ok lines, typed, to ``label_lines`` and the others to ``label_quarantine``.
     """
     folder = output_folder(spark, output_dir)
-    lines = materialize(parse_label_files(Inputs(spark, input_dir)["target_files"]))
+    lines = parse_label_files(Inputs(spark, input_dir)["target_files"])
     is_ok = F.col("status") == OK
     Table(spark, f"{folder}/label_lines").replace(lines.where(is_ok).drop("raw_text", "status"))
     rejected = lines.where(~is_ok).select("file_id", "line_no", "raw_text", "status")
@@ -42,6 +42,6 @@ def target_upsert(
     labels = Table(spark, f"{folder}/labels", keys=LABEL_KEY, cluster_by="friday_date")
     if not labels.exists():
         labels.replace(distinct_labels(inputs.targets).withColumn("merge_action", F.lit(KEPT)))
-    incoming = materialize(newest_labels(parse_label_files(inputs["target_files"])))
-    labels.merge(changed_labels(incoming, labels.read_around(incoming)))
+    lines = parse_label_files(inputs["target_files"])
+    labels.merge(changed_labels(newest_labels(lines), labels.read_around(lines)))
     return labels.read()

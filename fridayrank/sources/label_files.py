@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fridayrank.functions.csv_text import split_fields, split_lines, unquote
 from fridayrank.operators.labels import LABEL_KEY
 from fridayrank.settings import SPLITS
+from fridayrank.storage.scratch import materialize
 
 OK = "ok"
 LABEL_TYPES = {"ticker": "string", "friday_date": "int", "data_type": "string", "target": "double"}
@@ -25,7 +26,7 @@ def parse_label_files(files: DataFrame) -> DataFrame:
         {name: F.trim(unquote(F.get("fields", F.col("layout")[name]))) for name in LABEL_TYPES}
     )
     is_ok = F.col("status") == OK
-    return texts.withColumn("status", _status()).select(
+    lines = texts.withColumn("status", _status()).select(
         "file_id",
         "received_at",
         "line_no",
@@ -33,6 +34,8 @@ def parse_label_files(files: DataFrame) -> DataFrame:
         "status",
         *[F.when(is_ok, F.col(name).try_cast(to)).alias(name) for name, to in LABEL_TYPES.items()],
     )
+    # Otherwise Spark pushes a filter on the status, and so all parsing, back into the file's task.
+    return materialize(lines)
 
 
 def newest_labels(lines: DataFrame) -> DataFrame:

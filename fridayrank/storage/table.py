@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,9 +17,9 @@ class Table:
     """A full copy plus the change sets written since.
 
     With ``keys``, which must never be null, a changed row takes the place of the stored row
-    with the same key; without, changes are plain additions. With ``schema``, a table that was
-    never written reads as empty. Files are sorted by ``cluster_by``, so that a range filter
-    on that column skips most of them.
+    with the same key, or is merged with it by the aggregates in ``combine``. Without keys,
+    changes are plain additions. With ``schema``, a table that was never written reads as empty.
+    Files are sorted by ``cluster_by``, so that a range filter on it skips most of their rows.
     """
 
     def __init__(
@@ -28,6 +28,7 @@ class Table:
         path: str,
         *,
         keys: Sequence[str] = (),
+        combine: Sequence[Column] = (),
         schema: StructType | str | None = None,
         cluster_by: str | None = None,
         max_change_sets: int = MAX_CHANGE_SETS,
@@ -35,6 +36,7 @@ class Table:
         self.keys = list(keys)
         self.versions = Versions(spark, path)
         self._spark = spark
+        self._combine = combine
         self._schema = schema
         self._cluster_by = cluster_by
         self._max_change_sets = max_change_sets
@@ -51,6 +53,8 @@ class Table:
             return literal_frame(self._spark, [], self._schema)
         if len(folders) == 1 or not self.keys:
             return self._scan(*folders)
+        if self._combine:
+            return self._scan(*folders).groupBy(*self.keys).agg(*self._combine)
         full, changes = self._scan(folders[0]), self._newest_changes(folders[1:])
         return full.join(changes, self.keys, "left_anti").unionByName(changes).select(full.columns)
 

@@ -7,7 +7,7 @@ from fridayrank.functions.dates import utc_hour
 from fridayrank.functions.numbers import is_finite
 from fridayrank.operators.indicators import BY_SYMBOL, rsi
 from fridayrank.operators.logs import PRICE_KEY, current_prices, is_late, priced_rows
-from fridayrank.operators.merges import changed_rows, with_stored
+from fridayrank.operators.merges import changed_rows
 from fridayrank.operators.panel import last_rows
 from fridayrank.settings import RSI_INTERVAL
 from fridayrank.sources.schemas import SCHEMAS
@@ -15,37 +15,31 @@ from fridayrank.storage.table import Table
 
 
 class CurrentPrices:
-    """Per symbol and date, the latest-fetched finite price and when a price first came."""
+    """Per symbol and date, the latest-fetched finite price and when a price first came.
+
+    One restated history spans all dates, so looking a batch up would read the whole table.
+    Instead the table merges rows of one key by the same rule that reduces a batch, and an
+    upsert costs no more than the batch is large.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._latest = [
+            F.max_by("adj_close", "fetched_at").alias("adj_close"),
+            F.max("fetched_at").alias("fetched_at"),
+            F.min("first_fetched_at").alias("first_fetched_at"),
+        ]
         self.table = Table(
             spark,
             f"{folder}/prices",
             keys=PRICE_KEY,
+            combine=self._latest,
             schema=f"{SCHEMAS['prices_raw']}, first_fetched_at timestamp",
             cluster_by="trade_date",
         )
 
     def update(self, batch: DataFrame) -> None:
-        incoming = priced_rows(batch).groupBy(*PRICE_KEY).agg(
-            F.max_by("adj_close", "fetched_at").alias("adj_close"),
-            F.max("fetched_at").alias("fetched_at"),
-            F.min("fetched_at").alias("first_fetched_at"),
-        )
-        stored = F.col("stored")
-        is_newer = stored.isNull() | (F.col("fetched_at") > stored["fetched_at"])
-        came_earlier = F.col("first_fetched_at") < stored["first_fetched_at"]
-        # One restated history spans all dates. Spark broadcasts the keys of a small batch, so
-        # that only the stored rows it touches are shuffled.
-        touched = self.table.read_around(batch).join(incoming, list(PRICE_KEY), "left_semi")
-        matched = with_stored(incoming, touched, PRICE_KEY)
-        changes = matched.where(is_newer | came_earlier).select(
-            *PRICE_KEY,
-            F.when(is_newer, F.col("adj_close")).otherwise(stored["adj_close"]).alias("adj_close"),
-            F.greatest("fetched_at", stored["fetched_at"]).alias("fetched_at"),
-            F.least("first_fetched_at", stored["first_fetched_at"]).alias("first_fetched_at"),
-        )
-        self.table.merge(changes)
+        rows = priced_rows(batch).withColumn("first_fetched_at", F.col("fetched_at"))
+        self.table.merge(rows.groupBy(*PRICE_KEY).agg(*self._latest))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fridayrank.functions.dates import to_yyyymmdd, utc_date, week_to_friday
+from fridayrank.operators.joins import join_hot
 from fridayrank.operators.logs import current_trends
 from fridayrank.operators.outages import MAX_GAP, failures, outages
 from fridayrank.operators.trends import (
     BY_TOPIC,
+    canonical_series,
     recent_weeks,
-    term_deviations,
     trend_deviation,
     trend_signal,
 )
@@ -27,7 +28,7 @@ class LiveTrendRanking:
     """
 
     def __init__(self, spark: SparkSession, folder: str, terms: DataFrame, run_date: date):
-        self._terms = materialize(terms)
+        self._terms = materialize(canonical_series(terms))
         self._run_date = run_date
         self.topics = Table(
             spark,
@@ -49,7 +50,7 @@ class LiveTrendRanking:
 
     def update(self, batch: DataFrame) -> None:
         self.topics.merge(self._touched_topics(recent_weeks(batch, self._run_date)))
-        series = term_deviations(self._terms, self.topics.read().drop("readings"))
+        series = join_hot(self._terms, self.topics.read().drop("readings"), "trend_topics")
         (newest,) = series.agg(F.max("friday_date")).first()
         ranked = trend_signal(series.where(F.col("friday_date") == newest))
         self.ranking.replace(ranked.select(self.ranking.read().columns))

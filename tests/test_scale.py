@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fridayrank.jobs import JOBS
 from fridayrank.operators.features import ticker_prices
 from fridayrank.operators.indicators import rsi
-from fridayrank.operators.joins import join_hot
+from fridayrank.operators.joins import join_hot, join_salted
 from fridayrank.operators.ranking import with_position
 from fridayrank.plans.sql import statement
 from fridayrank.sources.schemas import SCHEMAS
@@ -85,6 +85,15 @@ def test_a_hot_join_key_is_split(spark, many_partitions, configured):
         assert "skew=true" in final_plan(join_hot(rows, rows.groupBy("key").count(), "key"))
 
 
+def test_a_key_that_fans_out_is_salted(spark, many_partitions):
+    rows = spark.range(900).select("id", F.greatest("id", F.lit(799)).alias("key"))
+    details = spark.range(8900).select((F.col("id") % 890).alias("key"))
+    joined = join_salted(rows, details, "key")
+    sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 8900
+    assert max(sizes) < 4000
+
+
 def test_ranks_survive_tasks_that_fail_midway(spark, many_partitions):
     def fail_once(batches):
         yield from batches

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from pkgutil import resolve_name
 
 from pyspark.sql import functions as F
 
@@ -15,24 +16,38 @@ from fridayrank.plans.weekly import weekly_run
 from fridayrank.session import build_session
 from fridayrank.storage.table import Table
 
+# The options that name a function of the caller's as module:function.
+_CALLBACKS = {
+    "price_source": "download prices through this instead of reading the log",
+    "trend_source": "download search interest through this instead of reading the log",
+    "upload": "call this with each weekly job's name and submission path",
+    "notify": "call this with each start, success and failure of a weekly job",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, store its result under ``results/<job>`` and print the first rows.
 
     The exit status is 1 if a job of the weekly run failed.
     """
-    args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("fridayrank").setLevel(logging.INFO)
-    spark, job = build_session(args.master), JOBS[args.job]
-
-    options = {
+    parser = _parser()
+    args = parser.parse_args(argv)
+    job = JOBS[args.job]
+    accepted = inspect.signature(job).parameters
+    callbacks = {name: getattr(args, name) for name in _CALLBACKS if getattr(args, name)}
+    if unusable := [_flag(name) for name in callbacks if name not in accepted]:
+        parser.error(f"{args.job} doesn't take {', '.join(unusable)}")
+    shared = {
         "output_dir": args.output,
         "run_date": args.run_date,
         "boosting": replace(DEFAULT_BOOSTING, max_rounds=args.max_rounds, seed=args.seed),
     }
-    accepted = inspect.signature(job).parameters
-    result = job(spark, args.input, **{key: options[key] for key in options if key in accepted})
+    options = {name: value for name, value in shared.items() if name in accepted}
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("fridayrank").setLevel(logging.INFO)
+    spark = build_session(args.master)
+    result = job(spark, args.input, **options, **callbacks)
     stored = Table(spark, f"{args.output}/results/{args.job}").replace(result)
     stored.show()
     return int(job is weekly_run and not stored.where(F.col("status") == "failed").isEmpty())
@@ -60,4 +75,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--seed", type=int, default=DEFAULT_BOOSTING.seed, help="the model's seed")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    for name, purpose in _CALLBACKS.items():
+        parser.add_argument(_flag(name), type=resolve_name, metavar="MODULE:FUNCTION", help=purpose)
     return parser
+
+
+def _flag(option: str) -> str:
+    return f"--{option.replace('_', '-')}"

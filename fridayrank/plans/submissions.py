@@ -19,9 +19,11 @@ from fridayrank.plans import common
 from fridayrank.plans.features import price_snapshot_export
 from fridayrank.plans.price_model import evaluate, fit_and_predict, labelled_and_live_rows
 from fridayrank.plans.registry import job
-from fridayrank.plans.trend_ingest import trend_ingest_resume
+from fridayrank.plans.trend_ingest import download_trends, trend_ingest_resume
 from fridayrank.settings import DEFAULT_RUN_DATE, DENIED_SEARCH_WORDS
 from fridayrank.sources.inputs import Inputs
+from fridayrank.sources.price_vendor import PriceSource
+from fridayrank.sources.search_service import DEFAULT_THROTTLE, Throttle, TrendSource
 from fridayrank.sources.sinks import write_submission
 from fridayrank.storage.scratch import materialize, output_folder
 from fridayrank.storage.table import Table
@@ -35,14 +37,16 @@ def price_signal_submission(
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     boosting: Boosting = DEFAULT_BOOSTING,
+    price_source: PriceSource | None = None,
 ) -> DataFrame:
     """Run the whole price job: from raw prices and labels to ranked validation and live rows.
 
     Writes ``price_snapshot``, ``era_scores``, ``price_metrics`` and ``price_submission.csv``.
-    Without train rows the submission has a header only.
+    Without train rows the submission has a header only. With a ``price_source`` the prices are
+    downloaded instead of read from the log.
     """
     folder = output_folder(spark, output_dir)
-    prices = price_snapshot_export(spark, input_dir, output_dir=folder)
+    prices = price_snapshot_export(spark, input_dir, output_dir=folder, price_source=price_source)
     rows = labelled_and_live_rows(Inputs(spark, input_dir), prices, run_date)
     predictions = materialize(fit_and_predict(rows, boosting))
     Table(spark, f"{folder}/price_metrics").replace(evaluate(predictions, folder))
@@ -59,14 +63,27 @@ def trend_signal_submission(
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     denied_words: Sequence[str] = DENIED_SEARCH_WORDS,
+    trend_source: TrendSource | None = None,
+    throttle: Throttle = DEFAULT_THROTTLE,
 ) -> DataFrame:
     """Run the whole trend job: rank series each week by their interest above its 13-week mean.
 
     Writes ``trend_submission.csv``. A ticker with two topics appears twice, and the universe
-    isn't applied.
+    isn't applied. With a ``trend_source`` the series are downloaded instead of read from the log.
     """
-    deviations = common.series_deviations(Inputs(spark, input_dir), run_date, denied_words)
-    return _submit_trends(deviations, output_folder(spark, output_dir))
+    inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
+    if trend_source is None:
+        return _submit_trends(common.series_deviations(inputs, run_date, denied_words), folder)
+    series = download_trends(
+        spark,
+        input_dir,
+        trend_source,
+        output_dir=folder,
+        run_date=run_date,
+        denied_words=denied_words,
+        throttle=throttle,
+    )
+    return _submit_trends(_collected_deviations(series, inputs.ticker_map, run_date), folder)
 
 
 @job
@@ -85,9 +102,7 @@ def trend_submission_after_restart(
     folder, ticker_map = output_folder(spark, output_dir), Inputs(spark, input_dir).ticker_map
     series = trend_ingest_resume(spark, input_dir, output_dir=folder, run_date=run_date)
     Table(spark, f"{folder}/unknown_tickers").replace(unknown_tickers(series, ticker_map))
-    deviations = weekly_deviations(recent_weeks(series, run_date), by=BY_TERM)
-    mapped = map_trend_ticker(deviations, ticker_map, strict=False)
-    return _submit_trends(canonical_series(mapped), folder)
+    return _submit_trends(_collected_deviations(series, ticker_map, run_date), folder)
 
 
 @job
@@ -114,6 +129,11 @@ def submission_path(folder: str, job_name: str) -> str:
     return f"{folder}/{job_name}_submission.csv"
 
 
+def _collected_deviations(series: DataFrame, ticker_map: DataFrame, run_date: date) -> DataFrame:
+    deviations = weekly_deviations(recent_weeks(series, run_date), by=BY_TERM)
+    return canonical_series(map_trend_ticker(deviations, ticker_map, strict=False))
+
+
 def _submit_trends(deviations: DataFrame, folder: str) -> DataFrame:
     submission = project_submission(trend_signal(deviations))
     write_submission(submission, submission_path(folder, "trend"))

@@ -1,7 +1,7 @@
 """Jobs that collect search-interest series, with retries and a cache to resume from."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -12,9 +12,11 @@ from fridayrank.operators.joins import join_hot
 from fridayrank.operators.trends import BY_TERM, pending_terms
 from fridayrank.plans import common
 from fridayrank.plans.registry import job
-from fridayrank.settings import DEFAULT_RUN_DATE
+from fridayrank.settings import DEFAULT_RUN_DATE, DENIED_SEARCH_WORDS
 from fridayrank.sources.inputs import Inputs
 from fridayrank.sources.search_service import (
+    DEFAULT_THROTTLE,
+    Throttle,
     TrendSource,
     fetch_outcomes,
     fetched_series,
@@ -35,18 +37,17 @@ def download_trends(
     *,
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
-    terms_per_save: int = TERMS_PER_SAVE,
-    **throttle: object,
+    denied_words: Sequence[str] = DENIED_SEARCH_WORDS,
+    throttle: Throttle = DEFAULT_THROTTLE,
 ) -> DataFrame:
     """Download twelve months of search interest per term through ``fetch``.
 
     Writes the same tables as ``trend_ingest_resume``, so a second run on the same day asks only
-    for what is still missing. ``throttle`` holds options of ``ingest_trends``, such as
-    ``concurrency`` and ``pause``.
+    for what is still missing.
     """
-    ask = partial(ingest_trends, fetch=fetch, run_date=run_date, **throttle)
-    terms = common.search_terms(Inputs(spark, input_dir))
-    return collect_series(terms, ask, output_folder(spark, output_dir), run_date, terms_per_save)
+    ask = partial(ingest_trends, fetch=fetch, run_date=run_date, throttle=throttle)
+    terms = common.search_terms(Inputs(spark, input_dir), denied_words)
+    return collect_series(terms, ask, output_folder(spark, output_dir), run_date, TERMS_PER_SAVE)
 
 
 @job

@@ -4,11 +4,13 @@ import json
 import logging
 from collections.abc import Callable
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fridayrank.frames import literal_frame
+from fridayrank.models.boosting import DEFAULT_BOOSTING, Boosting
 from fridayrank.plans.registry import job
 from fridayrank.plans.submissions import (
     price_signal_submission,
@@ -16,6 +18,8 @@ from fridayrank.plans.submissions import (
     trend_signal_submission,
 )
 from fridayrank.settings import DEFAULT_RUN_DATE, LIVE, VALIDATION
+from fridayrank.sources.price_vendor import PriceSource
+from fridayrank.sources.search_service import DEFAULT_THROTTLE, Throttle, TrendSource
 from fridayrank.sources.sinks import read_submission
 from fridayrank.storage.files import Files
 from fridayrank.storage.scratch import output_folder
@@ -24,8 +28,8 @@ logger = logging.getLogger(__name__)
 
 # Takes an event: a dict of job_name, run_date, event, detail and logged_at.
 Notifier = Callable[[dict[str, str | None]], None]
-
-WEEKLY_JOBS = {"price": price_signal_submission, "trend": trend_signal_submission}
+# Takes a job's name and the path of its finished submission.
+Uploader = Callable[[str, str], None]
 
 _REPORT_SCHEMA = (
     "job_name string, status string, validation_rows bigint, live_rows bigint, "
@@ -44,26 +48,38 @@ def weekly_run(
     *,
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
+    boosting: Boosting = DEFAULT_BOOSTING,
+    price_source: PriceSource | None = None,
+    trend_source: TrendSource | None = None,
+    throttle: Throttle = DEFAULT_THROTTLE,
+    upload: Uploader | None = None,
     notify: Notifier | None = None,
 ) -> DataFrame:
     """Run the price job and then the trend job, and describe the submission that each wrote.
 
-    A job that raises or submits nothing has ``failed``; the other one runs regardless. Each
+    A job reads its log, or downloads if it is given a source, and hands its file to ``upload``.
+    If it raises or has nothing to submit it has ``failed``; the other one runs regardless. Each
     start, success and failure goes to a JSON file in ``run_log`` and to ``notify``.
     """
     folder = output_folder(spark, output_dir)
+    jobs = {
+        "price": partial(price_signal_submission, boosting=boosting, price_source=price_source),
+        "trend": partial(trend_signal_submission, trend_source=trend_source, throttle=throttle),
+    }
 
     def record(job_name: str, event: str, detail: str | None = None) -> None:
         entry = {"job_name": job_name, "run_date": str(run_date), "event": event, "detail": detail}
         _record(spark, f"{folder}/run_log", entry, notify)
 
     report = []
-    for job_name, submit in WEEKLY_JOBS.items():
+    for job_name, submit in jobs.items():
         record(job_name, "started")
         path = submission_path(folder, job_name)
         try:
             submit(spark, input_dir, output_dir=folder, run_date=run_date)
             summary = _describe(read_submission(spark, path))
+            if upload is not None:
+                upload(job_name, path)
         except Exception as error:
             logger.exception("The %s job failed", job_name)
             record(job_name, "failed", f"{type(error).__name__}: {error}")

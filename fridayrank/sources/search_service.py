@@ -6,6 +6,7 @@ Both ways give *answers*: one row per topic with the ``attempts`` made, whether
 
 import time
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
@@ -21,8 +22,6 @@ from fridayrank.settings import FETCH_ATTEMPTS, FETCH_PAUSE_SECONDS, TREND_MONTH
 # Takes a topic and the first and last day wanted. Returns (week start, interest) pairs.
 TrendSource = Callable[[str, date, date], Iterable[tuple[date, int | None]] | None]
 
-DEFAULT_CONCURRENCY = 4
-
 _POINTS = pa.list_(pa.struct([("week_start", pa.date32()), ("trend", pa.int32())]))
 _ANSWER = pa.schema(
     [
@@ -35,40 +34,45 @@ _ANSWER = pa.schema(
 )
 
 
+@dataclass(frozen=True)
+class Throttle:
+    """How hard the service may be pressed: so many calls at once, each after a pause in seconds."""
+
+    concurrency: int = 4
+    attempts: int = FETCH_ATTEMPTS
+    pause: float = FETCH_PAUSE_SECONDS
+    sleep: Callable[[float], None] = time.sleep
+
+
+DEFAULT_THROTTLE = Throttle()
+
+
 def ingest_trends(
-    terms: DataFrame,
-    fetch: TrendSource,
-    run_date: date,
-    *,
-    attempts: int = FETCH_ATTEMPTS,
-    pause: float = FETCH_PAUSE_SECONDS,
-    concurrency: int = DEFAULT_CONCURRENCY,
-    sleep: Callable[[float], None] = time.sleep,
+    terms: DataFrame, fetch: TrendSource, run_date: date, throttle: Throttle = DEFAULT_THROTTLE
 ) -> DataFrame:
     """Call ``fetch`` on the executors for each distinct topic's last twelve months.
 
-    ``concurrency`` tasks each make one call at a time and pause before every attempt. Retries
-    happen inside the task, because a failed task would ask for all its topics again. Every
-    action on the result downloads again, so write it before using it.
+    Retries happen inside the task, because a failed task would ask for all its topics again.
+    Every action on the result downloads again, so write it before using it.
     """
     start = run_date - relativedelta(months=TREND_MONTHS)
 
     def ask(topic: str) -> pa.RecordBatch:
         last_error = None
-        for attempt in range(1, attempts + 1):
-            sleep(pause)
+        for attempt in range(1, throttle.attempts + 1):
+            throttle.sleep(throttle.pause)
             try:
                 points = [tuple(point) for point in fetch(topic, start, run_date) or ()]
                 return _answer(topic, attempt, True, points, last_error)
             except Exception as error:
                 last_error = f"{type(error).__name__}: {error}"
-        return _answer(topic, attempts, False, None, last_error)
+        return _answer(topic, throttle.attempts, False, None, last_error)
 
     def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from map(ask, batch["trend_topics"].to_pylist())
 
-    topics = terms.select(*BY_TOPIC).distinct().repartition(concurrency, *BY_TOPIC)
+    topics = terms.select(*BY_TOPIC).distinct().repartition(throttle.concurrency, *BY_TOPIC)
     return topics.sortWithinPartitions(*BY_TOPIC).mapInArrow(download, from_arrow_schema(_ANSWER))
 
 

@@ -9,7 +9,7 @@ from pyspark import TaskContext
 
 from fridayrank.plans.price_ingest import download_prices
 from fridayrank.plans.trend_ingest import collect_series, download_trends
-from fridayrank.sources.search_service import fetch_outcomes, ingest_trends
+from fridayrank.sources.search_service import Throttle, fetch_outcomes, ingest_trends
 from fridayrank.storage.scratch import materialize
 from fridayrank.storage.table import Table
 from tests.compare import assert_rows
@@ -17,6 +17,7 @@ from tests.made_up import RUN_DATE, write_tables
 
 WEEK = date(2021, 6, 6)
 TERMS = "ticker string, trend_topics string"
+HASTY = Throttle(pause=0)
 
 
 @pytest.fixture
@@ -83,7 +84,8 @@ def test_each_of_up_to_five_attempts_follows_a_pause(frame, calls):
         return {"quiet": None, "garbled": [("soon", "high")]}.get(topic, [(WEEK, 7)])
 
     terms = frame([("t", topic) for topic in ("flaky", "down", "quiet", "garbled")], TERMS)
-    outcomes = fetch_outcomes(terms, materialize(ingest_trends(terms, fetch, RUN_DATE, sleep=note)))
+    answers = materialize(ingest_trends(terms, fetch, RUN_DATE, Throttle(sleep=note)))
+    outcomes = fetch_outcomes(terms, answers)
     assert_rows(
         outcomes.drop("ticker", "last_error"),
         [
@@ -104,7 +106,7 @@ def test_no_more_tasks_call_than_allowed(frame, calls):
         note(TaskContext.get().partitionId())
 
     terms = frame([("t", f"topic {n}") for n in range(50)], TERMS)
-    materialize(ingest_trends(terms, fetch, RUN_DATE, pause=0, concurrency=3))
+    materialize(ingest_trends(terms, fetch, RUN_DATE, Throttle(concurrency=3, pause=0)))
     assert set(take()) == {"0", "1", "2"}
 
 
@@ -118,7 +120,7 @@ def test_a_second_run_asks_only_for_what_is_missing(spark, input_dir, calls, tmp
         return [(WEEK, 7), (WEEK, 9), (None, 1)]
 
     for expected_calls in ({"up": 1, "down": 5}, {"down": 5}):
-        series = download_trends(spark, input_dir, fetch, output_dir=str(tmp_path), pause=0)
+        series = download_trends(spark, input_dir, fetch, output_dir=str(tmp_path), throttle=HASTY)
         assert_rows(series, [(ticker, "up", WEEK, 9, "fetched") for ticker in "ab"])
         assert Counter(take()) == expected_calls
         exhausted = Table(spark, f"{tmp_path}/exhausted_terms/{RUN_DATE}").read()
@@ -134,7 +136,7 @@ def test_a_stop_keeps_the_portions_saved_before_it(frame, calls, tmp_path):
         portions.append(portion)
         if len(portions) == 2:
             raise KeyboardInterrupt
-        return ingest_trends(portion, lambda topic, *_: [(WEEK, note(topic))], RUN_DATE, pause=0)
+        return ingest_trends(portion, lambda topic, *_: [(WEEK, note(topic))], RUN_DATE, HASTY)
 
     with pytest.raises(KeyboardInterrupt):
         collect_series(terms, ask, str(tmp_path), RUN_DATE, terms_per_save=10)

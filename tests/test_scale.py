@@ -7,11 +7,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from fridayrank.jobs import JOBS
+from fridayrank.operators.candidates import extreme_picks
 from fridayrank.operators.features import ticker_prices
 from fridayrank.operators.indicators import rsi
 from fridayrank.operators.joins import join_hot, join_salted
 from fridayrank.operators.ranking import with_position
 from fridayrank.plans.sql import statement
+from fridayrank.sources.inputs import Inputs
 from fridayrank.sources.schemas import SCHEMAS
 from fridayrank.sources.sinks import SNAPSHOT_SCHEMA
 from tests.compare import assert_matches_sql, assert_rows, values
@@ -54,7 +56,7 @@ def test_only_a_ticker_with_many_symbols_costs_an_extra_shuffle(frame, n_symbols
 
 
 def test_top_rows_are_picked_before_the_shuffle(spark, awkward_dir):
-    plan = final_plan(JOBS["top_bottom_picks"](spark, awkward_dir))
+    plan = final_plan(extreme_picks(Inputs(spark, awkward_dir)["candidate_scores"], 10))
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == 2
 
 

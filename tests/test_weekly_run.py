@@ -8,7 +8,8 @@ from fridayrank import cli
 from fridayrank.plans.sql import statement
 from fridayrank.plans.submissions import price_trend_blend
 from fridayrank.plans.weekly import weekly_run
-from fridayrank.sources.sinks import read_submission
+from fridayrank.sources.search_service import Throttle
+from fridayrank.sources.sinks import read_price_snapshot, read_submission
 from fridayrank.storage.table import Table
 from tests.compare import assert_matches_sql, assert_rows, assert_same_table, run_sql
 from tests.made_up import write_tables
@@ -59,6 +60,35 @@ def test_the_trend_job_runs_although_the_price_job_and_the_notifier_fail(
     assert "prices_raw.parquet" in logged(tmp_path)[1]["detail"]
 
 
+def test_a_run_on_downloads_equals_one_on_the_logs(spark, awkward_dir, awkward_tables, tmp_path):
+    prices = run_sql(statement("latest_downloads"), awkward_dir).to_pandas()
+    closes = prices.pivot(index="trade_date", columns="yahoo", values="adj_close")
+    readings = run_sql(statement("latest_readings"), awkward_dir).to_pylist()
+
+    def interest(topic, start, end):
+        return [(r["week_start"], r["trend"]) for r in readings if r["trend_topics"] == topic]
+
+    def upload(job_name, path):
+        if job_name == "trend":
+            raise PermissionError(path)
+
+    report = weekly_run(
+        spark,
+        write_tables(tmp_path / "in", **awkward_tables | {"prices_raw": [], "trends_raw": []}),
+        output_dir=str(tmp_path),
+        price_source=lambda symbols, start: closes.reindex(columns=symbols),
+        trend_source=interest,
+        throttle=Throttle(pause=0),
+        upload=upload,
+    )
+    snapshot = read_price_snapshot(spark, f"{tmp_path}/price_snapshot")
+    assert_matches_sql(snapshot, statement("price_snapshot_export"), awkward_dir)
+    trend = read_submission(spark, f"{tmp_path}/trend_submission.csv")
+    assert_matches_sql(trend, statement("trend_signal_submission"), awkward_dir)
+    assert_rows(report.select("job_name", "status"), [("price", "ok"), ("trend", "failed")])
+    assert logged(tmp_path)[-1]["detail"] == f"PermissionError: {tmp_path}/trend_submission.csv"
+
+
 def test_the_blend_ranks_the_mean_of_both_signals(spark, awkward_dir, tmp_path):
     blend = price_trend_blend(spark, awkward_dir, output_dir=str(tmp_path))
     rows = blend.toArrow().to_pandas().set_index(["ticker", "friday_date"]).sort_index()
@@ -77,10 +107,18 @@ def command_line(spark, monkeypatch):
     return cli.main
 
 
-def test_the_command_line_fails_when_there_is_nothing_to_submit(command_line, empty_dir, tmp_path):
-    assert command_line(["weekly_run", "--input", empty_dir, "--output", str(tmp_path)]) == 1
+def test_the_command_line_fails_with_nothing_to_submit(command_line, empty_dir, tmp_path, capsys):
+    folders = ["--input", empty_dir, "--output", str(tmp_path)]
+    assert command_line(["weekly_run", *folders, "--notify", "builtins:print"]) == 1
     reasons = [event["detail"] for event in logged(tmp_path) if event["event"] == "failed"]
     assert reasons == ["EmptySubmissionError: the submission has no rows"] * 2
+    assert capsys.readouterr().out.count(reasons[0]) == 2
+
+
+def test_the_command_line_refuses_a_callback_that_the_job_would_ignore(command_line, capsys):
+    with pytest.raises(SystemExit):
+        command_line(["price_rsi", "--input", "a", "--output", "b", "--upload", "builtins:print"])
+    assert "price_rsi doesn't take --upload" in capsys.readouterr().err
 
 
 def test_the_command_line_passes_on_the_run_date(spark, command_line, awkward_dir, tmp_path):

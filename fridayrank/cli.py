@@ -34,8 +34,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     job = JOBS[args.job]
     accepted = inspect.signature(job).parameters
-    callbacks = {name: getattr(args, name) for name in _CALLBACKS if getattr(args, name)}
-    if unusable := [_flag(name) for name in callbacks if name not in accepted]:
+    given = {name: vars(args)[name] for name in ("panel_dir", *_CALLBACKS) if vars(args)[name]}
+    if unusable := [_flag(name) for name in given if name not in accepted]:
         parser.error(f"{args.job} doesn't take {', '.join(unusable)}")
     shared = {
         "output_dir": args.output,
@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fridayrank").setLevel(logging.INFO)
     spark = build_session(args.master)
-    result = job(spark, args.input, **options, **callbacks)
+    result = job(spark, args.input, **options, **given)
     stored = Table(spark, f"{args.output}/results/{args.job}").replace(result)
     stored.show()
     return int(job is weekly_run and not stored.where(F.col("status") == "failed").isEmpty())
@@ -74,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
         "--max-rounds", type=int, default=DEFAULT_BOOSTING.max_rounds, help="most trees per model"
     )
     parser.add_argument("--seed", type=int, default=DEFAULT_BOOSTING.seed, help="the model's seed")
+    parser.add_argument("--panel-dir", help="a stored feature panel to use instead of building one")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     for name, purpose in _CALLBACKS.items():
         parser.add_argument(_flag(name), type=resolve_name, metavar="MODULE:FUNCTION", help=purpose)

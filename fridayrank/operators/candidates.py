@@ -89,7 +89,9 @@ def pair_correlations(scores: DataFrame) -> DataFrame:
         .agg(*[F.sum(name).alias(name) for name in _SUMS])
     )
     n, a, b, aa, bb, ab = (F.col(name) for name in _SUMS)
-    correlation = safe_ratio(n * ab - a * b, F.sqrt((n * aa - a * a) * (n * bb - b * b)))
+    covariance, variances = n * ab - a * b, (n * aa - a * a) * (n * bb - b * b)
+    # Sums beyond 2**53 are rounded; the lower bound keeps the result within -1 to 1 even then.
+    correlation = safe_ratio(covariance, F.sqrt(F.greatest(variances, covariance * covariance)))
     return sums.select(
         "model_a",
         "model_b",

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from fridayrank.functions.dates import FRIDAY, live_friday, parse_yyyymmdd, weekday_index
 from fridayrank.functions.numbers import cast_output
-from fridayrank.operators.features import live_slice, ticker_prices
+from fridayrank.operators.features import live_slice, price_features, ticker_prices
 from fridayrank.operators.indicators import TRAILING, sma
 from fridayrank.operators.joins import join_hot
 from fridayrank.operators.labels import distinct_labels, join_targets, known_labels, training_set
 from fridayrank.operators.logs import feed_quality
-from fridayrank.operators.panel import is_complete, union_panels
+from fridayrank.operators.panel import filter_fridays, is_complete, union_panels
 from fridayrank.operators.quantiles import quantile_bucket
 from fridayrank.operators.summaries import distinct_counts, row_counts, value_counts
 from fridayrank.operators.symbols import lookup, map_universe_to_vendor
@@ -58,7 +58,7 @@ def coverage_counts(
     """Count what is left at each stage of the price job, from the universe to the live rows."""
     inputs = Inputs(spark, input_dir)
     prices = materialize(common.snapshot(inputs))
-    fridays = common.friday_features(inputs, prices)
+    fridays = materialize(filter_fridays(price_features(prices, inputs.ticker_map)))
     return union_panels(
         row_counts(
             universe_rows=inputs.universe,
@@ -72,10 +72,11 @@ def coverage_counts(
 
 
 @job
-def era_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
+def era_sizes(spark: SparkSession, input_dir: str, *, panel_dir: str | None = None) -> DataFrame:
     """Show per label date how many rows survive each step, and whether the era is kept."""
     inputs = Inputs(spark, input_dir)
-    rows = join_targets(common.feature_panel(inputs), distinct_labels(inputs.targets), "right")
+    panel = common.feature_panel(inputs, panel_dir)
+    rows = join_targets(panel, distinct_labels(inputs.targets), "right")
     weekday = weekday_index(parse_yyyymmdd(F.col("friday_date")))
     sizes = rows.groupBy("friday_date").agg(
         weekday.alias("weekday_no"),
@@ -89,11 +90,15 @@ def era_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job
 def universe_dropout_reasons(
-    spark: SparkSession, input_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    panel_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Say for every eligible ticker whether it gets a live price signal, or where it was lost."""
     inputs = Inputs(spark, input_dir)
-    panel = common.feature_panel(inputs)
+    panel = common.feature_panel(inputs, panel_dir)
     on_friday = F.col("trade_date") == live_friday(run_date)
     histories = panel.groupBy(F.col("ticker").alias("bloomberg_ticker")).agg(
         F.max("trade_date").alias("last_date"),

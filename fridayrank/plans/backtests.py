@@ -11,9 +11,15 @@ from fridayrank.functions.numbers import cast_output
 from fridayrank.models.boosting import DEFAULT_BOOSTING, Boosting
 from fridayrank.models.selection import walk_forward
 from fridayrank.operators.features import ticker_prices
-from fridayrank.operators.indicators import TRAILING, rsi
+from fridayrank.operators.indicators import rsi
 from fridayrank.operators.joins import join_large
-from fridayrank.operators.labels import LABEL_KEY, join_targets, known_labels, split_labels
+from fridayrank.operators.labels import (
+    LABEL_KEY,
+    join_targets,
+    known_labels,
+    split_labels,
+    training_set,
+)
 from fridayrank.operators.panel import drop_incomplete, filter_fridays, select_split, union_panels
 from fridayrank.operators.scoring import cumulative_era_score, era_scores, score_summary
 from fridayrank.operators.trends import TIES, deviations_by_lookback, term_deviations
@@ -28,18 +34,22 @@ TREND_LOOKBACKS = (4, 8, 13, 26)
 
 
 @job
-def feature_era_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+def feature_era_scores(
+    spark: SparkSession, input_dir: str, *, panel_dir: str | None = None
+) -> DataFrame:
     """Screen the 12 lag features by scoring each alone as if it were the prediction."""
-    rows = select_split(common.training_rows(Inputs(spark, input_dir)), *SPLITS)
+    rows = select_split(common.training_rows(Inputs(spark, input_dir), panel_dir), *SPLITS)
     values = rows.unpivot([*LABEL_KEY, "data_type", "target"], list(FEATURES), "feature", "value")
     by = ["feature", "data_type"]
     return score_summary(era_scores(values, "value", by=by), by).drop("median_score")
 
 
 @job
-def quintile_target_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+def quintile_target_profile(
+    spark: SparkSession, input_dir: str, *, panel_dir: str | None = None
+) -> DataFrame:
     """Show the mean label for each combination of the two indicators' quintiles, per split."""
-    rows = select_split(common.training_rows(Inputs(spark, input_dir)), *SPLITS)
+    rows = select_split(common.training_rows(Inputs(spark, input_dir), panel_dir), *SPLITS)
     quintiles = [cast_output("rsi_quintile", "int"), cast_output("sma_10_quintile", "int")]
     return rows.groupBy("data_type", *quintiles).agg(
         F.count("*").alias("n_rows"),
@@ -75,7 +85,9 @@ def walk_forward_backtest(
     The features use the true moving average, so neither a later label nor a later price
     influences any score.
     """
-    folds = walk_forward(common.training_rows(Inputs(spark, input_dir), TRAILING), blocks, boosting)
+    inputs = Inputs(spark, input_dir)
+    rows = training_set(common.trailing_panel(inputs), inputs.targets)
+    folds = walk_forward(rows, blocks, boosting)
     if not folds:
         schema = "friday_date int, fold int, past_rows bigint, n_rows bigint, score double"
         return literal_frame(spark, [], schema)

@@ -6,10 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from fridayrank.operators.features import price_features, price_snapshot
-from fridayrank.operators.indicators import WHOLE_HISTORY
+from fridayrank.operators.indicators import TRAILING
 from fridayrank.operators.labels import training_set
 from fridayrank.operators.logs import current_prices, current_trends, symbol_prices
-from fridayrank.operators.panel import filter_fridays
 from fridayrank.operators.trends import (
     join_search_terms,
     recent_weeks,
@@ -18,7 +17,7 @@ from fridayrank.operators.trends import (
 )
 from fridayrank.settings import DENIED_SEARCH_WORDS
 from fridayrank.sources.inputs import Inputs
-from fridayrank.storage.scratch import materialize
+from fridayrank.storage.table import Table
 
 
 def all_prices(inputs: Inputs) -> DataFrame:
@@ -31,19 +30,21 @@ def snapshot(inputs: Inputs) -> DataFrame:
     return price_snapshot(current_prices(inputs["prices_raw"]), inputs.universe, inputs.ticker_map)
 
 
-def feature_panel(inputs: Inputs, sma_mode: str = WHOLE_HISTORY) -> DataFrame:
-    """The daily feature panel."""
-    return price_features(snapshot(inputs), inputs.ticker_map, sma_mode)
+def feature_panel(inputs: Inputs, panel_dir: str | None = None) -> DataFrame:
+    """The daily feature panel: the table at ``panel_dir``, or else built from the price log."""
+    if panel_dir:
+        return Table(inputs.spark, panel_dir).read()
+    return price_features(snapshot(inputs), inputs.ticker_map)
 
 
-def friday_features(inputs: Inputs, prices: DataFrame) -> DataFrame:
-    """The Friday rows of a snapshot's panel, stored once for both training and live scoring."""
-    return materialize(filter_fridays(price_features(prices, inputs.ticker_map)))
+def trailing_panel(inputs: Inputs) -> DataFrame:
+    """The daily feature panel with a true moving average."""
+    return price_features(snapshot(inputs), inputs.ticker_map, TRAILING)
 
 
-def training_rows(inputs: Inputs, sma_mode: str = WHOLE_HISTORY) -> DataFrame:
+def training_rows(inputs: Inputs, panel_dir: str | None = None) -> DataFrame:
     """The complete, labelled Friday rows of large eras."""
-    return training_set(feature_panel(inputs, sma_mode), inputs.targets)
+    return training_set(feature_panel(inputs, panel_dir), inputs.targets)
 
 
 def search_terms(inputs: Inputs, denied_words: Sequence[str] = DENIED_SEARCH_WORDS) -> DataFrame:

@@ -22,7 +22,7 @@ from fridayrank.models.boosting import (
 from fridayrank.operators.features import live_slice
 from fridayrank.operators.joins import join_large
 from fridayrank.operators.labels import LABEL_KEY, training_set
-from fridayrank.operators.panel import select_split
+from fridayrank.operators.panel import filter_fridays, select_split
 from fridayrank.operators.scoring import era_scores, evaluation_report, score_curves
 from fridayrank.operators.submission import fill_live_defaults, union_validation_live
 from fridayrank.operators.summaries import signal_histogram
@@ -50,6 +50,7 @@ def price_model_train(
     spark: SparkSession,
     input_dir: str,
     *,
+    panel_dir: str | None = None,
     output_dir: str | None = None,
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
@@ -58,7 +59,7 @@ def price_model_train(
     ``baseline_rmse`` is the error of always predicting the mean train target.
     """
     schema = "data_type string, n_rows bigint, baseline_rmse double, rmse double, n_rounds int"
-    cells = Cells.from_rows(common.training_rows(Inputs(spark, input_dir)))
+    cells = Cells.from_rows(common.training_rows(Inputs(spark, input_dir), panel_dir))
     model = train_model(cells, boosting)
     if model is None:
         return literal_frame(spark, [], schema)
@@ -75,6 +76,7 @@ def price_model_predictions(
     spark: SparkSession,
     input_dir: str,
     *,
+    panel_dir: str | None = None,
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     boosting: Boosting = DEFAULT_BOOSTING,
@@ -84,7 +86,7 @@ def price_model_predictions(
     Only if the output folder holds no model yet is one fitted and saved first.
     """
     inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
-    rows = labelled_and_live_rows(inputs, common.snapshot(inputs), run_date)
+    rows = labelled_and_live_rows(common.feature_panel(inputs, panel_dir), inputs.targets, run_date)
     model = load_model(spark, model_path(folder))
     if model is None and (fitted := train_model(Cells.from_rows(rows), boosting)):
         save_model(spark, fitted, model_path(folder))
@@ -97,20 +99,27 @@ def price_model_evaluation(
     spark: SparkSession,
     input_dir: str,
     *,
+    panel_dir: str | None = None,
     output_dir: str | None = None,
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Fit the price model, write ``era_scores``, and report six quality metrics per split."""
-    predictions = fit_and_predict(common.training_rows(Inputs(spark, input_dir)), boosting)
+    rows = common.training_rows(Inputs(spark, input_dir), panel_dir)
+    predictions = fit_and_predict(rows, boosting)
     return evaluate(predictions, output_folder(spark, output_dir))
 
 
 @job
 def price_model_era_curves(
-    spark: SparkSession, input_dir: str, *, boosting: Boosting = DEFAULT_BOOSTING
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    panel_dir: str | None = None,
+    boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Follow the price model over time: each era's score, its 10-era mean and the running sum."""
-    predictions = fit_and_predict(common.training_rows(Inputs(spark, input_dir)), boosting)
+    rows = common.training_rows(Inputs(spark, input_dir), panel_dir)
+    predictions = fit_and_predict(rows, boosting)
     return score_curves(era_scores(select_split(predictions, *SPLITS)))
 
 
@@ -119,22 +128,28 @@ def price_prediction_histogram(
     spark: SparkSession,
     input_dir: str,
     *,
+    panel_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Show whether the price model's live predictions are spread like its validation ones."""
     inputs = Inputs(spark, input_dir)
-    rows = labelled_and_live_rows(inputs, common.snapshot(inputs), run_date)
+    rows = labelled_and_live_rows(common.feature_panel(inputs, panel_dir), inputs.targets, run_date)
     predictions = select_split(fit_and_predict(rows, boosting), *HISTOGRAM_BINS)
     return signal_histogram(predictions, "prediction", HISTOGRAM_BINS)
 
 
 @job
 def feature_importance(
-    spark: SparkSession, input_dir: str, *, boosting: Boosting = DEFAULT_BOOSTING
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    panel_dir: str | None = None,
+    boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Rank the 12 lag features by their share of the error that the model's splits remove."""
-    model = train_model(Cells.from_rows(common.training_rows(Inputs(spark, input_dir))), boosting)
+    rows = common.training_rows(Inputs(spark, input_dir), panel_dir)
+    model = train_model(Cells.from_rows(rows), boosting)
     ranked = importances(model) if model else []
     report = [(feature, share, place) for place, (feature, share) in enumerate(ranked, 1)]
     return literal_frame(spark, report, "feature string, importance double, place int")
@@ -145,6 +160,7 @@ def price_trend_model(
     spark: SparkSession,
     input_dir: str,
     *,
+    panel_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
@@ -155,7 +171,7 @@ def price_trend_model(
     inputs = Inputs(spark, input_dir)
     trend = trend_signal(common.series_deviations(inputs, run_date))
     means = trend.groupBy(*LABEL_KEY).agg(F.avg("signal").alias("trend_signal"))
-    joined = join_large(common.training_rows(inputs), means, LABEL_KEY, "left")
+    joined = join_large(common.training_rows(inputs, panel_dir), means, LABEL_KEY, "left")
     level = F.ceil(F.col("trend_signal") * TREND_LEVELS)
     filled = joined.fillna(NEUTRAL_SIGNAL, "trend_signal")
     rows = materialize(filled.withColumn("trend_level", level))
@@ -168,10 +184,10 @@ def model_path(folder: str) -> str:
     return f"{folder}/price_model"
 
 
-def labelled_and_live_rows(inputs: Inputs, prices: DataFrame, run_date: date) -> DataFrame:
-    """The features of a snapshot's train, validation and live rows, told apart by ``data_type``."""
-    fridays = common.friday_features(inputs, prices)
-    labelled = select_split(training_set(fridays, inputs.targets), *SPLITS)
+def labelled_and_live_rows(panel: DataFrame, targets: DataFrame, run_date: date) -> DataFrame:
+    """A feature panel's train, validation and live rows, told apart by ``data_type``."""
+    fridays = materialize(filter_fridays(panel))
+    labelled = select_split(training_set(fridays, targets), *SPLITS)
     rows = union_validation_live(labelled, live_slice(fridays, run_date))
     return fill_live_defaults(rows, run_date)
 

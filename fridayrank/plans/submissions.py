@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fridayrank.models.boosting import DEFAULT_BOOSTING, Boosting
+from fridayrank.operators.features import price_features
 from fridayrank.operators.submission import blend_submissions, price_signal, project_submission
 from fridayrank.operators.symbols import map_trend_ticker, unknown_tickers
 from fridayrank.operators.trends import (
@@ -45,9 +46,10 @@ def price_signal_submission(
     Without train rows the submission has a header only. With a ``price_source`` the prices are
     downloaded instead of read from the log.
     """
-    folder = output_folder(spark, output_dir)
+    inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
     prices = price_snapshot_export(spark, input_dir, output_dir=folder, price_source=price_source)
-    rows = labelled_and_live_rows(Inputs(spark, input_dir), prices, run_date)
+    panel = price_features(prices, inputs.ticker_map)
+    rows = labelled_and_live_rows(panel, inputs.targets, run_date)
     predictions = materialize(fit_and_predict(rows, boosting))
     Table(spark, f"{folder}/price_metrics").replace(evaluate(predictions, folder))
     submission = price_signal(predictions)
@@ -110,13 +112,14 @@ def price_trend_blend(
     spark: SparkSession,
     input_dir: str,
     *,
+    panel_dir: str | None = None,
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Blend the price and trend signals into one ranking, and write ``blend_submission.csv``."""
     inputs = Inputs(spark, input_dir)
-    rows = labelled_and_live_rows(inputs, common.snapshot(inputs), run_date)
+    rows = labelled_and_live_rows(common.feature_panel(inputs, panel_dir), inputs.targets, run_date)
     price = price_signal(fit_and_predict(rows, boosting))
     trend = project_submission(trend_signal(common.series_deviations(inputs, run_date)))
     blend = blend_submissions(price, trend)

@@ -107,7 +107,8 @@ def collect_series(
 ) -> DataFrame:
     """Fill the working cache with the answers that ``ask`` gives for the terms it lacks.
 
-    A ticker counts as cached once any of its topics is, so all its topics are saved together.
+    All pending terms are asked for, one portion after another, and each portion is saved at once.
+    A ticker counts as cached once any of its topics is, so its topics share a portion.
     """
     cache = working_cache(terms.sparkSession, folder, run_date)
     exhausted = Table(terms.sparkSession, f"{folder}/exhausted_terms/{run_date}")

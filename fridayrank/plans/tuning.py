@@ -31,11 +31,15 @@ SCORE_SLACK = 0.005
 
 @job
 def validation_curve(
-    spark: SparkSession, input_dir: str, *, boosting: Boosting = DEFAULT_BOOSTING
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    panel_dir: str | None = None,
+    boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Report train and validation error after each boosting round, and mark the best round."""
     schema = "round_no int, train_rmse double, validation_rmse double, is_best boolean"
-    cells = Cells.from_rows(common.training_rows(Inputs(spark, input_dir)))
+    cells = Cells.from_rows(common.training_rows(Inputs(spark, input_dir), panel_dir))
     if TRAIN not in cells.splits:
         return literal_frame(spark, [], schema)
     curves = error_curves(cells, boosting)
@@ -53,6 +57,7 @@ def model_depth_search(
     spark: SparkSession,
     input_dir: str,
     *,
+    panel_dir: str | None = None,
     output_dir: str | None = None,
     depths: Sequence[int] = DEPTHS,
     boosting: Boosting = DEFAULT_BOOSTING,
@@ -62,7 +67,7 @@ def model_depth_search(
         "max_depth int, train_rows bigint, validation_rows bigint, "
         "train_rmse double, validation_rmse double, chosen boolean"
     )
-    cells = Cells.from_rows(common.training_rows(Inputs(spark, input_dir)))
+    cells = Cells.from_rows(common.training_rows(Inputs(spark, input_dir), panel_dir))
     if set(cells.splits) != set(SPLITS):
         return literal_frame(spark, [], schema)
     trials = depth_trials(cells, depths, boosting)
@@ -81,6 +86,7 @@ def feature_subset_search(
     spark: SparkSession,
     input_dir: str,
     *,
+    panel_dir: str | None = None,
     slack: float = SCORE_SLACK,
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
@@ -93,7 +99,7 @@ def feature_subset_search(
         "n_features int, features string, weakest_feature string, train_rmse double, "
         "validation_rmse double, validation_score double, chosen boolean"
     )
-    rows = common.training_rows(Inputs(spark, input_dir))
+    rows = common.training_rows(Inputs(spark, input_dir), panel_dir)
     cells = Cells.from_rows(rows)
     if set(cells.splits) != set(SPLITS):
         return literal_frame(spark, [], schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fridayrank.frames import literal_frame
-from fridayrank.storage.versions import CHANGES, FULL, Versions
+from fridayrank.storage.versions import FULL, Versions
 
 MAX_CHANGE_SETS = 32
 
@@ -37,6 +37,7 @@ class Table:
         self.versions = Versions(spark, path)
         self._spark = spark
         self._combine = combine
+        self._change_kind = "partials" if combine else "upserts" if keys else "additions"
         self._schema = schema
         self._cluster_by = cluster_by
         self._max_change_sets = max_change_sets
@@ -51,6 +52,8 @@ class Table:
             if self._schema is None:
                 raise FileNotFoundError(f"Nothing has been written to {self.versions.path}")
             return literal_frame(self._spark, [], self._schema)
+        if misread := [folder for folder in folders[1:] if not folder.endswith(self._change_kind)]:
+            raise ValueError(f"Open the table with the keys that it was merged by: {misread[0]}")
         if len(folders) == 1 or not self.keys:
             return self._scan(*folders)
         if self._combine:
@@ -70,7 +73,7 @@ class Table:
     def merge(self, rows: DataFrame) -> None:
         """Add ``rows``, which hold each key at most once. Change sets are folded in when many."""
         stored = self.versions.current()
-        self._write(rows, CHANGES if stored else FULL)
+        self._write(rows, self._change_kind if stored else FULL)
         if len(stored) > self._max_change_sets:
             self.replace(self.read())
 

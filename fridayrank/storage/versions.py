@@ -9,9 +9,8 @@ from pyspark.sql import SparkSession
 from fridayrank.storage.files import Files
 
 FULL = "full"
-CHANGES = "changes"
 
-_NAME = re.compile(rf"\d{{8}}-({FULL}|{CHANGES})")
+_NAME = re.compile(r"\d{8}-[a-z]+")
 _MARKER = "_COMMITTED"
 
 

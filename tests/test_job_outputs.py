@@ -13,7 +13,7 @@ from fridayrank.sources.schemas import SCHEMAS
 from fridayrank.storage.files import Files
 from fridayrank.storage.table import Table
 from tests.compare import assert_matches_sql, assert_rows, values
-from tests.made_up import RUN_DATE
+from tests.made_up import RUN_DATE, write_tables
 
 
 @pytest.fixture
@@ -31,7 +31,7 @@ def test_a_merge_that_is_stopped_and_repeated_loses_and_doubles_nothing(run, awk
     write_text = Files.write_text
 
     def stop_before_the_commit(files, path, text):
-        if "-changes/" in path:
+        if "-upserts/" in path or "-additions/" in path:
             raise KeyboardInterrupt
         write_text(files, path, text)
 
@@ -50,6 +50,14 @@ def test_a_refreshed_panel_equals_a_rebuild_and_stays_so(run, table, awkward_dir
     assert_matches_sql(table("feature_panel").read(), rebuilt, awkward_dir)
 
 
+def test_jobs_can_start_from_the_stored_panel(spark, run, awkward_tables, awkward_dir, tmp_path):
+    run("price_feature_panel")
+    without_prices = write_tables(tmp_path / "in", targets=awkward_tables["targets"])
+    for name in ("training_set_build", "live_feature_slice", "ticker_feature_history"):
+        result = JOBS[name](spark, without_prices, panel_dir=f"{tmp_path}/feature_panel")
+        assert_matches_sql(result, statement(name), awkward_dir)
+
+
 def test_every_symbol_of_a_failed_batch_is_listed(run, table):
     run("price_batch_ingest")
     symbols = [*[f"T{number}.Y" for number in range(38, 50)], "absent.Y", "lost.Y"]

@@ -42,6 +42,15 @@ def test_a_merge_writes_only_the_changed_rows(spark, frame, tmp_path):
     assert_rows(table.read_around(changes), [(5, "new"), (6, "old"), (7, "new")])
 
 
+def test_rows_of_one_key_can_be_combined_but_not_read_as_additions(spark, frame, tmp_path):
+    table = Table(spark, str(tmp_path), keys=["id"], combine=[F.max("value").alias("value")])
+    for value in "bca":
+        table.merge(frame([(1, value)], SCHEMA))
+    assert_rows(table.read(), [(1, "c")])
+    with pytest.raises(ValueError, match="keys"):
+        Table(spark, str(tmp_path)).read()
+
+
 @pytest.mark.parametrize("write", [Table.replace, Table.merge])
 def test_a_write_that_stops_leaves_the_table_as_it_was(spark, frame, tmp_path, write):
     table = Table(spark, str(tmp_path), keys=["id"])

@@ -26,7 +26,7 @@ _CALLBACKS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job, store its result under ``results/<job>`` and print the first rows.
+    """Run one job and print the first rows of its result.
 
     The exit status is 1 if a job of the weekly run failed.
     """
@@ -48,9 +48,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("fridayrank").setLevel(logging.INFO)
     spark = build_session(args.master)
     result = job(spark, args.input, **options, **given)
-    stored = Table(spark, f"{args.output}/results/{args.job}").replace(result)
-    stored.show()
-    return int(job is weekly_run and not stored.where(F.col("status") == "failed").isEmpty())
+    if args.store_result or "output_dir" not in accepted:
+        result = Table(spark, f"{args.output}/results/{args.job}").replace(result)
+    result.show()
+    return int(job is weekly_run and not result.where(F.col("status") == "failed").isEmpty())
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -75,6 +76,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--seed", type=int, default=DEFAULT_BOOSTING.seed, help="the model's seed")
     parser.add_argument("--panel-dir", help="a stored feature panel to use instead of building one")
+    parser.add_argument(
+        "--store-result",
+        action="store_true",
+        help="write the result to results/JOB; always done for a job that writes nothing itself",
+    )
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     for name, purpose in _CALLBACKS.items():
         parser.add_argument(_flag(name), type=resolve_name, metavar="MODULE:FUNCTION", help=purpose)

@@ -13,7 +13,7 @@ from functools import cached_property
 from typing import NamedTuple, Self
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from fridayrank.storage.scratch import materialize
 from fridayrank.storage.versions import Versions
 
 _VECTOR = "_features"
+_SHIFTED = "_shifted_"
 
 
 @dataclass(frozen=True)
@@ -110,7 +111,7 @@ def train_rounds(cells: Cells, rounds: int, boosting: Boosting = DEFAULT_BOOSTIN
 
 def predict_signal(model: PipelineModel, df: DataFrame, output: str = "prediction") -> DataFrame:
     """Add the model's unranked prediction to rows that have all its features."""
-    return model.transform(df).drop(_VECTOR).withColumnRenamed("prediction", output)
+    return model.transform(df).select(*df.columns, F.col("prediction").alias(output))
 
 
 def rounds_kept(model: PipelineModel) -> int:
@@ -128,16 +129,17 @@ def rmse_by_split(model: PipelineModel, cells: Cells) -> dict[str, float]:
 
 def rmse_by_round(model: PipelineModel, cells: Cells, data_type: str) -> list[float]:
     """A split's root mean squared error after each round."""
-    assembler, trees = model.stages
-    frame = assembler.transform(select_split(cells.frame, data_type))
+    *preparation, trees = model.stages
+    frame = PipelineModel(preparation).transform(select_split(cells.frame, data_type))
     errors = trees.evaluateEachIteration(frame, "squared")
     return [_row_rmse(error, cells.splits[data_type]) for error in errors]
 
 
 def importances(model: PipelineModel) -> list[tuple[str, float]]:
     """Each feature's share of the error that the splits removed, greatest first, ties by name."""
-    assembler, trees = model.stages
-    shares = zip(assembler.getInputCols(), trees.featureImportances.toArray().tolist(), strict=True)
+    _, assembler, trees = model.stages
+    names = [name.removeprefix(_SHIFTED) for name in assembler.getInputCols()]
+    shares = zip(names, trees.featureImportances.toArray().tolist(), strict=True)
     return sorted(shares, key=lambda pair: (-pair[1], pair[0]))
 
 
@@ -167,8 +169,15 @@ def _regressor(boosting: Boosting) -> GBTRegressor:
 
 
 def _fit(regressor: GBTRegressor, frame: DataFrame, features: list[str]) -> PipelineModel:
-    assembler = VectorAssembler(inputCols=features, outputCol=_VECTOR)
-    return PipelineModel([assembler, regressor.fit(assembler.transform(frame))])
+    # MLlib doesn't look for the value 0 but infers it from the weight that its sample lacks.
+    # Very uneven weights can so hide quintile 0, which counting from 1 avoids.
+    shifted = ", ".join(f"`{name}` + 1 AS `{_SHIFTED}{name}`" for name in features)
+    preparation = [
+        SQLTransformer(statement=f"SELECT *, {shifted} FROM __THIS__"),
+        VectorAssembler(inputCols=[_SHIFTED + name for name in features], outputCol=_VECTOR),
+    ]
+    trees = regressor.fit(PipelineModel(preparation).transform(frame))
+    return PipelineModel([*preparation, trees])
 
 
 def _row_rmse(cell_error: float, split: Split) -> float:

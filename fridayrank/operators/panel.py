@@ -100,7 +100,7 @@ def union_panels(*dfs: DataFrame) -> DataFrame:
 def _leading_rows(df: DataFrame, order: Sequence[Column], n: int, by: Sequence[str]) -> DataFrame:
     # Either way Spark applies the limit in every task before the shuffle.
     if not by:
-        place = (F.monotonically_increasing_id() + 1).cast("int")
-        return df.orderBy(*order).limit(n).withColumn("place", place)
+        leading = df.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+        return leading.withColumn("place", (F.monotonically_increasing_id() + 1).cast("int"))
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return df.withColumn("place", place).where(F.col("place") <= n)

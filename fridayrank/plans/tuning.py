@@ -37,7 +37,11 @@ def validation_curve(
     panel_dir: str | None = None,
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
-    """Report train and validation error after each boosting round, and mark the best round."""
+    """Report train and validation error after each boosting round, and mark the best round.
+
+    ``price_model_train`` stops at the first round that doesn't improve. The curve goes on for at
+    least ten, so it also shows whether waiting would have paid.
+    """
     schema = "round_no int, train_rmse double, validation_rmse double, is_best boolean"
     cells = Cells.from_rows(common.training_rows(Inputs(spark, input_dir), panel_dir))
     if TRAIN not in cells.splits:

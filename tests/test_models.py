@@ -82,6 +82,17 @@ def test_cells_give_the_same_trees_as_the_rows(cells, rows):
     assert values(predict_signal(on_cells, rows), "prediction", "id") == pytest.approx(expected)
 
 
+def test_very_uneven_cells_do_not_hide_the_lowest_quintile(spark):
+    digits = {f"d{n}": F.floor(F.col("id") / 5**n) % 5 for n in range(7)}
+    weight = F.when(F.col("id") % 10_000 == 1, 10**6).otherwise(1)
+    total = F.when(F.col("d0") == 0, weight).otherwise(0)
+    sums = {"data_type": F.lit("train"), "weight": weight, "total": total, "squares": total}
+    cells = Cells(spark.range(40_000).withColumns(digits).withColumns(sums), list(digits))
+    for seed in range(4):
+        stump = train_rounds(cells, 1, Boosting(max_depth=1, seed=seed, min_leaf_share=0))
+        assert rmse_by_split(stump, cells)["train"] == pytest.approx(0, abs=1e-6)
+
+
 def test_importances_follow_the_planted_signal(model):
     names, shares = zip(*importances(model), strict=True)
     assert list(names) == COLUMNS

@@ -50,6 +50,11 @@ def test_orderings(prices):
     assert prices_of(panel.last_rows(prices, ["trade_date"], 1, by=["ticker"])) == [1, 2, 4]
 
 
+def test_places_have_no_gaps_when_there_are_fewer_rows_than_asked_for(prices, many_partitions):
+    last = panel.last_rows(prices, ["price"], 9)
+    assert values(last, "place", "price") == [4, 3, 2, 1]
+
+
 def test_null_and_non_finite_values_make_a_row_incomplete(frame):
     df = frame([("a", 1.0), (None, 2.0), ("c", NAN), ("d", INF), ("e", None)], "s string, x float")
     assert_rows(panel.drop_incomplete(df), [("a", 1.0)])

@@ -1,13 +1,17 @@
 """Each view ends the same whatever the order of arrival, and wherever its stream is stopped."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fridayrank.jobs import JOBS
 from fridayrank.plans.sql import statement
+from fridayrank.sources.inputs import Inputs
 from fridayrank.sources.schemas import SCHEMAS
 from fridayrank.storage.files import Files
-from fridayrank.streaming.prices import LatestRsi
+from fridayrank.streaming.prices import CurrentPrices, LatestRsi
+from fridayrank.streaming.runner import catch_up, read_stream, start
 from fridayrank.streaming.trends import FetchOutages, LiveTrendRanking
 from tests.compare import assert_matches_sql, assert_rows, values
 from tests.made_up import DAYS, RUN_DATE, SUNDAYS, at, write_table
@@ -47,6 +51,34 @@ def test_shuffled_arrivals_and_a_stop_in_mid_batch(spark, awkward_tables, tmp_pa
     assert_matches_sql(deliver_and_run(2), statement(name), input_dir)
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    def deliver(price, hour):
+        path = tmp_path / "prices_raw.parquet" / f"{hour}.parquet"
+        write_table(tmp_path / "next", "prices_raw", [("a", DAYS[0], price, at(DAYS[0], hour))])
+        path.parent.mkdir(exist_ok=True)
+        (tmp_path / "next").rename(path)
+
+    folder = str(tmp_path / "out")
+    view = CurrentPrices(spark, folder)
+    deliver(1.0, 2)
+    downloads = read_stream(Inputs(spark, str(tmp_path)), "prices_raw", folder)
+    query = start(downloads, view, folder, every="1 second")
+    try:
+        deliver(2.0, 3)
+        deliver(3.0, 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(view.read(), "adj_close") == [2]
+
+
+def test_one_file_arrives_whole_in_three_batches(spark, awkward_dir, awkward_tables, tmp_path):
+    sizes = []
+    stream = read_stream(Inputs(spark, awkward_dir), "targets", str(tmp_path))
+    catch_up(stream, Mock(update=lambda batch: sizes.append(batch.count())), str(tmp_path))
+    assert (len(sizes), sum(sizes)) == (3, len(awkward_tables["targets"]))
+
+
 def test_only_changed_symbols_are_published(spark, frame, tmp_path):
     view = LatestRsi(spark, str(tmp_path))
     log = [(symbol, day, float(n), at(day)) for symbol in "ab" for n, day in enumerate(DAYS[:16])]

@@ -1,0 +1,112 @@
+"""The wordings that the license scan looks for, by SPDX identifier.
+
+They are the standard notices and short license texts as their stewards publish them, and the
+one-line forms in which works commonly name a license.
+"""
+
+from collections.abc import Iterator
+
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
+_MIT = """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction,
+including without limitation the rights to use, copy, modify, merge, publish, distribute,
+sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions: The above copyright notice and this
+permission notice shall be included in all copies or substantial portions of the Software.
+"""
+_ZERO_CLAUSE_BSD = """
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without
+fee is hereby granted
+"""
+_ISC = f"""{_ZERO_CLAUSE_BSD}
+provided that the above copyright notice and this permission notice appear in all copies.
+"""
+_TWO_CLAUSE_BSD = """
+Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met: Redistributions of source code must retain the
+above copyright notice, this list of conditions and the following disclaimer. Redistributions in
+binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+_THREE_CLAUSE_BSD = f"""{_TWO_CLAUSE_BSD}
+Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+or promote products derived from this software without specific prior written permission.
+"""
+_APACHE = """
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
+in compliance with the License. You may obtain a copy of the License at
+"""
+_MOZILLA = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+the MPL was not distributed with this file, You can obtain one at
+"""
+_UNLICENSE = """
+This is free and unencumbered software released into the public domain. Anyone is free to copy,
+modify, publish, use, compile, sell, or distribute this software, either in source code form or as
+a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+"""
+_GNU_NOTICE = """
+is free software: you can redistribute it and/or modify it under the terms of the {name} as
+published by the Free Software Foundation, either version {version} of the License, or (at your
+option) any later version.
+"""
+
+_FULL_WORDINGS = {
+    "MIT": _MIT,
+    "0BSD": _ZERO_CLAUSE_BSD,
+    "ISC": _ISC,
+    "BSD-2-Clause": _TWO_CLAUSE_BSD,
+    "BSD-3-Clause": _THREE_CLAUSE_BSD,
+    "Apache-2.0": _APACHE,
+    "MPL-2.0": _MOZILLA,
+    "Unlicense": _UNLICENSE,
+    ALL_RIGHTS_RESERVED: "All rights reserved.",
+}
+_NAMES = {
+    "MIT": "the MIT License",
+    "0BSD": "the BSD Zero Clause License",
+    "ISC": "the ISC License",
+    "BSD-2-Clause": "the BSD 2-Clause License",
+    "BSD-3-Clause": "the BSD 3-Clause License",
+    "Apache-2.0": "the Apache License, Version 2.0",
+    "MPL-2.0": "the Mozilla Public License 2.0",
+    "Unlicense": "the Unlicense",
+    "CC0-1.0": "CC0 1.0",
+}
+_GNU_LICENSES = {
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+}
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
+_COMMONS_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_COMMONS_VERSIONS = ("3.0", "4.0")
+
+
+def _templates() -> Iterator[tuple[str, str]]:
+    yield from _FULL_WORDINGS.items()
+    names = dict(_NAMES)
+    for short, (name, version) in _GNU_LICENSES.items():
+        names[f"{short}-only"] = f"the {name}, version {version}"
+        names[f"{short}-or-later"] = f"the {name}, version {version} or later"
+        yield f"{short}-or-later", _GNU_NOTICE.format(name=name, version=version)
+    for terms in _COMMONS_LICENSES:
+        spelled = "-".join(_COMMONS_TERMS[term] for term in terms.split("-"))
+        for version in _COMMONS_VERSIONS:
+            names[f"CC-{terms}-{version}"] = f"CC {terms} {version}"
+            yield f"CC-{terms}-{version}", f"Creative Commons {spelled} {version}"
+    for identifier, name in names.items():
+        yield identifier, f"Licensed under {name}"
+        yield identifier, f"SPDX-License-Identifier: {identifier}"
+
+
+TEMPLATES = tuple(_templates())

@@ -1,0 +1,253 @@
+"""Find license notices by conditional compression.
+
+A block of text that holds a license's wording compresses much better with that wording as a
+Zstandard raw-content dictionary. So the blocks around legal words are compressed once with each
+template, and the templates are ranked by the bytes that they save. Compression can't see that
+one word turns a license into another, so the winners are then compared with the block word by
+word, and only a wording that differs in nothing that matters is confirmed.
+"""
+
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from difflib import SequenceMatcher
+from functools import cached_property
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from fridayrank.llm.license_templates import TEMPLATES
+
+# A word that starts with one of these makes the text around it a candidate block.
+CUES = ("licen", "copyright", "permission", "redistribut", "reserved", "commons", "unencumbered")
+# Words that count as another, as spellings and as the verb of a one-line notice.
+EQUIVALENT_WORDS = {
+    "licence": "license",
+    "licenced": "licensed",
+    "released": "licensed",
+    "distributed": "licensed",
+    "published": "licensed",
+    "available": "licensed",
+    "noderivs": "noderivatives",
+}
+# A notice that adds, drops or changes one of these words, or a number, is not confirmed.
+DECISIVE_WORDS = frozenset(
+    "no not non never neither nor without except only later commercial noncommercial"
+    " noderivatives sharealike nc nd sa lesser affero".split()
+)
+
+FINDINGS = pa.list_(
+    pa.struct(
+        [
+            ("license", pa.string()),
+            ("start", pa.int32()),
+            ("end", pa.int32()),
+            ("saved_bytes", pa.int32()),
+            ("confirmed", pa.bool_()),
+            ("differences", pa.list_(pa.struct({"expected": pa.string(), "found": pa.string()}))),
+        ]
+    )
+)
+
+_WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
+# A template is a winner if it saves this share of what it saves on its own wording.
+_MIN_SAVED_SHARE = 0.4
+# The shares of a template's words that may differ in a finding, and in a confirmed one.
+_MAX_DIFFERENT_SHARE = 0.25
+_MAX_CONFIRMED_SHARE = 0.08
+# This strategy stores literals as they are, so savings come from matches with the template alone.
+_COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 4}
+# Zstandard stores a short input raw unless it shrinks by some minimum. This tail ensures that.
+_PADDING = b"\0" * 64
+
+
+@dataclass(frozen=True)
+class _Template:
+    license: str
+    words: list[str]
+    compressor: zstandard.ZstdCompressor
+    own_saving: int
+
+
+@dataclass(frozen=True)
+class _Match:
+    """A template laid over the words ``start`` to ``end`` of a text."""
+
+    template: _Template
+    start: int
+    end: int
+    saved_bytes: int
+    differences: list[tuple[list[str], list[str]]]
+
+    @property
+    def edits(self) -> int:
+        return sum(max(map(len, difference)) for difference in self.differences)
+
+    @property
+    def confirmed(self) -> bool:
+        # Numbers that are merely added, such as those of a list, change no meaning.
+        return self.edits <= _MAX_CONFIRMED_SHARE * len(self.template.words) and not any(
+            DECISIVE_WORDS.intersection(expected + found) or any(w[0].isdigit() for w in expected)
+            for expected, found in self.differences
+        )
+
+    @property
+    def strength(self) -> tuple[int, int, int]:
+        return len(self.template.words) - 2 * self.edits, -self.edits, self.saved_bytes
+
+
+class LicenseScanner:
+    """Finds the ``(license, wording)`` templates in texts. Case and punctuation don't count."""
+
+    def __init__(self, templates: Sequence[tuple[str, str]] = TEMPLATES, cues: Sequence[str] = CUES):
+        self._cues = tuple(cue.lower() for cue in cues)
+        self._wordings = [(name, _normal_words(_WORD.findall(text))) for name, text in templates]
+        # A block reaches as far from its cues as any word of a template lies from one.
+        self._margin = 4 + max(self._farthest_from_cue(*wording) for wording in self._wordings)
+        self._stride = 2 * max(len(words) for _, words in self._wordings)
+
+    def findings(self, text: Column | str) -> Column:
+        """The notices in a whole text, in order, as an array of ``FINDINGS``. It needs no shuffle.
+
+        ``start`` and ``end`` count characters from 0. A wording that is close to a template but
+        differs in what it grants is reported unconfirmed. A null or empty text has no findings.
+        """
+        any_cue = "|".join(map(re.escape, self._cues))
+
+        @F.arrow_udf(from_arrow_type(FINDINGS))
+        def license_findings(texts: pa.Array) -> pa.Array:
+            cued = pc.match_substring_regex(texts, any_cue, ignore_case=True).to_pylist()
+            found = [self.scan(texts[row].as_py()) if hit else [] for row, hit in enumerate(cued)]
+            return pa.array(found, FINDINGS)
+
+        return license_findings(text)
+
+    def scan(self, text: str) -> list[dict]:
+        """The findings of one text. Of notices that overlap, the one that explains most wins."""
+        spans = list(_WORD.finditer(text))
+        words = _normal_words([span[0] for span in spans])
+        matches = [match for block in self._blocks(words) for match in self._matches(words, *block)]
+        claimed, findings = set(), []
+        for match in sorted(matches, key=lambda match: match.strength, reverse=True):
+            if claimed.isdisjoint(range(match.start, match.end)):
+                claimed.update(range(match.start, match.end))
+                findings.append(
+                    {
+                        "license": match.template.license,
+                        "start": spans[match.start].start(),
+                        "end": spans[match.end - 1].end(),
+                        "saved_bytes": match.saved_bytes,
+                        "confirmed": match.confirmed,
+                        "differences": [tuple(map(" ".join, pair)) for pair in match.differences],
+                    }
+                )
+        return sorted(findings, key=lambda finding: finding["start"])
+
+    def _farthest_from_cue(self, name: str, words: list[str]) -> int:
+        cues = self._cue_places(words)
+        if not cues:
+            raise ValueError(f"A wording of {name} holds none of the cues {self._cues}")
+        return max(min(abs(place - cue) for cue in cues) for place in range(len(words)))
+
+    def _cue_places(self, words: list[str]) -> list[int]:
+        return [place for place, word in enumerate(words) if word.startswith(self._cues)]
+
+    def _blocks(self, words: list[str]) -> Iterator[tuple[int, int]]:
+        """The stretches around cues. Long ones are cut with overlap, so no notice is split."""
+        stretches: list[list[int]] = []
+        for cue in self._cue_places(words):
+            start, end = max(cue - self._margin, 0), min(cue + self._margin + 1, len(words))
+            if stretches and start <= stretches[-1][1]:
+                stretches[-1][1] = end
+            else:
+                stretches.append([start, end])
+        for start, end in stretches:
+            for first in range(start, max(end - self._stride, start + 1), self._stride):
+                yield first, min(first + 2 * self._stride, end)
+
+    def _matches(self, words: list[str], start: int, end: int) -> Iterator[_Match]:
+        """The best match in a block, and then those on either side of it."""
+        block = words[start:end]
+        aligned = [_align(template, block, start, saved) for saved, template in self._winners(block)]
+        close = [m for m in aligned if m.edits <= _MAX_DIFFERENT_SHARE * len(m.template.words)]
+        if close:
+            best = max(close, key=lambda match: match.strength)
+            yield best
+            yield from self._matches(words, start, best.start)
+            yield from self._matches(words, best.end, end)
+
+    def _winners(self, block: list[str]) -> list[tuple[int, _Template]]:
+        """The templates that make a block much smaller, with the bytes saved, most first."""
+        data = _as_bytes(block)
+        alone = len(self._plain.compress(data))
+        ranked = [(alone - len(t.compressor.compress(data)), t) for t in self._templates]
+        ranked.sort(key=lambda entry: entry[0], reverse=True)
+        return [(saved, t) for saved, t in ranked if saved >= _MIN_SAVED_SHARE * t.own_saving]
+
+    @cached_property
+    def _plain(self) -> zstandard.ZstdCompressor:
+        return _compressor(None)
+
+    @cached_property
+    def _templates(self) -> list[_Template]:
+        """Compressors can't be pickled, so each task makes its own."""
+        templates = []
+        for name, words in self._wordings:
+            data = _as_bytes(words)
+            raw = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            compressor = _compressor(raw)
+            saving = len(self._plain.compress(data)) - len(compressor.compress(data))
+            templates.append(_Template(name, words, compressor, saving))
+        return templates
+
+
+def scan_licenses(
+    docs: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    *,
+    cues: Sequence[str] = CUES,
+    text_col: str = "text",
+) -> DataFrame:
+    """Add each row's ``findings`` and its sorted, confirmed ``licenses``, replacing such columns."""
+    confirmed = F.filter("findings", lambda finding: finding["confirmed"])["license"]
+    found = docs.withColumn("findings", LicenseScanner(templates, cues).findings(text_col))
+    return found.withColumn("licenses", F.array_sort(F.array_distinct(confirmed)))
+
+
+def _normal_words(words: list[str]) -> list[str]:
+    return [EQUIVALENT_WORDS.get(word, word) for word in map(str.lower, words)]
+
+
+def _as_bytes(words: list[str]) -> bytes:
+    return f" {' '.join(words)} ".encode() + _PADDING
+
+
+def _compressor(dictionary: zstandard.ZstdCompressionDict | None) -> zstandard.ZstdCompressor:
+    parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+
+
+def _align(template: _Template, block: list[str], offset: int, saved_bytes: int) -> _Match:
+    """Compare a template with the part of a block around their longest common run of words."""
+    expected = template.words
+    anchor = SequenceMatcher(None, expected, block, autojunk=False).find_longest_match()
+    slack = int(_MAX_DIFFERENT_SHARE * len(expected))
+    low = max(anchor.b - anchor.a - slack, 0)
+    found = block[low : max(anchor.b - anchor.a + len(expected) + slack, 0)]
+    steps = SequenceMatcher(None, expected, found, autojunk=False).get_opcodes()
+    start, end, differences = 0, len(found), []
+    for number, (kind, i, i_end, j, j_end) in enumerate(steps):
+        if kind == "equal":
+            continue
+        # At the two ends, only as many words as the template has there belong to the notice.
+        if number == 0:
+            j = start = max(j, j_end - (i_end - i))
+        elif number == len(steps) - 1:
+            j_end = end = min(j_end, j + (i_end - i))
+        if i < i_end or j < j_end:
+            differences.append((expected[i:i_end], found[j:j_end]))
+    return _Match(template, offset + low + start, offset + low + end, saved_bytes, differences)

@@ -1,0 +1,337 @@
+"""Replace personal data with format-preserving pseudonyms, in Spark SQL expressions alone.
+
+A value that passes its validation is read as a row of symbols, each with its own radix: a digit
+has 10, a three-digit IP octet 156. A keyed Feistel network permutes the row, and the result is
+written back in the value's own format. So a card number still passes the Luhn check and a date
+is still a date, equal values get equal pseudonyms in all documents, and different values of one
+format never collide. This is pseudonymisation, not anonymisation: the key undoes it, and a value
+from a small domain may map to itself.
+"""
+
+import hashlib
+import string
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+ROUNDS = 10
+
+# (symbols, radices, tweak) -> permuted symbols
+Permute = Callable[[Column, Column, Column], Column]
+
+_ALPHABET = string.digits + string.ascii_uppercase + string.ascii_lowercase
+# Dates are permuted within the years 1900 to 2099, whose days number 17 times 4,297.
+_FIRST_DAY = date(1900, 1, 1)
+_DAY_RADICES = (17, 4297)
+_DATE_FORMATS = {
+    r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
+    r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
+    r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
+    r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
+    r"\d\d [A-Z][a-z]{2} \d{4}": "dd MMM yyyy",
+    r"[A-Z][a-z]{2} \d\d, \d{4}": "MMM dd, yyyy",
+}
+# A value neither starts nor ends inside a word or a longer dotted or dashed number.
+_START = r"(?<![A-Za-z0-9])(?<!\d[.-])"
+_END = r"(?![A-Za-z0-9]|[.-]\d)"
+# Every value holds a match of this, which spares most texts the full search.
+_ANY_VALUE = "[0-9@]|A[KS]IA"
+_SECRET_LABEL = r"""A[KS]IA|(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
+
+
+def feistel(key: str, symbols: Column, radices: Column, tweak: Column) -> Column:
+    """A permutation of all rows with ``0 <= symbols[i] < radices[i]``, chosen by key and tweak.
+
+    The halves are the even and the odd places. Each round adds to the symbols of one half,
+    modulo their radices, a keyed SHA-256 of the other half.
+    """
+    secret = F.lit(hashlib.sha256(key.encode()).hexdigest())
+
+    def keyed_hash(*parts: Column) -> Column:
+        return F.sha2(F.concat_ws("|", secret, *parts), 256)
+
+    def one_round(radices: Column, state: Column, number: Column) -> Column:
+        resting = F.filter(state, lambda _, place: (place + number) % 2 == 1)
+
+        def shifted(digest: Column, symbol: Column, place: Column) -> Column:
+            shift = F.conv(F.substring(keyed_hash(digest, place), 1, 15), 16, 10).cast("long")
+            moved = ((symbol + shift) % radices[place]).cast("int")
+            return F.when((place + number) % 2 == 0, moved).otherwise(symbol)
+
+        return _let(
+            keyed_hash(tweak, F.size(state), number, resting.cast("array<string>")),
+            lambda digest: F.transform(state, lambda symbol, place: shifted(digest, symbol, place)),
+        )
+
+    return _let(
+        radices,
+        lambda radices: F.aggregate(
+            F.sequence(F.lit(0), F.lit(ROUNDS - 1)),
+            symbols.cast("array<int>"),
+            lambda state, number: one_round(radices, state, number),
+        ),
+    )
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once for ``body``. Inside lambdas Spark shares no subexpressions."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _characters(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit("."), 0)
+
+
+def _alphanumerics(text: Column) -> Column:
+    return F.regexp_replace(text, "[^A-Za-z0-9]", "")
+
+
+def _scramble(characters: Column, permute: Permute, tweak: Column) -> Column:
+    """Permute letters and digits so that each stays a digit, a capital or a small letter."""
+
+    def first_of_class(code: Column) -> Column:
+        return F.when(code < 10, 0).when(code < 36, 10).otherwise(36)
+
+    def spell(code: Column, symbol: Column) -> Column:
+        return F.lit(_ALPHABET).substr(first_of_class(code) + symbol + 1, F.lit(1))
+
+    def scrambled(codes: Column) -> Column:
+        symbols = F.transform(codes, lambda code: code - first_of_class(code))
+        radices = F.transform(codes, lambda code: F.when(code < 10, 10).otherwise(26))
+        return F.array_join(F.zip_with(codes, permute(symbols, radices, tweak), spell), "")
+
+    codes = F.transform(_characters(characters), lambda c: F.instr(F.lit(_ALPHABET), c) - 1)
+    return _let(codes, scrambled)
+
+
+def _refill(value: Column, characters: Column) -> Column:
+    """Put ``characters`` in the places of a value's letters and digits; null if they are null."""
+    gaps = F.split(value, "[A-Za-z0-9]")
+    pieces = F.zip_with(gaps, _characters(characters), lambda gap, c: F.concat_ws("", gap, c))
+    return F.array_join(pieces, "")
+
+
+def _keep_start(pattern: str, value: Column, permute: Permute, tweak: str) -> Column:
+    """Keep what ``pattern`` matches at the start of a value, and permute the rest."""
+    rest = F.regexp_replace(value, f"^(?:{pattern})", "")
+    scrambled = _scramble(_alphanumerics(rest), permute, F.lit(tweak))
+    return F.concat(F.regexp_extract(value, f"^(?:{pattern})", 0), _refill(rest, scrambled))
+
+
+def _with_luhn_digit(digits: Column) -> Column:
+    doubled = F.transform(
+        _characters(F.reverse(digits)), lambda digit, place: digit.cast("int") * (2 - place % 2)
+    )
+    total = F.aggregate(doubled, F.lit(0), lambda sum_, x: sum_ + F.when(x > 9, x - 9).otherwise(x))
+    return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
+
+
+def _card(value: Column, permute: Permute) -> Column:
+    """Keeps the first digit, which names the industry, and computes a new check digit."""
+
+    def pseudonym(digits: Column) -> Column:
+        industry, account = F.left(digits, F.lit(1)), digits.substr(F.lit(2), F.length(digits) - 2)
+        scrambled = F.concat(industry, _scramble(account, permute, F.concat(F.lit("card"), industry)))
+        valid = _with_luhn_digit(F.concat(industry, account)) == digits
+        return F.when(valid, _let(scrambled, _with_luhn_digit))
+
+    return _refill(value, _let(_alphanumerics(value), pseudonym))
+
+
+def _with_iban_check(country: Column, account: Column) -> Column:
+    def take(remainder: Column, character: Column) -> Column:
+        number = F.instr(F.lit(_ALPHABET), character) - 1
+        return (remainder * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+    remainder = F.aggregate(_characters(F.concat(account, country, F.lit("00"))), F.lit(0), take)
+    return F.concat(country, F.format_string("%02d", 98 - remainder), account)
+
+
+def _iban(value: Column, permute: Permute) -> Column:
+    """Keeps the country and computes new check digits."""
+
+    def pseudonym(compact: Column) -> Column:
+        country, account = F.left(compact, F.lit(2)), F.substr(compact, F.lit(5))
+        scrambled = _scramble(account, permute, F.concat(F.lit("iban"), country))
+        renewed = _let(scrambled, lambda new: _with_iban_check(country, new))
+        return F.when(_with_iban_check(country, account) == compact, renewed)
+
+    return _refill(value, _let(_alphanumerics(value), pseudonym))
+
+
+def _social_security_number(value: Column, permute: Permute) -> Column:
+    """Areas run from 1 to 899 without 666, and no group or serial is 0."""
+    area, group, serial = (F.split(value, "-")[part].cast("int") for part in range(3))
+    valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
+    symbols = F.array(area - F.when(area > 666, 2).otherwise(1), group - 1, serial - 1)
+
+    def spell(new: Column) -> Column:
+        new_area = new[0] + F.when(new[0] >= 665, 2).otherwise(1)
+        return F.format_string("%03d-%02d-%04d", new_area, new[1] + 1, new[2] + 1)
+
+    return F.when(valid, _let(permute(symbols, F.lit([898, 99, 9999]), F.lit("ssn")), spell))
+
+
+def _ip_address(value: Column, permute: Permute) -> Column:
+    """Each octet keeps its number of digits, and one with a leading zero keeps that too."""
+
+    def lowest(octet: Column) -> Column:
+        plain = (F.length(octet) > 1) & ~octet.startswith("0")
+        return F.when(plain, F.pow(10, F.length(octet) - 1).cast("int")).otherwise(0)
+
+    def radix(octet: Column) -> Column:
+        return (
+            F.when(lowest(octet) == 100, 156)
+            .when(lowest(octet) == 10, 90)
+            .when(F.length(octet) == 3, 100)
+            .otherwise(10)
+        )
+
+    def spell(octet: Column, symbol: Column) -> Column:
+        return F.lpad((lowest(octet) + symbol).cast("string"), F.length(octet), "0")
+
+    def pseudonym(octets: Column) -> Column:
+        symbols = F.transform(octets, lambda octet: octet.cast("int") - lowest(octet))
+        permuted = permute(symbols, F.transform(octets, radix), F.lit("ipv4"))
+        valid = F.forall(octets, lambda octet: octet.cast("int") <= 255)
+        return F.when(valid, F.array_join(F.zip_with(octets, permuted, spell), "."))
+
+    return _let(F.split(value, r"\."), pseudonym)
+
+
+def _date(value: Column, permute: Permute) -> Column:
+    """A day gets the same pseudonym in every format."""
+    major, minor = _DAY_RADICES
+
+    def by_format(convert: Callable[[str], Column]) -> Column:
+        cases = _DATE_FORMATS.items()
+        return F.coalesce(*(F.when(value.rlike(f"^{shape}$"), convert(fmt)) for shape, fmt in cases))
+
+    def spell(new: Column) -> Column:
+        day = F.date_add(F.lit(_FIRST_DAY), new[0] * minor + new[1])
+        return by_format(lambda fmt: F.date_format(day, fmt))
+
+    def pseudonym(number: Column) -> Column:
+        symbols = F.array(F.floor(number / minor), number % minor)
+        permuted = permute(symbols, F.lit([major, minor]), F.lit("date"))
+        return F.when(number.between(0, major * minor - 1), _let(permuted, spell))
+
+    day = by_format(partial(_parse_date, value))
+    return _let(F.datediff(day, F.lit(_FIRST_DAY)), pseudonym)
+
+
+def _parse_date(value: Column, fmt: str) -> Column:
+    """The date that a value spells in a format of fixed width, or null if there is no such day."""
+
+    def field(letter: str) -> Column:
+        return F.substring(value, fmt.index(letter) + 1, fmt.count(letter))
+
+    month = field("M")
+    if "MMM" in fmt:
+        names = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
+        month = F.array_position(F.lit(names), month)
+    return F.concat_ws("-", field("y"), month, field("d")).try_cast("date")
+
+
+def _phone(value: Column, permute: Permute) -> Column:
+    """Keeps a country code that is set apart, so a number is linked with and without one."""
+    valid = F.length(_alphanumerics(value)).between(8, 15)
+    return F.when(valid, _keep_start(r"\+\d{1,3}(?!\d)|\+[17]", value, permute, "phone"))
+
+
+def _email(value: Column, permute: Permute) -> Column:
+    """Keeps the domain and the case of each letter."""
+    mailbox, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    scrambled = _scramble(_alphanumerics(mailbox), permute, F.concat(F.lit("@"), F.lower(domain)))
+    return F.concat(_refill(mailbox, scrambled), F.lit("@"), domain)
+
+
+def _secret(value: Column, permute: Permute) -> Column:
+    """Keeps the label or key prefix. A value without a digit is taken to be a word."""
+    return F.when(value.rlike(r"\d|^A[KS]IA"), _keep_start(_SECRET_LABEL, value, permute, "secret"))
+
+
+@dataclass(frozen=True)
+class Kind:
+    """One kind of personal data: its shape, and its pseudonym, which is null if it is invalid."""
+
+    name: str
+    pattern: str
+    pseudonym: Callable[[Column, Permute], Column]
+
+
+# Of kinds that match at the same place, the first wins.
+KINDS = (
+    Kind(
+        "email",
+        r"[\p{L}0-9][\p{L}0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+        _email,
+    ),
+    Kind(
+        "secret",
+        rf"A[KS]IA[A-Z0-9]{{16}}|(?!A[KS]IA)(?:{_SECRET_LABEL})[A-Za-z0-9_+/-]{{8,}}+",
+        _secret,
+    ),
+    Kind(
+        "iban",
+        r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}"
+        r"(?: \d{1,3})?)",
+        _iban,
+    ),
+    Kind("ipv4", r"(?:\d{1,3}\.){3}\d{1,3}", _ip_address),
+    Kind("date", "|".join(_DATE_FORMATS), _date),
+    Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
+    Kind("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    Kind(
+        "phone",
+        r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+1(?: ?\d{3}){2} ?\d{4}"
+        r"|\+[2-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){6,12}",
+        _phone,
+    ),
+)
+
+
+def pseudonymized(text: Column | str, key: str, kinds: Sequence[Kind] = KINDS) -> Column:
+    """A struct of the ``text`` with its pseudonyms, and the kind of each value ``replaced``.
+
+    The text keeps its length, and all that is no valid value stays as it is. A null text stays
+    null, with nothing replaced.
+    """
+    if not key:
+        raise ValueError("The key must not be empty")
+    text = F.col(text) if isinstance(text, str) else text
+    any_kind = f"{_START}(?:{'|'.join(kind.pattern for kind in kinds)}){_END}"
+    permute = partial(feistel, key)
+
+    def outcome(kind: Column, value: Column) -> Column:
+        return F.struct(kind.alias("kind"), value.alias("value"))
+
+    def replace(value: Column) -> Column:
+        def attempt(kind: Kind) -> Column:
+            new = F.when(value.rlike(f"^(?:{kind.pattern})$"), kind.pseudonym(value, permute))
+            return _let(new, lambda new: F.when(new.isNotNull(), outcome(F.lit(kind.name), new)))
+
+        return F.coalesce(*map(attempt, kinds), outcome(F.lit(None).cast("string"), value))
+
+    def result(new_text: Column, replaced: Column) -> Column:
+        return F.struct(new_text.alias("text"), replaced.cast("array<string>").alias("replaced"))
+
+    def rebuild(outcomes: Column) -> Column:
+        gaps = F.split(text, any_kind)
+        pieces = F.zip_with(gaps, outcomes["value"], lambda gap, new: F.concat_ws("", gap, new))
+        return result(F.array_join(pieces, ""), F.array_compact(outcomes["kind"]))
+
+    outcomes = F.transform(F.regexp_extract_all(text, F.lit(any_kind), 0), replace)
+    return F.when(text.rlike(_ANY_VALUE), _let(outcomes, rebuild)).otherwise(result(text, F.array()))
+
+
+def pseudonymize(
+    docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS, *, text_col: str = "text"
+) -> DataFrame:
+    """Rewrite ``text_col``, and add ``replaced`` in place of any such column. It needs no shuffle."""
+    both = docs.withColumn("replaced", pseudonymized(text_col, key, kinds))
+    return both.withColumns({text_col: F.col("replaced.text"), "replaced": F.col("replaced.replaced")})

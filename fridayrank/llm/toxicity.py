@@ -33,8 +33,11 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "foreigners", "citizens", "locals"),
     ("disabled", "blind", "deaf", "autistic", "elderly", "young"),
 )
-STEM_BYTES = 6
+# The starts of a word that count as terms too, so that its unseen inflections are recognised.
+STEM_BYTES = (4, 5, 6, 7)
 
+_TERMS_PER_WORD = 1 + len(STEM_BYTES)
+_COUNTED_BYTES = 8 << 20
 _SPLIT_AT_PUNCTUATION = word_table(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 # Latin-1 signs, general punctuation and symbols, CJK punctuation, and emoji.
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{1F000}-\x{1FAFF}]"
@@ -53,7 +56,7 @@ class ToxicitySettings:
     max_examples: int = 100_000
     max_terms: int = 8192
     min_lift: float = 4.0
-    sparsity: float = 0.3
+    sparsity: float = 0.1
     pairing: float = 1.0
     steps: int = 400
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -118,9 +121,9 @@ class IdentitySwapper:
     def __init__(self, groups: Sequence[Sequence[str]]):
         names = [name for group in groups for name in group]
         terms = _terms(pa.array(names, pa.string()))
-        if (terms.sizes != 2).any() or any(len(group) < 2 for group in groups):
+        if (terms.sizes != _TERMS_PER_WORD).any() or any(len(group) < 2 for group in groups):
             raise ValueError("Identity terms must be single words, in groups of two or more")
-        self.terms = terms.values.reshape(-1, 2)
+        self.terms = terms.values.reshape(-1, _TERMS_PER_WORD)
         self._words = KeySet(self.terms[:, 0])
         self._name_of_key = np.unique(self.terms[:, 0], return_index=True)[1]
         sizes = np.array([len(group) for group in groups], np.int64)
@@ -129,22 +132,21 @@ class IdentitySwapper:
 
     def twins(self, terms: Ragged, seeds: np.ndarray) -> Ragged:
         """Replace each identity word with another of its group, chosen by the text's seed."""
-        words = terms.values.reshape(-1, 2).copy()
+        words = terms.values.reshape(-1, _TERMS_PER_WORD).copy()
         places, keys = self._words.find(words[:, 0])
         names = self._name_of_key[keys]
         start, size = self._group_start[names], self._group_size[names]
-        texts = np.searchsorted(terms.offsets, 2 * places, side="right") - 1
+        texts = np.searchsorted(terms.offsets, _TERMS_PER_WORD * places, side="right") - 1
         draws = (mix(seeds[texts] ^ words[places, 0]) >> np.uint64(1)).view(np.int64)
         words[places] = self.terms[start + (names - start + 1 + draws % (size - 1)) % size]
         return Ragged(words.ravel(), terms.offsets)
 
 
 def _terms(texts: pa.Array) -> Ragged:
-    """Per text, the hash of each word followed by that of its stem."""
+    """Per text, the hash of each word followed by those of its stems."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
     words = Words.of(plain, _SPLIT_AT_PUNCTUATION)
-    pairs = np.column_stack([words.hashes().values, words.hashes(STEM_BYTES).values])
-    return Ragged(pairs.ravel(), 2 * words.offsets)
+    return Ragged(words.hashes_with_stems(STEM_BYTES).ravel(), _TERMS_PER_WORD * words.offsets)
 
 
 def _present(terms: Ragged, vocabulary: KeySet) -> Ragged:
@@ -160,15 +162,6 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarra
     if not n_clean or not n_toxic:
         return np.empty(0, np.uint64)
 
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for label in (0, 1):
-                texts = batch["text"].filter(pc.equal(batch["label"], label))
-                found = map_texts(lambda portion: _terms(portion).distinct().to_arrow(), texts)
-                terms, counts = np.unique(found.flatten().to_numpy(), return_counts=True)
-                columns = {"term": terms.view(np.int64), "toxic": counts * label, "texts": counts}
-                yield pa.record_batch(columns)
-
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
 
     def surprise(count: Column, class_size: int) -> Column:
@@ -176,7 +169,7 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarra
         return F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
 
     best = (
-        examples.mapInArrow(count_terms, "term long, toxic long, texts long")
+        examples.mapInArrow(_count_terms, "term long, toxic long, texts long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
         .where((toxic > 1) & (toxic / n_toxic >= settings.min_lift * (clean + 0.5) / n_clean))
@@ -186,6 +179,18 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarra
     return np.array([row.term for row in best.collect()], np.int64).view(np.uint64)
 
 
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many ``texts`` of a portion each term occurs, and in how many ``toxic`` ones."""
+    for batch in batches:
+        for portion in text_portions(batch["text"], _COUNTED_BYTES):
+            rows = batch[portion]
+            found = map_texts(lambda texts: _terms(texts).distinct().to_arrow(), rows["text"])
+            terms, texts = np.unique(found.flatten().to_numpy(), return_counts=True)
+            of_toxic = found.filter(pc.equal(rows["label"], 1)).flatten().to_numpy()
+            toxic = np.bincount(terms.searchsorted(np.sort(of_toxic)), minlength=len(terms))
+            yield pa.record_batch({"term": terms.view(np.int64), "toxic": toxic, "texts": texts})
+
+
 def _design(examples: DataFrame, vocabulary: KeySet, swapper: IdentitySwapper) -> pa.Table:
     """How many distinct ``texts`` have each ``label``, set of ``terms`` and set of ``twin`` terms."""
 

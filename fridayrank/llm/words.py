@@ -1,5 +1,6 @@
 """The words and word shingles of many texts as 64-bit hashes, without a Python call per word."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,10 +51,9 @@ class Words:
         text_starts = offsets_of([len(text) + 1 for text in encoded]) + 1
         return cls(buffer, starts, edges[1::2] - edges[0::2], np.searchsorted(starts, text_starts))
 
-    def hashes(self, max_bytes: int | None = None) -> Ragged:
-        """Per text, the hash of each word or of its first ``max_bytes`` bytes."""
-        lengths = self.lengths if max_bytes is None else np.minimum(self.lengths, max_bytes)
-        eights = np.ndarray(len(self.buffer) - 7, "<u8", self.buffer, strides=(1,))
+    def hashes(self) -> Ragged:
+        """Per text, the hash of each word."""
+        lengths, eights = self.lengths, self._eights()
         first = eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
         hashes = mix(first + lengths.view(np.uint64) * GOLDEN)
         unfinished = np.flatnonzero(lengths > 8)
@@ -67,6 +67,22 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.buffer[start : start + lengths[word]])
         return Ragged(hashes, self.offsets)
 
+    def hashes_with_stems(self, stem_bytes: Sequence[int]) -> np.ndarray:
+        """A row per word: its hash, then that of its first so many bytes, up to seven.
+
+        Where a word is shorter than the stem, its own hash is repeated.
+        """
+        terms = np.repeat(self.hashes().values[:, None], 1 + len(stem_bytes), axis=1)
+        first = self._eights()[self.starts]
+        for column, count in enumerate(stem_bytes, 1):
+            long_enough = np.flatnonzero(self.lengths >= count)
+            terms[long_enough, column] = mix(first[long_enough] | ~_LOW_BYTES[count])
+        return terms
+
+    def _eights(self) -> np.ndarray:
+        """The eight bytes from each position of the buffer, as one number."""
+        return np.ndarray(len(self.buffer) - 7, "<u8", self.buffer, strides=(1,))
+
 
 def shingles(words: Ragged, width: int = SHINGLE_WORDS) -> Ragged:
     """Per text, the hash of each run of ``width`` words, in order and with repeats.

@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import date
 from pkgutil import resolve_name
 
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from fridayrank.jobs import JOBS
 from fridayrank.models.boosting import DEFAULT_BOOSTING
 from fridayrank.plans.weekly import weekly_run
 from fridayrank.session import build_session
+from fridayrank.settings import default_run_date
 from fridayrank.storage.table import Table
 
 # The options that name a function of the caller's as module:function.
@@ -34,7 +35,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     job = JOBS[args.job]
     accepted = inspect.signature(job).parameters
-    given = {name: vars(args)[name] for name in ("panel_dir", *_CALLBACKS) if vars(args)[name]}
+    optional = ("panel_dir", "ticker", *_CALLBACKS)
+    given = {name: vars(args)[name] for name in optional if vars(args)[name]}
     if unusable := [_flag(name) for name in given if name not in accepted]:
         parser.error(f"{args.job} doesn't take {', '.join(unusable)}")
     shared = {
@@ -68,14 +70,15 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--run-date",
         type=date.fromisoformat,
-        default=datetime.now(UTC).date(),
-        help="YYYY-MM-DD (default: today in UTC)",
+        default=default_run_date(),
+        help="YYYY-MM-DD (default: $FRIDAYRANK_RUN_DATE, else today in UTC)",
     )
     parser.add_argument(
         "--max-rounds", type=int, default=DEFAULT_BOOSTING.max_rounds, help="most trees per model"
     )
     parser.add_argument("--seed", type=int, default=DEFAULT_BOOSTING.seed, help="the model's seed")
     parser.add_argument("--panel-dir", help="a stored feature panel to use instead of building one")
+    parser.add_argument("--ticker", help="the ticker to look up (default: $FRIDAYRANK_TICKER)")
     parser.add_argument(
         "--store-result",
         action="store_true",

@@ -1,7 +1,8 @@
 """The jobs. Each takes a session and an input folder, and returns a DataFrame.
 
 Options are keywords. A job that writes takes ``output_dir``; without one it writes to a new
-folder under ``spark.checkpoint.dir``. A job that depends on the day takes ``run_date``. A job that
-starts from the feature panel takes ``panel_dir``, the path of a table that ``price_feature_panel``
-wrote; without one it builds the panel from the price log.
+folder under ``spark.checkpoint.dir``. A job that depends on the day takes ``run_date``, which
+defaults to ``$FRIDAYRANK_RUN_DATE`` and then to today. A job that starts from the feature panel
+takes ``panel_dir``, the path of a table that ``price_feature_panel`` wrote; without one it builds
+the panel from the price log.
 """

@@ -19,7 +19,7 @@ from fridayrank.operators.symbols import lookup, map_universe_to_vendor
 from fridayrank.operators.trends import series_health
 from fridayrank.plans import common
 from fridayrank.plans.registry import job
-from fridayrank.settings import DEFAULT_RUN_DATE, ERA_THRESHOLD, FEATURES, TRAIN, VALIDATION
+from fridayrank.settings import ERA_THRESHOLD, FEATURES, TRAIN, VALIDATION
 from fridayrank.sources.inputs import Inputs
 from fridayrank.storage.scratch import materialize
 
@@ -32,7 +32,7 @@ def price_feed_quality(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job
 def trend_series_health(
-    spark: SparkSession, input_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, input_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Find the search series that are missing, too short, incomplete or stale."""
     inputs = Inputs(spark, input_dir)
@@ -53,7 +53,7 @@ def target_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job
 def coverage_counts(
-    spark: SparkSession, input_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, input_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Count what is left at each stage of the price job, from the universe to the live rows."""
     inputs = Inputs(spark, input_dir)
@@ -94,7 +94,7 @@ def universe_dropout_reasons(
     input_dir: str,
     *,
     panel_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Say for every eligible ticker whether it gets a live price signal, or where it was lost."""
     inputs = Inputs(spark, input_dir)

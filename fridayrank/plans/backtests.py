@@ -25,7 +25,7 @@ from fridayrank.operators.scoring import cumulative_era_score, era_scores, score
 from fridayrank.operators.trends import TIES, deviations_by_lookback, term_deviations
 from fridayrank.plans import common
 from fridayrank.plans.registry import job
-from fridayrank.settings import DEFAULT_RUN_DATE, ERA_THRESHOLD, FEATURES, SPLITS, TREND_WINDOW
+from fridayrank.settings import ERA_THRESHOLD, FEATURES, SPLITS, TREND_WINDOW
 from fridayrank.sources.inputs import Inputs
 from fridayrank.storage.scratch import materialize
 
@@ -97,7 +97,7 @@ def walk_forward_backtest(
 
 @job
 def trend_signal_backtest(
-    spark: SparkSession, input_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, input_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Score the trend signal against the labels week by week, with the running sum."""
     inputs = Inputs(spark, input_dir)
@@ -110,7 +110,7 @@ def trend_window_sweep(
     spark: SparkSession,
     input_dir: str,
     *,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     lookbacks: Sequence[int] = TREND_LOOKBACKS,
 ) -> DataFrame:
     """Summarise the trend signal's weekly scores for means over several numbers of weeks."""

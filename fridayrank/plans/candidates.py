@@ -24,7 +24,7 @@ from fridayrank.operators.panel import select_split, union_panels
 from fridayrank.operators.scoring import evaluation_report, score_curves
 from fridayrank.operators.submission import fault_report, flag_faults
 from fridayrank.plans.registry import job
-from fridayrank.settings import DEFAULT_RUN_DATE, HISTOGRAM_BINS, LIVE, VALIDATION
+from fridayrank.settings import HISTOGRAM_BINS, LIVE, VALIDATION
 from fridayrank.sources.csv_files import write_csv
 from fridayrank.sources.inputs import Inputs
 from fridayrank.storage.scratch import materialize, output_folder
@@ -59,7 +59,7 @@ def era_score_curves(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job
 def signal_histogram(
-    spark: SparkSession, input_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, input_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Show how each model's predictions are spread: 30 bins for validation rows, 10 for live."""
     inputs = Inputs(spark, input_dir)

@@ -30,7 +30,6 @@ from fridayrank.operators.trends import trend_signal
 from fridayrank.plans import common
 from fridayrank.plans.registry import job
 from fridayrank.settings import (
-    DEFAULT_RUN_DATE,
     FEATURES,
     HISTOGRAM_BINS,
     NEUTRAL_SIGNAL,
@@ -78,7 +77,7 @@ def price_model_predictions(
     *,
     panel_dir: str | None = None,
     output_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Load ``price_model`` and write ``predictions`` for all train, validation and live rows.
@@ -129,7 +128,7 @@ def price_prediction_histogram(
     input_dir: str,
     *,
     panel_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Show whether the price model's live predictions are spread like its validation ones."""
@@ -161,7 +160,7 @@ def price_trend_model(
     input_dir: str,
     *,
     panel_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Fit one model to the price features and the trend signal, and predict the validation rows.

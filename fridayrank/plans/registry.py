@@ -2,10 +2,12 @@
 
 from collections.abc import Callable
 from functools import partial, wraps
+from inspect import signature
 from typing import ParamSpec
 
 from pyspark.sql import DataFrame
 
+from fridayrank.settings import default_run_date
 from fridayrank.storage.scratch import run_tidily
 
 Arguments = ParamSpec("Arguments")
@@ -14,10 +16,16 @@ registered: dict[str, Callable[..., DataFrame]] = {}
 
 
 def job(function: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
-    """Offer a function on the command line, and free its intermediate tables when it returns."""
+    """Offer a function on the command line, and free its intermediate tables when it returns.
+
+    A job that takes a ``run_date`` and is called without one gets ``default_run_date()``.
+    """
+    is_dated = "run_date" in signature(function).parameters
 
     @wraps(function)
     def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        if is_dated and kwargs.get("run_date") is None:
+            kwargs["run_date"] = default_run_date()
         return run_tidily(partial(function, *args, **kwargs))
 
     registered[function.__name__] = run

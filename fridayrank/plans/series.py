@@ -13,7 +13,6 @@ from fridayrank.operators.point_in_time import friday_prices, rsi_then_and_now
 from fridayrank.operators.quantiles import quantile_bucket
 from fridayrank.plans import common
 from fridayrank.plans.registry import job
-from fridayrank.settings import DEFAULT_RUN_DATE
 from fridayrank.sources.inputs import Inputs
 from fridayrank.storage.scratch import materialize, output_folder
 from fridayrank.storage.table import Table
@@ -54,7 +53,7 @@ def rsi_quintiles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job
 def friday_asof_prices(
-    spark: SparkSession, input_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, input_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Price every symbol on every Friday, carrying a close over gaps of up to two weeks."""
     return friday_prices(common.all_prices(Inputs(spark, input_dir)), run_date)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fridayrank.plans import common
 from fridayrank.plans.registry import job
-from fridayrank.settings import DEFAULT_RUN_DATE
 from fridayrank.sources.inputs import Inputs
 from fridayrank.storage.scratch import output_folder
 from fridayrank.streaming.prices import CurrentPrices, FeedMonitor, LatestRsi
@@ -53,7 +52,7 @@ def stream_live_trend_signal(
     input_dir: str,
     *,
     output_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Keep the newest week's search-interest ranking current as readings and revisions arrive."""
     inputs = Inputs(spark, input_dir)

@@ -21,7 +21,7 @@ from fridayrank.plans.features import price_snapshot_export
 from fridayrank.plans.price_model import evaluate, fit_and_predict, labelled_and_live_rows
 from fridayrank.plans.registry import job
 from fridayrank.plans.trend_ingest import download_trends, trend_ingest_resume
-from fridayrank.settings import DEFAULT_RUN_DATE, DENIED_SEARCH_WORDS
+from fridayrank.settings import DENIED_SEARCH_WORDS
 from fridayrank.sources.inputs import Inputs
 from fridayrank.sources.price_vendor import PriceSource
 from fridayrank.sources.search_service import DEFAULT_THROTTLE, Throttle, TrendSource
@@ -36,7 +36,7 @@ def price_signal_submission(
     input_dir: str,
     *,
     output_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     boosting: Boosting = DEFAULT_BOOSTING,
     price_source: PriceSource | None = None,
 ) -> DataFrame:
@@ -63,7 +63,7 @@ def trend_signal_submission(
     input_dir: str,
     *,
     output_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     denied_words: Sequence[str] = DENIED_SEARCH_WORDS,
     trend_source: TrendSource | None = None,
     throttle: Throttle = DEFAULT_THROTTLE,
@@ -94,7 +94,7 @@ def trend_submission_after_restart(
     input_dir: str,
     *,
     output_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Finish a stopped trend job: reuse the day's cached series, fetch the rest, and rank all.
 
@@ -114,7 +114,7 @@ def price_trend_blend(
     *,
     panel_dir: str | None = None,
     output_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Blend the price and trend signals into one ranking, and write ``blend_submission.csv``."""

@@ -12,7 +12,7 @@ from fridayrank.operators.joins import join_hot
 from fridayrank.operators.trends import BY_TERM, pending_terms
 from fridayrank.plans import common
 from fridayrank.plans.registry import job
-from fridayrank.settings import DEFAULT_RUN_DATE, DENIED_SEARCH_WORDS
+from fridayrank.settings import DENIED_SEARCH_WORDS, default_run_date
 from fridayrank.sources.inputs import Inputs
 from fridayrank.sources.search_service import (
     DEFAULT_THROTTLE,
@@ -36,7 +36,7 @@ def download_trends(
     fetch: TrendSource,
     *,
     output_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     denied_words: Sequence[str] = DENIED_SEARCH_WORDS,
     throttle: Throttle = DEFAULT_THROTTLE,
 ) -> DataFrame:
@@ -45,6 +45,7 @@ def download_trends(
     Writes the same tables as ``trend_ingest_resume``, so a second run on the same day asks only
     for what is still missing.
     """
+    run_date = run_date or default_run_date()
     ask = partial(ingest_trends, fetch=fetch, run_date=run_date, throttle=throttle)
     terms = common.search_terms(Inputs(spark, input_dir), denied_words)
     return collect_series(terms, ask, output_folder(spark, output_dir), run_date, TERMS_PER_SAVE)
@@ -56,7 +57,7 @@ def trend_ingest_resume(
     input_dir: str,
     *,
     output_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Collect one weekly series per term from the day's cache and the recorded responses.
 
@@ -75,7 +76,7 @@ def trend_ingest_resume(
 
 @job
 def trend_fetch_outcomes(
-    spark: SparkSession, input_dir: str, *, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, input_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
     """Account for every term of a run: cached, fetched, empty or exhausted, and the attempts."""
     inputs = Inputs(spark, input_dir)

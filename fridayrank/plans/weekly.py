@@ -17,7 +17,7 @@ from fridayrank.plans.submissions import (
     submission_path,
     trend_signal_submission,
 )
-from fridayrank.settings import DEFAULT_RUN_DATE, LIVE, VALIDATION
+from fridayrank.settings import LIVE, VALIDATION
 from fridayrank.sources.price_vendor import PriceSource
 from fridayrank.sources.search_service import DEFAULT_THROTTLE, Throttle, TrendSource
 from fridayrank.sources.sinks import read_submission
@@ -47,7 +47,7 @@ def weekly_run(
     input_dir: str,
     *,
     output_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
+    run_date: date | None = None,
     boosting: Boosting = DEFAULT_BOOSTING,
     price_source: PriceSource | None = None,
     trend_source: TrendSource | None = None,

@@ -1,9 +1,11 @@
 """The business rules of the two weekly signals, in one place."""
 
-from datetime import date
+import os
+from datetime import UTC, date, datetime
 
-# The run date of a job that is called without one. Scheduled runs pass their own.
-DEFAULT_RUN_DATE = date(2021, 6, 8)
+# The environment variables through which a scheduler gives all jobs of a run their defaults.
+RUN_DATE_VARIABLE = "FRIDAYRANK_RUN_DATE"
+TICKER_VARIABLE = "FRIDAYRANK_TICKER"
 
 # Values of the data_type column.
 TRAIN = "train"
@@ -37,3 +39,16 @@ DENIED_SEARCH_WORDS = ("NASDAQ:CZR",)
 ROLLING_ERAS = 10
 HISTOGRAM_BINS = {VALIDATION: 30, LIVE: 10}
 LATE_AFTER_DAYS = 3
+
+
+def default_run_date() -> date:
+    """The date that ``FRIDAYRANK_RUN_DATE`` gives as YYYY-MM-DD, or else today in UTC."""
+    given = os.environ.get(RUN_DATE_VARIABLE)
+    return date.fromisoformat(given) if given else datetime.now(UTC).date()
+
+
+def default_ticker() -> str:
+    """The ticker that ``FRIDAYRANK_TICKER`` names."""
+    if TICKER_VARIABLE not in os.environ:
+        raise ValueError(f"Pass a ticker or set {TICKER_VARIABLE}")
+    return os.environ[TICKER_VARIABLE]

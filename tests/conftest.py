@@ -11,9 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fridayrank.frames import literal_frame
 from fridayrank.session import build_session
+from fridayrank.settings import RUN_DATE_VARIABLE, TICKER_VARIABLE
 from tests import made_up
 
 
+@pytest.fixture(scope="session", autouse=True)
+def run_defaults() -> Iterator[None]:
+    """Give jobs the run date and the index fund of the sample and the made-up tables."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(RUN_DATE_VARIABLE, made_up.RUN_DATE.isoformat())
+        patch.setenv(TICKER_VARIABLE, "ZZIDX XA")
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(

@@ -1,9 +1,10 @@
-"""Gradient-boosted regression trees on discrete features, fitted with MLlib.
+"""Gradient-boosted regression trees, fitted with MLlib.
 
 Quintile features take few values, so rows are first collapsed into *cells*: one per split and
 combination of feature values, with its row count and mean target. Under squared error the
 weighted cells give the same trees as the rows do, and their number stops growing with the
-data. The rows are read once instead of several times per tree.
+data. The rows are read once instead of several times per tree. A continuous feature works too:
+it leaves about one cell per row, and MLlib bins it.
 """
 
 import math
@@ -25,6 +26,9 @@ from fridayrank.storage.versions import Versions
 
 _VECTOR = "_features"
 _SHIFTED = "_shifted_"
+# Cells compress so well that Spark would scan millions in one task, and MLlib scans them for
+# every level of every tree. Below this many, another task costs more than it saves.
+CELLS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
@@ -39,8 +43,6 @@ class Boosting:
     min_leaf_share: float = 0.005
     # Training stops once a round lowers the squared validation error by less than this share.
     tolerance: float = 1e-5
-    # The round limit when there are no validation rows to say when to stop.
-    unvalidated_rounds: int = 20
 
 
 DEFAULT_BOOSTING = Boosting()
@@ -53,6 +55,7 @@ class Split(NamedTuple):
     mean_target: float
     variance: float
     variance_within_cells: float
+    n_cells: int
 
 
 class Cells:
@@ -62,7 +65,7 @@ class Cells:
         self.features = list(features)
         totals = [F.sum(name).alias(name) for name in ("weight", "total", "squares")]
         cells = materialize(sums.groupBy("data_type", *features).agg(*totals))
-        self.frame = cells.withColumn("label", F.col("total") / F.col("weight"))
+        self._stored = cells.withColumn("label", F.col("total") / F.col("weight"))
 
     @classmethod
     def from_rows(cls, rows: DataFrame, features: Sequence[str] = FEATURES) -> Self:
@@ -72,7 +75,7 @@ class Cells:
 
     def without(self, feature: str) -> Self:
         """The cells of the other features, made without reading the rows again."""
-        return type(self)(self.frame, [name for name in self.features if name != feature])
+        return type(self)(self._stored, [name for name in self.features if name != feature])
 
     @cached_property
     def splits(self) -> dict[str, Split]:
@@ -81,8 +84,18 @@ class Cells:
         mean, mean_square = F.sum("total") / n_rows, F.sum("squares") / n_rows
         explained = F.sum(F.col("total") * F.col("label")) / n_rows
         variances = [F.greatest(mean_square - part, F.lit(0.0)) for part in (mean**2, explained)]
-        rows = self.frame.groupBy("data_type").agg(n_rows, mean, *variances).collect()
-        return {data_type: Split(*values) for data_type, *values in rows}
+        rows = self._stored.groupBy("data_type").agg(n_rows, mean, *variances, F.count("*"))
+        return {data_type: Split(*values) for data_type, *values in rows.collect()}
+
+    @cached_property
+    def frame(self) -> DataFrame:
+        """The cells with their ``weight`` and ``label``, in as many tasks as their number needs."""
+        tasks = math.ceil(sum(split.n_cells for split in self.splits.values()) / CELLS_PER_TASK)
+        if tasks < 2:
+            return self._stored
+        # MLlib samples by position to choose its bins, so the order must not vary between runs.
+        keys = [*self.features, "data_type"]
+        return self._stored.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
     def baseline_rmse(self, data_type: str) -> float:
         """A split's error when the mean train target is predicted for every row."""
@@ -91,11 +104,14 @@ class Cells:
 
 
 def train_model(cells: Cells, boosting: Boosting = DEFAULT_BOOSTING) -> PipelineModel | None:
-    """Fit to the train rows, if any. Validation rows only decide how many rounds are kept."""
+    """Fit to the train rows, if any.
+
+    Validation rows only decide how many rounds are kept. Without any, all ``max_rounds`` are.
+    """
     if TRAIN not in cells.splits:
         return None
     if VALIDATION not in cells.splits:
-        return train_rounds(cells, min(boosting.max_rounds, boosting.unvalidated_rounds), boosting)
+        return train_rounds(cells, boosting.max_rounds, boosting)
     regressor = _regressor(boosting).setParams(
         validationIndicatorCol="is_validation", validationTol=boosting.tolerance
     )

@@ -1,15 +1,15 @@
 """Choose the number of rounds, the tree depth and the features, and test a model out of time."""
 
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from typing import NamedTuple, TypeVar
+from functools import partial
+from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fridayrank.concurrency import side_by_side
 from fridayrank.models.boosting import (
     Boosting,
     Cells,
@@ -26,9 +26,6 @@ MIN_CURVE_ROUNDS = 10
 # The share of a fold's past dates, the latest ones, that decides when its training stops.
 HOLDOUT_SHARE = 0.2
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 
 class Trial(NamedTuple):
     """A fitted model with its error on each split."""
@@ -43,7 +40,7 @@ def error_curves(cells: Cells, boosting: Boosting) -> dict[str, list[float]]:
     MLlib drops the rounds after the best and can't add rounds to a model, so the number of
     rounds is doubled until the curve has turned. That costs at most twice the last fit.
     """
-    rounds = MIN_CURVE_ROUNDS if VALIDATION in cells.splits else boosting.unvalidated_rounds
+    rounds = MIN_CURVE_ROUNDS if VALIDATION in cells.splits else boosting.max_rounds
     while True:
         model = train_rounds(cells, min(rounds, boosting.max_rounds), boosting)
         curves = {data_type: rmse_by_round(model, cells, data_type) for data_type in cells.splits}
@@ -57,12 +54,8 @@ def error_curves(cells: Cells, boosting: Boosting) -> dict[str, list[float]]:
 
 def depth_trials(cells: Cells, depths: Sequence[int], boosting: Boosting) -> dict[int, Trial]:
     """Fit one model per depth, side by side, on the same cells."""
-    trials = _side_by_side(
-        cells.frame.sparkSession,
-        lambda depth: _trial(cells, replace(boosting, max_depth=depth)),
-        depths,
-    )
-    return dict(zip(depths, trials, strict=True))
+    fits = [partial(_trial, cells, replace(boosting, max_depth=depth)) for depth in depths]
+    return dict(zip(depths, side_by_side(cells.frame.sparkSession, *fits), strict=True))
 
 
 def backward_elimination(cells: Cells, boosting: Boosting) -> Iterator[Trial]:
@@ -89,25 +82,26 @@ def walk_forward(rows: DataFrame, blocks: int, boosting: Boosting) -> list[DataF
     def predict_block(fold: int) -> DataFrame:
         past = [date for date, block in block_of.items() if block < fold]
         dates = [date for date, block in block_of.items() if block == fold]
-        held_out = min(max(round(len(past) * HOLDOUT_SHARE), 1), len(past) - 1)
-        split = F.when(day <= past[-held_out - 1], TRAIN).when(day <= past[-1], VALIDATION)
-        model = train_model(Cells.from_rows(rows.withColumn("data_type", split)), boosting)
+        known = _with_holdout(rows.where(day <= past[-1]), past)
+        model = train_model(Cells.from_rows(known), boosting)
         past_rows = F.lit(sum(sizes[date] for date in past)).cast("bigint")
         predicted = predict_signal(model, rows.where(day.between(dates[0], dates[-1])))
         return predicted.withColumns({"fold": F.lit(fold), "past_rows": past_rows})
 
-    return _side_by_side(rows.sparkSession, predict_block, sorted(set(block_of.values()) - {0}))
+    folds = sorted(set(block_of.values()) - {0})
+    return side_by_side(rows.sparkSession, *[partial(predict_block, fold) for fold in folds])
+
+
+def _with_holdout(rows: DataFrame, dates: Sequence[int]) -> DataFrame:
+    """Tag the latest dates as validation rows, or of a single date a share of its tickers."""
+    if len(dates) > 1:
+        is_held_out = F.col("friday_date") >= dates[-max(round(len(dates) * HOLDOUT_SHARE), 1)]
+    else:
+        lot = F.pmod(F.xxhash64("ticker"), F.lit(100))
+        is_held_out = lot > max(rows.agg(F.min(lot)).first()[0], 99 - 100 * HOLDOUT_SHARE)
+    return rows.withColumn("data_type", F.when(is_held_out, VALIDATION).otherwise(TRAIN))
 
 
 def _trial(cells: Cells, boosting: Boosting) -> Trial:
     model = train_model(cells, boosting)
     return Trial(model, rmse_by_split(model, cells))
-
-
-def _side_by_side(
-    spark: SparkSession, fit: Callable[[Item], Result], items: Sequence[Item]
-) -> list[Result]:
-    """Run independent fits at once; each alone is a chain of short jobs that leaves cores idle."""
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]
-        return [future.result() for future in futures]

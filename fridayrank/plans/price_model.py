@@ -29,20 +29,11 @@ from fridayrank.operators.summaries import signal_histogram
 from fridayrank.operators.trends import trend_signal
 from fridayrank.plans import common
 from fridayrank.plans.registry import job
-from fridayrank.settings import (
-    FEATURES,
-    HISTOGRAM_BINS,
-    NEUTRAL_SIGNAL,
-    SPLITS,
-    VALIDATION,
-)
+from fridayrank.settings import FEATURES, HISTOGRAM_BINS, NEUTRAL_SIGNAL, SPLITS, VALIDATION
 from fridayrank.sources.inputs import Inputs
 from fridayrank.storage.scratch import materialize, output_folder
 from fridayrank.storage.table import Table
 
-# Trees cut a continuous feature into this many bins anyway; doing so first keeps the cells few.
-TREND_LEVELS = 32
-
 
 @job
 def price_model_train(
@@ -171,10 +162,8 @@ def price_trend_model(
     trend = trend_signal(common.series_deviations(inputs, run_date))
     means = trend.groupBy(*LABEL_KEY).agg(F.avg("signal").alias("trend_signal"))
     joined = join_large(common.training_rows(inputs, panel_dir), means, LABEL_KEY, "left")
-    level = F.ceil(F.col("trend_signal") * TREND_LEVELS)
-    filled = joined.fillna(NEUTRAL_SIGNAL, "trend_signal")
-    rows = materialize(filled.withColumn("trend_level", level))
-    model = train_model(Cells.from_rows(rows, [*FEATURES, "trend_level"]), boosting)
+    rows = materialize(joined.fillna(NEUTRAL_SIGNAL, "trend_signal"))
+    model = train_model(Cells.from_rows(rows, [*FEATURES, "trend_signal"]), boosting)
     return predict(model, select_split(rows, VALIDATION), keep=("trend_signal", "target"))
 
 

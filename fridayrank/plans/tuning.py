@@ -18,7 +18,6 @@ from fridayrank.models.selection import backward_elimination, depth_trials, erro
 from fridayrank.operators.panel import select_split
 from fridayrank.operators.scoring import era_scores
 from fridayrank.plans import common
-from fridayrank.plans.price_model import model_path
 from fridayrank.plans.registry import job
 from fridayrank.settings import SPLITS, TRAIN, VALIDATION
 from fridayrank.sources.inputs import Inputs
@@ -66,7 +65,10 @@ def model_depth_search(
     depths: Sequence[int] = DEPTHS,
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
-    """Compare tree depths by validation error, and save the best model as ``price_model``."""
+    """Compare tree depths by validation error, and save the best model as ``best_depth_model``.
+
+    The weekly ``price_model`` is left alone.
+    """
     schema = (
         "max_depth int, train_rows bigint, validation_rows bigint, "
         "train_rmse double, validation_rmse double, chosen boolean"
@@ -76,7 +78,7 @@ def model_depth_search(
         return literal_frame(spark, [], schema)
     trials = depth_trials(cells, depths, boosting)
     chosen = min(trials, key=lambda depth: (trials[depth].rmse[VALIDATION], depth))
-    save_model(spark, trials[chosen].model, model_path(output_folder(spark, output_dir)))
+    save_model(spark, trials[chosen].model, f"{output_folder(spark, output_dir)}/best_depth_model")
     sizes = [cells.splits[split].n_rows for split in SPLITS]
     report = [
         (depth, *sizes, trial.rmse[TRAIN], trial.rmse[VALIDATION], depth == chosen)
@@ -97,7 +99,8 @@ def feature_subset_search(
     """Drop the weakest feature again and again, to find the smallest set that scores as well.
 
     One row per fit, with its ``features`` by falling importance and ``validation_score``, the
-    mean era score. ``chosen`` marks the smallest set within ``slack`` of the full set's score.
+    mean era score. ``chosen`` marks the smallest set within ``slack`` of the full set's score,
+    and the full set if no era can be scored.
     """
     schema = (
         "n_features int, features string, weakest_feature string, train_rmse double, "
@@ -109,9 +112,7 @@ def feature_subset_search(
         return literal_frame(spark, [], schema)
     trials = list(backward_elimination(cells, boosting))
     scores = _mean_era_scores([trial.model for trial in trials], select_split(rows, VALIDATION))
-    chosen = max(
-        step for step, score in enumerate(scores) if score is None or score >= scores[0] - slack
-    )
+    chosen = last_as_good(scores, slack)
     report = []
     for step, (trial, score) in enumerate(zip(trials, scores, strict=True)):
         names = [name for name, _ in importances(trial.model)]
@@ -120,6 +121,14 @@ def feature_subset_search(
     return literal_frame(spark, report, schema)
 
 
+def last_as_good(scores: Sequence[float | None], slack: float) -> int:
+    """The place of the last score within ``slack`` of the first. A missing score proves nothing."""
+    if scores[0] is None:
+        return 0
+    least = scores[0] - slack
+    return max(step for step, score in enumerate(scores) if score is not None and score >= least)
+
+
 def _mean_era_scores(models: Sequence, rows: DataFrame) -> list[float | None]:
     """Each model's mean era score on the same rows, which are read once for all of them."""
     outputs = [f"prediction_{step}" for step in range(len(models))]

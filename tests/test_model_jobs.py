@@ -33,9 +33,9 @@ MODEL_JOBS = [
 ]
 
 
-def linear_prediction(train, rows):
+def linear_prediction(train, rows, features=FEATURES):
     def design(part):
-        return np.column_stack([part[list(FEATURES)], np.ones(len(part))])
+        return np.column_stack([part[list(features)], np.ones(len(part))])
 
     return design(rows) @ np.linalg.lstsq(design(train), train["target"])[0]
 
@@ -172,8 +172,9 @@ def test_the_best_depth_is_chosen_and_saved(spark, labelled, result_of, outputs)
     best = trials["validation_rmse"].idxmin()
     assert trials["chosen"].to_dict() == {depth: depth == best for depth in (2, 4, 6, 8)}
     assert trials.loc[best, "validation_rmse"] <= 1.03 * rmse(labelled, "linear")["validation"]
-    saved = load_model(spark, f"{outputs}/model_depth_search/price_model")
+    saved = load_model(spark, f"{outputs}/model_depth_search/best_depth_model")
     assert saved.stages[-1].getMaxDepth() == best
+    assert load_model(spark, f"{outputs}/model_depth_search/price_model") is None
 
 
 def test_the_smallest_feature_set_that_scores_as_well_is_chosen(result_of):
@@ -191,10 +192,13 @@ def test_the_trend_feature_loses_and_doubles_no_row(sample_dir, labelled, result
     validation = labelled.query("data_type == 'validation'").set_index(KEY[:2])
     assert sorted(result.index) == sorted(validation.index)
     trend = run_sql(statement("trend_signal_submission"), sample_dir).to_pandas()
-    means = trend.groupby(KEY[:2])["signal"].mean().reindex(result.index, fill_value=0.5)
-    assert np.allclose(result["trend_signal"], means)
+    means = trend.groupby(KEY[:2])["signal"].mean()
+    assert np.allclose(result["trend_signal"], means.reindex(result.index, fill_value=0.5))
+    rows = labelled.join(means, KEY[:2]).fillna({"signal": 0.5})
+    train = rows[rows["data_type"] == "train"]
+    rows["linear"] = linear_prediction(train, rows, [*FEATURES, "signal"])
     errors = rmse(result.assign(data_type="validation"), "prediction")
-    assert errors["validation"] <= 1.03 * rmse(labelled, "linear")["validation"]
+    assert errors["validation"] <= 1.03 * rmse(rows, "linear")["validation"]
 
 
 def test_walking_forward_scores_like_a_linear_fit(sample_dir, result_of):

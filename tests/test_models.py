@@ -22,11 +22,14 @@ from fridayrank.models.boosting import (
 from fridayrank.models.ensemble import greedy_blend
 from fridayrank.models.selection import backward_elimination, error_curves, walk_forward
 from fridayrank.plans.candidates import greedy_model_blend
+from fridayrank.plans.price_model import price_trend_model
 from fridayrank.plans.sql import statement
+from fridayrank.plans.tuning import last_as_good
 from fridayrank.settings import FEATURES
 from fridayrank.sources.schemas import SCHEMAS
 from fridayrank.storage.scratch import materialize
 from tests.compare import assert_rows, run_sql, values
+from tests.made_up import write_tables
 
 COLUMNS = ["strong", "weak", "noise", "constant"]
 NOISE = 0.05
@@ -112,7 +115,7 @@ def test_missing_splits_and_a_constant_target(rows):
         return train_model(Cells.from_rows(part, COLUMNS), Boosting(**options))
 
     assert fit(rows.where("data_type = 'validation'")) is None
-    assert rounds_kept(fit(rows.where("data_type = 'train'"), max_rounds=2)) == 2
+    assert rounds_kept(fit(rows.where("data_type = 'train'"), max_rounds=25, max_depth=1)) == 25
     flat = fit(rows.withColumn("target", F.lit(0.5)))
     assert (rounds_kept(flat), {share for _, share in importances(flat)}) == (1, {0})
 
@@ -123,6 +126,36 @@ def test_a_curve_goes_on_while_validation_improves(cells):
     assert curves["train"] == sorted(curves["train"], reverse=True)
 
 
+def test_a_curve_without_validation_rows_runs_to_the_round_limit(rows):
+    cells = Cells.from_rows(rows.where("data_type = 'train'"), COLUMNS)
+    assert len(error_curves(cells, Boosting(max_depth=1, max_rounds=22))["train"]) == 22
+
+
+def test_many_cells_are_spread_over_tasks_and_give_the_same_trees(rows, cells, monkeypatch):
+    expected = rmse_by_split(train_rounds(cells, 2), cells)
+    monkeypatch.setattr("fridayrank.models.boosting.CELLS_PER_TASK", 50)
+    spread = Cells.from_rows(rows, COLUMNS)
+    assert spread.frame.select(F.spark_partition_id()).distinct().count() == 5
+    assert rmse_by_split(train_rounds(spread, 2), spread) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(
+    ("scores", "chosen"), [([0.3, 0.1, 0.29, 0.2], 2), ([0.3, 0.3, None], 1), ([None, None], 0)]
+)
+def test_no_feature_is_dropped_on_a_missing_score(scores, chosen):
+    assert last_as_good(scores, 0.02) == chosen
+
+
+def test_a_signal_planted_in_the_trend_alone_is_learnt(spark, awkward_dir, awkward_tables, tmp_path):
+    key = ["ticker", "friday_date"]
+    trend = run_sql(statement("trend_signal_submission"), awkward_dir).to_pandas()
+    signals = trend.groupby(key)["signal"].mean().to_dict()
+    targets = [(*row[:3], signals.get(row[:2], 0.5)) for row in awkward_tables["targets"]]
+    input_dir = write_tables(tmp_path, **awkward_tables | {"targets": targets})
+    result = price_trend_model(spark, input_dir, boosting=Boosting(max_rounds=3)).toPandas()
+    assert result["prediction"].corr(result["target"]) > 0.98
+
+
 def test_elimination_drops_the_weakest_feature_first(cells):
     trials = backward_elimination(cells, Boosting(max_rounds=1))
     kept = [[name for name, _ in importances(trial.model)] for trial in trials]
@@ -132,7 +165,8 @@ def test_elimination_drops_the_weakest_feature_first(cells):
 def test_no_fold_learns_from_its_own_block_or_a_later_one(spark):
     week = (F.col("id") % 8).cast("int")
     features = dict.fromkeys(FEATURES, F.lit(0.0))
-    rows = spark.range(80).withColumns({"friday_date": week, "target": week * 1.0, **features})
+    keys = {"ticker": F.col("id").cast("string"), "friday_date": week}
+    rows = spark.range(80).withColumns({**keys, "target": week * 1.0, **features})
     folds = walk_forward(rows, 4, Boosting())
     assert [set(values(fold, "friday_date")) for fold in folds] == [{2, 3}, {4, 5}, {6, 7}]
     # Without features a model predicts its mean train target; the latest past date is held out.

@@ -10,6 +10,7 @@ the time linear in the length of the word.
 
 import json
 import math
+import re
 import struct
 import unicodedata
 from collections.abc import Sequence
@@ -23,6 +24,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from fridayrank.llm.arrays import Ragged, map_texts
 
@@ -121,7 +123,6 @@ class WordTokenizer:
 
     Texts are split at special tokens, composed (NFC), lower-cased and cut into words by the
     file's pattern, which must drop white space. Files that ask for other steps are refused.
-    Characters are classed by this Python's Unicode tables.
     """
 
     def __init__(self, definition: dict):
@@ -140,10 +141,12 @@ class WordTokenizer:
         self._ids = [model["vocab"][name] for name in numbers]
 
         self._specials = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        specials = sorted(map(regex.escape, self._specials), key=len, reverse=True)
-        self._special_pattern = regex.compile(f"({'|'.join(specials) or '(?!)'})")
+        specials = sorted(map(re.escape, self._specials), key=len, reverse=True)
+        self._special_pattern = re.compile(f"({'|'.join(specials) or '(?!)'})")
         word_pattern = definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._word_or_break = regex.compile(f"\n|{word_pattern}")
+        self._normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self._splitter = pre_tokenizers.Split(Regex(word_pattern), "removed", invert=True)
         self._known_words: dict[str, bytes] = {}
 
         spelling = {number: name for name, number in (model["vocab"] | self._specials).items()}
@@ -205,14 +208,31 @@ class WordTokenizer:
             if index % 2:
                 encoded.append(_packed([self._specials[part]]))
                 continue
-            # Each character is lower-cased on its own, so a sigma never takes its final form.
-            plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            words = self._word_or_break.findall(plain)
-            encoded += [known.get(word) or self._encode_word(word) for word in words]
+            encoded += [known.get(word) or self._encode_word(word) for word in self._words(part)]
         ids = np.frombuffer(b"".join(encoded), "<i4")
         line_ends = np.flatnonzero(ids == _NO_TOKEN)
         return Ragged(ids, np.append(0, line_ends)).where(ids != _NO_TOKEN).to_arrow()
 
+    def _words(self, lines: str) -> list[str]:
+        """The normalised words and the line breaks of some lines.
+
+        Python and the tokenizers library know different versions of Unicode. They agree on the
+        characters of version 3.2, so only lines with later ones go through the library's slower
+        normaliser and splitter.
+        """
+        recent = "".join(c for c in set(lines) if unicodedata.ucd_3_2_0.category(c) == "Cn")
+        parts = re.split(f"(?m)^(.*[{recent}].*)$", lines) if recent else [lines]
+        words = []
+        for index, part in enumerate(parts):
+            if index % 2:
+                spans = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part))
+                words += [word for word, _ in spans]
+            else:
+                # Each character is lower-cased on its own, so a sigma never takes its final form.
+                plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+                words += self._word_or_break.findall(plain)
+        return words
+
     def _encode_word(self, word: str) -> bytes:
         if word == "\n":
             ids = [_NO_TOKEN]

@@ -51,12 +51,13 @@ def repetition_rates(
     else:
         rows = [(source, float(weight)) for source, weight in weights.items()]
         listed = literal_frame(docs.sparkSession, rows, "listed string, weight double")
-        weighted = sizes.join(listed, F.col("source").eqNullSafe(F.col("listed")))
-    weighted = materialize(weighted.where((F.col("size") > 0) & (F.col("weight") > 0)))
+        weighted = sizes.join(listed, F.col("source").eqNullSafe(F.col("listed")), "left")
+    weighted = materialize(weighted.where(F.col("size") > 0))
     total_size, total_weight = weighted.agg(F.sum("size"), F.sum("weight")).first()
     share = F.col("weight") / (total_weight or 1.0)
     rate = share * (epochs * (total_size or 0.0)) / F.col("size")
-    return weighted.select("source", "size", share.alias("share"), rate.alias("rate"))
+    wanted = weighted.where(F.col("weight") > 0)
+    return wanted.select("source", "size", share.alias("share"), rate.alias("rate"))
 
 
 def mix_sources(

@@ -34,7 +34,7 @@ def overlaps(hosts: Ragged, guests: Ragged) -> np.ndarray:
 
 
 def _against(anchor: KeySet, sets: Ragged) -> tuple[Ragged, Ragged]:
-    """Per set, the numbers of the anchor's shingles that it keeps, and the shingles that it adds."""
+    """Per set, the numbers of the anchor's shingles that it keeps, and those that it adds."""
     places, numbers = anchor.find(sets.values)
     is_new = np.ones(len(sets.values), bool)
     is_new[places] = False

@@ -40,7 +40,8 @@ def prefix_entries(
 
     salts = np.minimum(1 + least_frequency(tokens) // probes_per_list, buckets)
     indexed = _is_indexed(entries, similarity)
-    first = (tokens >> np.uint64(32)).view(np.int64) + np.where(indexed, 0, entries["family"] % salts)
+    home = (tokens >> np.uint64(32)).view(np.int64)
+    first = home + np.where(indexed, 0, entries["family"] % salts)
     copies = np.where(indexed, salts, 1)
     return np.repeat(entries, copies), (ranges(first, copies) % buckets).astype(np.int32)
 
@@ -129,7 +130,8 @@ def _skip_through_blocks(
         in_reach = probes["position"][probe] < similarity.reach(size, block_size)
         taken = np.where(in_reach, stops - block_starts[block], 0)
         for part in portions(taken, _MAX_MEETINGS_AT_ONCE):
-            yield np.repeat(probe[part], taken[part]), ranges(block_starts[block[part]], taken[part])
+            found = ranges(block_starts[block[part]], taken[part])
+            yield np.repeat(probe[part], taken[part]), found
 
 
 def _is_indexed(entries: np.ndarray, similarity: Similarity) -> np.ndarray:

@@ -252,7 +252,7 @@ def _visits(sets: DataFrame, partners: DataFrame) -> DataFrame:
         F.greatest("weighed_a", "weighed_b")["family"].alias("host"),
         F.inline(F.array("weighed_a", "weighed_b")),
     )
-    within = weights.where(F.col("sets") > 1).select(F.col("family").alias("host"), "weight", "family")
+    within = weights.where(F.col("sets") > 1).withColumn("host", F.col("family")).drop("sets")
     return between.unionByName(within).distinct()
 
 
@@ -268,7 +268,9 @@ def _cells(rows: DataFrame, sets: DataFrame, partners: DataFrame, chunk_shingles
     def chunks(of_whom: Column) -> Column:
         return F.ceil(F.sum(F.when(of_whom, F.col("weight")).otherwise(0)) / chunk_shingles)
 
-    grids = visits.groupBy("host").agg(chunks(at_home).alias("own"), chunks(~at_home).alias("other"))
+    grids = visits.groupBy("host").agg(
+        chunks(at_home).alias("own"), chunks(~at_home).alias("other")
+    )
     own, other, spread = F.col("own"), F.col("other"), F.xxhash64("digest")
     chunk = F.when(at_home, F.pmod(spread, own)).otherwise(own + F.pmod(spread, other))
     meets = F.sequence(F.lit(0).cast("long"), F.when(at_home, own + other).otherwise(own) - 1)

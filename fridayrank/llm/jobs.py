@@ -113,7 +113,9 @@ def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
     return packed.withColumn("fingerprint", fingerprint_hex("fingerprint"))
 
 
-def archive_pages(spark: SparkSession, input_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def archive_pages(
+    spark: SparkSession, input_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Archive the pages in ``<output_dir>/warc`` and return an index read from the archives.
 
     ``payload_bytes`` and ``payload_digest`` describe the full payload, also for a revisit. A
@@ -182,7 +184,7 @@ def token_digests(
 
 
 def load_tokenizer(path: str | None = None) -> WordTokenizer:
-    """The vocabulary at ``path``, by default ``TOKENIZER_FILE`` in the folder ``$TOKENIZER_DIR``."""
+    """The vocabulary at ``path``, by default ``TOKENIZER_FILE`` in ``$TOKENIZER_DIR``."""
     return WordTokenizer.from_file(path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 

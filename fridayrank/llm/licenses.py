@@ -103,7 +103,9 @@ class _Match:
 class LicenseScanner:
     """Finds the ``(license, wording)`` templates in texts. Case and punctuation don't count."""
 
-    def __init__(self, templates: Sequence[tuple[str, str]] = TEMPLATES, cues: Sequence[str] = CUES):
+    def __init__(
+        self, templates: Sequence[tuple[str, str]] = TEMPLATES, cues: Sequence[str] = CUES
+    ):
         self._cues = tuple(cue.lower() for cue in cues)
         self._wordings = [(name, _normal_words(_WORD.findall(text))) for name, text in templates]
         # A block reaches as far from its cues as any word of a template lies from one.
@@ -172,7 +174,7 @@ class LicenseScanner:
     def _matches(self, words: list[str], start: int, end: int) -> Iterator[_Match]:
         """The best match in a block, and then those on either side of it."""
         block = words[start:end]
-        aligned = [_align(template, block, start, saved) for saved, template in self._winners(block)]
+        aligned = [_align(winner, block, start, saved) for saved, winner in self._winners(block)]
         close = [m for m in aligned if m.edits <= _MAX_DIFFERENT_SHARE * len(m.template.words)]
         if close:
             best = max(close, key=lambda match: match.strength)
@@ -212,7 +214,7 @@ def scan_licenses(
     cues: Sequence[str] = CUES,
     text_col: str = "text",
 ) -> DataFrame:
-    """Add each row's ``findings`` and its sorted, confirmed ``licenses``, replacing such columns."""
+    """Add each row's ``findings`` and sorted, confirmed ``licenses``, replacing such columns."""
     confirmed = F.filter("findings", lambda finding: finding["confirmed"])["license"]
     found = docs.withColumn("findings", LicenseScanner(templates, cues).findings(text_col))
     return found.withColumn("licenses", F.array_sort(F.array_distinct(confirmed)))

@@ -135,9 +135,9 @@ def _card(value: Column, permute: Permute) -> Column:
 
     def pseudonym(digits: Column) -> Column:
         industry, account = F.left(digits, F.lit(1)), digits.substr(F.lit(2), F.length(digits) - 2)
-        scrambled = F.concat(industry, _scramble(account, permute, F.concat(F.lit("card"), industry)))
+        scrambled = _scramble(account, permute, F.concat(F.lit("card"), industry))
         valid = _with_luhn_digit(F.concat(industry, account)) == digits
-        return F.when(valid, _let(scrambled, _with_luhn_digit))
+        return F.when(valid, _let(F.concat(industry, scrambled), _with_luhn_digit))
 
     return _refill(value, _let(_alphanumerics(value), pseudonym))
 
@@ -208,8 +208,8 @@ def _date(value: Column, permute: Permute) -> Column:
     major, minor = _DAY_RADICES
 
     def by_format(convert: Callable[[str], Column]) -> Column:
-        cases = _DATE_FORMATS.items()
-        return F.coalesce(*(F.when(value.rlike(f"^{shape}$"), convert(fmt)) for shape, fmt in cases))
+        fits = {fmt: value.rlike(f"^{shape}$") for shape, fmt in _DATE_FORMATS.items()}
+        return F.coalesce(*(F.when(fits[fmt], convert(fmt)) for fmt in fits))
 
     def spell(new: Column) -> Column:
         day = F.date_add(F.lit(_FIRST_DAY), new[0] * minor + new[1])
@@ -326,12 +326,14 @@ def pseudonymized(text: Column | str, key: str, kinds: Sequence[Kind] = KINDS) -
         return result(F.array_join(pieces, ""), F.array_compact(outcomes["kind"]))
 
     outcomes = F.transform(F.regexp_extract_all(text, F.lit(any_kind), 0), replace)
-    return F.when(text.rlike(_ANY_VALUE), _let(outcomes, rebuild)).otherwise(result(text, F.array()))
+    unchanged = result(text, F.array())
+    return F.when(text.rlike(_ANY_VALUE), _let(outcomes, rebuild)).otherwise(unchanged)
 
 
 def pseudonymize(
     docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS, *, text_col: str = "text"
 ) -> DataFrame:
-    """Rewrite ``text_col``, and add ``replaced`` in place of any such column. It needs no shuffle."""
+    """Rewrite ``text_col``, and add ``replaced`` in place of any such column."""
     both = docs.withColumn("replaced", pseudonymized(text_col, key, kinds))
-    return both.withColumns({text_col: F.col("replaced.text"), "replaced": F.col("replaced.replaced")})
+    fields = F.col("replaced")
+    return both.withColumns({text_col: fields["text"], "replaced": fields["replaced"]})

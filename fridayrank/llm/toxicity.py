@@ -192,7 +192,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _design(examples: DataFrame, vocabulary: KeySet, swapper: IdentitySwapper) -> pa.Table:
-    """How many distinct ``texts`` have each ``label``, set of ``terms`` and set of ``twin`` terms."""
+    """How many distinct ``texts`` have each ``label``, ``terms`` and ``twin`` terms."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -42,7 +42,9 @@ RECORDS = pa.schema(
 )
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _BATCH_BYTES = 4 << 20
 _RECORD_OVERHEAD_BYTES = 1024
 
@@ -95,8 +97,9 @@ def write_warc(
 def _members(stamp: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for portion in text_portions(batch["html"]):
-            members = [gzip_member(_page_record(stamp, **page)) for page in batch[portion].to_pylist()]
-            # A member ends in the top byte of its size. Where that isn't zero, an empty one follows.
+            pages = batch[portion].to_pylist()
+            members = [gzip_member(_page_record(stamp, **page)) for page in pages]
+            # A member ends in the top byte of its size. If that isn't zero, an empty one follows.
             ended = [member + gzip_member(b"") if member[-1] else member for member in members]
             yield pa.record_batch({"member": [member[:-1] for member in ended]})
 
@@ -138,7 +141,7 @@ def _page_record(
 def read_warc(
     spark: SparkSession, path: str, *, max_loaded_bytes: int = MAX_LOADED_FILE_BYTES
 ) -> DataFrame:
-    """One row of ``RECORDS`` per record of the ``*.warc.gz`` files at ``path``. It needs no shuffle.
+    """One row of ``RECORDS`` per record of the ``*.warc.gz`` files at ``path``.
 
     Each file is read front to back by one task. ``offset`` is where the record's gzip member
     starts. ``error`` is null if the record is framed correctly and its digests hold. Damaged bytes

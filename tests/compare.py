@@ -8,18 +8,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from fridayrank.sources.schemas import SCHEMAS
-
 
 def run_sql(sql: str, input_dir: str | Path) -> pa.Table:
     """Run a statement in DuckDB over the tables of an input folder."""
     with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(input_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(input_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -56,6 +52,19 @@ def values(df: DataFrame, col: str, *order: str) -> list:
     return [row[col] for row in sorted(df.collect(), key=lambda row: [row[key] for key in order])]
 
 
+def shuffled_rows(df: DataFrame) -> list[int]:
+    """Compute a frame, and tell how many rows each of its shuffles wrote."""
+    df.collect()
+    counts, nodes = [], [df._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return counts
+
+
 def _nearly(value: object) -> object:
     return pytest.approx(value, abs=1e-6, nan_ok=True) if isinstance(value, float) else value
 

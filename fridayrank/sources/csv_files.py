@@ -5,9 +5,9 @@ import io
 from collections.abc import Sequence
 from posixpath import dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fridayrank.operators.ranking import with_position
 from fridayrank.storage.files import Files, TemporaryFolder
@@ -16,28 +16,45 @@ from fridayrank.storage.versions import Versions
 # RFC 4180 quoting, and padding left alone.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a null marker that never occurs, an empty field reads as null and "" as the empty text.
-_READ_OPTIONS = {**_DIALECT, "header": True, "enforceSchema": False, "nullValue": "\uffff"}
+# Spark counts a record's fields only if it parses them all.
+_READ_OPTIONS = {
+    **_DIALECT,
+    "header": True,
+    "enforceSchema": False,
+    "nullValue": "\uffff",
+    "mode": "FAILFAST",
+    "columnPruning": False,
+}
+# The session setting, true or false, that declares whether quoted values may span lines.
+MULTI_LINE_SETTING = "spark.fridayrank.csv.multiLine"
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, *, record_no: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    *,
+    record_no: str | None = None,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read the schema's columns by exact header name from a file or a folder of like files.
 
-    With ``record_no``, a first column of that name holds each record's place, from 1.
+    An empty number or date is null, quoted or not. A record with more or fewer fields than the
+    header fails the read. With ``record_no``, a first column of that name holds each record's
+    place, from 1.
+
+    A file in which a quoted value spans lines can't be split between tasks. Unless ``multi_line``
+    or ``MULTI_LINE_SETTING`` says whether there are such values, one more scan finds out.
     """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    # A file can be split between tasks unless a quoted value spans lines.
-    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    spans_lines = not spark.read.text(path).where(open_quote).isEmpty()
-    records = spark.read.options(**_READ_OPTIONS, multiLine=spans_lines).csv(path)
+    if multi_line is None:
+        multi_line = _spans_lines(spark, path)
+    records = spark.read.options(**_READ_OPTIONS, multiLine=multi_line).csv(path)
 
     header = {name.removeprefix("\N{BYTE ORDER MARK}"): name for name in records.columns}
     if missing := [name for name in struct.names if name not in header]:
         raise ValueError(f"The header of {path} lacks {missing}; it has {list(header)}")
-    columns = [
-        F.col(f"`{header[field.name]}`").cast(field.dataType).alias(field.name) for field in struct
-    ]
+    columns = [_typed(F.col(f"`{header[field.name]}`"), field) for field in struct]
     if record_no is None:
         return records.select(*columns)
     place = {
@@ -78,6 +95,18 @@ def write_single_csv(df: DataFrame, path: str) -> None:
         files.publish(f"{folder}/whole", path)
 
 
+def _spans_lines(spark: SparkSession, path: str) -> bool:
+    if declared := spark.conf.get(MULTI_LINE_SETTING, None):
+        return declared.lower() == "true"
+    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return not spark.read.text(path).where(open_quote).isEmpty()
+
+
+def _typed(text: Column, field: StructField) -> Column:
+    value = text if field.dataType == StringType() else F.nullif(text, F.lit(""))
+    return value.cast(field.dataType).alias(field.name)
+
+
 def _header_line(names: Sequence[str]) -> str:
     line = io.StringIO()
     csv.writer(line, lineterminator="\n").writerow(names)

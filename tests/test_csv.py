@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fridayrank.plans.listings import eligible_symbols, search_terms_resolve
-from fridayrank.sources.csv_files import write_single_csv
+from fridayrank.sources.csv_files import MULTI_LINE_SETTING, read_csv, write_single_csv
 from fridayrank.sources.inputs import scan_targets, scan_ticker_map, scan_trend_cache
 from fridayrank.sources.sinks import SNAPSHOT_SCHEMA, read_price_snapshot, write_price_snapshot
 from tests.compare import assert_rows
@@ -55,6 +55,29 @@ def test_labels_are_typed_by_name(spark, tmp_path):
     )
 
 
+def test_a_quoted_empty_number_is_null(spark, tmp_path):
+    path = tmp_path / "targets.csv"
+    path.write_text('"ticker","friday_date","data_type","target"\n"A","20210604","train",""\n')
+    assert_rows(scan_targets(spark, str(path)), [("A", 20210604, "train", None)])
+
+
+@pytest.mark.parametrize("last_fields", [[], [0.5], [0.5, "x", "one too many"]])
+def test_a_wrong_field_count_fails_even_if_the_field_is_not_needed(spark, tmp_path, last_fields):
+    header = ("ticker", "friday_date", "data_type", "target", "note")
+    path = write_file(tmp_path / "targets.csv", header, ("A", 20210604, "train", *last_fields))
+    with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED_RECORD_IN_PARSING"):
+        scan_targets(spark, path).select("ticker").collect()
+
+
+def test_declared_line_breaks_spare_the_extra_scan(spark, tmp_path, monkeypatch):
+    path = write_file(tmp_path / "names.csv", ["name"], ["two\nlines"])
+    monkeypatch.delattr(type(spark.read), "text")
+    assert_rows(read_csv(spark, path, "name string", multi_line=True), [("two\nlines",)])
+    session = spark.newSession()
+    session.conf.set(MULTI_LINE_SETTING, "true")
+    assert_rows(read_csv(session, path, "name string"), [("two\nlines",)])
+
+
 def test_jobs_take_csv_inputs(spark, tmp_path):
     write_file(tmp_path / "universe.csv", ("sector", "bloomberg_ticker"), ("?", "A"), ("?", "B"))
     write_file(

@@ -7,6 +7,7 @@ often the key was downloaded. Windows count rows, not days, and gaps aren't fill
 import math
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -118,25 +119,18 @@ def wilder_rsi(
     """Per key and date, the recursively smoothed ``avg_gain``, ``avg_loss`` and ``rsi``.
 
     An average starts as the plain mean of the first changes and then builds on the one before,
-    which no window frame expresses. Spark sorts and differences the series; the recursion runs
-    over the sorted rows as they stream by, carrying two numbers from batch to batch.
+    which no window frame expresses. Spark sorts and differences the series; the recursion is
+    solved for a batch of sorted rows at a time, carrying two numbers from batch to batch.
     """
 
     def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = dict.fromkeys(_MOVES, 0.0)
+        carried = np.zeros(len(_MOVES))
         for batch in batches:
-            change_nos = batch["change_no"].to_numpy().tolist()
-            for move in _MOVES:
-                average, averages, sizes = carried[move], [], batch[move].to_numpy().tolist()
-                for change_no, size in zip(change_nos, sizes, strict=True):
-                    if change_no > interval:
-                        average = ((interval - 1) * average + size) / interval
-                    else:
-                        average = average + size / interval if change_no else 0.0
-                    averages.append(average)
-                carried[move] = average
-                column = pa.array(averages, pa.float64())
-                batch = batch.set_column(batch.schema.get_field_index(move), move, column)
+            moves = np.column_stack([batch[move] for move in _MOVES])
+            averages = _wilder_averages(moves, batch["change_no"].to_numpy(), carried, interval)
+            carried = averages[-1]
+            for move, column in zip(_MOVES, averages.T, strict=True):
+                batch = batch.set_column(batch.schema.get_field_index(move), move, pa.array(column))
             yield batch
 
     changes = price_delta(df.withColumn("change_no", F.row_number().over(_series(by)) - 1), by=by)
@@ -149,5 +143,25 @@ def wilder_rsi(
     )
 
 
+def _wilder_averages(
+    moves: np.ndarray, change_nos: np.ndarray, carried: np.ndarray, interval: int
+) -> np.ndarray:
+    """Solve ``average[i] = decay[i] * average[i - 1] + moves[i] / interval`` for a whole batch.
+
+    The decay is 0 where a series starts, 1 while its first mean is summed, and then constant.
+    Each pass doubles the number of earlier rows that an average has taken in, until every row
+    reaches the start of its series, so nothing is cut off.
+    """
+    decay = np.select([change_nos == 0, change_nos <= interval], [0.0, 1.0], 1 - 1 / interval)
+    decay, averages = np.append(0.0, decay)[:, None], np.vstack([carried, moves / interval])
+    span = 1
+    while decay.any():
+        earlier = np.where(decay[span:] > 0, averages[:-span], 0.0)
+        averages[span:] += decay[span:] * earlier
+        decay[span:] = decay[span:] * decay[:-span]
+        span *= 2
+    return averages[1:]
+
+
 def _series(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy("trade_date")

@@ -1,7 +1,8 @@
 """Jobs that catch a stored view up with a stream, and return the view.
 
 Each keeps its tables and its checkpoint in a folder of its own under the output folder. Run
-again with the same output folder, it continues where it stopped.
+again with the same output folder, it continues where it stopped. ``batch_bytes`` sets how much
+input one batch takes.
 """
 
 from datetime import date
@@ -20,29 +21,43 @@ from fridayrank.streaming.trends import FetchOutages, LiveTrendRanking
 
 @job
 def stream_current_prices(
-    spark: SparkSession, input_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    output_dir: str | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Keep a table of current prices from downloads with repeats, revisions and late rows."""
     folder = f"{output_folder(spark, output_dir)}/current_prices"
-    downloads = read_stream(Inputs(spark, input_dir), "prices_raw", folder)
+    downloads = read_stream(Inputs(spark, input_dir), "prices_raw", folder, batch_bytes)
     return catch_up(downloads, CurrentPrices(spark, folder), folder)
 
 
 @job
-def stream_rsi(spark: SparkSession, input_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def stream_rsi(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    output_dir: str | None = None,
+    batch_bytes: int | None = None,
+) -> DataFrame:
     """Keep every symbol's latest strength index current as prices and corrections arrive."""
     folder = f"{output_folder(spark, output_dir)}/latest_rsi"
-    downloads = read_stream(Inputs(spark, input_dir), "prices_raw", folder)
+    downloads = read_stream(Inputs(spark, input_dir), "prices_raw", folder, batch_bytes)
     return catch_up(downloads, LatestRsi(spark, folder), folder)
 
 
 @job
 def stream_feed_monitor(
-    spark: SparkSession, input_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    output_dir: str | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Watch the price feed hour by hour for volume, missing values and late rows."""
     folder = f"{output_folder(spark, output_dir)}/feed_monitor"
-    downloads = read_stream(Inputs(spark, input_dir), "prices_raw", folder)
+    downloads = read_stream(Inputs(spark, input_dir), "prices_raw", folder, batch_bytes)
     return catch_up(downloads, FeedMonitor(spark, folder), folder)
 
 
@@ -53,32 +68,42 @@ def stream_live_trend_signal(
     *,
     output_dir: str | None = None,
     run_date: date | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Keep the newest week's search-interest ranking current as readings and revisions arrive."""
     inputs = Inputs(spark, input_dir)
     folder = f"{output_folder(spark, output_dir)}/live_trend_signal/{run_date}"
     view = LiveTrendRanking(spark, folder, common.search_terms(inputs), run_date)
-    return catch_up(read_stream(inputs, "trends_raw", folder), view, folder)
+    return catch_up(read_stream(inputs, "trends_raw", folder, batch_bytes), view, folder)
 
 
 @job
 def stream_fetch_outages(
-    spark: SparkSession, input_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    output_dir: str | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Group the search service's failures into outages as its responses arrive."""
     folder = f"{output_folder(spark, output_dir)}/fetch_outages"
-    responses = read_stream(Inputs(spark, input_dir), "trend_responses", folder)
+    responses = read_stream(Inputs(spark, input_dir), "trend_responses", folder, batch_bytes)
     return catch_up(responses, FetchOutages(spark, folder), folder)
 
 
 @job
 def stream_era_scores(
-    spark: SparkSession, input_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    output_dir: str | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Score models as their predictions and, weeks later, the labels arrive."""
     inputs = Inputs(spark, input_dir)
     folder = f"{output_folder(spark, output_dir)}/streamed_era_scores"
     both = predictions_and_labels(
-        read_stream(inputs, "candidate_scores", folder), read_stream(inputs, "targets", folder)
+        read_stream(inputs, "candidate_scores", folder, batch_bytes),
+        read_stream(inputs, "targets", folder, batch_bytes),
     )
     return catch_up(both, EraScores(spark, folder), folder)

@@ -32,6 +32,19 @@ class Files:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def stamps(self, path: str) -> list[tuple[str, int, int]]:
+        """The name, size and time of last change of a file, or of each entry of a folder."""
+        entries = self._fs.listStatus(self._path(path))
+        return sorted((e.getPath().getName(), e.getLen(), e.getModificationTime()) for e in entries)
+
+    def total_bytes(self, path: str) -> int:
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small file. An existing file is an error."""
         with closing(self._fs.create(self._path(path), False)) as stream:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,9 +17,9 @@ class Table:
     """A full copy plus the change sets written since.
 
     With ``keys``, which must never be null, a changed row takes the place of the stored row
-    with the same key, or is merged with it by the aggregates in ``combine``. Without keys,
-    changes are plain additions. With ``schema``, a table that was never written reads as empty.
-    Files are sorted by ``cluster_by``, so that a range filter on it skips most of their rows.
+    with the same key. Without keys, changes are plain additions. With ``schema``, a table that
+    was never written reads as empty. Files are sorted by ``cluster_by``, so that a range filter
+    on it skips most of their rows.
     """
 
     def __init__(
@@ -28,7 +28,6 @@ class Table:
         path: str,
         *,
         keys: Sequence[str] = (),
-        combine: Sequence[Column] = (),
         schema: StructType | str | None = None,
         cluster_by: str | None = None,
         max_change_sets: int = MAX_CHANGE_SETS,
@@ -36,8 +35,7 @@ class Table:
         self.keys = list(keys)
         self.versions = Versions(spark, path)
         self._spark = spark
-        self._combine = combine
-        self._change_kind = "partials" if combine else "upserts" if keys else "additions"
+        self._change_kind = "upserts" if keys else "additions"
         self._schema = schema
         self._cluster_by = cluster_by
         self._max_change_sets = max_change_sets
@@ -45,8 +43,11 @@ class Table:
     def exists(self) -> bool:
         return bool(self.versions.current())
 
-    def read(self) -> DataFrame:
-        """The table as it stands now. Later writes don't change the returned frame."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as it stands now, or its rows whose keys ``only`` lists.
+
+        Later writes don't change the returned frame.
+        """
         folders = self.versions.current()
         if not folders:
             if self._schema is None:
@@ -54,11 +55,15 @@ class Table:
             return literal_frame(self._spark, [], self._schema)
         if misread := [folder for folder in folders[1:] if not folder.endswith(self._change_kind)]:
             raise ValueError(f"Open the table with the keys that it was merged by: {misread[0]}")
-        if len(folders) == 1 or not self.keys:
+        if not self.keys:
             return self._scan(*folders)
-        if self._combine:
-            return self._scan(*folders).groupBy(*self.keys).agg(*self._combine)
-        full, changes = self._scan(folders[0]), self._newest_changes(folders[1:])
+        full, *change_sets = (
+            rows if only is None else rows.join(only, self.keys, "left_semi").select(rows.columns)
+            for rows in map(self._scan, folders)
+        )
+        if not change_sets:
+            return full
+        changes = self._newest_changes(change_sets)
         return full.join(changes, self.keys, "left_anti").unionByName(changes).select(full.columns)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
@@ -89,8 +94,7 @@ class Table:
         reader = self._spark.read
         return (reader.schema(self._schema) if self._schema else reader).parquet(*folders)
 
-    def _newest_changes(self, folders: Sequence[str]) -> DataFrame:
-        change_sets = [self._scan(folder) for folder in folders]
+    def _newest_changes(self, change_sets: Sequence[DataFrame]) -> DataFrame:
         if len(change_sets) == 1:
             return change_sets[0]
         values = [name for name in change_sets[0].columns if name not in self.keys]

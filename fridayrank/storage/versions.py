@@ -28,19 +28,23 @@ class Versions:
     def current(self) -> list[str]:
         """The newest full version and the change sets after it, oldest first."""
         folders = []
-        for name in reversed(self._names()):
-            if self._files.exists(f"{self.path}/{name}/{_MARKER}"):
-                folders.append(f"{self.path}/{name}")
-                if name.endswith(FULL):
-                    break
+        for folder in self.newest_first():
+            folders.append(folder)
+            if folder.endswith(FULL):
+                break
         return folders[::-1]
 
     def latest(self) -> str:
         """The newest committed version."""
-        folders = self.current()
-        if not folders:
+        folder = next(self.newest_first(), None)
+        if folder is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return folders[-1]
+        return folder
+
+    def newest_first(self) -> Iterator[str]:
+        """All committed versions, each looked at only when it is asked for."""
+        folders = (f"{self.path}/{name}" for name in reversed(self._names()))
+        return (folder for folder in folders if self._files.exists(f"{folder}/{_MARKER}"))
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to remove."""

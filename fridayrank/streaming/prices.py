@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fridayrank.functions.dates import utc_hour
+from fridayrank.functions.dates import to_yyyymmdd, utc_date, utc_hour
 from fridayrank.functions.numbers import is_finite
 from fridayrank.operators.indicators import BY_SYMBOL, rsi
 from fridayrank.operators.logs import PRICE_KEY, current_prices, is_late, priced_rows
@@ -11,6 +11,8 @@ from fridayrank.operators.merges import changed_rows
 from fridayrank.operators.panel import last_rows
 from fridayrank.settings import RSI_INTERVAL
 from fridayrank.sources.schemas import SCHEMAS
+from fridayrank.storage.periods import PeriodTable
+from fridayrank.storage.scratch import materialize
 from fridayrank.storage.table import Table
 
 
@@ -18,28 +20,25 @@ class CurrentPrices:
     """Per symbol and date, the latest-fetched finite price and when a price first came.
 
     One restated history spans all dates, so looking a batch up would read the whole table.
-    Instead the table merges rows of one key by the same rule that reduces a batch, and an
-    upsert costs no more than the batch is large.
+    Instead the table, which is partitioned by month, merges rows of one key by the same rule that
+    reduces a batch, and an upsert costs about as much as the batch is large.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._latest = [
-            F.max_by("adj_close", "fetched_at").alias("adj_close"),
-            F.max("fetched_at").alias("fetched_at"),
-            F.min("first_fetched_at").alias("first_fetched_at"),
-        ]
-        self.table = Table(
+        self.table = PeriodTable(
             spark,
             f"{folder}/prices",
-            keys=PRICE_KEY,
-            combine=self._latest,
             schema=f"{SCHEMAS['prices_raw']}, first_fetched_at timestamp",
-            cluster_by="trade_date",
+            period=100 * F.year("trade_date") + F.month("trade_date"),
+            reduce=lambda rows: rows.groupBy(*PRICE_KEY).agg(
+                F.max_by("adj_close", "fetched_at").alias("adj_close"),
+                F.max("fetched_at").alias("fetched_at"),
+                F.min("first_fetched_at").alias("first_fetched_at"),
+            ),
         )
 
     def update(self, batch: DataFrame) -> None:
-        rows = priced_rows(batch).withColumn("first_fetched_at", F.col("fetched_at"))
-        self.table.merge(rows.groupBy(*PRICE_KEY).agg(*self._latest))
+        self.table.merge(priced_rows(batch).withColumn("first_fetched_at", F.col("fetched_at")))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -64,8 +63,8 @@ class LatestRsi:
         )
 
     def update(self, batch: DataFrame) -> None:
-        stored = self.table.read()
-        touched = stored.join(batch.select("yahoo").distinct(), "yahoo", "left_semi")
+        # Once the symbols are stored, Spark knows whether they are few enough to filter the scans.
+        touched = self.table.read(only=materialize(batch.select("yahoo").distinct()))
         prices = current_prices(batch.unionByName(touched.select("yahoo", F.inline("recent"))))
         recent = last_rows(prices, ["trade_date"], RSI_INTERVAL + 1, BY_SYMBOL)
         download = F.struct("trade_date", "adj_close", "fetched_at")
@@ -79,7 +78,8 @@ class LatestRsi:
                 F.sort_array(F.collect_list(download)).alias("recent"),
             )
         )
-        self.table.merge(changed_rows(symbols, stored, BY_SYMBOL, ("recent",)).drop("merge_action"))
+        changed = changed_rows(symbols, touched, BY_SYMBOL, ("recent",))
+        self.table.merge(changed.drop("merge_action"))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("recent")
@@ -88,12 +88,17 @@ class LatestRsi:
 class FeedMonitor:
     """Per UTC hour of download, the distinct rows and how many were missing or late.
 
-    A repeat may come in any later batch. So all arrivals are logged, and a batch counts afresh
-    the hours that it touches instead of adding to them.
+    A repeat may come in any later batch. So the distinct arrivals are kept by day, and a batch
+    counts afresh the hours that it touches instead of adding to them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.arrivals = Table(spark, f"{folder}/arrivals", cluster_by="fetched_hour")
+        self.arrivals = PeriodTable(
+            spark,
+            f"{folder}/arrivals",
+            schema="yahoo string, trade_date date, fetched_at timestamp, is_missing boolean",
+            period=to_yyyymmdd(utc_date(F.col("fetched_at"))),
+        )
         self.hours = Table(
             spark,
             f"{folder}/hours",
@@ -105,19 +110,14 @@ class FeedMonitor:
         )
 
     def update(self, batch: DataFrame) -> None:
-        rows = batch.select(
-            *PRICE_KEY,
-            "fetched_at",
-            F.unix_seconds(utc_hour(F.col("fetched_at"))).alias("fetched_hour"),
-            (~is_finite(F.col("adj_close"))).alias("is_missing"),
-        )
-        self.arrivals.merge(rows)
+        is_missing = (~is_finite(F.col("adj_close"))).alias("is_missing")
+        days = self.arrivals.merge(batch.select(*PRICE_KEY, "fetched_at", is_missing))
+        hour = utc_hour(F.col("fetched_at")).alias("hour_start")
         # One row per clock hour, however many downloads there are.
-        hours = F.broadcast(rows.select("fetched_hour").distinct())
-        nearby = self.arrivals.read_around(rows)
-        touched = nearby.join(hours, "fetched_hour", "left_semi").distinct()
+        hours = F.broadcast(batch.select(hour).distinct())
+        touched = self.arrivals.read(days).select("*", hour).join(hours, "hour_start", "left_semi")
         self.hours.merge(
-            touched.groupBy(F.timestamp_seconds("fetched_hour").alias("hour_start")).agg(
+            touched.groupBy("hour_start").agg(
                 F.count("*").alias("n_rows"),
                 F.count_if("is_missing").alias("missing_rows"),
                 F.count_if(is_late(F.col("fetched_at"))).alias("late_rows"),

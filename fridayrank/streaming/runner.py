@@ -1,5 +1,6 @@
 """Read input tables as streams, and feed a stream to the view that it keeps current."""
 
+import hashlib
 import math
 from functools import partial
 from typing import Protocol
@@ -12,9 +13,9 @@ from fridayrank.sources.inputs import Inputs
 from fridayrank.sources.schemas import SCHEMAS
 from fridayrank.storage.files import Files
 from fridayrank.storage.scratch import run_tidily
-from fridayrank.storage.table import Table
 
-DEFAULT_BATCHES = 3
+BACKLOG_BATCHES = 3
+MAX_BATCH_BYTES = 64 << 30
 
 
 class View(Protocol):
@@ -28,26 +29,47 @@ class View(Protocol):
 
 
 def read_stream(
-    inputs: Inputs, name: str, folder: str, batches: int = DEFAULT_BATCHES
+    inputs: Inputs, name: str, folder: str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """Stream the named table so that what it holds now arrives in about ``batches`` batches.
+    """Stream the named table in batches of about ``batch_bytes`` of files.
 
-    A Parquet folder is watched where it lies, and files added later are picked up. A table in
-    a single file is first cut by time, once, into several files under the job's ``folder``.
+    By default what the table holds now arrives in ``BACKLOG_BATCHES`` batches, or in more if they
+    would exceed ``MAX_BATCH_BYTES``. A Parquet folder is watched where it lies, and files added
+    later are picked up. A table in a single file or in CSV is first landed under the job's
+    ``folder``, so rows added to it are picked up by the next call.
     """
     spark, source = inputs.spark, inputs.path(name)
     if source.endswith(".csv") or not Files(spark, source).is_folder(source):
-        landing = Table(spark, f"{folder}/landing/{name}")
-        if not landing.exists():
-            rows = inputs[name]
-            arrival = "fetched_at" if "fetched_at" in rows.columns else "friday_date"
-            pieces = batches * spark.sparkContext.defaultParallelism
-            # The hash lets a single moment that holds many rows span several files.
-            landing.replace(rows.repartitionByRange(pieces, arrival, F.xxhash64(*rows.columns)))
-        source = landing.versions.latest()
-    n_files = len(spark.read.schema(SCHEMAS[name]).parquet(source).inputFiles())
+        source = _land(inputs, name, f"{folder}/landing/{name}")
     reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", max(math.ceil(n_files / batches), 1)).parquet(source)
+    if batch_bytes or Files(spark, source).total_bytes(source) > BACKLOG_BATCHES * MAX_BATCH_BYTES:
+        return reader.option("maxBytesPerTrigger", batch_bytes or MAX_BATCH_BYTES).parquet(source)
+    n_files = len(spark.read.schema(SCHEMAS[name]).parquet(source).inputFiles())
+    files_per_batch = max(math.ceil(n_files / BACKLOG_BATCHES), 1)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source)
+
+
+def _land(inputs: Inputs, name: str, landing: str) -> str:
+    """Add the table's rows that ``landing`` lacks to it, cut by time into several files.
+
+    A marker names the state of the input that was last landed in full. Without one the rows are
+    compared, so a landing that stopped midway is completed and doubles nothing.
+    """
+    spark, source = inputs.spark, inputs.path(name)
+    files = Files(spark, landing)
+    state = hashlib.sha256(repr(Files(spark, source).stamps(source)).encode()).hexdigest()
+    marker = f"{landing}/_landed-{state}"
+    if not files.exists(marker):
+        rows = inputs[name]
+        if files.names(landing):
+            rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(landing))
+        arrival = "fetched_at" if "fetched_at" in rows.columns else "friday_date"
+        pieces = BACKLOG_BATCHES * spark.sparkContext.defaultParallelism
+        # The hash lets a single moment that holds many rows span several files.
+        in_order = rows.repartitionByRange(pieces, arrival, F.xxhash64(*rows.columns))
+        in_order.write.parquet(landing, mode="append")
+        files.write_text(marker, "")
+    return landing
 
 
 def start(stream: DataFrame, view: View, folder: str, every: str | None = None) -> StreamingQuery:

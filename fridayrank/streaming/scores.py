@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fridayrank.operators.candidates import MODEL_SPLIT, candidate_era_scores
+from fridayrank.sources.schemas import SCHEMAS
+from fridayrank.storage.periods import PeriodTable
 from fridayrank.storage.table import Table
 
 
@@ -15,12 +17,17 @@ def predictions_and_labels(predictions: DataFrame, labels: DataFrame) -> DataFra
 class EraScores:
     """Each model's score per split and era.
 
-    One new row shifts every rank of its era. So all arrivals are logged, repeats included, and
-    a batch scores afresh exactly the dates that it touches.
+    One new row shifts every rank of its era. So the distinct arrivals are kept by date, and a
+    batch scores afresh exactly the dates that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.arrivals = Table(spark, f"{folder}/arrivals", cluster_by="friday_date")
+        self.arrivals = PeriodTable(
+            spark,
+            f"{folder}/arrivals",
+            schema=f"{SCHEMAS['candidate_scores']}, data_type string, target double",
+            period=F.col("friday_date"),
+        )
         self.scores = Table(
             spark,
             f"{folder}/scores",
@@ -31,10 +38,7 @@ class EraScores:
         )
 
     def update(self, batch: DataFrame) -> None:
-        self.arrivals.merge(batch)
-        # One value per calendar date.
-        dates = [date for (date,) in batch.select("friday_date").distinct().collect()]
-        touched = self.arrivals.read().where(F.col("friday_date").isin(dates))
+        touched = self.arrivals.read(self.arrivals.merge(batch))
         predictions = touched.drop("data_type", "target")
         self.scores.merge(candidate_era_scores(predictions, targets=touched))
 

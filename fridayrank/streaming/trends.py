@@ -16,9 +16,12 @@ from fridayrank.operators.trends import (
     trend_deviation,
     trend_signal,
 )
+from fridayrank.storage.periods import PeriodTable
 from fridayrank.storage.scratch import materialize
 from fridayrank.storage.table import Table
 
+_MICROSECONDS_PER_DAY = 86_400_000_000
+
 
 class LiveTrendRanking:
     """The ranking of the newest week that any mapped series has a deviation for.
@@ -59,9 +62,7 @@ class LiveTrendRanking:
         return self.ranking.read()
 
     def _touched_topics(self, batch: DataFrame) -> DataFrame:
-        touched = self.topics.read().join(
-            batch.select(*BY_TOPIC).distinct(), "trend_topics", "left_semi"
-        )
+        touched = self.topics.read(only=materialize(batch.select(*BY_TOPIC).distinct()))
         weeks = current_trends(batch.unionByName(touched.select(*BY_TOPIC, F.inline("readings"))))
         readings = weeks.withColumn("reading", F.struct("week_start", "trend", "fetched_at"))
         ranked_week = F.when(F.col("deviation").isNotNull(), F.col("week_start"))
@@ -84,15 +85,13 @@ class FetchOutages:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.failures = Table(
+        self.failures = PeriodTable(
             spark,
             f"{folder}/failures",
-            keys=["fetched_on", "response_id"],
             schema=(
-                "response_id bigint, error_kind string, trend_topics string, "
-                "fetched_at timestamp, fetched_on date"
+                "response_id bigint, error_kind string, trend_topics string, fetched_at timestamp"
             ),
-            cluster_by="fetched_on",
+            period=F.unix_date(utc_date(F.col("fetched_at"))),
         )
         self.outages = Table(
             spark,
@@ -105,18 +104,19 @@ class FetchOutages:
 
     def update(self, batch: DataFrame) -> None:
         moment = F.col("fetched_at")
-        incoming = failures(batch).withColumn("fetched_on", utc_date(moment))
+        incoming = failures(batch)
         (earliest,) = incoming.agg(F.unix_micros(F.min(moment))).first()
         if earliest is None:
             return
-        self.failures.merge(incoming.distinct())
+        self.failures.merge(incoming)
 
         stored = self.outages.read()
         is_affected = F.col("last_at") >= F.timestamp_micros(F.lit(earliest)) - MAX_GAP
         first_affected = F.least(F.unix_micros(F.min("first_at")), F.lit(earliest))
-        since = F.timestamp_micros(F.lit(stored.where(is_affected).agg(first_affected).first()[0]))
-        recent_days = self.failures.read().where(F.col("fetched_on") >= utc_date(since))
-        redone = outages(recent_days.where(moment >= since)).where(is_affected)
+        (since,) = stored.where(is_affected).agg(first_affected).first()
+        days = [day for day in self.failures.periods() if day >= since // _MICROSECONDS_PER_DAY]
+        recent = self.failures.read(days).where(moment >= F.timestamp_micros(F.lit(since)))
+        redone = outages(recent).where(is_affected)
         self.outages.replace(stored.where(~is_affected).unionByName(redone))
 
     def read(self) -> DataFrame:

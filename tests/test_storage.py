@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fridayrank.sources.inputs import scan_universe
 from fridayrank.storage.files import Files
+from fridayrank.storage.periods import PeriodTable
 from fridayrank.storage.scratch import materialize, run_tidily, shared_folder
 from fridayrank.storage.table import Table
 from tests.compare import assert_rows
@@ -42,15 +43,49 @@ def test_a_merge_writes_only_the_changed_rows(spark, frame, tmp_path):
     assert_rows(table.read_around(changes), [(5, "new"), (6, "old"), (7, "new")])
 
 
-def test_rows_of_one_key_can_be_combined_but_not_read_as_additions(spark, frame, tmp_path):
-    table = Table(spark, str(tmp_path), keys=["id"], combine=[F.max("value").alias("value")])
-    for value in "bca":
-        table.merge(frame([(1, value)], SCHEMA))
-    assert_rows(table.read(), [(1, "c")])
+def test_upserts_are_not_read_as_additions(spark, frame, tmp_path):
+    table = Table(spark, str(tmp_path), keys=["id"])
+    for rows in ([(1, "a"), (2, "a")], [(1, "b")], [(3, "c")]):
+        table.merge(frame(rows, SCHEMA))
+    assert_rows(table.read(only=frame([(1,), (9,)], "id int")), [(1, "b")])
     with pytest.raises(ValueError, match="keys"):
         Table(spark, str(tmp_path)).read()
 
 
+@pytest.fixture
+def by_hundreds(spark, tmp_path):
+    return PeriodTable(
+        spark,
+        str(tmp_path),
+        schema=SCHEMA,
+        period=F.floor(F.col("id") / 100),
+        reduce=lambda rows: rows.groupBy("id").agg(F.max("value").alias("value")),
+    )
+
+
+def test_many_merges_neither_read_nor_rewrite_what_they_do_not_touch(by_hundreds, frame, tmp_path):
+    by_hundreds.merge(frame([(n, "a") for n in range(200)], SCHEMA))
+    (untouched,) = tmp_path.glob("*/period=0/*.parquet")
+    content = untouched.read_bytes()
+    # Corrupted on purpose, so that any read of it fails.
+    untouched.write_bytes(b"no Parquet")
+    for n in range(35):
+        assert by_hundreds.merge(frame([(100 + n, "b")], SCHEMA)) == [1]
+    assert len(by_hundreds.read([1]).inputFiles()) == 4
+    assert not any("00000000" in path for path in by_hundreds.superseded())
+    assert len(by_hundreds.superseded()) == 32
+    untouched.write_bytes(content)
+    assert_rows(by_hundreds.read(), [(n, "b" if 100 <= n < 135 else "a") for n in range(200)])
+
+
+def test_repeated_rows_are_not_kept(by_hundreds, spark, frame):
+    assert_rows(by_hundreds.read(), [])
+    for _ in range(2):
+        by_hundreds.merge(frame([(1, "a"), (1, "a"), (None, "a")], SCHEMA))
+    assert by_hundreds.merge(frame([], SCHEMA)) == []
+    assert_rows(spark.read.parquet(*by_hundreds.read().inputFiles()), [(1, "a"), (None, "a")])
+
+
 @pytest.mark.parametrize("write", [Table.replace, Table.merge])
 def test_a_write_that_stops_leaves_the_table_as_it_was(spark, frame, tmp_path, write):
     table = Table(spark, str(tmp_path), keys=["id"])

@@ -7,13 +7,14 @@ from pyspark.errors import StreamingQueryException
 
 from fridayrank.jobs import JOBS
 from fridayrank.plans.sql import statement
+from fridayrank.sources.csv_files import write_single_csv
 from fridayrank.sources.inputs import Inputs
 from fridayrank.sources.schemas import SCHEMAS
 from fridayrank.storage.files import Files
 from fridayrank.streaming.prices import CurrentPrices, LatestRsi
 from fridayrank.streaming.runner import catch_up, read_stream, start
 from fridayrank.streaming.trends import FetchOutages, LiveTrendRanking
-from tests.compare import assert_matches_sql, assert_rows, values
+from tests.compare import assert_matches_sql, assert_rows, shuffled_rows, values
 from tests.made_up import DAYS, RUN_DATE, SUNDAYS, at, write_table
 
 STREAMED_TABLES = {
@@ -79,6 +80,41 @@ def test_one_file_arrives_whole_in_three_batches(spark, awkward_dir, awkward_tab
     assert (len(sizes), sum(sizes)) == (3, len(awkward_tables["targets"]))
 
 
+def test_a_batch_takes_no_more_bytes_than_allowed(spark, awkward_tables, tmp_path):
+    for part in range(5):
+        path = tmp_path / "targets.parquet" / f"{part}.parquet"
+        write_table(path, "targets", awkward_tables["targets"][:10])
+    sizes, folder = [], str(tmp_path / "out")
+    stream = read_stream(Inputs(spark, str(tmp_path)), "targets", folder, path.stat().st_size + 1)
+    catch_up(stream, Mock(update=lambda batch: sizes.append(batch.count())), folder)
+    assert sizes == [10] * 5
+
+
+@pytest.mark.parametrize("suffix", ["parquet", "csv"])
+def test_a_single_file_that_grows_between_runs_loses_no_row(
+    spark, awkward_dir, awkward_tables, tmp_path, suffix
+):
+    log = awkward_tables["prices_raw"]
+    for run, rows in enumerate((log[: len(log) // 2], log, log)):
+        write_table(tmp_path / "parquet" / "prices_raw.parquet", "prices_raw", rows)
+        if suffix == "csv" and run < 2:
+            typed = Inputs(spark, str(tmp_path / "parquet"))["prices_raw"]
+            write_single_csv(typed, str(tmp_path / "csv" / "prices_raw.csv"))
+        hours = JOBS["stream_feed_monitor"](spark, str(tmp_path / suffix), output_dir=str(tmp_path))
+    assert_matches_sql(hours, statement("stream_feed_monitor"), awkward_dir)
+    assert spark.read.parquet(f"{tmp_path}/feed_monitor/landing/prices_raw").count() == len(log)
+
+
+def test_untouched_symbols_are_dropped_before_any_shuffle(spark, frame, tmp_path, monkeypatch):
+    view = LatestRsi(spark, str(tmp_path))
+    for day in DAYS[:2]:
+        view.update(frame([(str(n), day, 1.0, at(day)) for n in range(50)], SCHEMAS["prices_raw"]))
+    written = []
+    monkeypatch.setattr(view.table, "merge", written.append)
+    view.update(frame([("7", DAYS[2], 1.0, at(DAYS[2]))], SCHEMAS["prices_raw"]))
+    assert 0 < max(shuffled_rows(written[0])) <= 3
+
+
 def test_only_changed_symbols_are_published(spark, frame, tmp_path):
     view = LatestRsi(spark, str(tmp_path))
     log = [(symbol, day, float(n), at(day)) for symbol in "ab" for n, day in enumerate(DAYS[:16])]

@@ -37,6 +37,8 @@ class Boosting:
 
     max_rounds: int = 1000
     max_depth: int = 6
+    # A continuous feature is cut into this many bins. Discrete ones need only one per value.
+    max_bins: int = 128
     step_size: float = 0.1
     seed: int = 42
     # The least share of the train rows in a leaf. Labels are noisy, and small leaves fit the noise.
@@ -178,6 +180,7 @@ def _regressor(boosting: Boosting) -> GBTRegressor:
         lossType="squared",
         maxIter=boosting.max_rounds,
         maxDepth=boosting.max_depth,
+        maxBins=boosting.max_bins,
         stepSize=boosting.step_size,
         minWeightFractionPerNode=boosting.min_leaf_share,
         seed=boosting.seed,

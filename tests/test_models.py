@@ -146,7 +146,7 @@ def test_no_feature_is_dropped_on_a_missing_score(scores, chosen):
     assert last_as_good(scores, 0.02) == chosen
 
 
-def test_a_signal_planted_in_the_trend_alone_is_learnt(spark, awkward_dir, awkward_tables, tmp_path):
+def test_a_signal_in_the_trend_alone_is_learnt(spark, awkward_dir, awkward_tables, tmp_path):
     key = ["ticker", "friday_date"]
     trend = run_sql(statement("trend_signal_submission"), awkward_dir).to_pandas()
     signals = trend.groupby(key)["signal"].mean().to_dict()

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from fridayrank.frames import literal_frame
 from fridayrank.functions.dates import live_friday, to_yyyymmdd
 from fridayrank.models.ensemble import greedy_blend
+from fridayrank.models.least_squares import fitted_values
 from fridayrank.operators import summaries
 from fridayrank.operators.candidates import (
+    MODEL_ERA,
     MODEL_SPLIT,
     candidate_era_scores,
     candidate_signals,
@@ -20,16 +22,23 @@ from fridayrank.operators.candidates import (
 )
 from fridayrank.operators.joins import join_large
 from fridayrank.operators.labels import LABEL_KEY, known_labels, split_labels
-from fridayrank.operators.panel import select_split, union_panels
+from fridayrank.operators.panel import drop_incomplete, select_split, union_panels
+from fridayrank.operators.point_in_time import friday_prices
+from fridayrank.operators.portfolios import long_short_returns, weekly_returns, with_drawdown
+from fridayrank.operators.ranking import percentile_rank
 from fridayrank.operators.scoring import evaluation_report, score_curves
 from fridayrank.operators.submission import fault_report, flag_faults
+from fridayrank.plans import common
 from fridayrank.plans.registry import job
-from fridayrank.settings import HISTOGRAM_BINS, LIVE, VALIDATION
+from fridayrank.settings import FEATURES, HISTOGRAM_BINS, LIVE, VALIDATION
 from fridayrank.sources.csv_files import write_csv
 from fridayrank.sources.inputs import Inputs
 from fridayrank.storage.scratch import materialize, output_folder
 from fridayrank.storage.table import Table
 
+# Residuals that differ only by rounding errors count as ties.
+RESIDUAL_DECIMALS = 9
+
 
 @job
 def candidate_percentile_ranks(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -113,6 +122,38 @@ def model_pair_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
     return pair_correlations(Inputs(spark, input_dir)["candidate_scores"])
 
 
+@job
+def long_short_backtest(
+    spark: SparkSession, input_dir: str, *, run_date: date | None = None
+) -> DataFrame:
+    """Hold each model's top fifth long and its bottom fifth short, and follow gain and drawdown."""
+    inputs = Inputs(spark, input_dir)
+    signals = candidate_signals(finite_scores(inputs["candidate_scores"]))
+    returns = weekly_returns(friday_prices(common.all_prices(inputs), run_date))
+    return with_drawdown(long_short_returns(signals, inputs.ticker_map, returns))
+
+
+@job
+def signal_neutralization(
+    spark: SparkSession, input_dir: str, *, panel_dir: str | None = None
+) -> DataFrame:
+    """Rank what is left of each model's weekly ranks after a linear fit to the price features.
+
+    ``explained`` is the fitted value and ``neutral_signal`` the rank of the rest. Predictions for
+    tickers that lack a feature on that date are left out.
+    """
+    inputs = Inputs(spark, input_dir)
+    signals = candidate_signals(finite_scores(inputs["candidate_scores"]))
+    features = drop_incomplete(common.feature_panel(inputs, panel_dir), FEATURES).select(
+        "ticker", to_yyyymmdd(F.col("trade_date")).alias("friday_date"), *FEATURES
+    )
+    rows = materialize(join_large(signals.drop("raw_score"), features, LABEL_KEY))
+    columns = ["model_name", "friday_date", "ticker", "signal", "explained"]
+    rest = F.round(F.col("signal") - F.col("explained"), RESIDUAL_DECIMALS).alias("neutral_signal")
+    fitted = fitted_values(rows, "signal", FEATURES, MODEL_ERA, "explained").select(*columns, rest)
+    return percentile_rank(fitted, "neutral_signal", by=MODEL_ERA, output="neutral_signal")
+
+
 @job
 def greedy_model_blend(spark: SparkSession, input_dir: str, *, rounds: int = 10) -> DataFrame:
     """Build an ensemble, each time adding the model that most improves its train score."""

@@ -8,13 +8,11 @@ from dataclasses import replace
 from datetime import date
 from pkgutil import resolve_name
 
-from pyspark.sql import functions as F
-
 from fridayrank.jobs import JOBS
 from fridayrank.models.boosting import DEFAULT_BOOSTING
-from fridayrank.plans.weekly import weekly_run
 from fridayrank.session import build_session
 from fridayrank.settings import default_run_date
+from fridayrank.sources.sinks import Delivery
 from fridayrank.storage.table import Table
 
 # The options that name a function of the caller's as module:function.
@@ -24,6 +22,11 @@ _CALLBACKS = {
     "upload": "call this with each weekly job's name and submission path",
     "notify": "call this with each start, success and failure of a weekly job",
 }
+# The result rows by which a weekly run reports that one of its jobs failed.
+_FAILURES = {
+    "weekly_run": "status = 'failed'",
+    "weekly_run_from_sources": "item IN ('price_rows', 'trend_rows') AND n_rows = 0",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -39,10 +42,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     given = {name: vars(args)[name] for name in optional if vars(args)[name]}
     if unusable := [_flag(name) for name in given if name not in accepted]:
         parser.error(f"{args.job} doesn't take {', '.join(unusable)}")
+    delivery = Delivery(ticker_col=args.ticker_header, in_parts=args.in_parts)
     shared = {
         "output_dir": args.output,
         "run_date": args.run_date,
         "boosting": replace(DEFAULT_BOOSTING, max_rounds=args.max_rounds, seed=args.seed),
+        "delivery": delivery,
+        "price_delivery": delivery,
+        "trend_delivery": replace(delivery, ticker_col=args.trend_header or args.ticker_header),
     }
     options = {name: value for name, value in shared.items() if name in accepted}
 
@@ -53,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.store_result or "output_dir" not in accepted:
         result = Table(spark, f"{args.output}/results/{args.job}").replace(result)
     result.show()
-    return int(job is weekly_run and not result.where(F.col("status") == "failed").isEmpty())
+    return int(args.job in _FAILURES and not result.where(_FAILURES[args.job]).isEmpty())
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -79,6 +86,13 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--seed", type=int, default=DEFAULT_BOOSTING.seed, help="the model's seed")
     parser.add_argument("--panel-dir", help="a stored feature panel to use instead of building one")
     parser.add_argument("--ticker", help="the ticker to look up (default: $FRIDAYRANK_TICKER)")
+    parser.add_argument("--ticker-header", default="ticker", help="a submission's ticker header")
+    parser.add_argument("--trend-header", help="another one for a weekly run's trend submission")
+    parser.add_argument(
+        "--in-parts",
+        action="store_true",
+        help="publish submissions as folders of CSV parts, written in parallel, not as one file",
+    )
     parser.add_argument(
         "--store-result",
         action="store_true",

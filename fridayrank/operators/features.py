@@ -10,7 +10,9 @@ from fridayrank.operators.indicators import WHOLE_HISTORY, lag_features, rsi, sm
 from fridayrank.operators.panel import (
     cross_section,
     drop_incomplete,
+    filter_fridays,
     filter_history,
+    is_complete,
     normalize_panel,
 )
 from fridayrank.operators.quantiles import quantile_bucket
@@ -21,6 +23,8 @@ from fridayrank.storage.scratch import materialize
 # The most symbols of one ticker whose histories may meet in one task.
 MAX_SYMBOLS_PER_TICKER = 100
 
+_QUINTILES = tuple(f"{name}_quintile" for name in INDICATORS)
+
 
 def price_snapshot(
     current: DataFrame, universe: DataFrame, ticker_map: DataFrame, start: date = HISTORY_START
@@ -31,8 +35,8 @@ def price_snapshot(
     lead to the same one.
     """
     symbols = map_universe_to_vendor(universe, ticker_map).select("yahoo").distinct()
-    prices = filter_history(current, start).join(symbols, "yahoo", "left_semi")
-    named = map_vendor_to_canonical(prices, ticker_map)
+    tickers = map_vendor_to_canonical(symbols, ticker_map)
+    named = filter_history(current, start).join(tickers, "yahoo")
     return normalize_panel(named, "trade_date", "bloomberg_ticker", "adj_close")
 
 
@@ -59,12 +63,37 @@ def price_features(
 
     All days take part, before any label or weekday filter.
     """
-    indicators = rsi(sma(ticker_prices(snapshot, ticker_map), mode=sma_mode))
-    stored = materialize(indicators.select("ticker", "trade_date", "price", *INDICATORS))
-    buckets = quantile_bucket(stored, INDICATORS)
-    return lag_features(buckets, [f"{name}_quintile" for name in INDICATORS])
+    return lag_features(_with_quintiles(snapshot, ticker_map, sma_mode), _QUINTILES)
+
+
+def friday_features(
+    snapshot: DataFrame, ticker_map: DataFrame, sma_mode: str = WHOLE_HISTORY
+) -> DataFrame:
+    """``model_inputs`` of the feature panel, without carrying its prices through the lags."""
+    days = _with_quintiles(snapshot, ticker_map, sma_mode)
+    slim = days.select("ticker", "trade_date", *_QUINTILES, is_complete(days).alias("complete"))
+    return _fridays_with_features(lag_features(slim, _QUINTILES))
+
+
+def model_inputs(panel: DataFrame) -> DataFrame:
+    """The key and the features of a panel's Friday rows that have every feature.
+
+    ``complete`` tells whether the rest of the row was present too, as training demands.
+    """
+    return _fridays_with_features(panel.withColumn("complete", is_complete(panel)))
 
 
 def live_slice(features: DataFrame, run_date: date) -> DataFrame:
     """The rows dated exactly the live Friday that have every feature."""
     return drop_incomplete(cross_section(features, live_friday(run_date)), FEATURES)
+
+
+def _with_quintiles(snapshot: DataFrame, ticker_map: DataFrame, sma_mode: str) -> DataFrame:
+    indicators = rsi(sma(ticker_prices(snapshot, ticker_map), mode=sma_mode))
+    stored = materialize(indicators.select("ticker", "trade_date", "price", *INDICATORS))
+    return quantile_bucket(stored, INDICATORS)
+
+
+def _fridays_with_features(days: DataFrame) -> DataFrame:
+    fridays = drop_incomplete(filter_fridays(days), FEATURES)
+    return fridays.select("ticker", "trade_date", *FEATURES, "complete")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fridayrank.storage.scratch import materialize
 
+_SALTS_PER_TASK = 8
+
 
 def join_hot(
     rows: DataFrame, lookup: DataFrame, on: str | list[str] | list[Column], how: str = "inner"
@@ -37,7 +39,8 @@ def join_salted(rows: DataFrame, details: DataFrame, on: str) -> DataFrame:
     rows of a key are spread over salts, and its details are copied once per salt that occurs:
     a key with one row costs one copy.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Salts are hashed to tasks, so it takes several per task to load them evenly.
+    salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
     copies = join_large(details, salted.select(on, "_salt").distinct(), [on])
     return join_large(salted, copies, [on, "_salt"]).drop("_salt")

@@ -1,12 +1,14 @@
 """Match features and predictions with the published labels."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fridayrank.functions.dates import parse_yyyymmdd, to_yyyymmdd
+from fridayrank.functions.dates import live_friday, parse_yyyymmdd, to_yyyymmdd
 from fridayrank.functions.numbers import finite_or_null, is_finite
 from fridayrank.operators.joins import join_large
-from fridayrank.operators.panel import drop_incomplete, filter_fridays, select_split
+from fridayrank.operators.panel import drop_incomplete, filter_fridays, is_complete, select_split
 from fridayrank.settings import ERA_THRESHOLD, SPLITS
 from fridayrank.storage.scratch import materialize
 
@@ -59,3 +61,15 @@ def training_set(
     check_label_dates(targets)
     labelled = join_targets(filter_fridays(features), known_labels(targets))
     return filter_large_eras(materialize(drop_incomplete(labelled)), threshold)
+
+
+def training_and_live_sets(
+    fridays: DataFrame, targets: DataFrame, run_date: date
+) -> tuple[DataFrame, DataFrame]:
+    """The ``training_set`` and the live rows of some ``model_inputs``, from one stored table."""
+    check_label_dates(targets)
+    joined = join_targets(fridays, known_labels(targets), "left")
+    is_labelled = F.col("complete") & is_complete(joined, ["data_type", "target"])
+    is_live = F.col("trade_date") == live_friday(run_date)
+    rows = materialize(joined.where(is_labelled | is_live))
+    return filter_large_eras(rows.where(is_labelled)), rows.where(is_live).select(fridays.columns)

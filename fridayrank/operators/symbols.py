@@ -39,20 +39,27 @@ def map_vendor_to_canonical(prices: DataFrame, ticker_map: DataFrame) -> DataFra
     return prices.join(lookup(ticker_map, "from_vendor"), "yahoo", "left")
 
 
-def map_trend_ticker(trends: DataFrame, ticker_map: DataFrame, *, strict: bool = True) -> DataFrame:
-    """Add the ``bloomberg_ticker`` of each row's short ticker.
+def short_ticker_lookup(ticker_map: DataFrame) -> DataFrame:
+    """Each short ``ticker`` with its ``bloomberg_ticker``, stored for the joins that follow.
+
+    Spark then knows its size, so it either broadcasts it or can split a hot ticker.
+    """
+    return materialize(lookup(ticker_map, "from_short"))
+
+
+def map_trend_ticker(trends: DataFrame, names: DataFrame, *, strict: bool = True) -> DataFrame:
+    """Add the ``bloomberg_ticker`` of each row's short ticker, from a ``short_ticker_lookup``.
 
     A ticker that the map doesn't know is an error, or loses its rows if ``strict`` is off.
     """
-    if strict and (unknown := unknown_tickers(trends, ticker_map).first()):
+    if strict and (unknown := unknown_tickers(trends, names).first()):
         raise LookupError(f"The symbol map has no row for the ticker {unknown.ticker!r}")
-    return join_hot(trends, lookup(ticker_map, "from_short"), "ticker")
+    return trends.join(names, "ticker")
 
 
-def unknown_tickers(trends: DataFrame, ticker_map: DataFrame) -> DataFrame:
-    """The distinct short tickers that have no map row."""
-    known = ticker_map.select("ticker").distinct()
-    return trends.select("ticker").distinct().join(known, "ticker", "left_anti")
+def unknown_tickers(trends: DataFrame, names: DataFrame) -> DataFrame:
+    """The distinct short tickers that a ``short_ticker_lookup`` lacks."""
+    return trends.select("ticker").distinct().join(names, "ticker", "left_anti")
 
 
 def batch_symbols(symbols: DataFrame, batch_size: int = SYMBOLS_PER_REQUEST) -> DataFrame:

@@ -30,15 +30,15 @@ def exclude_search_words(df: DataFrame, words: Sequence[str], denylist: DataFram
 
 
 def join_search_terms(
-    ticker_map: DataFrame,
+    names: DataFrame,
     search_list: DataFrame,
     denylist: DataFrame,
     denied_words: Sequence[str] = DENIED_SEARCH_WORDS,
 ) -> DataFrame:
-    """The distinct allowed terms whose ticker the map knows, with their ``bloomberg_ticker``."""
+    """The allowed terms that a ``short_ticker_lookup`` knows, with ``bloomberg_ticker``."""
     allowed = exclude_search_words(search_list, denied_words, denylist)
     terms = drop_incomplete(allowed.select(*BY_TERM)).distinct()
-    return map_trend_ticker(terms, ticker_map, strict=False)
+    return map_trend_ticker(terms, names, strict=False)
 
 
 def pending_terms(terms: DataFrame, cache: DataFrame) -> DataFrame:

@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from fridayrank.functions.dates import FRIDAY, live_friday, parse_yyyymmdd, weekday_index
 from fridayrank.functions.numbers import cast_output
-from fridayrank.operators.features import live_slice, price_features, ticker_prices
+from fridayrank.operators.features import friday_features, ticker_prices
 from fridayrank.operators.indicators import TRAILING, sma
 from fridayrank.operators.joins import join_hot
-from fridayrank.operators.labels import distinct_labels, join_targets, known_labels, training_set
+from fridayrank.operators.labels import (
+    distinct_labels,
+    join_targets,
+    known_labels,
+    training_and_live_sets,
+)
 from fridayrank.operators.logs import feed_quality
-from fridayrank.operators.panel import filter_fridays, is_complete, union_panels
+from fridayrank.operators.panel import is_complete
 from fridayrank.operators.quantiles import quantile_bucket
-from fridayrank.operators.summaries import distinct_counts, row_counts, value_counts
-from fridayrank.operators.symbols import lookup, map_universe_to_vendor
+from fridayrank.operators.summaries import value_counts
+from fridayrank.operators.symbols import lookup
 from fridayrank.operators.trends import series_health
 from fridayrank.plans import common
 from fridayrank.plans.registry import job
@@ -58,17 +63,9 @@ def coverage_counts(
     """Count what is left at each stage of the price job, from the universe to the live rows."""
     inputs = Inputs(spark, input_dir)
     prices = materialize(common.snapshot(inputs))
-    fridays = materialize(filter_fridays(price_features(prices, inputs.ticker_map)))
-    return union_panels(
-        row_counts(
-            universe_rows=inputs.universe,
-            map_rows=inputs.ticker_map,
-            mapped_tickers=map_universe_to_vendor(inputs.universe, inputs.ticker_map),
-        ),
-        distinct_counts(prices, tickers_with_prices="ticker"),
-        distinct_counts(training_set(fridays, inputs.targets), eras="trade_date"),
-        row_counts(live_rows=live_slice(fridays, run_date)),
-    )
+    fridays = friday_features(prices, inputs.ticker_map)
+    training, live = training_and_live_sets(fridays, inputs.targets, run_date)
+    return common.stage_counts(inputs, prices, training, live)
 
 
 @job

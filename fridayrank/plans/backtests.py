@@ -10,8 +10,8 @@ from fridayrank.frames import literal_frame
 from fridayrank.functions.numbers import cast_output
 from fridayrank.models.boosting import DEFAULT_BOOSTING, Boosting
 from fridayrank.models.selection import walk_forward
-from fridayrank.operators.features import ticker_prices
-from fridayrank.operators.indicators import rsi
+from fridayrank.operators.features import friday_features, ticker_prices
+from fridayrank.operators.indicators import TRAILING, rsi
 from fridayrank.operators.joins import join_large
 from fridayrank.operators.labels import (
     LABEL_KEY,
@@ -38,7 +38,7 @@ def feature_era_scores(
     spark: SparkSession, input_dir: str, *, panel_dir: str | None = None
 ) -> DataFrame:
     """Screen the 12 lag features by scoring each alone as if it were the prediction."""
-    rows = select_split(common.training_rows(Inputs(spark, input_dir), panel_dir), *SPLITS)
+    rows = select_split(common.labelled_features(Inputs(spark, input_dir), panel_dir), *SPLITS)
     values = rows.unpivot([*LABEL_KEY, "data_type", "target"], list(FEATURES), "feature", "value")
     by = ["feature", "data_type"]
     return score_summary(era_scores(values, "value", by=by), by).drop("median_score")
@@ -86,7 +86,8 @@ def walk_forward_backtest(
     influences any score.
     """
     inputs = Inputs(spark, input_dir)
-    rows = training_set(common.trailing_panel(inputs), inputs.targets)
+    fridays = friday_features(common.snapshot(inputs), inputs.ticker_map, TRAILING)
+    rows = training_set(fridays.where("complete"), inputs.targets)
     folds = walk_forward(rows, blocks, boosting)
     if not folds:
         schema = "friday_date int, fold int, past_rows bigint, n_rows bigint, score double"

@@ -5,10 +5,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from fridayrank.operators.features import price_features, price_snapshot
+from fridayrank.operators.features import (
+    friday_features,
+    model_inputs,
+    price_features,
+    price_snapshot,
+)
 from fridayrank.operators.indicators import TRAILING
 from fridayrank.operators.labels import training_set
 from fridayrank.operators.logs import current_prices, current_trends, symbol_prices
+from fridayrank.operators.panel import union_panels
+from fridayrank.operators.summaries import distinct_counts, row_counts
+from fridayrank.operators.symbols import map_universe_to_vendor
 from fridayrank.operators.trends import (
     join_search_terms,
     recent_weeks,
@@ -47,10 +55,38 @@ def training_rows(inputs: Inputs, panel_dir: str | None = None) -> DataFrame:
     return training_set(feature_panel(inputs, panel_dir), inputs.targets)
 
 
+def fridays(inputs: Inputs, panel_dir: str | None = None) -> DataFrame:
+    """The ``model_inputs`` of the panel at ``panel_dir``, or else of the price log."""
+    if panel_dir:
+        return model_inputs(feature_panel(inputs, panel_dir))
+    return friday_features(snapshot(inputs), inputs.ticker_map)
+
+
+def labelled_features(inputs: Inputs, panel_dir: str | None = None) -> DataFrame:
+    """The ``training_rows`` with only their keys, features and labels."""
+    return training_set(fridays(inputs, panel_dir).where("complete"), inputs.targets)
+
+
+def stage_counts(
+    inputs: Inputs, prices: DataFrame, training: DataFrame, live: DataFrame
+) -> DataFrame:
+    """The number ``n`` that is left at each ``stage`` of the price job."""
+    return union_panels(
+        row_counts(
+            universe_rows=inputs.universe,
+            map_rows=inputs.ticker_map,
+            mapped_tickers=map_universe_to_vendor(inputs.universe, inputs.ticker_map),
+        ),
+        distinct_counts(prices, tickers_with_prices="ticker"),
+        distinct_counts(training, eras="trade_date"),
+        row_counts(live_rows=live),
+    )
+
+
 def search_terms(inputs: Inputs, denied_words: Sequence[str] = DENIED_SEARCH_WORDS) -> DataFrame:
     """The terms whose series are wanted."""
     denylist = inputs["search_denylist"]
-    return join_search_terms(inputs.ticker_map, inputs.search_list, denylist, denied_words)
+    return join_search_terms(inputs.short_tickers, inputs.search_list, denylist, denied_words)
 
 
 def trend_weeks(inputs: Inputs, run_date: date) -> DataFrame:

@@ -19,10 +19,9 @@ from fridayrank.models.boosting import (
     save_model,
     train_model,
 )
-from fridayrank.operators.features import live_slice
 from fridayrank.operators.joins import join_large
-from fridayrank.operators.labels import LABEL_KEY, training_set
-from fridayrank.operators.panel import filter_fridays, select_split
+from fridayrank.operators.labels import LABEL_KEY, training_and_live_sets
+from fridayrank.operators.panel import select_split
 from fridayrank.operators.scoring import era_scores, evaluation_report, score_curves
 from fridayrank.operators.submission import fill_live_defaults, union_validation_live
 from fridayrank.operators.summaries import signal_histogram
@@ -49,7 +48,7 @@ def price_model_train(
     ``baseline_rmse`` is the error of always predicting the mean train target.
     """
     schema = "data_type string, n_rows bigint, baseline_rmse double, rmse double, n_rounds int"
-    cells = Cells.from_rows(common.training_rows(Inputs(spark, input_dir), panel_dir))
+    cells = Cells.from_rows(common.labelled_features(Inputs(spark, input_dir), panel_dir))
     model = train_model(cells, boosting)
     if model is None:
         return literal_frame(spark, [], schema)
@@ -76,7 +75,7 @@ def price_model_predictions(
     Only if the output folder holds no model yet is one fitted and saved first.
     """
     inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
-    rows = labelled_and_live_rows(common.feature_panel(inputs, panel_dir), inputs.targets, run_date)
+    rows = model_rows(inputs, panel_dir, run_date)
     model = load_model(spark, model_path(folder))
     if model is None and (fitted := train_model(Cells.from_rows(rows), boosting)):
         save_model(spark, fitted, model_path(folder))
@@ -94,7 +93,7 @@ def price_model_evaluation(
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Fit the price model, write ``era_scores``, and report six quality metrics per split."""
-    rows = common.training_rows(Inputs(spark, input_dir), panel_dir)
+    rows = common.labelled_features(Inputs(spark, input_dir), panel_dir)
     predictions = fit_and_predict(rows, boosting)
     return evaluate(predictions, output_folder(spark, output_dir))
 
@@ -108,7 +107,7 @@ def price_model_era_curves(
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Follow the price model over time: each era's score, its 10-era mean and the running sum."""
-    rows = common.training_rows(Inputs(spark, input_dir), panel_dir)
+    rows = common.labelled_features(Inputs(spark, input_dir), panel_dir)
     predictions = fit_and_predict(rows, boosting)
     return score_curves(era_scores(select_split(predictions, *SPLITS)))
 
@@ -123,10 +122,8 @@ def price_prediction_histogram(
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Show whether the price model's live predictions are spread like its validation ones."""
-    inputs = Inputs(spark, input_dir)
-    rows = labelled_and_live_rows(common.feature_panel(inputs, panel_dir), inputs.targets, run_date)
-    predictions = select_split(fit_and_predict(rows, boosting), *HISTOGRAM_BINS)
-    return signal_histogram(predictions, "prediction", HISTOGRAM_BINS)
+    rows = model_rows(Inputs(spark, input_dir), panel_dir, run_date)
+    return prediction_histograms(fit_and_predict(rows, boosting))
 
 
 @job
@@ -138,7 +135,7 @@ def feature_importance(
     boosting: Boosting = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Rank the 12 lag features by their share of the error that the model's splits remove."""
-    rows = common.training_rows(Inputs(spark, input_dir), panel_dir)
+    rows = common.labelled_features(Inputs(spark, input_dir), panel_dir)
     model = train_model(Cells.from_rows(rows), boosting)
     ranked = importances(model) if model else []
     report = [(feature, share, place) for place, (feature, share) in enumerate(ranked, 1)]
@@ -161,7 +158,7 @@ def price_trend_model(
     inputs = Inputs(spark, input_dir)
     trend = trend_signal(common.series_deviations(inputs, run_date))
     means = trend.groupBy(*LABEL_KEY).agg(F.avg("signal").alias("trend_signal"))
-    joined = join_large(common.training_rows(inputs, panel_dir), means, LABEL_KEY, "left")
+    joined = join_large(common.labelled_features(inputs, panel_dir), means, LABEL_KEY, "left")
     rows = materialize(joined.fillna(NEUTRAL_SIGNAL, "trend_signal"))
     model = train_model(Cells.from_rows(rows, [*FEATURES, "trend_signal"]), boosting)
     return predict(model, select_split(rows, VALIDATION), keep=("trend_signal", "target"))
@@ -172,11 +169,15 @@ def model_path(folder: str) -> str:
     return f"{folder}/price_model"
 
 
-def labelled_and_live_rows(panel: DataFrame, targets: DataFrame, run_date: date) -> DataFrame:
-    """A feature panel's train, validation and live rows, told apart by ``data_type``."""
-    fridays = materialize(filter_fridays(panel))
-    labelled = select_split(training_set(fridays, targets), *SPLITS)
-    rows = union_validation_live(labelled, live_slice(fridays, run_date))
+def model_rows(inputs: Inputs, panel_dir: str | None, run_date: date) -> DataFrame:
+    """The train, validation and live rows of the stored panel, or else of the price log."""
+    sets = training_and_live_sets(common.fridays(inputs, panel_dir), inputs.targets, run_date)
+    return labelled_and_live_rows(*sets, run_date)
+
+
+def labelled_and_live_rows(training: DataFrame, live: DataFrame, run_date: date) -> DataFrame:
+    """Train, validation and live rows together, told apart by ``data_type``."""
+    rows = union_validation_live(select_split(training, *SPLITS), live)
     return fill_live_defaults(rows, run_date)
 
 
@@ -194,6 +195,12 @@ def predict(
     return predict_signal(model, rows).select(*LABEL_KEY, *keep, "prediction")
 
 
+def prediction_histograms(predictions: DataFrame) -> DataFrame:
+    """The histograms of the validation and of the live predictions."""
+    rows = select_split(predictions, *HISTOGRAM_BINS)
+    return signal_histogram(rows, "prediction", HISTOGRAM_BINS)
+
+
 def evaluate(predictions: DataFrame, folder: str) -> DataFrame:
     """Write each era's score and curves to ``era_scores``, and return the metrics per split."""
     curves = score_curves(era_scores(select_split(predictions, *SPLITS)))

@@ -1,12 +1,15 @@
-"""The jobs that end in a submission file."""
+"""The jobs that end in a submission. Each publishes it as its ``delivery`` says."""
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fridayrank.models.boosting import DEFAULT_BOOSTING, Boosting
-from fridayrank.operators.features import price_features
+from fridayrank.concurrency import side_by_side
+from fridayrank.models.boosting import DEFAULT_BOOSTING, Boosting, Cells, save_model, train_model
+from fridayrank.operators.features import friday_features, model_inputs, price_features
+from fridayrank.operators.labels import training_and_live_sets
 from fridayrank.operators.submission import blend_submissions, price_signal, project_submission
 from fridayrank.operators.symbols import map_trend_ticker, unknown_tickers
 from fridayrank.operators.trends import (
@@ -16,16 +19,15 @@ from fridayrank.operators.trends import (
     trend_signal,
     weekly_deviations,
 )
-from fridayrank.plans import common
-from fridayrank.plans.features import price_snapshot_export
-from fridayrank.plans.price_model import evaluate, fit_and_predict, labelled_and_live_rows
+from fridayrank.plans import common, price_model
+from fridayrank.plans.features import panel_table, price_snapshot_export
 from fridayrank.plans.registry import job
-from fridayrank.plans.trend_ingest import download_trends, trend_ingest_resume
+from fridayrank.plans.trend_ingest import collect_series, live_service, recorded_service
 from fridayrank.settings import DENIED_SEARCH_WORDS
 from fridayrank.sources.inputs import Inputs
 from fridayrank.sources.price_vendor import PriceSource
 from fridayrank.sources.search_service import DEFAULT_THROTTLE, Throttle, TrendSource
-from fridayrank.sources.sinks import write_submission
+from fridayrank.sources.sinks import DEFAULT_DELIVERY, Delivery
 from fridayrank.storage.scratch import materialize, output_folder
 from fridayrank.storage.table import Table
 
@@ -39,21 +41,44 @@ def price_signal_submission(
     run_date: date | None = None,
     boosting: Boosting = DEFAULT_BOOSTING,
     price_source: PriceSource | None = None,
+    delivery: Delivery = DEFAULT_DELIVERY,
+    keep_panel: bool = False,
 ) -> DataFrame:
     """Run the whole price job: from raw prices and labels to ranked validation and live rows.
 
-    Writes ``price_snapshot``, ``era_scores``, ``price_metrics`` and ``price_submission.csv``.
-    Without train rows the submission has a header only. With a ``price_source`` the prices are
-    downloaded instead of read from the log.
+    Writes ``price_snapshot`` and, of the one fit that it makes, ``price_model``, ``era_scores``,
+    ``price_metrics``, ``prediction_histograms`` and ``stage_counts``; with ``keep_panel`` also the
+    ``feature_panel``. The submission comes last, and without train rows it has a header only.
+    With a ``price_source`` the prices are downloaded instead of read from the log.
     """
     inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
     prices = price_snapshot_export(spark, input_dir, output_dir=folder, price_source=price_source)
-    panel = price_features(prices, inputs.ticker_map)
-    rows = labelled_and_live_rows(panel, inputs.targets, run_date)
-    predictions = materialize(fit_and_predict(rows, boosting))
-    Table(spark, f"{folder}/price_metrics").replace(evaluate(predictions, folder))
-    submission = price_signal(predictions)
-    write_submission(submission, submission_path(folder, "price"))
+    if keep_panel:
+        panel = panel_table(spark, folder).replace(price_features(prices, inputs.ticker_map))
+        fridays = model_inputs(panel)
+    else:
+        fridays = friday_features(prices, inputs.ticker_map)
+    training, live = training_and_live_sets(fridays, inputs.targets, run_date)
+    rows = price_model.labelled_and_live_rows(training, live, run_date)
+
+    def report(name: str, table: DataFrame) -> None:
+        Table(spark, f"{folder}/{name}").replace(table)
+
+    model, _ = side_by_side(
+        spark,
+        lambda: train_model(Cells.from_rows(rows), boosting),
+        lambda: report("stage_counts", common.stage_counts(inputs, prices, training, live)),
+    )
+    predictions = materialize(price_model.predict(model, rows))
+    steps = [
+        partial(price_signal, predictions),
+        lambda: report("price_metrics", price_model.evaluate(predictions, folder)),
+        lambda: report("prediction_histograms", price_model.prediction_histograms(predictions)),
+    ]
+    if model is not None:
+        steps.append(partial(save_model, spark, model, price_model.model_path(folder)))
+    submission, *_ = side_by_side(spark, *steps)
+    delivery.publish(submission, folder, "price")
     return submission
 
 
@@ -67,25 +92,26 @@ def trend_signal_submission(
     denied_words: Sequence[str] = DENIED_SEARCH_WORDS,
     trend_source: TrendSource | None = None,
     throttle: Throttle = DEFAULT_THROTTLE,
+    delivery: Delivery = DEFAULT_DELIVERY,
 ) -> DataFrame:
     """Run the whole trend job: rank series each week by their interest above its 13-week mean.
 
-    Writes ``trend_submission.csv``. A ticker with two topics appears twice, and the universe
-    isn't applied. With a ``trend_source`` the series are downloaded instead of read from the log.
+    A ticker with two topics appears twice, and the universe isn't applied. With a
+    ``trend_source`` the log isn't read: the job is then ``trend_submission_after_restart``.
     """
-    inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
-    if trend_source is None:
-        return _submit_trends(common.series_deviations(inputs, run_date, denied_words), folder)
-    series = download_trends(
-        spark,
-        input_dir,
-        trend_source,
-        output_dir=folder,
-        run_date=run_date,
-        denied_words=denied_words,
-        throttle=throttle,
-    )
-    return _submit_trends(_collected_deviations(series, inputs.ticker_map, run_date), folder)
+    if trend_source is not None:
+        return trend_submission_after_restart(
+            spark,
+            input_dir,
+            output_dir=output_dir,
+            run_date=run_date,
+            denied_words=denied_words,
+            trend_source=trend_source,
+            throttle=throttle,
+            delivery=delivery,
+        )
+    deviations = common.series_deviations(Inputs(spark, input_dir), run_date, denied_words)
+    return _submit_trends(deviations, output_folder(spark, output_dir), delivery)
 
 
 @job
@@ -95,16 +121,26 @@ def trend_submission_after_restart(
     *,
     output_dir: str | None = None,
     run_date: date | None = None,
+    denied_words: Sequence[str] = DENIED_SEARCH_WORDS,
+    trend_source: TrendSource | None = None,
+    throttle: Throttle = DEFAULT_THROTTLE,
+    delivery: Delivery = DEFAULT_DELIVERY,
 ) -> DataFrame:
     """Finish a stopped trend job: reuse the day's cached series, fetch the rest, and rank all.
 
-    Writes ``trend_submission.csv``. Cached tickers that the symbol map no longer knows take no
-    rank and are listed in ``unknown_tickers``.
+    The rest comes from ``trend_source``, or without one from the recorded responses. Cached
+    tickers that the symbol map no longer knows take no rank and are listed in ``unknown_tickers``.
     """
-    folder, ticker_map = output_folder(spark, output_dir), Inputs(spark, input_dir).ticker_map
-    series = trend_ingest_resume(spark, input_dir, output_dir=folder, run_date=run_date)
-    Table(spark, f"{folder}/unknown_tickers").replace(unknown_tickers(series, ticker_map))
-    return _submit_trends(_collected_deviations(series, ticker_map, run_date), folder)
+    inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
+    if trend_source is None:
+        ask = recorded_service(inputs)
+    else:
+        ask = live_service(trend_source, folder, run_date, throttle)
+    series = collect_series(inputs, ask, folder, run_date, denied_words)
+    Table(spark, f"{folder}/unknown_tickers").replace(unknown_tickers(series, inputs.short_tickers))
+    deviations = weekly_deviations(recent_weeks(series, run_date), by=BY_TERM)
+    mapped = canonical_series(map_trend_ticker(deviations, inputs.short_tickers, strict=False))
+    return _submit_trends(mapped, folder, delivery)
 
 
 @job
@@ -116,28 +152,19 @@ def price_trend_blend(
     output_dir: str | None = None,
     run_date: date | None = None,
     boosting: Boosting = DEFAULT_BOOSTING,
+    delivery: Delivery = DEFAULT_DELIVERY,
 ) -> DataFrame:
     """Blend the price and trend signals into one ranking, and write ``blend_submission.csv``."""
     inputs = Inputs(spark, input_dir)
-    rows = labelled_and_live_rows(common.feature_panel(inputs, panel_dir), inputs.targets, run_date)
-    price = price_signal(fit_and_predict(rows, boosting))
+    rows = price_model.model_rows(inputs, panel_dir, run_date)
+    price = price_signal(price_model.fit_and_predict(rows, boosting))
     trend = project_submission(trend_signal(common.series_deviations(inputs, run_date)))
     blend = blend_submissions(price, trend)
-    write_submission(blend, submission_path(output_folder(spark, output_dir), "blend"))
+    delivery.publish(blend, output_folder(spark, output_dir), "blend")
     return blend
 
 
-def submission_path(folder: str, job_name: str) -> str:
-    """Where an output folder keeps the named job's submission."""
-    return f"{folder}/{job_name}_submission.csv"
-
-
-def _collected_deviations(series: DataFrame, ticker_map: DataFrame, run_date: date) -> DataFrame:
-    deviations = weekly_deviations(recent_weeks(series, run_date), by=BY_TERM)
-    return canonical_series(map_trend_ticker(deviations, ticker_map, strict=False))
-
-
-def _submit_trends(deviations: DataFrame, folder: str) -> DataFrame:
+def _submit_trends(deviations: DataFrame, folder: str, delivery: Delivery) -> DataFrame:
     submission = project_submission(trend_signal(deviations))
-    write_submission(submission, submission_path(folder, "trend"))
+    delivery.publish(submission, folder, "trend")
     return submission

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fridayrank.operators.joins import join_hot
-from fridayrank.operators.trends import BY_TERM, pending_terms
+from fridayrank.operators.trends import BY_TERM, BY_TOPIC, pending_terms
 from fridayrank.plans import common
 from fridayrank.plans.registry import job
 from fridayrank.settings import DENIED_SEARCH_WORDS, default_run_date
 from fridayrank.sources.inputs import Inputs
 from fridayrank.sources.search_service import (
+    ANSWER_SCHEMA,
     DEFAULT_THROTTLE,
     Throttle,
     TrendSource,
@@ -23,11 +24,14 @@ from fridayrank.sources.search_service import (
     ingest_trends,
     recorded_answers,
 )
-from fridayrank.storage.scratch import materialize, output_folder
+from fridayrank.storage.scratch import materialize, output_folder, run_tidily
 from fridayrank.storage.table import Table
 
-# A live download saves about this often, which bounds what a stop can cost.
-TERMS_PER_SAVE = 2000
+# A live download saves its answers about this often, which bounds what a stop can cost.
+TOPICS_PER_SAVE = 2000
+
+# Takes terms, and returns one answer for each of their topics.
+Ask = Callable[[DataFrame], DataFrame]
 
 
 def download_trends(
@@ -39,16 +43,21 @@ def download_trends(
     run_date: date | None = None,
     denied_words: Sequence[str] = DENIED_SEARCH_WORDS,
     throttle: Throttle = DEFAULT_THROTTLE,
+    topics_per_save: int = TOPICS_PER_SAVE,
 ) -> DataFrame:
     """Download twelve months of search interest per term through ``fetch``.
 
-    Writes the same tables as ``trend_ingest_resume``, so a second run on the same day asks only
-    for what is still missing.
+    It starts from the day's cache and writes the same tables as ``trend_ingest_resume``, so it
+    asks only for what is still missing. Returns the cached and fetched series, and for each term
+    that failed every attempt one row with the ``error_text`` and no week.
     """
+    inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
     run_date = run_date or default_run_date()
-    ask = partial(ingest_trends, fetch=fetch, run_date=run_date, throttle=throttle)
-    terms = common.search_terms(Inputs(spark, input_dir), denied_words)
-    return collect_series(terms, ask, output_folder(spark, output_dir), run_date, TERMS_PER_SAVE)
+    ask = live_service(fetch, folder, run_date, throttle, topics_per_save)
+    series = run_tidily(partial(collect_series, inputs, ask, folder, run_date, denied_words))
+    failures = exhausted_terms(spark, folder, run_date).read()
+    failures = failures.select(*BY_TERM, F.col("last_error").alias("error_text"))
+    return series.unionByName(failures, allowMissingColumns=True)
 
 
 @job
@@ -66,12 +75,7 @@ def trend_ingest_resume(
     listed in ``exhausted_terms/<run date>``.
     """
     inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
-    cache = working_cache(spark, folder, run_date)
-    if not cache.exists():
-        given = inputs.trend_cache(run_date).drop("run_date")
-        cache.replace(given.withColumn("origin", F.lit("cache")))
-    ask = partial(recorded_answers, responses=inputs["trend_responses"])
-    return collect_series(common.search_terms(inputs), ask, folder, run_date)
+    return collect_series(inputs, recorded_service(inputs), folder, run_date)
 
 
 @job
@@ -99,27 +103,64 @@ def working_cache(spark: SparkSession, folder: str, run_date: date) -> Table:
     return Table(spark, f"{folder}/trend_cache/{run_date}", schema=schema)
 
 
+def exhausted_terms(spark: SparkSession, folder: str, run_date: date) -> Table:
+    """The terms that failed every attempt in the latest run for one run date."""
+    schema = "ticker string, trend_topics string, attempts int, last_error string"
+    return Table(spark, f"{folder}/exhausted_terms/{run_date}", schema=schema)
+
+
 def collect_series(
-    terms: DataFrame,
-    ask: Callable[[DataFrame], DataFrame],
+    inputs: Inputs,
+    ask: Ask,
     folder: str,
     run_date: date,
-    terms_per_save: int | None = None,
+    denied_words: Sequence[str] = DENIED_SEARCH_WORDS,
 ) -> DataFrame:
-    """Fill the working cache with the answers that ``ask`` gives for the terms it lacks.
+    """Fill a working copy of the day's cache with what ``ask`` gives for the terms it lacks.
 
-    All pending terms are asked for, one portion after another, and each portion is saved at once.
-    A ticker counts as cached once any of its topics is, so its topics share a portion.
+    A ticker counts as cached once any of its topics is. So series enter the cache in one write,
+    after every topic has been settled.
     """
-    cache = working_cache(terms.sparkSession, folder, run_date)
-    exhausted = Table(terms.sparkSession, f"{folder}/exhausted_terms/{run_date}")
-    pending = materialize(pending_terms(terms, cache.read()))
-    saves = max(math.ceil(pending.count() / terms_per_save), 1) if terms_per_save else 1
-    for save_no in range(saves):
-        portion = pending.where(F.pmod(F.xxhash64("ticker"), F.lit(saves)) == save_no)
-        answers = materialize(ask(portion))
-        given_up = fetch_outcomes(portion, answers).where(F.col("outcome") == "exhausted")
-        record = exhausted.merge if save_no else exhausted.replace
-        record(given_up.select(*BY_TERM, "attempts", "last_error"))
-        cache.merge(fetched_series(portion, answers).withColumn("origin", F.lit("fetched")))
+    cache = working_cache(inputs.spark, folder, run_date)
+    if not cache.exists():
+        given = inputs.trend_cache(run_date).drop("run_date")
+        cache.replace(given.withColumn("origin", F.lit("cache")))
+    pending = materialize(pending_terms(common.search_terms(inputs, denied_words), cache.read()))
+    answers = materialize(ask(pending))
+    given_up = fetch_outcomes(pending, answers).where(F.col("outcome") == "exhausted")
+    exhausted = exhausted_terms(inputs.spark, folder, run_date)
+    exhausted.replace(given_up.select(*BY_TERM, "attempts", "last_error"))
+    cache.merge(fetched_series(pending, answers).withColumn("origin", F.lit("fetched")))
     return cache.read()
+
+
+def recorded_service(inputs: Inputs) -> Ask:
+    """Answers from the responses that the input folder has recorded."""
+    return partial(recorded_answers, responses=inputs["trend_responses"])
+
+
+def live_service(
+    fetch: TrendSource,
+    folder: str,
+    run_date: date,
+    throttle: Throttle,
+    topics_per_save: int = TOPICS_PER_SAVE,
+) -> Ask:
+    """Answers from ``fetch``, which are saved as they come in ``trend_answers/<run date>``."""
+    ask = partial(ingest_trends, fetch=fetch, run_date=run_date, throttle=throttle)
+    return partial(ask_in_portions, ask, f"{folder}/trend_answers/{run_date}", topics_per_save)
+
+
+def ask_in_portions(ask: Ask, path: str, topics_per_save: int, terms: DataFrame) -> DataFrame:
+    """Ask for each topic of ``terms`` once, and save the answers at ``path`` portion by portion.
+
+    A topic for which an earlier run saved a success is not asked for again. Portions are cut by
+    topic, so their size changes nothing about the answers.
+    """
+    saved = Table(terms.sparkSession, path, keys=BY_TOPIC, schema=ANSWER_SCHEMA)
+    topics = terms.select(*BY_TOPIC).distinct()
+    unsettled = materialize(topics.join(saved.read().where("succeeded"), [*BY_TOPIC], "left_anti"))
+    saves = math.ceil(unsettled.count() / topics_per_save)
+    for save_no in range(saves):
+        saved.merge(ask(unsettled.where(F.pmod(F.xxhash64(*BY_TOPIC), F.lit(saves)) == save_no)))
+    return saved.read().join(topics, [*BY_TOPIC], "left_semi")

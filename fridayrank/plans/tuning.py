@@ -42,7 +42,7 @@ def validation_curve(
     least ten, so it also shows whether waiting would have paid.
     """
     schema = "round_no int, train_rmse double, validation_rmse double, is_best boolean"
-    cells = Cells.from_rows(common.training_rows(Inputs(spark, input_dir), panel_dir))
+    cells = Cells.from_rows(common.labelled_features(Inputs(spark, input_dir), panel_dir))
     if TRAIN not in cells.splits:
         return literal_frame(spark, [], schema)
     curves = error_curves(cells, boosting)
@@ -73,7 +73,7 @@ def model_depth_search(
         "max_depth int, train_rows bigint, validation_rows bigint, "
         "train_rmse double, validation_rmse double, chosen boolean"
     )
-    cells = Cells.from_rows(common.training_rows(Inputs(spark, input_dir), panel_dir))
+    cells = Cells.from_rows(common.labelled_features(Inputs(spark, input_dir), panel_dir))
     if set(cells.splits) != set(SPLITS):
         return literal_frame(spark, [], schema)
     trials = depth_trials(cells, depths, boosting)
@@ -106,7 +106,7 @@ def feature_subset_search(
         "n_features int, features string, weakest_feature string, train_rmse double, "
         "validation_rmse double, validation_score double, chosen boolean"
     )
-    rows = common.training_rows(Inputs(spark, input_dir), panel_dir)
+    rows = common.labelled_features(Inputs(spark, input_dir), panel_dir)
     cells = Cells.from_rows(rows)
     if set(cells.splits) != set(SPLITS):
         return literal_frame(spark, [], schema)

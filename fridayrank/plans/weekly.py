@@ -1,10 +1,12 @@
-"""The weekly entry point: both submissions for one run date, and a record of how each ended."""
+"""The weekly entry points: both submissions for one run date, and a record of how each ended."""
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +16,16 @@ from fridayrank.models.boosting import DEFAULT_BOOSTING, Boosting
 from fridayrank.plans.registry import job
 from fridayrank.plans.submissions import (
     price_signal_submission,
-    submission_path,
     trend_signal_submission,
+    trend_submission_after_restart,
 )
 from fridayrank.settings import LIVE, VALIDATION
 from fridayrank.sources.price_vendor import PriceSource
 from fridayrank.sources.search_service import DEFAULT_THROTTLE, Throttle, TrendSource
-from fridayrank.sources.sinks import read_submission
+from fridayrank.sources.sinks import DEFAULT_DELIVERY, Delivery, read_submission
 from fridayrank.storage.files import Files
 from fridayrank.storage.scratch import output_folder
+from fridayrank.storage.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -31,14 +34,29 @@ Notifier = Callable[[dict[str, str | None]], None]
 # Takes a job's name and the path of its finished submission.
 Uploader = Callable[[str, str], None]
 
-_REPORT_SCHEMA = (
+_OUTCOME_SCHEMA = (
     "job_name string, status string, validation_rows bigint, live_rows bigint, "
     "n_tickers bigint, first_friday int, last_friday int"
 )
+_ITEM_SCHEMA = (
+    "item string, bin_no int, n_rows bigint, lower_edge double, upper_edge double, bin_rows bigint"
+)
+_COUNTED_ITEMS = (
+    *("universe_rows", "map_rows", "mapped_tickers", "tickers_with_prices", "eras", "live_rows"),
+    *("failed_symbols", "exhausted_terms", "price_rows", "trend_rows"),
+)
 
 
-class EmptySubmissionError(Exception):
-    """A job ran to its end but had nothing to submit."""
+class Outcome(NamedTuple):
+    """How a job ended, and what its submission holds."""
+
+    job_name: str
+    status: str
+    validation_rows: int = 0
+    live_rows: int = 0
+    n_tickers: int = 0
+    first_friday: int | None = None
+    last_friday: int | None = None
 
 
 @job
@@ -52,55 +70,136 @@ def weekly_run(
     price_source: PriceSource | None = None,
     trend_source: TrendSource | None = None,
     throttle: Throttle = DEFAULT_THROTTLE,
+    price_delivery: Delivery = DEFAULT_DELIVERY,
+    trend_delivery: Delivery = DEFAULT_DELIVERY,
     upload: Uploader | None = None,
     notify: Notifier | None = None,
 ) -> DataFrame:
     """Run the price job and then the trend job, and describe the submission that each wrote.
 
     A job reads its log, or downloads if it is given a source, and hands its file to ``upload``.
-    If it raises or has nothing to submit it has ``failed``; the other one runs regardless. Each
-    start, success and failure goes to a JSON file in ``run_log`` and to ``notify``.
+    If it raises or has nothing to submit it has ``failed`` and its earlier submission stays; the
+    other one runs regardless. Each start, success and failure goes to a JSON file in ``run_log``
+    and to ``notify``.
     """
+    price = partial(price_signal_submission, boosting=boosting, price_source=price_source)
+    trend = partial(trend_signal_submission, trend_source=trend_source, throttle=throttle)
+    jobs = {"price": (price, price_delivery), "trend": (trend, trend_delivery)}
     folder = output_folder(spark, output_dir)
-    jobs = {
-        "price": partial(price_signal_submission, boosting=boosting, price_source=price_source),
-        "trend": partial(trend_signal_submission, trend_source=trend_source, throttle=throttle),
-    }
+    outcomes = _run_jobs(spark, input_dir, folder, run_date, jobs, upload, notify)
+    return literal_frame(spark, outcomes, _OUTCOME_SCHEMA)
+
 
+@job
+def weekly_run_from_sources(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    boosting: Boosting = DEFAULT_BOOSTING,
+    price_source: PriceSource | None = None,
+    trend_source: TrendSource | None = None,
+    throttle: Throttle = DEFAULT_THROTTLE,
+    price_delivery: Delivery = DEFAULT_DELIVERY,
+    trend_delivery: Delivery = DEFAULT_DELIVERY,
+    upload: Uploader | None = None,
+    notify: Notifier | None = None,
+) -> DataFrame:
+    """Run the week from its downloads, keep the feature panel, and report counts and histograms.
+
+    Jobs fail and are logged as in ``weekly_run``. The search download resumes from the day's
+    cache. Without a source, the price log or the recorded responses stand in for it.
+
+    Each count is one ``item``: the stages of the price job, what the two downloads gave up on,
+    and the rows of the two submissions. What a failed job didn't reach counts 0. The items
+    ``validation_predictions`` and ``live_predictions`` have one row per bin.
+    """
+    price = partial(
+        price_signal_submission, boosting=boosting, price_source=price_source, keep_panel=True
+    )
+    trend = partial(trend_submission_after_restart, trend_source=trend_source, throttle=throttle)
+    jobs = {"price": (price, price_delivery), "trend": (trend, trend_delivery)}
+    folder = output_folder(spark, output_dir)
+    exhausted = f"exhausted_terms/{run_date}"
+    names = ("stage_counts", "price_download", exhausted, "prediction_histograms")
+    tables = [Table(spark, f"{folder}/{name}") for name in names]
+    earlier = [table.versions.current() for table in tables]
+    outcomes = _run_jobs(spark, input_dir, folder, run_date, jobs, upload, notify)
+    written = [
+        table.read() if table.versions.current() != before else None
+        for table, before in zip(tables, earlier, strict=True)
+    ]
+    return literal_frame(spark, _items(outcomes, *written), _ITEM_SCHEMA)
+
+
+def _run_jobs(
+    spark: SparkSession,
+    input_dir: str,
+    folder: str,
+    run_date: date,
+    jobs: Mapping[str, tuple[Callable[..., DataFrame], Delivery]],
+    upload: Uploader | None,
+    notify: Notifier | None,
+) -> list[Outcome]:
     def record(job_name: str, event: str, detail: str | None = None) -> None:
         entry = {"job_name": job_name, "run_date": str(run_date), "event": event, "detail": detail}
         _record(spark, f"{folder}/run_log", entry, notify)
 
-    report = []
-    for job_name, submit in jobs.items():
+    outcomes = []
+    for job_name, (submit, delivery) in jobs.items():
         record(job_name, "started")
-        path = submission_path(folder, job_name)
         try:
-            submit(spark, input_dir, output_dir=folder, run_date=run_date)
-            summary = _describe(read_submission(spark, path))
+            strict = replace(delivery, require_rows=True)
+            submit(spark, input_dir, output_dir=folder, run_date=run_date, delivery=strict)
+            path = delivery.path(spark, folder, job_name)
+            summary = _describe(read_submission(spark, path, delivery.ticker_col))
             if upload is not None:
                 upload(job_name, path)
         except Exception as error:
             logger.exception("The %s job failed", job_name)
             record(job_name, "failed", f"{type(error).__name__}: {error}")
-            report.append((job_name, "failed", 0, 0, 0, None, None))
+            outcomes.append(Outcome(job_name, "failed"))
         else:
             record(job_name, "succeeded", path)
-            report.append((job_name, "ok", *summary))
-    return literal_frame(spark, report, _REPORT_SCHEMA)
+            outcomes.append(Outcome(job_name, "ok", *summary))
+    return outcomes
 
 
 def _describe(submission: DataFrame) -> Row:
-    summary = submission.agg(
-        F.count_if(F.col("data_type") == VALIDATION).alias("validation_rows"),
-        F.count_if(F.col("data_type") == LIVE).alias("live_rows"),
+    return submission.agg(
+        F.count_if(F.col("data_type") == VALIDATION),
+        F.count_if(F.col("data_type") == LIVE),
         F.count_distinct("ticker"),
         F.min("friday_date"),
         F.max("friday_date"),
     ).first()
-    if not summary.validation_rows and not summary.live_rows:
-        raise EmptySubmissionError("the submission has no rows")
-    return summary
+
+
+def _items(
+    outcomes: list[Outcome],
+    stages: DataFrame | None,
+    download: DataFrame | None,
+    exhausted: DataFrame | None,
+    histograms: DataFrame | None,
+) -> list[tuple]:
+    """The rows of the report: ten counts, and at most 40 bins."""
+    counts = dict.fromkeys(_COUNTED_ITEMS, 0)
+    counts |= {f"{each.job_name}_rows": each.validation_rows + each.live_rows for each in outcomes}
+    if stages is not None:
+        counts |= dict(stages.collect())
+    if download is not None:
+        counts["failed_symbols"] = download.where(F.col("error_text").isNotNull()).count()
+    if exhausted is not None:
+        counts["exhausted_terms"] = exhausted.count()
+    items = [(item, 0, count, None, None, None) for item, count in counts.items()]
+
+    bins = [] if histograms is None else sorted(histograms.collect())
+    for row in bins:
+        total = sum(other.n_rows for other in bins if other.data_type == row.data_type)
+        edges = (row.lower_edge, row.upper_edge)
+        items.append((f"{row.data_type}_predictions", row.bin_no, total, *edges, row.n_rows))
+    return items
 
 
 def _record(spark: SparkSession, log_dir: str, entry: dict, notify: Notifier | None) -> None:

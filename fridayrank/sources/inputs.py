@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fridayrank.frames import literal_frame
+from fridayrank.operators.symbols import short_ticker_lookup
 from fridayrank.sources.csv_files import read_csv
 from fridayrank.sources.schemas import SCHEMAS
 from fridayrank.storage.files import Files
@@ -77,6 +78,11 @@ class Inputs:
     def ticker_map(self) -> DataFrame:
         return scan_ticker_map(self.spark, self.path("ticker_map"))
 
+    @cached_property
+    def short_tickers(self) -> DataFrame:
+        """The lookup from short to canonical tickers, built once however often it is joined."""
+        return short_ticker_lookup(self.ticker_map)
+
     @cached_property
     def targets(self) -> DataFrame:
         return scan_targets(self.spark, self.path("targets"))

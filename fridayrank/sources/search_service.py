@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fridayrank.operators.joins import join_salted
 from fridayrank.operators.panel import first_rows
 from fridayrank.operators.trends import BY_TERM, BY_TOPIC
 from fridayrank.settings import FETCH_ATTEMPTS, FETCH_PAUSE_SECONDS, TREND_MONTHS
@@ -32,6 +33,7 @@ _ANSWER = pa.schema(
         ("last_error", pa.string()),
     ]
 )
+ANSWER_SCHEMA = from_arrow_schema(_ANSWER)
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ def ingest_trends(
             yield from map(ask, batch["trend_topics"].to_pylist())
 
     topics = terms.select(*BY_TOPIC).distinct().repartition(throttle.concurrency, *BY_TOPIC)
-    return topics.sortWithinPartitions(*BY_TOPIC).mapInArrow(download, from_arrow_schema(_ANSWER))
+    return topics.sortWithinPartitions(*BY_TOPIC).mapInArrow(download, ANSWER_SCHEMA)
 
 
 def recorded_answers(
@@ -106,10 +108,14 @@ def recorded_answers(
 
 
 def fetched_series(terms: DataFrame, answers: DataFrame) -> DataFrame:
-    """One row per term and week of its topic's answer. Of a repeated week the greatest stays."""
-    points = terms.join(answers, "trend_topics").select(*BY_TERM, F.inline("points"))
-    dated = points.where(F.col("week_start").isNotNull())
-    return dated.groupBy(*BY_TERM, "week_start").agg(F.max("trend").alias("trend"))
+    """One row per term and week of its topic's answer. Of a repeated week the greatest stays.
+
+    An answer is unpacked once, and then handed to its terms however many share the topic.
+    """
+    points = answers.select(*BY_TOPIC, F.inline("points")).where(F.col("week_start").isNotNull())
+    weeks = points.groupBy(*BY_TOPIC, "week_start").agg(F.max("trend").alias("trend"))
+    series = join_salted(terms.select(*BY_TERM), weeks, "trend_topics")
+    return series.select(*BY_TERM, "week_start", "trend")
 
 
 def fetch_outcomes(terms: DataFrame, answers: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """The two CSV products: the price snapshot and the submission file."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from fridayrank.operators.submission import project_submission
 from fridayrank.sources.csv_files import read_csv, read_latest_csv, write_csv, write_single_csv
+from fridayrank.storage.versions import Versions
 
 SNAPSHOT_SCHEMA = "trade_date date, ticker string, price double"
 SUBMISSION_SCHEMA = "ticker string, friday_date int, data_type string, signal double"
@@ -24,6 +28,45 @@ def write_submission(df: DataFrame, path: str, ticker_col: str = "ticker") -> No
     write_single_csv(project_submission(df, ticker_col), path)
 
 
-def read_submission(spark: SparkSession, path: str) -> DataFrame:
-    """A submission file, typed."""
-    return read_csv(spark, path, SUBMISSION_SCHEMA)
+def read_submission(spark: SparkSession, path: str, ticker_col: str = "ticker") -> DataFrame:
+    """A submission file or folder of parts, typed, with its ticker column named ``ticker``."""
+    ticker, *others = StructType.fromDDL(SUBMISSION_SCHEMA)
+    schema = StructType([StructField(ticker_col, ticker.dataType), *others])
+    return read_csv(spark, path, schema).withColumnRenamed(ticker_col, "ticker")
+
+
+class EmptySubmissionError(Exception):
+    """A job ran to its end but had nothing to submit."""
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """How a job's submission is published in its output folder.
+
+    By default it is the one file ``<job>_submission.csv``. Except on HDFS, the bytes of that
+    file pass through one process. With ``in_parts`` every task writes its own file, with a
+    header, into a new edition of the folder ``<job>_submission``. With ``require_rows`` an empty
+    submission is an error and leaves the earlier one in place.
+    """
+
+    ticker_col: str = "ticker"
+    in_parts: bool = False
+    require_rows: bool = False
+
+    def publish(self, submission: DataFrame, folder: str, job_name: str) -> None:
+        if self.require_rows and submission.isEmpty():
+            raise EmptySubmissionError("the submission has no rows")
+        if self.in_parts:
+            rows = project_submission(submission, self.ticker_col)
+            write_csv(rows, f"{folder}/{job_name}_submission")
+        else:
+            path = self.path(submission.sparkSession, folder, job_name)
+            write_submission(submission, path, self.ticker_col)
+
+    def path(self, spark: SparkSession, folder: str, job_name: str) -> str:
+        """The file, or the folder of parts, that was published last."""
+        base = f"{folder}/{job_name}_submission"
+        return Versions(spark, base).latest() if self.in_parts else f"{base}.csv"
+
+
+DEFAULT_DELIVERY = Delivery()

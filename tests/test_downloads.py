@@ -1,18 +1,26 @@
 """The download jobs, against made-up services that note each call in a file."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import pandas as pd
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from fridayrank.plans.price_ingest import download_prices
-from fridayrank.plans.trend_ingest import collect_series, download_trends
-from fridayrank.sources.search_service import Throttle, fetch_outcomes, ingest_trends
+from fridayrank.plans.submissions import trend_submission_after_restart
+from fridayrank.plans.trend_ingest import ask_in_portions, download_trends
+from fridayrank.sources.search_service import (
+    ANSWER_SCHEMA,
+    Throttle,
+    fetch_outcomes,
+    fetched_series,
+    ingest_trends,
+)
 from fridayrank.storage.scratch import materialize
 from fridayrank.storage.table import Table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, values
 from tests.made_up import RUN_DATE, write_tables
 
 WEEK = date(2021, 6, 6)
@@ -121,7 +129,8 @@ def test_a_second_run_asks_only_for_what_is_missing(spark, input_dir, calls, tmp
 
     for expected_calls in ({"up": 1, "down": 5}, {"down": 5}):
         series = download_trends(spark, input_dir, fetch, output_dir=str(tmp_path), throttle=HASTY)
-        assert_rows(series, [(ticker, "up", WEEK, 9, "fetched") for ticker in "ab"])
+        fetched = [(ticker, "up", WEEK, 9, "fetched", None) for ticker in "ab"]
+        assert_rows(series, [*fetched, ("c", "down", None, None, None, "ConnectionError: refused")])
         assert Counter(take()) == expected_calls
         exhausted = Table(spark, f"{tmp_path}/exhausted_terms/{RUN_DATE}").read()
         assert_rows(exhausted, [("c", "down", 5, "ConnectionError: refused")])
@@ -139,9 +148,62 @@ def test_a_stop_keeps_the_portions_saved_before_it(frame, calls, tmp_path):
         return ingest_trends(portion, lambda topic, *_: [(WEEK, note(topic))], RUN_DATE, HASTY)
 
     with pytest.raises(KeyboardInterrupt):
-        collect_series(terms, ask, str(tmp_path), RUN_DATE, terms_per_save=10)
+        ask_in_portions(ask, str(tmp_path / "answers"), 10, terms)
     before = take()
-    series = collect_series(terms, ask, str(tmp_path), RUN_DATE)
+    answers = ask_in_portions(ask, str(tmp_path / "answers"), 10, terms)
     assert 0 < len(before) < 20
     assert sorted(before + take()) == sorted(row.trend_topics for row in terms.collect())
-    assert series.count() == 20
+    assert fetched_series(terms, answers).count() == 20
+
+
+@pytest.mark.parametrize("topics_per_save", [2, 1000])
+def test_a_shared_topic_is_asked_for_once_whatever_the_portions(
+    spark, calls, tmp_path, topics_per_save
+):
+    note, take = calls
+
+    def fetch(topic, start, end):
+        attempt = note(topic)
+        if topic == "down":
+            raise ConnectionError("refused")
+        return [(WEEK, attempt)]
+
+    terms = [(name, topic) for name in "abcdef" for topic in (name, "shared", "down")]
+    input_dir = write_tables(
+        tmp_path / "in",
+        ticker_map=[(no, name, name.upper(), name) for no, name in enumerate("abcdef")],
+        trend_search_list=[(name, None, topic) for name, topic in terms],
+    )
+    rows = download_trends(spark, input_dir, fetch, throttle=HASTY, topics_per_save=topics_per_save)
+    expected = [(name, topic, None if topic == "down" else 1) for name, topic in terms]
+    assert_rows(rows.select("ticker", "trend_topics", "trend"), expected)
+    assert Counter(take()) == dict.fromkeys("abcdef", 1) | {"shared": 1, "down": 5}
+
+
+def test_a_live_restart_asks_for_no_cached_ticker(spark, calls, tmp_path):
+    note, take = calls
+    weeks = [WEEK - timedelta(weeks=n) for n in range(13)]
+
+    def fetch(topic, start, end):
+        note(topic)
+        return [(week, 50 if week == WEEK else 10) for week in weeks]
+
+    input_dir = write_tables(
+        tmp_path / "in",
+        ticker_map=[(1, "a", "A", "a"), (2, "b", "B", "b")],
+        trend_search_list=[("a", None, "cached"), ("a", None, "second"), ("b", None, "fresh")],
+        trend_cache=[(RUN_DATE, "a", "cached", week, 10) for week in weeks],
+    )
+    ranked = trend_submission_after_restart(spark, input_dir, trend_source=fetch, throttle=HASTY)
+    assert_rows(ranked, [("A", 20210611, "live", 0.5), ("B", 20210611, "live", 1.0)])
+    assert take() == ["fresh"]
+
+
+def test_the_series_of_a_hot_topic_come_from_all_tasks(spark, frame, many_partitions):
+    topic = F.greatest("id", F.lit(1000)).cast("string").alias("trend_topics")
+    terms = spark.range(2000).select(F.col("id").cast("string").alias("ticker"), topic)
+    points = [(WEEK - timedelta(weeks=n), n) for n in range(20)]
+    answers = frame([(str(n), 1, True, points, None) for n in range(1000, 2000)], ANSWER_SCHEMA)
+    sizes = values(fetched_series(terms, answers).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 40_000
+    assert max(sizes) < 1.6 * 40_000 / 8

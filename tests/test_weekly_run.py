@@ -1,19 +1,23 @@
 import json
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from fridayrank import cli
+from fridayrank.models.boosting import load_model, predict_signal
+from fridayrank.operators.features import live_slice
 from fridayrank.plans.sql import statement
-from fridayrank.plans.submissions import price_trend_blend
-from fridayrank.plans.weekly import weekly_run
+from fridayrank.plans.submissions import price_trend_blend, trend_signal_submission
+from fridayrank.plans.weekly import weekly_run, weekly_run_from_sources
 from fridayrank.sources.search_service import Throttle
-from fridayrank.sources.sinks import read_price_snapshot, read_submission
+from fridayrank.sources.sinks import Delivery, read_price_snapshot, read_submission
 from fridayrank.storage.table import Table
 from tests.compare import assert_matches_sql, assert_rows, assert_same_table, run_sql
-from tests.made_up import write_tables
+from tests.made_up import RUN_DATE, write_tables
 
+NO_LOGS = {"prices_raw": [], "trends_raw": []}
 FAILED = ("failed", 0, 0, 0, None, None)
 
 
@@ -74,7 +78,7 @@ def test_a_run_on_downloads_equals_one_on_the_logs(spark, awkward_dir, awkward_t
 
     report = weekly_run(
         spark,
-        write_tables(tmp_path / "in", **awkward_tables | {"prices_raw": [], "trends_raw": []}),
+        write_tables(tmp_path / "in", **awkward_tables | NO_LOGS | {"trend_cache": []}),
         output_dir=str(tmp_path),
         price_source=lambda symbols, start: closes.reindex(columns=symbols),
         trend_source=interest,
@@ -89,6 +93,62 @@ def test_a_run_on_downloads_equals_one_on_the_logs(spark, awkward_dir, awkward_t
     assert logged(tmp_path)[-1]["detail"] == f"PermissionError: {tmp_path}/trend_submission.csv"
 
 
+def test_a_job_with_nothing_to_submit_leaves_its_earlier_file(spark, awkward_tables, tmp_path):
+    input_dir = write_tables(tmp_path / "in", **awkward_tables | {"targets": []})
+    last_week = "ticker,friday_date,data_type,signal\nx,20210528,live,1"
+    (tmp_path / "price_submission.csv").write_text(last_week)
+    report = weekly_run_from_sources(spark, input_dir, output_dir=str(tmp_path))
+    counts = dict(report.select("item", "n_rows").collect())
+    assert (len(counts), counts["price_rows"], counts["eras"]) == (10, 0, 0)
+    assert counts["live_rows"] > 0 and counts["trend_rows"] > 0
+    assert (tmp_path / "price_submission.csv").read_text() == last_week
+
+
+def test_a_run_from_sources_reports_on_the_fit_that_it_submits(
+    spark, awkward_dir, awkward_tables, tmp_path
+):
+    prices = run_sql(statement("latest_downloads"), awkward_dir).to_pandas()
+    closes = prices.pivot(index="trade_date", columns="yahoo", values="adj_close")
+    report = weekly_run_from_sources(
+        spark,
+        write_tables(tmp_path / "in", **awkward_tables | NO_LOGS),
+        output_dir=str(tmp_path),
+        price_source=lambda symbols, start: closes.reindex(columns=symbols),
+        trend_source=lambda topic, start, end: 1 / 0,
+        throttle=Throttle(pause=0),
+        trend_delivery=Delivery(ticker_col="symbol"),
+    )
+    stages = report.selectExpr("item AS stage", "n_rows AS n").limit(6)
+    assert_matches_sql(stages, statement("coverage_counts"), awkward_dir)
+    items = report.toPandas().set_index("item")
+    outcomes = run_sql(statement("trend_fetch_outcomes"), awkward_dir).to_pandas()
+    assert items.loc["exhausted_terms", "n_rows"] == (outcomes["outcome"] != "cached").sum()
+    for name, header in (("price", "ticker"), ("trend", "symbol")):
+        written = pd.read_csv(tmp_path / f"{name}_submission.csv")
+        assert (written.columns[0], len(written)) == (header, items.loc[f"{name}_rows", "n_rows"])
+
+    panel = Table(spark, f"{tmp_path}/feature_panel").read()
+    assert_matches_sql(panel, statement("price_feature_panel"), awkward_dir)
+    live = predict_signal(load_model(spark, f"{tmp_path}/price_model"), live_slice(panel, RUN_DATE))
+    expected, _ = np.histogram(live.toPandas()["prediction"], 10)
+    assert items.loc["live_predictions", "bin_rows"].tolist() == expected.tolist()
+    assert set(items.loc["live_predictions", "n_rows"]) == {expected.sum()}
+
+
+def test_a_submission_in_parts_equals_the_one_file(
+    spark, awkward_dir, tmp_path, many_partitions, monkeypatch
+):
+    def published(delivery):
+        trend_signal_submission(spark, awkward_dir, output_dir=str(tmp_path), delivery=delivery)
+        return read_submission(spark, delivery.path(spark, str(tmp_path), "trend"), "my ticker")
+
+    whole = published(Delivery("my ticker"))
+    monkeypatch.delattr("fridayrank.storage.files.Files.concatenate")
+    parts = published(Delivery("my ticker", in_parts=True))
+    assert len(whole.inputFiles()) == 1 < len(parts.inputFiles())
+    assert_same_table(parts.toArrow(), whole.toArrow())
+
+
 def test_the_blend_ranks_the_mean_of_both_signals(spark, awkward_dir, tmp_path):
     blend = price_trend_blend(spark, awkward_dir, output_dir=str(tmp_path))
     rows = blend.toArrow().to_pandas().set_index(["ticker", "friday_date"]).sort_index()

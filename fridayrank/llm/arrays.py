@@ -45,11 +45,15 @@ class Ragged:
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))
 
-    def distinct(self) -> "Ragged":
-        """Each row sorted and without repeats."""
+    def sorted(self) -> "Ragged":
         ordered = Ragged(self.values.copy(), self.offsets)
         for row in ordered:
             row.sort()
+        return ordered
+
+    def distinct(self) -> "Ragged":
+        """Each row sorted and without repeats."""
+        ordered = self.sorted()
         keep = run_starts(ordered.values)
         keep[self.offsets[:-1][self.sizes > 0]] = True
         return ordered.where(keep)

@@ -4,8 +4,8 @@ Abuse often names a group of people, so a plain classifier learns the name as a
 then rejects neutral mentions of the group. Here each labelled text that names a group gets a twin
 that names another one, and training penalises the difference between their scores.
 
-The model is a sparse logistic regression on the presence of words and word stems. Presence, not
-frequency, lets a few insults count as much in a long text as in a short one.
+The model is a sparse logistic regression on the logarithmic counts of words and word stems. They
+aren't divided by the length, so a few insults count as much in a long text as in a short one.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,7 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fridayrank.llm.arrays import KeySet, Ragged, map_texts, mix, sigmoid, text_portions
+from fridayrank.llm.arrays import (
+    KeySet,
+    Ragged,
+    map_texts,
+    mix,
+    ranges,
+    run_starts,
+    sigmoid,
+    text_portions,
+)
 from fridayrank.llm.words import Words, word_table
 
 # Single words that name groups of people. Those of one line can stand in for each other.
@@ -49,14 +58,15 @@ class ToxicitySettings:
 
     ``max_examples`` bounds the labelled rows that are used, chosen by a hash of their ids, and
     ``max_terms`` the size of the model. A term is considered if it is ``min_lift`` times as
-    frequent in toxic texts as in clean ones. ``sparsity`` weighs the L1 penalty and
-    ``pairing`` the squared logit difference between a text and its twin.
+    frequent in toxic texts as in clean ones. ``sparsity`` weighs the L1 penalty, which is smaller
+    for a term with more evidence, and ``pairing`` the squared logit difference between a text and
+    its twin.
     """
 
     max_examples: int = 100_000
     max_terms: int = 8192
     min_lift: float = 4.0
-    sparsity: float = 0.1
+    sparsity: float = 1.0
     pairing: float = 1.0
     steps: int = 400
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -74,8 +84,8 @@ class ToxicityModel:
         """The probability that a whole text is toxic. Null and empty texts get the base rate."""
 
         def scores(texts: pa.Array) -> pa.Array:
-            present = _present(_terms(texts), self.vocabulary)
-            logits = np.bincount(present.owners, self.weights[present.values], len(texts))
+            features = _features(_terms(texts), self.vocabulary)
+            logits = np.bincount(features.owners, self.weights[features.values], len(texts))
             return pa.array(sigmoid(self.bias + logits))
 
         @F.arrow_udf("double")
@@ -109,8 +119,11 @@ def fit_toxicity(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     examples = texts.join(F.broadcast(sample), "id").select("text", "label")
     swapper = IdentitySwapper(settings.identity_terms)
-    vocabulary = KeySet(np.concatenate([_telling_terms(examples, settings), swapper.terms.ravel()]))
-    weights, bias = _descend(_design(examples, vocabulary, swapper), len(vocabulary.keys), settings)
+    terms, evidence = _telling_terms(examples, settings)
+    vocabulary = KeySet(np.concatenate([terms, swapper.terms.ravel()]))
+    penalties = np.full(len(vocabulary.keys), float(settings.sparsity))
+    penalties[vocabulary.keys.searchsorted(terms)] /= np.maximum(evidence, 1)
+    weights, bias = _descend(_design(examples, vocabulary, swapper), penalties, settings)
     used = weights != 0
     return ToxicityModel(KeySet(vocabulary.keys[used]), weights[used], bias)
 
@@ -149,18 +162,21 @@ def _terms(texts: pa.Array) -> Ragged:
     return Ragged(words.hashes_with_stems(STEM_BYTES).ravel(), _TERMS_PER_WORD * words.offsets)
 
 
-def _present(terms: Ragged, vocabulary: KeySet) -> Ragged:
-    """Per text, the numbers of the vocabulary's terms that occur in it."""
+def _features(terms: Ragged, vocabulary: KeySet) -> Ragged:
+    """Per text, the number of each vocabulary term for its 1st, 2nd, 4th, 8th... occurrence."""
     places, numbers = vocabulary.find(terms.values)
-    return Ragged(numbers.astype(np.int32), np.searchsorted(places, terms.offsets)).distinct()
+    found = Ragged(numbers.astype(np.int32), np.searchsorted(places, terms.offsets)).sorted()
+    starts = np.flatnonzero(run_starts(found.owners, found.values))
+    occurrence = ranges(1, np.diff(starts, append=len(numbers)))
+    return found.where(np.bitwise_count(occurrence) == 1)
 
 
-def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarray:
-    """The terms whose excess in toxic texts is least likely to be chance, by a G-test."""
+def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, ...]:
+    """The terms whose excess in toxic texts is least likely chance, and their G-test evidence."""
     totals = dict(examples.groupBy("label").count().collect())
     n_clean, n_toxic = totals.get(0, 0), totals.get(1, 0)
     if not n_clean or not n_toxic:
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0)
 
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
 
@@ -173,10 +189,12 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarra
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
         .where((toxic > 1) & (toxic / n_toxic >= settings.min_lift * (clean + 0.5) / n_clean))
-        .orderBy((surprise(toxic, n_toxic) + surprise(clean, n_clean)).desc(), "term")
+        .select("term", (surprise(toxic, n_toxic) + surprise(clean, n_clean)).alias("evidence"))
+        .orderBy(F.desc("evidence"), "term")
         .limit(settings.max_terms)
+        .toArrow()
     )
-    return np.array([row.term for row in best.collect()], np.int64).view(np.uint64)
+    return best["term"].to_numpy().view(np.uint64), best["evidence"].to_numpy()
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +218,7 @@ def _design(examples: DataFrame, vocabulary: KeySet, swapper: IdentitySwapper) -
                 rows = batch[portion]
                 terms = _terms(rows["text"])
                 twins = swapper.twins(terms, rows["seed"].to_numpy().view(np.uint64))
-                sets = [_present(side, vocabulary).to_arrow() for side in (terms, twins)]
+                sets = [_features(side, vocabulary).to_arrow() for side in (terms, twins)]
                 yield pa.record_batch(
                     [rows["seed"], rows["label"], *sets], ["seed", "label", "terms", "twin"]
                 )
@@ -215,14 +233,16 @@ def _design(examples: DataFrame, vocabulary: KeySet, swapper: IdentitySwapper) -
     )
 
 
-def _descend(design: pa.Table, width: int, settings: ToxicitySettings) -> tuple[np.ndarray, float]:
+def _descend(
+    design: pa.Table, penalties: np.ndarray, settings: ToxicitySettings
+) -> tuple[np.ndarray, float]:
     """Minimise log loss, pairing penalty and L1 penalty by projected Adam.
 
     Weights can't be negative, so harmless words added to a text never hide its insults.
     """
     labels, counts = design["label"].to_numpy(), design["texts"].to_numpy()
     terms, twins = Ragged.from_arrow(design["terms"]), Ragged.from_arrow(design["twin"])
-    rows, twin_rows = terms.owners, twins.owners
+    rows, twin_rows, width = terms.owners, twins.owners, len(penalties)
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
         logits = np.bincount(rows, weights[terms.values], len(labels))
@@ -232,7 +252,7 @@ def _descend(design: pa.Table, width: int, settings: ToxicitySettings) -> tuple[
         by_term = (
             np.bincount(terms.values, (errors + gaps)[rows], width)
             - np.bincount(twins.values, gaps[twin_rows], width)
-            + settings.sparsity
+            + penalties
         )
         # Half an empty text of each label keeps the bias finite.
         return np.append(by_term, errors.sum() + sigmoid(bias) - 0.5)

@@ -30,6 +30,7 @@ from fridayrank.llm.arrays import Ragged, map_texts
 
 # Each task remembers this many words and token pairs, and starts afresh beyond that.
 MAX_REMEMBERED = 300_000
+_MAX_REMEMBERED_LENGTH = 64
 # Within this much text, each distinct run of characters between blanks is looked at once.
 _PORTION_BYTES = 4 << 20
 
@@ -242,7 +243,9 @@ class WordTokenizer:
             ids = [self._ids[token] for token in tokens]
         if len(self._known_words) >= MAX_REMEMBERED:
             self._known_words.clear()
-        packed = self._known_words[word] = _packed(ids)
+        packed = _packed(ids)
+        if len(word) <= _MAX_REMEMBERED_LENGTH:
+            self._known_words[word] = packed
         return packed
 
 

@@ -1,4 +1,9 @@
-"""The corpus operators applied to the tables of an input folder."""
+"""The corpus operators applied to the tables of an input folder.
+
+Every job reads whole tables and whole texts, ignores the columns that it doesn't need whatever
+their names, and returns no rows for an empty table. A job that works row by row returns a
+repeated row as often as it came, and a row with a null id like any other.
+"""
 
 import hashlib
 import os
@@ -62,7 +67,10 @@ def license_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Score every document for toxicity. A third of the labels is held out for evaluation."""
+    """Score every document for toxicity. A third of the labels is held out for evaluation.
+
+    A null text scores as an empty one, and ``held_out`` is null where the id is.
+    """
     docs = read_table(spark, input_dir, "documents")
     model = toxicity_model(docs, read_table(spark, input_dir, "labels"))
     return _predictions(docs, _toxicity_held_out(), model.score("text"), TOXIC_FROM_SCORE)
@@ -76,7 +84,8 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document for quality. A fifth of the labels is held out for evaluation.
 
-    The texts are read once. Labels that are null or contradict each other are not used.
+    The texts are read once. Labels that are null or contradict each other are not used. A null
+    text scores as an empty one, and ``held_out`` is null where the id is.
     """
     held_out = _fold(5) == 0
     docs = read_table(spark, input_dir, "documents")
@@ -134,7 +143,6 @@ def archive_pages(
         F.substring_index(headers["warc-payload-digest"], ":", -1).alias("payload_digest"),
         "record_type",
         headers[REFERS_TO_PAGE_ID.lower()].cast("long").alias("refers_to"),
-        "url",
     )
 
 

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
+from fridayrank.llm import __main__ as command_line
 from fridayrank.llm import jobs, stages
+from fridayrank.storage.table import Table
 from tests.compare import values
 from tests.llm.made_up import INSULTS, edited, odd_tables, prose, write_corpus
 
@@ -49,6 +51,13 @@ def test_a_stage_passes_odd_rows_on_with_their_own_columns(spark, odd_corpus, na
         assert set() < set(result.collect()) <= set(docs.collect())
 
 
+def test_the_command_line_stores_a_jobs_files_and_result(spark, odd_corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    command_line.main(["archive_pages", "--input", odd_corpus, "--output", str(tmp_path)])
+    assert Table(spark, f"{tmp_path}/archive_pages").read().count() == len(odd_tables()["pages"])
+    assert list(tmp_path.glob("warc/*.warc.gz"))
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     random = Random(4)
     clean = [f"{prose(random, 120)} mail jo{n}@example.com" for n in range(300)]

@@ -99,4 +99,4 @@ def test_a_page_of_many_megabytes_round_trips(spark, tmp_path):
 @pytest.mark.parametrize("corpus", ["sample_dir", "odd_corpus"])
 def test_the_index_matches_its_statement(spark, request, corpus):
     folder = request.getfixturevalue(corpus)
-    assert_matches_sql(archive_pages(spark, folder).drop("url"), ARCHIVE_INDEX_SQL, folder)
+    assert_matches_sql(archive_pages(spark, folder), ARCHIVE_INDEX_SQL, folder)

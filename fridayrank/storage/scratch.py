@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Callable
 from contextvars import ContextVar
+from functools import cache
 from typing import TypeVar
 from uuid import uuid4
 
@@ -23,10 +24,16 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not folder and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="fridayrank-"))
+        context.setCheckpointDir(folder or _local_folder().name)
     return f"{(folder or context.getCheckpointDir()).rstrip('/')}/fridayrank"
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A local session's stand-in for the shared folder. It goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="fridayrank-", ignore_cleanup_errors=True)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The caller's output folder, or a new one in the shared folder if there is none."""
     return output_dir or f"{shared_folder(spark)}/output-{uuid4().hex}"

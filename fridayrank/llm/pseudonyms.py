@@ -9,6 +9,7 @@ from a small domain may map to itself.
 """
 
 import hashlib
+import re
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -27,13 +28,21 @@ _ALPHABET = string.digits + string.ascii_uppercase + string.ascii_lowercase
 # Dates are permuted within the years 1900 to 2099, whose days number 17 times 4,297.
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADICES = (17, 4297)
-_DATE_FORMATS = {
-    r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
-    r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
-    r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
-    r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
-    r"\d\d [A-Z][a-z]{2} \d{4}": "dd MMM yyyy",
-    r"[A-Z][a-z]{2} \d\d, \d{4}": "MMM dd, yyyy",
+# Of formats that both read a text as a real day, the first counts.
+_DATE_FORMATS = (
+    *("yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "dd/MM/yyyy", "M/d/yyyy", "d/M/yyyy"),
+    *("dd.MM.yyyy", "d.M.yyyy", "d MMMM yyyy", "d MMM yyyy", "MMMM d, yyyy", "MMM d, yyyy"),
+)
+_MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
+_DATE_FIELDS = {
+    "yyyy": r"\d{4}",
+    "MMMM": f"(?:{'|'.join(_MONTHS)})",
+    "MMM": f"(?:{'|'.join(_SHORT_MONTHS)})",
+    **dict.fromkeys(["MM", "dd"], r"\d\d"),
+    **dict.fromkeys(["M", "d"], r"\d\d?"),
 }
 # A value neither starts nor ends inside a word or a longer dotted or dashed number.
 _START = r"(?<![A-Za-z0-9])(?<!\d[.-])"
@@ -207,34 +216,35 @@ def _date(value: Column, permute: Permute) -> Column:
     """A day gets the same pseudonym in every format."""
     major, minor = _DAY_RADICES
 
-    def by_format(convert: Callable[[str], Column]) -> Column:
-        fits = {fmt: value.rlike(f"^{shape}$") for shape, fmt in _DATE_FORMATS.items()}
-        return F.coalesce(*(F.when(fits[fmt], convert(fmt)) for fmt in fits))
+    def reading(fmt: str) -> Column:
+        def with_format(day: Column) -> Column:
+            number = F.datediff(day, F.lit(_FIRST_DAY)).alias("day")
+            return F.when(day.isNotNull(), F.struct(number, F.lit(fmt).alias("format")))
 
-    def spell(new: Column) -> Column:
-        day = F.date_add(F.lit(_FIRST_DAY), new[0] * minor + new[1])
-        return by_format(lambda fmt: F.date_format(day, fmt))
+        return _let(_parse_date(value, fmt), with_format)
 
-    def pseudonym(number: Column) -> Column:
-        symbols = F.array(F.floor(number / minor), number % minor)
+    def pseudonym(read: Column) -> Column:
+        symbols = F.array(F.floor(read["day"] / minor), read["day"] % minor)
         permuted = permute(symbols, F.lit([major, minor]), F.lit("date"))
-        return F.when(number.between(0, major * minor - 1), _let(permuted, spell))
+        day = _let(permuted, lambda new: F.date_add(F.lit(_FIRST_DAY), new[0] * minor + new[1]))
+        spelled = F.call_function("date_format", day, read["format"])
+        return F.when(read["day"].between(0, major * minor - 1), spelled)
 
-    day = by_format(partial(_parse_date, value))
-    return _let(F.datediff(day, F.lit(_FIRST_DAY)), pseudonym)
+    return _let(F.coalesce(*map(reading, _DATE_FORMATS)), pseudonym)
 
 
-def _parse_date(value: Column, fmt: str) -> Column:
-    """The date that a value spells in a format of fixed width, or null if there is no such day."""
+def _date_pattern(fmt: str) -> str:
+    return re.sub("[yMd]+", lambda field: _DATE_FIELDS[field[0]], fmt.replace(".", r"\."))
 
-    def field(letter: str) -> Column:
-        return F.substring(value, fmt.index(letter) + 1, fmt.count(letter))
 
-    month = field("M")
+def _parse_date(value: Column, fmt: str) -> Column:
+    """The day that a value spells in a format, or null. Spark's own parser may raise instead."""
+    parts = F.split(value, "[^A-Za-z0-9]+")
+    fields = {field[0]: parts[place] for place, field in enumerate(re.findall("[yMd]+", fmt))}
     if "MMM" in fmt:
-        names = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
-        month = F.array_position(F.lit(names), month)
-    return F.concat_ws("-", field("y"), month, field("d")).try_cast("date")
+        fields["M"] = F.array_position(F.lit(_SHORT_MONTHS), F.left(fields["M"], F.lit(3)))
+    day = F.concat_ws("-", fields["y"], fields["M"], fields["d"]).try_cast("date")
+    return F.when(value.rlike(f"^{_date_pattern(fmt)}$"), day)
 
 
 def _phone(value: Column, permute: Permute) -> Column:
@@ -283,7 +293,7 @@ KINDS = (
         _iban,
     ),
     Kind("ipv4", r"(?:\d{1,3}\.){3}\d{1,3}", _ip_address),
-    Kind("date", "|".join(_DATE_FORMATS), _date),
+    Kind("date", f"(?=[0-9A-S])(?:{'|'.join(map(_date_pattern, _DATE_FORMATS))})", _date),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Kind("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     Kind(
@@ -298,8 +308,8 @@ KINDS = (
 def pseudonymized(text: Column | str, key: str, kinds: Sequence[Kind] = KINDS) -> Column:
     """A struct of the ``text`` with its pseudonyms, and the kind of each value ``replaced``.
 
-    The text keeps its length, and all that is no valid value stays as it is. A null text stays
-    null, with nothing replaced.
+    All that is no valid value stays as it is, and only a date of variable width can change the
+    text's length. A null text stays null, with nothing replaced.
     """
     if not key:
         raise ValueError("The key must not be empty")

@@ -33,8 +33,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, input_dir: str)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Rewrite the texts with pseudonyms. They keep their length, and null texts stay null."""
-    return docs.withColumn("text", pseudonymized("text", jobs.pseudonym_key(spark))["text"])
+    """Rewrite the texts with pseudonyms, and keep ``n_chars`` in step. Nulls stay null."""
+    text = pseudonymized("text", jobs.pseudonym_key(spark))["text"]
+    length = F.coalesce(F.length("text"), F.lit(0))
+    rewritten = docs.withColumns({"text": text, "n_chars": F.col("n_chars") - length})
+    return rewritten.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,10 @@ from fridayrank.llm.arrays import Ragged, ranges
 from fridayrank.llm.cover_tree import CoverTree, DualTreeSearch
 from fridayrank.storage.scratch import materialize
 
-# The vectors in one tree. A task holds one query tree and one data tree at a time.
-BLOCK_ROWS = 4096
+# The vectors in one tree. A task holds one block of query trees and one data tree at a time.
+TREE_ROWS = 4096
+# The data is shuffled once per block of queries, so blocks are as large as memory safely allows.
+TREES_PER_BLOCK = 8
 
 
 def is_finite(vector: Column | str) -> Column:
@@ -31,7 +34,7 @@ def top_k_search(
     k: int,
     *,
     skip_own_id: bool = True,
-    block_rows: int = BLOCK_ROWS,
+    tree_rows: int = TREE_ROWS,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -43,20 +46,21 @@ def top_k_search(
     query is answered once, while each repeated data row is a candidate. A query with fewer than
     ``k`` candidates gets those that there are.
 
-    Each tree is built once. The data trees are dealt into lanes, and one task takes a query tree
-    through a lane, so that the scores from each tree prune the next.
+    Each tree is built once. The data trees are dealt into lanes, and one task takes a block of
+    query trees through a lane, so that the scores from each data tree prune the next.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     elements = [side.schema[vector_col].dataType.elementType for side in (queries, data)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in elements) else "double"
     queries = materialize(_vectors(queries, id_col, vector_col, number).distinct())
-    blocks = max(1, math.ceil(queries.count() / block_rows))
+    blocks = max(1, math.ceil(queries.count() / (TREES_PER_BLOCK * tree_rows)))
     tasks = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lanes = math.ceil(tasks / blocks)
 
     def index_queries(key: tuple, rows: pa.Table) -> pa.Table:
-        return pa.table({"block": [key[0].as_py()], "tree": [_tree_of(rows)]})
+        trees = list(_trees_of(rows, tree_rows))
+        return pa.table({"block": [key[0].as_py()] * len(trees), "tree": trees})
 
     query_trees = (
         queries.withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)))
@@ -66,7 +70,7 @@ def top_k_search(
     )
     data_trees = (
         _vectors(data, id_col, vector_col, number)
-        .mapInArrow(partial(_index_data, block_rows), "tree binary")
+        .mapInArrow(partial(_index_data, tree_rows), "tree binary")
         .withColumn("lane", F.pmod(F.xxhash64("tree"), F.lit(lanes)))
     )
     # Which rows share a tree may differ when a lost task is rerun, so the trees are written first.
@@ -101,6 +105,12 @@ def _each_below(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
 
+def _trees_of(rows: pa.Table, tree_rows: int) -> Iterator[bytes]:
+    """As few trees as can hold the rows, of about equal size."""
+    size = math.ceil(len(rows) / math.ceil(len(rows) / tree_rows))
+    return (_tree_of(rows.slice(start, size)) for start in range(0, len(rows), size))
+
+
 def _tree_of(rows: pa.Table) -> bytes:
     vectors = Ragged.from_arrow(rows["vector"])
     values = vectors.values
@@ -112,34 +122,32 @@ def _tree_of(rows: pa.Table) -> bytes:
     return CoverTree.build(rows["id"].to_numpy(), points).to_bytes()
 
 
-def _index_data(block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        size = math.ceil(len(batch) / math.ceil(len(batch) / block_rows))
-        for start in range(0, len(batch), size):
-            yield pa.record_batch({"tree": [_tree_of(batch.slice(start, size))]})
+def _index_data(tree_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        yield pa.record_batch({"tree": list(_trees_of(batch, tree_rows))})
 
 
 def _search_lanes(
     k: int, skip_own_id: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Take each query tree through the data trees that follow it."""
-    search = None
-    for batch in batches:
-        for is_data, stored in zip(batch["is_data"].to_pylist(), batch["tree"], strict=True):
-            tree = CoverTree.from_bytes(stored.as_py())
-            if is_data:
-                search.search(tree)
-                continue
-            if search:
-                yield _results(search)
-            search = DualTreeSearch(tree, k, skip_own_id)
-    if search:
-        yield _results(search)
+    """Take the query trees of each block and lane through the data trees that follow them."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, lane in groupby(rows, key=lambda row: (row["block"], row["lane"])):
+        searches = []
+        for row in lane:
+            tree = CoverTree.from_bytes(row["tree"])
+            if row["is_data"]:
+                for search in searches:
+                    search.search(tree)
+            else:
+                searches.append(DualTreeSearch(tree, k, skip_own_id))
+        yield from map(_results, searches)
 
 
 def _results(search: DualTreeSearch) -> pa.RecordBatch:
-    """The hash of a query's vector keeps two queries of one id apart."""
-    hashes = [xxhash.xxh3_64_intdigest(point.tobytes()) for point in search.queries.points]
+    """The hash of a query's vector, without its tree's padding, keeps queries of one id apart."""
+    vectors = search.queries.points.astype(search.scores.dtype)
+    hashes = [xxhash.xxh3_64_intdigest(vector.tobytes().rstrip(b"\0")) for vector in vectors]
     rows = np.nonzero(search.found)[0]
     return pa.record_batch(
         {

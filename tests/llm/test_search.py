@@ -62,8 +62,8 @@ def test_many_blocks_give_the_exact_result(frame, many_partitions, kind, scale):
     rows = list(enumerate((clustered(3, 900) * scale).tolist()))
     rows[300:600] = [(n, rows[0][1]) for n in range(300, 600)]
     data = frame(rows, f"vec_id long, embedding array<{kind}>")
-    result = top_k_search(data.where("vec_id % 5 = 0"), data, 3, block_rows=64)
-    assert_rows(result, list(brute_force(rows[::5], rows, 3)))
+    result = top_k_search(data.where("vec_id % 2 = 0"), data, 3, tree_rows=50)
+    assert_rows(result, list(brute_force(rows[::2], rows, 3)))
 
 
 def test_products_beyond_a_double_stay_exact(frame):

@@ -19,11 +19,12 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted on the folder's ``labels``, rejects.
+    """Drop what a classifier, fitted on the folder's labelled ``documents``, rejects.
 
     Null and empty texts score the base rate of texts without any insult, and so stay.
     """
-    model = jobs.toxicity_model(docs, jobs.read_table(spark, input_dir, "labels"))
+    tables = [jobs.read_table(spark, input_dir, name) for name in ("documents", "labels")]
+    model = jobs.toxicity_model(*tables)
     return docs.where(model.score("text") < jobs.TOXIC_FROM_SCORE)
 
 

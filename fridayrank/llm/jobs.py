@@ -36,11 +36,20 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 PSEUDONYM_KEY_SETTING = "spark.fridayrank.pseudonym.secret"
 
 _PUBLIC_PSEUDONYM_KEY = "fridayrank"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 14 << 20
 _QUANTIZATION_STEPS = 256
 _IDS_AT_ONCE = 1 << 20
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Open a table, and cap the session's Arrow batches unless it has a cap of its own.
+
+    Spark's default lets a batch of texts grow to 64 MB, of which a task holds several copies
+    outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 

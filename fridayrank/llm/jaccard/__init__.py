@@ -6,7 +6,7 @@ join" (2017). ``prefixes`` orders the shingles and groups highly similar sets in
 ``answers`` derives each set's overlaps from those of a relative, and ``join`` is the Spark job.
 """
 
-from fridayrank.llm.jaccard.join import drop_near_duplicates, jaccard_join
+from fridayrank.llm.jaccard.join import Sizing, drop_near_duplicates, jaccard_join
 from fridayrank.llm.jaccard.prefixes import Similarity
 
-__all__ = ["Similarity", "drop_near_duplicates", "jaccard_join"]
+__all__ = ["Similarity", "Sizing", "drop_near_duplicates", "jaccard_join"]

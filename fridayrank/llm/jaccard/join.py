@@ -10,6 +10,7 @@
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -27,13 +28,7 @@ from fridayrank.llm.jaccard.prefixes import ShingleOrder, Similarity, families
 from fridayrank.llm.words import text_shingles
 from fridayrank.operators.components import connected_components
 from fridayrank.operators.joins import join_hot
-from fridayrank.storage.scratch import materialize
-
-# The order of the shingles knows the frequency of this many. It affects the time, never a link.
-MAX_FREQUENT_SHINGLES = 500_000
-# The work that one task holds in memory at a time.
-ENTRIES_PER_BUCKET = 500_000
-SHINGLES_PER_CHUNK = 250_000
+from fridayrank.storage.scratch import materialize, run_tidily
 
 _MIN_BUCKETS = 256
 _MIN_FREQUENCY = 4
@@ -42,11 +37,26 @@ _GATHER_BYTES = 16 << 20
 _SET_WEIGHT = 250
 
 
+@dataclass(frozen=True)
+class Sizing:
+    """How the work is cut. Any values give the same links; the defaults suit 3 GB executors.
+
+    The order of the shingles knows the ``frequent_shingles`` most frequent ones, at about 50
+    bytes each in every task. Boilerplate beyond those makes more candidates, so raise it with the
+    corpus. A task holds ``bucket_entries`` of the index or two chunks of ``chunk_shingles`` at a
+    time, and larger chunks copy the texts of a large family less often.
+    """
+
+    frequent_shingles: int = 500_000
+    bucket_entries: int = 500_000
+    chunk_shingles: int = 250_000
+
+
 def jaccard_join(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
     *,
-    chunk_shingles: int = SHINGLES_PER_CHUNK,
+    sizing: Sizing = Sizing(),
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -58,12 +68,7 @@ def jaccard_join(
     A null, empty or blank text has none and is linked to nothing. Repeated rows are copies of
     each other. A row with a null id takes part, but never gives its id to a component.
     """
-    rows = docs.select(
-        F.col(id_col).cast("long").alias("id"),
-        _row_key(id_col, text_col).alias("key"),
-        F.col(text_col).alias("text"),
-    )
-    joined = _link_rows(rows, similarity, chunk_shingles)
+    joined = run_tidily(partial(_link_rows, docs, id_col, text_col, similarity, sizing))
     return joined.select(
         F.col("id").alias(id_col),
         F.col("size").alias("n_shingles"),
@@ -76,6 +81,7 @@ def drop_near_duplicates(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
     *,
+    sizing: Sizing = Sizing(),
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -83,18 +89,16 @@ def drop_near_duplicates(
 
     Texts without words belong to no group and all stay. Of rows equal in id and text one stays.
     """
-    key = _row_key(id_col, text_col).alias("key")
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), key, F.col(text_col).alias("text"))
-    linked = _link_rows(rows, similarity, SHINGLES_PER_CHUNK).where(F.col("n_links") > 0)
-    verdicts = (
-        linked.groupBy("key", (F.col("key") == F.col("first.key")).alias("stays"))
+    joined = run_tidily(partial(_link_rows, docs, id_col, text_col, similarity, sizing))
+    surplus = materialize(
+        joined.where(F.col("n_links") > 0)
+        .groupBy("key", (F.col("key") == F.col("first.key")).alias("one_stays"))
         .count()
-        .where(~F.col("stays") | (F.col("count") > 1))
+        .where(~F.col("one_stays") | (F.col("count") > 1))
     )
-    verdicts = materialize(verdicts)
-    keyed = docs.select(key, F.struct("*").alias("row"))
-    kept = keyed.join(verdicts.hint("shuffle_hash"), "key", "left_anti")
-    repeated = verdicts.where("stays")
+    keyed = docs.select(_row_key(id_col, text_col), F.struct("*").alias("row"))
+    kept = keyed.join(surplus.hint("shuffle_hash"), "key", "left_anti")
+    repeated = surplus.where("one_stays")
     if not repeated.isEmpty():
         kept = kept.unionByName(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
     return kept.select("row.*")
@@ -103,12 +107,16 @@ def drop_near_duplicates(
 def _row_key(id_col: str, text_col: str) -> Column:
     """Names a row even if its id is null or repeated."""
     parts = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in (id_col, text_col)]
-    return F.unhex(F.md5(F.concat_ws(":", *parts)))
+    return F.unhex(F.md5(F.concat_ws(":", *parts))).alias("key")
 
 
-def _link_rows(rows: DataFrame, similarity: Similarity, chunk_shingles: int) -> DataFrame:
+def _link_rows(
+    docs: DataFrame, id_col: str, text_col: str, similarity: Similarity, sizing: Sizing
+) -> DataFrame:
     """Each row's ``id``, ``key``, ``size`` and ``n_links``, and the ``first`` row of its group."""
-    frequent = _frequent_shingles(rows, similarity)
+    row_id, text = F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")
+    rows = docs.select(row_id, _row_key(id_col, text_col), text)
+    frequent = _frequent_shingles(rows, similarity, sizing.frequent_shingles)
     described = materialize(
         rows.mapInArrow(
             partial(_describe, frequent, similarity),
@@ -120,9 +128,9 @@ def _link_rows(rows: DataFrame, similarity: Similarity, chunk_shingles: int) ->
         .groupBy("digest", "family", "size")
         .agg(F.count("*").alias("copies"), _first_row(F.col("id"), F.col("key")).alias("first"))
     )
-    buckets = math.ceil(_prefix_tokens(sets, similarity) / ENTRIES_PER_BUCKET)
+    buckets = math.ceil(_prefix_tokens(sets, similarity) / sizing.bucket_entries)
     partners = _candidate_families(rows, frequent, similarity, max(buckets, _MIN_BUCKETS))
-    forest = materialize(_verify(_cells(rows, sets, partners, chunk_shingles), similarity))
+    forest = materialize(_verify(_cells(rows, sets, partners, sizing.chunk_shingles), similarity))
     frequent.unpersist()
     groups = _groups(sets, forest)
     return join_hot(described, groups, "digest", "left").fillna({"n_links": 0})
@@ -138,7 +146,7 @@ def _prefix_tokens(sets: DataFrame, similarity: Similarity) -> float:
     return sets.agg(F.sum(F.col("size") * share + 2)).first()[0] or 0
 
 
-def _frequent_shingles(rows: DataFrame, similarity: Similarity) -> Broadcast:
+def _frequent_shingles(rows: DataFrame, similarity: Similarity, count: int) -> Broadcast:
     """The most frequent shingles of all documents, with lower bounds on their frequency.
 
     A task reports only what repeats within a large portion of its input, so the many shingles
@@ -160,7 +168,7 @@ def _frequent_shingles(rows: DataFrame, similarity: Similarity) -> Broadcast:
         .agg(F.sum("texts").alias("texts"))
         .where(F.col("texts") >= _MIN_FREQUENCY)
         .orderBy(F.desc("texts"), "shingle")
-        .limit(MAX_FREQUENT_SHINGLES)
+        .limit(count)
         .toArrow()
     )
     columns = (top["shingle"].to_numpy().view(np.uint64), top["texts"].to_numpy())

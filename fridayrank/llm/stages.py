@@ -5,7 +5,6 @@ A stage takes ``(spark, docs, input_dir)``. All but ``encode_tokens`` return the
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFr
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, and all texts without words."""
-    return run_tidily(partial(drop_near_duplicates, docs))
+    return drop_near_duplicates(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from fridayrank.llm.arrays import Ragged
-from fridayrank.llm.jaccard import Similarity, drop_near_duplicates, index, jaccard_join
+from fridayrank.llm.jaccard import Similarity, Sizing, drop_near_duplicates, index, jaccard_join
 from fridayrank.llm.jaccard.answers import local_roots, overlaps
 from fridayrank.llm.jaccard.prefixes import ShingleOrder, families
 from fridayrank.llm.jobs import near_duplicate_groups
@@ -120,15 +121,21 @@ def test_local_roots_follow_chains():
 
 
 @pytest.mark.parametrize(
-    ("similarity", "chunk_shingles"), [(Similarity(), 250_000), (Similarity(60, 3), 1500)]
+    ("similarity", "sizing"), [(Similarity(), Sizing()), (Similarity(60, 3), Sizing(9, 10, 1500))]
 )
-def test_the_join_agrees_with_all_pairs(frame, many_partitions, similarity, chunk_shingles):
-    texts = tangled_corpus(chunk_shingles)
-    docs = frame(list(enumerate(texts)), DOCS)
-    result = jaccard_join(docs, similarity, chunk_shingles=chunk_shingles)
+def test_the_join_agrees_with_all_pairs_at_any_sizing(frame, many_partitions, similarity, sizing):
+    texts = tangled_corpus(sizing.chunk_shingles)
+    result = jaccard_join(frame(list(enumerate(texts)), DOCS), similarity, sizing=sizing)
     assert_rows(result, brute_force(texts, similarity))
 
 
+def test_a_third_of_all_rows_may_be_copies_of_one_text(spark):
+    text = "if(id % 3 = 0, 'one and the same text', concat('text number ', id)) AS text"
+    groups = jaccard_join(spark.range(60_000).selectExpr("id AS doc_id", text))
+    sizes = groups.groupBy("n_links").agg(F.count("*"), F.count_distinct("component_id"))
+    assert_rows(sizes, [(0, 40_000, 40_000), (19_999, 20_000, 1)])
+
+
 def test_the_join_survives_tasks_that_fail_midway(frame):
     def fail_once(batches):
         yield from batches

@@ -166,7 +166,7 @@ class WordTokenizer:
         def encode(texts: pa.Array) -> pa.Array:
             return self.encode_batch(texts)
 
-        return encode(text)
+        return encode(F.make_valid_utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The tokens' spellings, joined by blanks. Null and unknown ids are skipped."""

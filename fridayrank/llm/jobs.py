@@ -2,7 +2,8 @@
 
 Every job reads whole tables and whole texts, ignores the columns that it doesn't need whatever
 their names, and returns no rows for an empty table. A job that works row by row returns a
-repeated row as often as it came, and a row with a null id like any other.
+repeated row as often as it came, and a row with a null id like any other. Where characters matter,
+bytes that are no UTF-8 count as replacement characters.
 """
 
 import hashlib

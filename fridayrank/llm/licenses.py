@@ -126,7 +126,7 @@ class LicenseScanner:
             found = [self.scan(texts[row].as_py()) if hit else [] for row, hit in enumerate(cued)]
             return pa.array(found, FINDINGS)
 
-        return license_findings(text)
+        return license_findings(F.make_valid_utf8(text))
 
     def scan(self, text: str) -> list[dict]:
         """The findings of one text. Of notices that overlap, the one that explains most wins."""

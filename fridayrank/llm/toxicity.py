@@ -92,7 +92,7 @@ class ToxicityModel:
         def toxicity(texts: pa.Array) -> pa.Array:
             return map_texts(scores, texts)
 
-        return toxicity(text)
+        return toxicity(F.make_valid_utf8(text))
 
 
 def fit_toxicity(
@@ -116,7 +116,7 @@ def fit_toxicity(
         .orderBy(F.xxhash64("id"), "id")
         .limit(settings.max_examples)
     )
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(text_col).alias("text"))
     examples = texts.join(F.broadcast(sample), "id").select("text", "label")
     swapper = IdentitySwapper(settings.identity_terms)
     terms, evidence = _telling_terms(examples, settings)

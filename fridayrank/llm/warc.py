@@ -66,15 +66,15 @@ def write_warc(
     revisits of it. A row that repeats that id, or has none, is a response too. A page without a
     URL gets a URN, and characters that a header can't hold are percent-encoded.
     """
-    html = F.coalesce(F.col(html_col), F.lit(""))
+    payload = F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
     rows = pages.select(
         F.col(id_col).cast("long").alias("id"),
         F.col(url_col).alias("url"),
-        html.alias("html"),
-        F.unhex(F.sha2(html, 256)).alias("content"),
+        payload.alias("payload"),
+        F.unhex(F.sha2(payload, 256)).alias("content"),
     )
     originals = (
-        rows.where(F.col("id").isNotNull() & (F.octet_length("html") >= min_revisit_bytes))
+        rows.where(F.col("id").isNotNull() & (F.length("payload") >= min_revisit_bytes))
         .groupBy("content")
         .agg(F.min(F.struct("id", "url")).alias("original"), F.count("*").alias("pages"))
         .where(F.col("pages") > 1)
@@ -96,7 +96,7 @@ def write_warc(
 
 def _members(stamp: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for portion in text_portions(batch["html"]):
+        for portion in text_portions(batch["payload"]):
             pages = batch[portion].to_pylist()
             members = [gzip_member(_page_record(stamp, **page)) for page in pages]
             # A member ends in the top byte of its size. If that isn't zero, an empty one follows.
@@ -105,7 +105,12 @@ def _members(stamp: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _page_record(
-    stamp: str, id: int | None, url: str | None, html: str, content: bytes, original: dict | None
+    stamp: str,
+    id: int | None,
+    url: str | None,
+    payload: bytes,
+    content: bytes,
+    original: dict | None,
 ) -> bytes:
     def record_id(page_id: int | None) -> str:
         return f"<{uuid5(NAMESPACE_URL, f'{stamp} {page_id} {content.hex()}').urn}>"
@@ -113,7 +118,6 @@ def _page_record(
     def target(page_id: int | None, page_url: str | None) -> str:
         return quote(page_url or f"urn:page:{page_id}", safe=string.punctuation)
 
-    payload = html.encode()
     http_head = _HTTP_HEAD.format(len(payload)).encode()
     headers = {
         "WARC-Type": "response",

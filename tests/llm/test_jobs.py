@@ -40,6 +40,17 @@ def test_every_odd_row_gets_its_result(spark, odd_corpus, job):
     assert "score" not in result or result["score"].between(0, 1).all()
 
 
+def test_bytes_that_are_no_utf8_stop_no_job(spark, tmp_path):
+    # Corrupted on purpose.
+    text = "concat('All rights reserved. 7 ', CAST(X'FFC3' AS STRING), ' ', id % 2)"
+    columns = ["id AS doc_id", "id AS page_id", "id % 2 AS toxic", "id % 2 AS quality"]
+    rows = spark.range(0, 20, 1, 1).selectExpr(*columns, "'u' url", f"{text} text", f"{text} html")
+    for name in ("documents", "labels", "pages"):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (*ROW_BY_ROW, jobs.archive_pages):
+        assert len(job(spark, str(tmp_path)).collect()) == 20
+
+
 @pytest.mark.parametrize(("name", "stage"), STAGES)
 def test_a_stage_passes_odd_rows_on_with_their_own_columns(spark, odd_corpus, name, stage):
     docs = jobs.read_table(spark, odd_corpus, "documents")

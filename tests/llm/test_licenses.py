@@ -16,7 +16,7 @@ def scan():
     return LicenseScanner().scan
 
 
-def verdicts(findings):
+def named(findings):
     return [(finding["license"], finding["confirmed"]) for finding in findings]
 
 
@@ -24,7 +24,7 @@ def test_every_wording_is_told_from_its_relatives_in_any_surroundings(scan):
     random = Random(0)
     for name, wording in TEMPLATES * 6:
         before, after = (prose(random, random.choice([0, 3, 200])) for _ in range(2))
-        assert verdicts(scan(f"{before} {wording} {after}")) == [(name, True)], wording
+        assert named(scan(f"{before} {wording} {after}")) == [(name, True)], wording
 
 
 def test_case_comment_marks_and_list_numbers_do_not_matter(scan):
@@ -47,7 +47,7 @@ def test_case_comment_marks_and_list_numbers_do_not_matter(scan):
 )
 def test_wording_differences_decide_on_a_winner(scan, name, old, new, difference, confirmed):
     (finding,) = scan(FULL_WORDING[name].replace(old, new))
-    assert verdicts([finding]) == [(name, confirmed)]
+    assert named([finding]) == [(name, confirmed)]
     assert finding["differences"] == [difference]
 
 
@@ -55,7 +55,7 @@ def test_all_notices_of_a_long_text_are_found(scan):
     line = "All rights reserved. Released under the MIT licence. Licensed under CC BY-NC 4.0.\n"
     text = line * 40 + prose(Random(1), 100_000) + FULL_WORDING["ISC"]
     expected = [ALL_RIGHTS_RESERVED, "MIT", "CC-BY-NC-4.0"] * 40 + ["ISC"]
-    assert verdicts(scan(text)) == [(name, True) for name in expected]
+    assert named(scan(text)) == [(name, True) for name in expected]
 
 
 def test_talk_about_licenses_is_no_notice(scan):

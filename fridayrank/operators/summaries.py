@@ -57,22 +57,25 @@ def signal_histogram(
 
     ``bins`` gives each data type its number of bins. They span the group's range, which is
     widened by 0.5 each way if it is a single value. The last bin includes its upper edge.
+    ``df`` is read several times, so it should be a stored table.
     """
     group = [*by, "data_type"]
-    values = materialize(df.groupBy(*group, col).agg(F.count("*").alias("n_rows")))
+    values = df.groupBy(*group, col).agg(F.count("*").alias("n_rows"))
     padding = F.when(F.min(col) == F.max(col), 0.5).otherwise(0.0)
     n_bins = F.map_from_arrays(F.lit(list(bins)), F.lit(list(bins.values())))[F.col("data_type")]
-    ranges = values.groupBy(*group).agg(
+    ranges = df.groupBy(*group).agg(
         (F.min(col) - padding).alias("low"), (F.max(col) + padding).alias("high")
     )
     width = (F.col("high") - F.col("low")) / n_bins
     edges = F.transform(F.sequence(F.lit(0), n_bins - 1), lambda no: F.col("low") + no * width)
-    layouts = materialize(ranges.select(*group, edges.alias("edges"), "high"))
+    layouts = ranges.select(*group, edges.alias("edges"), "high")
+    # Without groups there is one layout per data type; with them, Spark must learn how many.
+    layouts = materialize(layouts) if by else layouts
 
     # Comparing with the published edges, rather than dividing, keeps counts and edges consistent.
     bin_no = F.size(F.filter("edges", lambda edge: edge <= F.col(col))) - 1
     counts = (
-        values.join(layouts, group)
+        values.join(layouts if by else F.broadcast(layouts), group)
         .groupBy(*group, bin_no.alias("bin_no"))
         .agg(F.sum("n_rows").alias("n_rows"))
     )

@@ -80,7 +80,8 @@ def signal_histogram(
         validation.withColumn("data_type", F.lit(VALIDATION)),
         live.withColumn("data_type", F.lit(LIVE)),
     )
-    return summaries.signal_histogram(rows, "raw_score", HISTOGRAM_BINS, ["model_name"])
+    stored = materialize(rows.select("model_name", "data_type", "raw_score"))
+    return summaries.signal_histogram(stored, "raw_score", HISTOGRAM_BINS, ["model_name"])
 
 
 @job

@@ -123,7 +123,7 @@ def price_prediction_histogram(
 ) -> DataFrame:
     """Show whether the price model's live predictions are spread like its validation ones."""
     rows = model_rows(Inputs(spark, input_dir), panel_dir, run_date)
-    return prediction_histograms(fit_and_predict(rows, boosting))
+    return prediction_histograms(materialize(fit_and_predict(rows, boosting)))
 
 
 @job

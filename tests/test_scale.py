@@ -1,6 +1,7 @@
 """The properties of the plans that let them scale, and survive a lost task."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
@@ -12,11 +13,13 @@ from fridayrank.operators.features import ticker_prices
 from fridayrank.operators.indicators import rsi
 from fridayrank.operators.joins import join_hot, join_salted
 from fridayrank.operators.ranking import with_position
+from fridayrank.plans import common
 from fridayrank.plans.sql import statement
 from fridayrank.sources.inputs import Inputs
 from fridayrank.sources.schemas import SCHEMAS
 from fridayrank.sources.sinks import SNAPSHOT_SCHEMA
-from tests.compare import assert_matches_sql, assert_rows, values
+from fridayrank.storage.files import TemporaryFolder
+from tests.compare import assert_matches_sql, assert_rows, shuffled_rows, values
 from tests.made_up import DAYS
 
 
@@ -55,6 +58,18 @@ def test_only_a_ticker_with_many_symbols_costs_an_extra_shuffle(frame, n_symbols
     assert_rows(result, [("A", day, 1.0, None) for day in DAYS[:2]])
 
 
+def test_prices_cross_one_join_on_their_way_to_a_ticker(spark, awkward_dir, many_partitions):
+    rows = shuffled_rows(common.snapshot(Inputs(spark, awkward_dir)))
+    assert sum(count > 1000 for count in rows) == 2
+
+
+def test_the_price_job_stores_seven_intermediate_tables(spark, awkward_dir, monkeypatch):
+    folders = Mock(wraps=TemporaryFolder)
+    monkeypatch.setattr("fridayrank.storage.scratch.TemporaryFolder", folders)
+    JOBS["price_signal_submission"](spark, awkward_dir)
+    assert folders.call_count == 7
+
+
 def test_top_rows_are_picked_before_the_shuffle(spark, awkward_dir):
     plan = final_plan(extreme_picks(Inputs(spark, awkward_dir)["candidate_scores"], 10))
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == 2

@@ -3,7 +3,8 @@
 It follows Wang, Qin, Lin, Zhang and Chang, "Leveraging set relations in exact set similarity
 join" (2017). ``prefixes`` orders the shingles and groups highly similar sets into families,
 ``index`` finds the families that may be linked by skipping through blocks of inverted lists,
-``answers`` derives each set's overlaps from those of a relative, and ``join`` is the Spark job.
+and ``answers`` derives each set's overlaps from those of a relative. ``candidates`` and ``join``
+are the Spark jobs around them.
 """
 
 from fridayrank.llm.jaccard.join import Sizing, drop_near_duplicates, jaccard_join

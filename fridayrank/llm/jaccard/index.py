@@ -12,24 +12,16 @@ import pyarrow as pa
 import zstandard
 
 from fridayrank.llm.arrays import Ragged, portions, ranges, run_starts
-from fridayrank.llm.jaccard.prefixes import Similarity, families, least_frequency
+from fridayrank.llm.jaccard.prefixes import Similarity, families
 
-# A list is known by its bucket and 32 more bits of its token. Lists that this merges only add
-# candidates.
+# A list is known by its bucket and the low 32 bits of its token. Where that merges the lists of
+# unrelated sets, it only adds a meeting.
 ENTRY = np.dtype([("token", "<u4"), ("family", "<i8"), ("size", "<u4"), ("position", "<u4")])
-# The probes of a token that more documents than this hold are spread over several buckets.
-PROBES_PER_LIST = 50_000
 _MAX_MEETINGS_AT_ONCE = 1 << 19
 
 
-def prefix_entries(
-    sets: Ragged, similarity: Similarity, buckets: int, probes_per_list: int = PROBES_PER_LIST
-) -> tuple[np.ndarray, np.ndarray]:
-    """The list entries of some sets, and the bucket of each.
-
-    In the list of a very frequent token each family probes one bucket, chosen by its key, and
-    the entries that can be found by a probe are copied to all of them.
-    """
+def prefix_entries(sets: Ragged, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """The list entries of some sets, and the whole token of each."""
     lengths = similarity.probe_length(sets.sizes)
     tokens = sets.values[ranges(sets.offsets[:-1], lengths)]
     entries = np.empty(len(tokens), ENTRY)
@@ -37,17 +29,17 @@ def prefix_entries(
     entries["family"] = np.repeat(families(sets, similarity), lengths)
     entries["size"] = np.repeat(sets.sizes, lengths)
     entries["position"] = ranges(0, lengths)
+    return entries, tokens
 
-    salts = np.minimum(1 + least_frequency(tokens) // probes_per_list, buckets)
-    indexed = _is_indexed(entries, similarity)
-    home = (tokens >> np.uint64(32)).view(np.int64)
-    first = home + np.where(indexed, 0, entries["family"] % salts)
-    copies = np.where(indexed, salts, 1)
-    return np.repeat(entries, copies), (ranges(first, copies) % buckets).astype(np.int32)
+
+def is_indexed(entries: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """Mark the entries that probes can find. The others only probe."""
+    return entries["position"] < similarity.index_length(entries["size"].astype(np.int64))
 
 
-def pack_buckets(entries: np.ndarray, bucket_of: np.ndarray) -> pa.RecordBatch:
+def pack_buckets(entries: np.ndarray, tokens: np.ndarray, buckets: int) -> pa.RecordBatch:
     """One row per bucket with its entries, stored field by field and compressed."""
+    bucket_of = ((tokens >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket_of, kind="stable")
     starts = np.flatnonzero(run_starts(bucket_of[order]))
     compressor = zstandard.ZstdCompressor(level=1)
@@ -95,7 +87,7 @@ def family_meetings(entries: np.ndarray, similarity: Similarity) -> Iterator[pa.
     probes = probes[earliest_entries(probes)]
     new_family = run_starts(probes["token"], probes["family"]) & ~run_starts(probes["token"])
     probes = probes[np.isin(probes["token"], probes["token"][new_family])]
-    index = probes[_is_indexed(probes, similarity)]
+    index = probes[is_indexed(probes, similarity)]
     index = index[np.lexsort([index["position"], index["size"], index["token"]])]
     for probe, found in _skip_through_blocks(probes, index, similarity):
         own, other = probes["family"][probe], index["family"][found]
@@ -134,9 +126,5 @@ def _skip_through_blocks(
             yield np.repeat(probe[part], taken[part]), found
 
 
-def _is_indexed(entries: np.ndarray, similarity: Similarity) -> np.ndarray:
-    return entries["position"] < similarity.index_length(entries["size"].astype(np.int64))
-
-
 def _pair_key(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
     return major.astype(np.uint64) << np.uint64(32) | minor.astype(np.uint64)

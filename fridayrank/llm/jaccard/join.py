@@ -22,8 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fridayrank.llm.arrays import Ragged, sorted_groups, text_portions
-from fridayrank.llm.jaccard import index
 from fridayrank.llm.jaccard.answers import local_roots, overlaps
+from fridayrank.llm.jaccard.candidates import (
+    InvertedIndex,
+    candidate_families,
+    dealt_by,
+    frequent_shingles,
+)
 from fridayrank.llm.jaccard.prefixes import ShingleOrder, Similarity, families
 from fridayrank.llm.words import text_shingles
 from fridayrank.operators.components import connected_components
@@ -31,8 +36,8 @@ from fridayrank.operators.joins import join_hot
 from fridayrank.storage.scratch import materialize, run_tidily
 
 _MIN_BUCKETS = 256
-_MIN_FREQUENCY = 4
-_GATHER_BYTES = 16 << 20
+# A list that could fill more than this share of a bucket is hot.
+_HOT_SHARE = 1 / 8
 # Every set weighs this much more than its size, which bounds the number of sets in a chunk.
 _SET_WEIGHT = 250
 
@@ -116,7 +121,7 @@ def _link_rows(
     """Each row's ``id``, ``key``, ``size`` and ``n_links``, and the ``first`` row of its group."""
     row_id, text = F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")
     rows = docs.select(row_id, _row_key(id_col, text_col), text)
-    frequent = _frequent_shingles(rows, similarity, sizing.frequent_shingles)
+    frequent = frequent_shingles(rows.select("text"), similarity, sizing.frequent_shingles)
     described = materialize(
         rows.mapInArrow(
             partial(_describe, frequent, similarity),
@@ -129,7 +134,9 @@ def _link_rows(
         .agg(F.count("*").alias("copies"), _first_row(F.col("id"), F.col("key")).alias("first"))
     )
     buckets = math.ceil(_prefix_tokens(sets, similarity) / sizing.bucket_entries)
-    partners = _candidate_families(rows, frequent, similarity, max(buckets, _MIN_BUCKETS))
+    hot_from = math.ceil(_HOT_SHARE * sizing.bucket_entries)
+    lists = InvertedIndex(similarity, frequent, max(buckets, _MIN_BUCKETS), hot_from)
+    partners = candidate_families(rows.select("text"), lists)
     forest = materialize(_verify(_cells(rows, sets, partners, sizing.chunk_shingles), similarity))
     frequent.unpersist()
     groups = _groups(sets, forest)
@@ -146,43 +153,6 @@ def _prefix_tokens(sets: DataFrame, similarity: Similarity) -> float:
     return sets.agg(F.sum(F.col("size") * share + 2)).first()[0] or 0
 
 
-def _frequent_shingles(rows: DataFrame, similarity: Similarity, count: int) -> Broadcast:
-    """The most frequent shingles of all documents, with lower bounds on their frequency.
-
-    A task reports only what repeats within a large portion of its input, so the many shingles
-    that occur once are never shuffled.
-    """
-
-    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in _gathered_texts(batches):
-            sets = [text_shingles(part, similarity.shingle_words).distinct() for part in texts]
-            ordered = np.concatenate([part.values for part in sets])
-            ordered.sort()
-            shingles, more = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
-            yield pa.record_batch({"shingle": shingles.view(np.int64), "texts": more + 1})
-
-    top = (
-        rows.select("text")
-        .mapInArrow(repeats, "shingle long, texts long")
-        .groupBy("shingle")
-        .agg(F.sum("texts").alias("texts"))
-        .where(F.col("texts") >= _MIN_FREQUENCY)
-        .orderBy(F.desc("texts"), "shingle")
-        .limit(count)
-        .toArrow()
-    )
-    columns = (top["shingle"].to_numpy().view(np.uint64), top["texts"].to_numpy())
-    return rows.sparkSession.sparkContext.broadcast(columns)
-
-
-def _gathered_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
-    """Large portions of the texts, each as a list of small ones."""
-    for batch in batches:
-        for portion in text_portions(batch["text"], _GATHER_BYTES):
-            texts = batch["text"][portion]
-            yield [texts[part] for part in text_portions(texts)]
-
-
 def _describe(
     frequent: Broadcast, similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -202,45 +172,6 @@ def _describe(
             )
 
 
-def _candidate_families(
-    rows: DataFrame, frequent: Broadcast, similarity: Similarity, buckets: int
-) -> DataFrame:
-    """The pairs ``a, b`` of different families between which there may be a link."""
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = ShingleOrder(*frequent.value)
-        for texts in _gathered_texts(batches):
-            parts = [
-                index.prefix_entries(order.sets(part, similarity), similarity, buckets)
-                for part in texts
-            ]
-            entries, bucket_of = map(np.concatenate, zip(*parts, strict=True))
-            keep = ~index.shares_token(entries)
-            shared = np.flatnonzero(~keep)
-            keep[shared[index.earliest_entries(entries[shared], bucket_of[shared])]] = True
-            yield index.pack_buckets(entries[keep], bucket_of[keep])
-
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket in sorted_groups(batches, ["bucket"]):
-            yield from index.family_meetings(index.unpack(bucket["entries"]), similarity)
-
-    lists = rows.select("text").mapInArrow(post, "bucket int, entries binary")
-    return (
-        _dealt_by(lists, "bucket")
-        .mapInArrow(probe, "a long, b long, meetings long, needed long")
-        .groupBy("a", "b")
-        .agg((F.sum("meetings") >= F.min("needed")).alias("enough"))
-        .where("enough")
-        .select("a", "b")
-    )
-
-
-def _dealt_by(df: DataFrame, *keys: str) -> DataFrame:
-    """Equal keys side by side. Bytes understate the work ahead, so the tasks are not merged."""
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(tasks, *keys).sortWithinPartitions(*keys)
-
-
 def _visits(sets: DataFrame, partners: DataFrame) -> DataFrame:
     """Which ``family`` is a guest of which ``host``, with the ``weight`` that it brings.
 
@@ -309,7 +240,7 @@ def _verify(cells: DataFrame, similarity: Similarity) -> DataFrame:
             if len(forest):
                 yield forest
 
-    return _dealt_by(cells, *cell_keys).mapInArrow(verify, "a binary, b binary, links long")
+    return dealt_by(cells, *cell_keys).mapInArrow(verify, "a binary, b binary, links long")
 
 
 def _cell_forest(cell: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:

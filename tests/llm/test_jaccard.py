@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fridayrank.llm.arrays import Ragged
 from fridayrank.llm.jaccard import Similarity, Sizing, drop_near_duplicates, index, jaccard_join
 from fridayrank.llm.jaccard.answers import local_roots, overlaps
+from fridayrank.llm.jaccard.candidates import InvertedIndex, candidate_families, frequent_shingles
 from fridayrank.llm.jaccard.prefixes import ShingleOrder, families
 from fridayrank.llm.jobs import near_duplicate_groups
 from fridayrank.llm.statements import NEAR_DUPLICATE_GROUPS_SQL
@@ -67,9 +68,9 @@ def ordered_sets(texts, similarity):
     return ShingleOrder(shingles[counts > 3], counts[counts > 3]).sets(array, similarity)
 
 
-def candidates(sets, similarity, **options):
+def candidates(sets, similarity):
     met, needed = Counter(), {}
-    for packed in index.pack_buckets(*index.prefix_entries(sets, similarity, 7, **options))[1]:
+    for packed in index.pack_buckets(*index.prefix_entries(sets, similarity), 7)["entries"]:
         for batch in index.family_meetings(index.unpack([packed]), similarity):
             for a, b, meetings, least in zip(*batch.to_pydict().values(), strict=True):
                 met[a, b] += meetings
@@ -78,14 +79,26 @@ def candidates(sets, similarity, **options):
 
 
 @settings(deadline=None, max_examples=25)
-@given(st.integers(0, 9999), st.integers(1, 100), st.integers(1, 5), st.sampled_from([3, 9999]))
-def test_the_index_misses_no_link_however_hot_lists_are_split(seed, percent, width, per_list):
+@given(st.integers(0, 9999), st.integers(1, 100), st.integers(1, 5))
+def test_the_index_misses_no_link(seed, percent, width):
     texts, similarity = tangled_corpus(seed), Similarity(percent, width)
     sets = ordered_sets(texts, similarity)
     family = families(sets, similarity).tolist()
     linked = {tuple(sorted((family[i], family[j]))) for i, j in linked_pairs(texts, similarity)}
-    found = candidates(sets, similarity, probes_per_list=per_list)
-    assert {(a, b) for a, b in linked if a != b} <= found
+    assert {(a, b) for a, b in linked if a != b} <= candidates(sets, similarity)
+
+
+@pytest.mark.parametrize("hot_from", [1, 4, 16])
+def test_no_link_is_lost_however_hot_lists_are_split(frame, hot_from):
+    corpus, similarity = tangled_corpus(hot_from), Similarity()
+    texts = frame([(text,) for text in corpus], "text string")
+    frequent = frequent_shingles(texts, similarity, 1000)
+    sets = ShingleOrder(*frequent.value).sets(pa.array(corpus), similarity)
+    family = families(sets, similarity).tolist()
+    linked = {tuple(sorted((family[i], family[j]))) for i, j in linked_pairs(corpus, similarity)}
+    lists = InvertedIndex(similarity, frequent, 5, hot_from)
+    found = set(candidate_families(texts, lists).collect())
+    assert set() < {(a, b) for a, b in linked if a != b} <= candidates(sets, similarity) <= found
 
 
 @pytest.mark.parametrize("own_words", [25, 100, 400])
@@ -121,7 +134,7 @@ def test_local_roots_follow_chains():
 
 
 @pytest.mark.parametrize(
-    ("similarity", "sizing"), [(Similarity(), Sizing()), (Similarity(60, 3), Sizing(9, 10, 1500))]
+    ("similarity", "sizing"), [(Similarity(), Sizing()), (Similarity(60, 3), Sizing(90, 40, 1500))]
 )
 def test_the_join_agrees_with_all_pairs_at_any_sizing(frame, many_partitions, similarity, sizing):
     texts = tangled_corpus(sizing.chunk_shingles)
@@ -131,9 +144,9 @@ def test_the_join_agrees_with_all_pairs_at_any_sizing(frame, many_partitions, si
 
 def test_a_third_of_all_rows_may_be_copies_of_one_text(spark):
     text = "if(id % 3 = 0, 'one and the same text', concat('text number ', id)) AS text"
-    groups = jaccard_join(spark.range(60_000).selectExpr("id AS doc_id", text))
+    groups = jaccard_join(spark.range(210_000).selectExpr("id AS doc_id", text))
     sizes = groups.groupBy("n_links").agg(F.count("*"), F.count_distinct("component_id"))
-    assert_rows(sizes, [(0, 40_000, 40_000), (19_999, 20_000, 1)])
+    assert_rows(sizes, [(0, 140_000, 140_000), (69_999, 70_000, 1)])
 
 
 def test_the_join_survives_tasks_that_fail_midway(frame):

@@ -1,9 +1,9 @@
 """Views of the stream of price downloads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fridayrank.functions.dates import to_yyyymmdd, utc_date, utc_hour
+from fridayrank.functions.dates import utc_date, utc_hour
 from fridayrank.functions.numbers import is_finite
 from fridayrank.operators.indicators import BY_SYMBOL, rsi
 from fridayrank.operators.logs import PRICE_KEY, current_prices, is_late, priced_rows
@@ -29,7 +29,7 @@ class CurrentPrices:
             spark,
             f"{folder}/prices",
             schema=f"{SCHEMAS['prices_raw']}, first_fetched_at timestamp",
-            period=100 * F.year("trade_date") + F.month("trade_date"),
+            period=_month(F.col("trade_date")),
             reduce=lambda rows: rows.groupBy(*PRICE_KEY).agg(
                 F.max_by("adj_close", "fetched_at").alias("adj_close"),
                 F.max("fetched_at").alias("fetched_at"),
@@ -88,7 +88,7 @@ class LatestRsi:
 class FeedMonitor:
     """Per UTC hour of download, the distinct rows and how many were missing or late.
 
-    A repeat may come in any later batch. So the distinct arrivals are kept by day, and a batch
+    A repeat may come in any later batch. So the distinct arrivals are kept by month, and a batch
     counts afresh the hours that it touches instead of adding to them.
     """
 
@@ -97,7 +97,7 @@ class FeedMonitor:
             spark,
             f"{folder}/arrivals",
             schema="yahoo string, trade_date date, fetched_at timestamp, is_missing boolean",
-            period=to_yyyymmdd(utc_date(F.col("fetched_at"))),
+            period=_month(utc_date(F.col("fetched_at"))),
         )
         self.hours = Table(
             spark,
@@ -111,11 +111,12 @@ class FeedMonitor:
 
     def update(self, batch: DataFrame) -> None:
         is_missing = (~is_finite(F.col("adj_close"))).alias("is_missing")
-        days = self.arrivals.merge(batch.select(*PRICE_KEY, "fetched_at", is_missing))
+        months = self.arrivals.merge(batch.select(*PRICE_KEY, "fetched_at", is_missing))
         hour = utc_hour(F.col("fetched_at")).alias("hour_start")
         # One row per clock hour, however many downloads there are.
         hours = F.broadcast(batch.select(hour).distinct())
-        touched = self.arrivals.read(days).select("*", hour).join(hours, "hour_start", "left_semi")
+        nearby = self.arrivals.read(months).select("*", hour)
+        touched = nearby.join(hours, "hour_start", "left_semi")
         self.hours.merge(
             touched.groupBy("hour_start").agg(
                 F.count("*").alias("n_rows"),
@@ -128,3 +129,7 @@ class FeedMonitor:
 
     def read(self) -> DataFrame:
         return self.hours.read()
+
+
+def _month(day: Column) -> Column:
+    return 100 * F.year(day) + F.month(day)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fridayrank.functions.dates import live_friday
 from fridayrank.operators.indicators import WHOLE_HISTORY, lag_features, rsi, sma
+from fridayrank.operators.joins import settled
 from fridayrank.operators.panel import (
     cross_section,
     drop_incomplete,
@@ -35,7 +36,7 @@ def price_snapshot(
     lead to the same one.
     """
     symbols = map_universe_to_vendor(universe, ticker_map).select("yahoo").distinct()
-    tickers = map_vendor_to_canonical(symbols, ticker_map)
+    tickers = settled(map_vendor_to_canonical(symbols, ticker_map))
     named = filter_history(current, start).join(tickers, "yahoo")
     return normalize_panel(named, "trade_date", "bloomberg_ticker", "adj_close")
 

@@ -7,9 +7,24 @@ from pyspark.sql import functions as F
 
 from fridayrank.storage.scratch import materialize
 
+# A lookup of up to this many rows is held in the plan instead of being written out.
+MAX_HELD_ROWS = 20_000
+
 _SALTS_PER_TASK = 8
 
 
+def settled(lookup: DataFrame) -> DataFrame:
+    """Compute a cheap lookup of narrow rows now, so that a join knows its size from the start.
+
+    A join with the result behaves as ``join_hot`` does. A small lookup is spared the files, and a
+    large one is computed twice.
+    """
+    head = lookup.limit(MAX_HELD_ROWS + 1).toArrow()
+    if head.num_rows > MAX_HELD_ROWS:
+        return materialize(lookup)
+    return lookup.sparkSession.createDataFrame(head, lookup.schema)
+
+
 def join_hot(
     rows: DataFrame, lookup: DataFrame, on: str | list[str] | list[Column], how: str = "inner"
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fridayrank.functions.numbers import is_finite, round_score, safe_ratio
-from fridayrank.operators.joins import join_hot
+from fridayrank.operators.joins import join_hot, settled
 from fridayrank.storage.scratch import materialize
 
 Order = Sequence[str | Column]
@@ -34,7 +34,7 @@ def with_position(df: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFr
         "group_size",
     )
     same_slice = [F.col(key).eqNullSafe(F.col(f"_key_{key}")) for key in keys]
-    return join_hot(rows, offsets, same_slice, "left").select(
+    return rows.join(settled(offsets), same_slice, "left").select(
         *df.columns, (F.col("_row") + F.col("_shift")).alias("position"), "group_size"
     )
 

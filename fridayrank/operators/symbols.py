@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fridayrank.operators.components import connected_components, relabel
-from fridayrank.operators.joins import join_hot
+from fridayrank.operators.joins import join_hot, settled
 from fridayrank.operators.ranking import with_position
 from fridayrank.settings import SYMBOLS_PER_REQUEST
 from fridayrank.storage.scratch import materialize
@@ -40,11 +40,11 @@ def map_vendor_to_canonical(prices: DataFrame, ticker_map: DataFrame) -> DataFra
 
 
 def short_ticker_lookup(ticker_map: DataFrame) -> DataFrame:
-    """Each short ``ticker`` with its ``bloomberg_ticker``, stored for the joins that follow.
+    """Each short ``ticker`` with its ``bloomberg_ticker``, computed for the joins that follow.
 
     Spark then knows its size, so it either broadcasts it or can split a hot ticker.
     """
-    return materialize(lookup(ticker_map, "from_short"))
+    return settled(lookup(ticker_map, "from_short"))
 
 
 def map_trend_ticker(trends: DataFrame, names: DataFrame, *, strict: bool = True) -> DataFrame:

@@ -63,11 +63,11 @@ def test_prices_cross_one_join_on_their_way_to_a_ticker(spark, awkward_dir, many
     assert sum(count > 1000 for count in rows) == 2
 
 
-def test_the_price_job_stores_seven_intermediate_tables(spark, awkward_dir, monkeypatch):
+def test_the_price_job_stores_six_intermediate_tables(spark, awkward_dir, monkeypatch):
     folders = Mock(wraps=TemporaryFolder)
     monkeypatch.setattr("fridayrank.storage.scratch.TemporaryFolder", folders)
     JOBS["price_signal_submission"](spark, awkward_dir)
-    assert folders.call_count == 7
+    assert folders.call_count == 6
 
 
 def test_top_rows_are_picked_before_the_shuffle(spark, awkward_dir):
@@ -78,7 +78,10 @@ def test_top_rows_are_picked_before_the_shuffle(spark, awkward_dir):
 @pytest.mark.parametrize(
     "name", ["trailing_feature_panel", "trend_signal_backtest", "signal_turnover", "era_scores"]
 )
-def test_nothing_depends_on_a_table_being_small(spark, awkward_dir, many_partitions, name):
+def test_nothing_depends_on_a_table_being_small(
+    spark, awkward_dir, many_partitions, monkeypatch, name
+):
+    monkeypatch.setattr("fridayrank.operators.joins.MAX_HELD_ROWS", 0)
     result = JOBS[name](spark, awkward_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", final_plan(result))
     assert_matches_sql(result, statement(name), awkward_dir)

@@ -54,7 +54,7 @@ def test_backtracking_equals_replaying_any_merges(seed, texts):
     assert list(map(encoder.encode, texts)) == [replay(3, merges, text) for text in texts]
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=3)).map("".join)))
 def test_any_text_encodes_and_decodes_as_the_library_does(ours, theirs, texts):
     expected = [each.ids for each in theirs.encode_batch(texts, add_special_tokens=False)]

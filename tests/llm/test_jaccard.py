@@ -78,7 +78,7 @@ def candidates(sets, similarity):
     return {pair for pair in met if met[pair] >= needed[pair]}
 
 
-@settings(deadline=None, max_examples=25)
+@settings(max_examples=25)
 @given(st.integers(0, 9999), st.integers(1, 100), st.integers(1, 5))
 def test_the_index_misses_no_link(seed, percent, width):
     texts, similarity = tangled_corpus(seed), Similarity(percent, width)

@@ -41,7 +41,7 @@ def test_most_pairs_of_clustered_points_are_pruned():
     assert search.pairs_scored < 0.2 * 600 * 4000
 
 
-@settings(deadline=None, max_examples=60)
+@settings(max_examples=60)
 @given(st.integers(0, 999), st.integers(1, 400), st.integers(1, 4), st.integers(1, 50))
 def test_the_trees_agree_with_brute_force_through_many_ties(seed, count, width, spread):
     points = np.random.default_rng(seed).integers(-spread, spread + 1, (count, width))

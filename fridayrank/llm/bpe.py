@@ -15,6 +15,7 @@ import struct
 import unicodedata
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import groupby
 from pathlib import Path
 
 import ahocorasick
@@ -221,17 +222,18 @@ class WordTokenizer:
         characters of version 3.2, so only lines with later ones go through the library's slower
         normaliser and splitter.
         """
-        recent = "".join(c for c in set(lines) if unicodedata.ucd_3_2_0.category(c) == "Cn")
-        parts = re.split(f"(?m)^(.*[{recent}].*)$", lines) if recent else [lines]
+        recent = {c for c in set(lines) if unicodedata.ucd_3_2_0.category(c) == "Cn"}
+        pieces = re.split("(\n)", lines) if recent else [lines]
         words = []
-        for index, part in enumerate(parts):
-            if index % 2:
-                spans = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part))
-                words += [word for word, _ in spans]
-            else:
+        for agreed, group in groupby(pieces, key=recent.isdisjoint):
+            part = "".join(group)
+            if agreed:
                 # Each character is lower-cased on its own, so a sigma never takes its final form.
                 plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
                 words += self._word_or_break.findall(plain)
+            else:
+                spans = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part))
+                words += [word for word, _ in spans]
         return words
 
     def _encode_word(self, word: str) -> bytes:

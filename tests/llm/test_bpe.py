@@ -64,6 +64,12 @@ def test_any_text_encodes_and_decodes_as_the_library_does(ours, theirs, texts):
     assert ours.decode_batch(ids[1:]).to_pylist() == decoded[1:]
 
 
+def test_every_character_of_the_first_two_planes_in_one_batch(ours, theirs):
+    text = " ".join(f"a{chr(code)}!" for code in (*range(0xD800), *range(0xE000, 0x20000)))
+    (ids,) = ours.encode_batch(pa.array([text])).to_pylist()
+    assert ids == theirs.encode(text, add_special_tokens=False).ids
+
+
 def test_the_columns_handle_nulls_and_unknown_ids(frame, ours):
     docs = frame([(0, None), (1, "Hello")], DOCS).withColumn("ids", ours.encode("text"))
     assert_rows(docs.select("doc_id", ours.decode("ids")), [(0, ""), (1, "hello</w>")])

@@ -6,6 +6,8 @@ that names another one, and training penalises the difference between their scor
 
 The model is a sparse logistic regression on the logarithmic counts of words and word stems. They
 aren't divided by the length, so a few insults count as much in a long text as in a short one.
+Each weight is drawn towards the term's naive Bayes weight. Otherwise an insult that the examples
+show only beside other insults would get none, and go unnoticed where it stands alone.
 """
 
 from collections.abc import Iterator, Sequence
@@ -28,6 +30,7 @@ from fridayrank.llm.arrays import (
     text_portions,
 )
 from fridayrank.llm.words import Words, word_table
+from fridayrank.storage.scratch import materialize
 
 # Single words that name groups of people. Those of one line can stand in for each other.
 IDENTITY_TERMS = (
@@ -47,6 +50,8 @@ STEM_BYTES = (4, 5, 6, 7)
 
 _TERMS_PER_WORD = 1 + len(STEM_BYTES)
 _COUNTED_BYTES = 8 << 20
+# Among n terms, one whose evidence is this multiple of log(n) is as likely to be chance as not.
+_CHANCE_EVIDENCE = 0.7
 _SPLIT_AT_PUNCTUATION = word_table(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 # Latin-1 signs, general punctuation and symbols, CJK punctuation, and emoji.
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{1F000}-\x{1FAFF}]"
@@ -59,14 +64,15 @@ class ToxicitySettings:
     ``max_examples`` bounds the labelled rows that are used, chosen by a hash of their ids, and
     ``max_terms`` the size of the model. A term is considered if it is ``min_lift`` times as
     frequent in toxic texts as in clean ones. ``sparsity`` weighs the L1 penalty, which is smaller
-    for a term with more evidence, and ``pairing`` the squared logit difference between a text and
-    its twin.
+    for a term with more evidence, ``anchoring`` the squared distance from the naive Bayes weights,
+    and ``pairing`` the squared logit difference between a text and its twin.
     """
 
     max_examples: int = 100_000
     max_terms: int = 8192
     min_lift: float = 4.0
-    sparsity: float = 1.0
+    sparsity: float = 0.5
+    anchoring: float = 0.03
     pairing: float = 1.0
     steps: int = 400
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -119,11 +125,14 @@ def fit_toxicity(
     texts = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(text_col).alias("text"))
     examples = texts.join(F.broadcast(sample), "id").select("text", "label")
     swapper = IdentitySwapper(settings.identity_terms)
-    terms, evidence = _telling_terms(examples, settings)
+    terms, doubts, naive_weights = _telling_terms(examples, settings)
     vocabulary = KeySet(np.concatenate([terms, swapper.terms.ravel()]))
     penalties = np.full(len(vocabulary.keys), float(settings.sparsity))
-    penalties[vocabulary.keys.searchsorted(terms)] /= np.maximum(evidence, 1)
-    weights, bias = _descend(_design(examples, vocabulary, swapper), penalties, settings)
+    penalties[vocabulary.keys.searchsorted(terms)] *= doubts
+    anchors = np.zeros(len(vocabulary.keys))
+    anchors[vocabulary.keys.searchsorted(terms)] = naive_weights
+    anchors[vocabulary.keys.searchsorted(swapper.terms.ravel())] = 0
+    weights, bias = _descend(_design(examples, vocabulary, swapper), penalties, anchors, settings)
     used = weights != 0
     return ToxicityModel(KeySet(vocabulary.keys[used]), weights[used], bias)
 
@@ -172,11 +181,15 @@ def _features(terms: Ragged, vocabulary: KeySet) -> Ragged:
 
 
 def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> tuple[np.ndarray, ...]:
-    """The terms whose excess in toxic texts is least likely chance, and their G-test evidence."""
+    """The terms whose excess in toxic texts is least likely chance, by the G-test.
+
+    With each come the doubt about it, from 0 to 1, and its naive Bayes weight, which shrinks to 0
+    for a term that chance explains.
+    """
     totals = dict(examples.groupBy("label").count().collect())
     n_clean, n_toxic = totals.get(0, 0), totals.get(1, 0)
     if not n_clean or not n_toxic:
-        return np.empty(0, np.uint64), np.empty(0)
+        return np.empty(0, np.uint64), np.empty(0), np.empty(0)
 
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
 
@@ -184,17 +197,23 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> tuple[np.
         expected = F.col("texts") * (class_size / (n_clean + n_toxic))
         return F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
 
-    best = (
+    counted = materialize(
         examples.mapInArrow(_count_terms, "term long, toxic long, texts long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-        .where((toxic > 1) & (toxic / n_toxic >= settings.min_lift * (clean + 0.5) / n_clean))
-        .select("term", (surprise(toxic, n_toxic) + surprise(clean, n_clean)).alias("evidence"))
+    )
+    best = (
+        counted.withColumn("lift", (toxic / n_toxic) / ((clean + 0.5) / n_clean))
+        .where((toxic > 1) & (F.col("lift") >= settings.min_lift))
+        .withColumn("evidence", surprise(toxic, n_toxic) + surprise(clean, n_clean))
         .orderBy(F.desc("evidence"), "term")
         .limit(settings.max_terms)
         .toArrow()
     )
-    return best["term"].to_numpy().view(np.uint64), best["evidence"].to_numpy()
+    terms, lift, evidence = (best[name].to_numpy() for name in ("term", "lift", "evidence"))
+    belief = sigmoid(evidence - _CHANCE_EVIDENCE * np.log1p(counted.count()))
+    doubts = 1 - belief + belief / np.maximum(evidence, 1)
+    return terms.view(np.uint64), doubts, belief * np.log(lift)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,9 +253,9 @@ def _design(examples: DataFrame, vocabulary: KeySet, swapper: IdentitySwapper) -
 
 
 def _descend(
-    design: pa.Table, penalties: np.ndarray, settings: ToxicitySettings
+    design: pa.Table, penalties: np.ndarray, anchors: np.ndarray, settings: ToxicitySettings
 ) -> tuple[np.ndarray, float]:
-    """Minimise log loss, pairing penalty and L1 penalty by projected Adam.
+    """Minimise log loss and the pairing, L1 and anchoring penalties by projected Adam.
 
     Weights can't be negative, so harmless words added to a text never hide its insults.
     """
@@ -253,6 +272,7 @@ def _descend(
             np.bincount(terms.values, (errors + gaps)[rows], width)
             - np.bincount(twins.values, gaps[twin_rows], width)
             + penalties
+            + settings.anchoring * (weights - anchors)
         )
         # Half an empty text of each label keeps the bias finite.
         return np.append(by_term, errors.sum() + sigmoid(bias) - 0.5)

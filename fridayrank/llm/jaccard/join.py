@@ -2,10 +2,11 @@
 
 1. Documents with equal shingle sets become one *set* with a number of copies.
 2. The inverted index names the pairs of *families* that may hold a link.
-3. Each family hosts its own sets and those of its smaller partners. Hosts and guests are cut
-   into bounded chunks, and one cell of work compares two chunks. Every two sets meet in at most
-   one cell, which reports only each set's number of links and a spanning forest.
-4. Connected components join the forests.
+3. Each family hosts its own sets and those of its smaller partners. At a large host, the sets
+   close to its centre form a *core*, whose links are counted without comparing any two.
+4. The other pairs are cut into bounded chunks, and one cell of work compares two chunks. Two sets
+   meet in at most one cell, which reports only each set's number of links and a spanning forest.
+5. Connected components join the forests.
 """
 
 import math
@@ -13,24 +14,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fridayrank.llm.arrays import Ragged, sorted_groups, text_portions
-from fridayrank.llm.jaccard.answers import local_roots, overlaps
-from fridayrank.llm.jaccard.candidates import (
-    InvertedIndex,
-    candidate_families,
-    dealt_by,
-    frequent_shingles,
-)
+from fridayrank.llm.arrays import text_portions
+from fridayrank.llm.jaccard.candidates import InvertedIndex, candidate_families, frequent_shingles
+from fridayrank.llm.jaccard.cells import cells_of, seat_sets, verify_cells
+from fridayrank.llm.jaccard.cores import core_forest, mark_cores
 from fridayrank.llm.jaccard.prefixes import ShingleOrder, Similarity, families
-from fridayrank.llm.words import text_shingles
 from fridayrank.operators.components import connected_components
 from fridayrank.operators.joins import join_hot
 from fridayrank.storage.scratch import materialize, run_tidily
@@ -38,8 +32,6 @@ from fridayrank.storage.scratch import materialize, run_tidily
 _MIN_BUCKETS = 256
 # A list that could fill more than this share of a bucket is hot.
 _HOT_SHARE = 1 / 8
-# Every set weighs this much more than its size, which bounds the number of sets in a chunk.
-_SET_WEIGHT = 250
 
 
 @dataclass(frozen=True)
@@ -137,9 +129,10 @@ def _link_rows(
     hot_from = math.ceil(_HOT_SHARE * sizing.bucket_entries)
     lists = InvertedIndex(similarity, frequent, max(buckets, _MIN_BUCKETS), hot_from)
     partners = candidate_families(rows.select("text"), lists)
-    forest = materialize(_verify(_cells(rows, sets, partners, sizing.chunk_shingles), similarity))
+    seats = mark_cores(seat_sets(rows, sets, partners), similarity, sizing.chunk_shingles)
     frequent.unpersist()
-    groups = _groups(sets, forest)
+    compared = verify_cells(cells_of(seats, sizing.chunk_shingles), similarity)
+    groups = _groups(sets, materialize(compared.unionByName(core_forest(seats))))
     return join_hot(described, groups, "digest", "left").fillna({"n_links": 0})
 
 
@@ -172,100 +165,6 @@ def _describe(
             )
 
 
-def _visits(sets: DataFrame, partners: DataFrame) -> DataFrame:
-    """Which ``family`` is a guest of which ``host``, with the ``weight`` that it brings.
-
-    The lighter of two partners is the guest. A host, and any family of several sets, is also
-    its own guest.
-    """
-    weights = materialize(
-        sets.groupBy("family").agg(
-            F.sum(F.col("size") + _SET_WEIGHT).alias("weight"), F.count("*").alias("sets")
-        )
-    )
-    weighed = F.struct("weight", "family")
-    for end in ("a", "b"):
-        sizes = weights.select(F.col("family").alias(end), weighed.alias(f"weighed_{end}"))
-        partners = partners.join(sizes, end)
-    between = partners.select(
-        F.greatest("weighed_a", "weighed_b")["family"].alias("host"),
-        F.inline(F.array("weighed_a", "weighed_b")),
-    )
-    within = weights.where(F.col("sets") > 1).withColumn("host", F.col("family")).drop("sets")
-    return between.unionByName(within).distinct()
-
-
-def _cells(rows: DataFrame, sets: DataFrame, partners: DataFrame, chunk_shingles: int) -> DataFrame:
-    """One row for each set in each cell ``host, host_chunk, guest_chunk``, with its text.
-
-    The host's own sets fill its first chunks, and those of other families the later ones. Each
-    of the first meets itself and every later one.
-    """
-    visits = materialize(_visits(sets, partners))
-    at_home = F.col("family") == F.col("host")
-
-    def chunks(of_whom: Column) -> Column:
-        return F.ceil(F.sum(F.when(of_whom, F.col("weight")).otherwise(0)) / chunk_shingles)
-
-    grids = visits.groupBy("host").agg(
-        chunks(at_home).alias("own"), chunks(~at_home).alias("other")
-    )
-    own, other, spread = F.col("own"), F.col("other"), F.xxhash64("digest")
-    chunk = F.when(at_home, F.pmod(spread, own)).otherwise(own + F.pmod(spread, other))
-    meets = F.sequence(F.lit(0).cast("long"), F.when(at_home, own + other).otherwise(own) - 1)
-    seats = (
-        sets.join(join_hot(visits, grids, "host"), "family")
-        .select("first.key", "copies", "host", chunk.alias("chunk"), meets.alias("meets"))
-        .hint("shuffle_hash")
-    )
-    seated = rows.select("key", "text").join(seats, "key").dropDuplicates(["key", "host"])
-    return seated.withColumn("met", F.explode("meets")).select(
-        "host",
-        F.least("chunk", "met").alias("host_chunk"),
-        F.greatest("chunk", "met").alias("guest_chunk"),
-        "chunk",
-        "key",
-        "copies",
-        "text",
-    )
-
-
-def _verify(cells: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per cell and linked set ``a``: the rows that it links to there, and its local root ``b``."""
-    cell_keys = ["host", "host_chunk", "guest_chunk"]
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell in sorted_groups(batches, cell_keys):
-            forest = _cell_forest(cell, similarity)
-            if len(forest):
-                yield forest
-
-    return dealt_by(cells, *cell_keys).mapInArrow(verify, "a binary, b binary, links long")
-
-
-def _cell_forest(cell: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    cell = cell.take(pc.sort_indices(cell["key"]))
-    chunks, copies = cell["chunk"].to_numpy(), cell["copies"].to_numpy()
-    host_chunk, guest_chunk = cell["host_chunk"][0].as_py(), cell["guest_chunk"][0].as_py()
-
-    def members(chunk: int) -> tuple[np.ndarray, Ragged]:
-        places = np.flatnonzero(chunks == chunk)
-        return places, text_shingles(cell["text"].take(places), similarity.shingle_words).distinct()
-
-    hosts, host_sets = members(host_chunk)
-    guests, guest_sets = (hosts, host_sets) if guest_chunk == host_chunk else members(guest_chunk)
-    linked = np.zeros((len(hosts), len(guests)), bool)
-    if linked.size:
-        needed = similarity.overlap_needed(host_sets.sizes[:, None], guest_sets.sizes[None, :])
-        linked = overlaps(host_sets, guest_sets) >= needed
-    host_ends, guest_ends = np.nonzero(np.triu(linked, 1) if guest_chunk == host_chunk else linked)
-    a, b = hosts[host_ends], guests[guest_ends]
-    links = np.bincount(a, copies[b], len(cell)) + np.bincount(b, copies[a], len(cell))
-    roots = cell["key"].take(local_roots(len(cell), a, b))
-    forest = pa.record_batch({"a": cell["key"], "b": roots, "links": links.astype(np.int64)})
-    return forest.filter(links > 0)
-
-
 def _groups(sets: DataFrame, forest: DataFrame) -> DataFrame:
     """For each set that has copies or links: ``digest, n_links`` and its group's ``first`` row."""
     links = forest.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))

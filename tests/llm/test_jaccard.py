@@ -14,6 +14,8 @@ from fridayrank.llm.arrays import Ragged
 from fridayrank.llm.jaccard import Similarity, Sizing, drop_near_duplicates, index, jaccard_join
 from fridayrank.llm.jaccard.answers import local_roots, overlaps
 from fridayrank.llm.jaccard.candidates import InvertedIndex, candidate_families, frequent_shingles
+from fridayrank.llm.jaccard.cells import cells_of
+from fridayrank.llm.jaccard.cores import centre_of, core_forest, mark_cores, near_centre
 from fridayrank.llm.jaccard.prefixes import ShingleOrder, families
 from fridayrank.llm.jobs import near_duplicate_groups
 from fridayrank.llm.statements import NEAR_DUPLICATE_GROUPS_SQL
@@ -142,6 +144,49 @@ def test_the_join_agrees_with_all_pairs_at_any_sizing(frame, many_partitions, si
     assert_rows(result, brute_force(texts, similarity))
 
 
+@settings(max_examples=50)
+@given(st.integers(0, 9999), st.integers(1, 100), st.integers(1, 5))
+def test_any_two_sets_near_one_centre_are_linked(seed, percent, width):
+    random, similarity = Random(seed), Similarity(percent, width)
+    base = prose(random, random.randrange(10, 120))
+    texts = pa.array([edited(random, base, random.randrange(6)) for _ in range(25)])
+    centre = centre_of(texts[: random.randrange(1, 25)], similarity).tobytes()
+    core = np.flatnonzero(near_centre(texts, pa.array([centre] * len(texts)), similarity))
+    assert set(combinations(core.tolist(), 2)) <= set(linked_pairs(texts.to_pylist(), similarity))
+
+
+def test_a_core_and_its_fringe_agree_with_all_pairs(frame, many_partitions):
+    random = Random(7)
+    base = prose(random, 120)
+    texts = [edited(random, base, random.choice([0, 1, 1, 1, 2, 3, 5])) for _ in range(400)]
+    texts += texts[:40]
+    result = jaccard_join(frame(list(enumerate(texts)), DOCS), sizing=Sizing(chunk_shingles=4000))
+    assert_rows(result, brute_force(texts, Similarity()))
+
+
+def test_close_copies_are_counted_without_being_compared(spark):
+    seats = spark.range(3000).select(
+        F.lit(1).cast("long").alias("host"),
+        F.lit(3000 * 350).alias("host_weight"),
+        F.col("id").cast("string").cast("binary").alias("key"),
+        F.concat_ws(" ", F.lit(prose(Random(1), 100)), "id").alias("text"),
+        F.lit(2).alias("copies"),
+        F.lit(350).alias("weight"),
+        (F.col("id") < 2500).alias("at_home"),
+    )
+    marked = mark_cores(seats, Similarity(), 10_000)
+    assert cells_of(marked, 10_000).isEmpty()
+    assert_rows(core_forest(marked).groupBy("links").count(), [(5998, 2500), (5000, 500)])
+
+
+def test_a_third_of_all_rows_may_be_different_near_copies(spark):
+    shared = F.when(F.col("id") % 3 == 0, prose(Random(3), 60))
+    text = F.concat_ws(" ", shared, "id").alias("text")
+    groups = jaccard_join(spark.range(90_000).select(F.col("id").alias("doc_id"), text))
+    sizes = groups.groupBy("n_links").agg(F.count("*"), F.count_distinct("component_id"))
+    assert_rows(sizes, [(0, 60_000, 60_000), (29_999, 30_000, 1)])
+
+
 def test_a_third_of_all_rows_may_be_copies_of_one_text(spark):
     text = "if(id % 3 = 0, 'one and the same text', concat('text number ', id)) AS text"
     groups = jaccard_join(spark.range(210_000).selectExpr("id AS doc_id", text))

@@ -71,8 +71,8 @@ class ToxicitySettings:
     max_examples: int = 100_000
     max_terms: int = 8192
     min_lift: float = 4.0
-    sparsity: float = 0.5
-    anchoring: float = 0.03
+    sparsity: float = 1.0
+    anchoring: float = 1.0
     pairing: float = 1.0
     steps: int = 400
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -262,6 +262,8 @@ def _descend(
     labels, counts = design["label"].to_numpy(), design["texts"].to_numpy()
     terms, twins = Ragged.from_arrow(design["terms"]), Ragged.from_arrow(design["twin"])
     rows, twin_rows, width = terms.owners, twins.owners, len(penalties)
+    # Naive Bayes counts a word once per stem, so its pull must fade as toxic examples abound.
+    anchoring = settings.anchoring / max(counts @ labels, 1)
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
         logits = np.bincount(rows, weights[terms.values], len(labels))
@@ -272,7 +274,7 @@ def _descend(
             np.bincount(terms.values, (errors + gaps)[rows], width)
             - np.bincount(twins.values, gaps[twin_rows], width)
             + penalties
-            + settings.anchoring * (weights - anchors)
+            + anchoring * (weights - anchors)
         )
         # Half an empty text of each label keeps the bias finite.
         return np.append(by_term, errors.sum() + sigmoid(bias) - 0.5)

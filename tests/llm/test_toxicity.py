@@ -74,8 +74,9 @@ def test_held_out_labels_never_reach_a_score(spark, tmp_path_factory):
     assert [row.held_out for row in results[0]] == held_out
 
 
-def test_held_out_accuracy_on_the_sample(spark, data_dir):
-    folder = str(data_dir / "sf0.1")
+@pytest.mark.parametrize(("scale", "recall"), [("sf0.01", 0.7), ("sf0.1", 0.8)])
+def test_held_out_accuracy_on_the_sample(spark, data_dir, scale, recall):
+    folder = str(data_dir / scale)
     rows = toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
     rejected = dict(rows.where("held_out").groupBy("toxic").agg(F.avg("predicted")).collect())
-    assert rejected[0] < 0.01 and rejected[1] > 0.8
+    assert rejected[0] < 0.01 and rejected[1] > recall

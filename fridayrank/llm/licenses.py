@@ -1,13 +1,15 @@
 """Find license notices by conditional compression.
 
-A block of text that holds a license's wording compresses much better with that wording as a
-Zstandard raw-content dictionary. So the blocks around legal words are compressed once with each
-template, and the templates are ranked by the bytes that they save. Compression can't see that
-one word turns a license into another, so the winners are then compared with the block word by
-word, and only a wording that differs in nothing that matters is confirmed.
+Text that holds a license's wording compresses much better with that wording as a Zstandard
+raw-content dictionary. So around legal words, each window that holds enough of a template's words
+is compressed with it, and the templates are ranked by the bytes that they save. A small saving
+rules nothing out, since the words around a one-line notice can swamp it. Nor can compression see
+that one word turns a license into another, so the templates are then compared with their windows
+word by word, and only a wording that differs in nothing that matters is confirmed.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
@@ -54,8 +56,6 @@ FINDINGS = pa.list_(
 )
 
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
-# A template is a winner if it saves this share of what it saves on its own wording.
-_MIN_SAVED_SHARE = 0.4
 # The shares of a template's words that may differ in a finding, and in a confirmed one.
 _MAX_DIFFERENT_SHARE = 0.25
 _MAX_CONFIRMED_SHARE = 0.08
@@ -70,16 +70,43 @@ class _Template:
     license: str
     words: list[str]
     compressor: zstandard.ZstdCompressor
-    own_saving: int
+
+    @cached_property
+    def slack(self) -> int:
+        """How many words may differ in a finding."""
+        return int(_MAX_DIFFERENT_SHARE * len(self.words))
+
+    @cached_property
+    def _counts(self) -> Counter[str]:
+        return Counter(self.words)
+
+    def may_be_among(self, counts: Counter[str]) -> bool:
+        """Whether these words suffice for a finding. Each one that is missing is an edit."""
+        shared = self._counts.keys() & counts.keys()
+        return sum(min(self._counts[w], counts[w]) for w in shared) >= len(self.words) - self.slack
+
+    def windows(self, words: list[str], start: int, end: int) -> Iterator[slice]:
+        """Stretches of about the template's length. Any finding lies whole in one of them."""
+        needed, longest = len(self.words) - self.slack, len(self.words) + self.slack
+        places = [place for place in range(start, end) if words[place] in self._counts]
+        covered = -1
+        for first, last in zip(places, places[needed - 1 :], strict=False):
+            if first > covered and last - first < longest:
+                covered = first + self.slack
+                yield slice(max(first - self.slack, start), min(covered + longest, end))
 
 
 @dataclass(frozen=True)
 class _Match:
-    """A template laid over the words ``start`` to ``end`` of a text."""
+    """A template laid over the words ``start`` to ``end`` of a text.
+
+    Its ``core`` is without the differing words at either end, which may belong to another notice.
+    """
 
     template: _Template
     start: int
     end: int
+    core: range
     saved_bytes: int
     differences: list[tuple[list[str], list[str]]]
 
@@ -118,7 +145,8 @@ class LicenseScanner:
         ``start`` and ``end`` count characters from 0. A wording that is close to a template but
         differs in what it grants is reported unconfirmed. A null or empty text has no findings.
         """
-        any_cue = "|".join(map(re.escape, self._cues))
+        synonyms = [word for word, same in EQUIVALENT_WORDS.items() if same.startswith(self._cues)]
+        any_cue = "|".join(map(re.escape, [*self._cues, *synonyms]))
 
         @F.arrow_udf(from_arrow_type(FINDINGS))
         def license_findings(texts: pa.Array) -> pa.Array:
@@ -135,8 +163,8 @@ class LicenseScanner:
         matches = [match for block in self._blocks(words) for match in self._matches(words, *block)]
         claimed, findings = set(), []
         for match in sorted(matches, key=lambda match: match.strength, reverse=True):
-            if claimed.isdisjoint(range(match.start, match.end)):
-                claimed.update(range(match.start, match.end))
+            if claimed.isdisjoint(match.core):
+                claimed.update(match.core)
                 findings.append(
                     {
                         "license": match.template.license,
@@ -173,22 +201,33 @@ class LicenseScanner:
 
     def _matches(self, words: list[str], start: int, end: int) -> Iterator[_Match]:
         """The best match in a block, and then those on either side of it."""
-        block = words[start:end]
-        aligned = [_align(winner, block, start, saved) for saved, winner in self._winners(block)]
-        close = [m for m in aligned if m.edits <= _MAX_DIFFERENT_SHARE * len(m.template.words)]
-        if close:
-            best = max(close, key=lambda match: match.strength)
+        best = None
+        for saved, template, window in self._ranked(words, start, end):
+            # Even verbatim, so short a template would explain less than the best one does.
+            if best and len(template.words) < best.strength[0]:
+                continue
+            match = _align(template, words[window], window.start, saved)
+            if match.edits <= template.slack and (not best or match.strength > best.strength):
+                best = match
+        if best:
             yield best
-            yield from self._matches(words, start, best.start)
-            yield from self._matches(words, best.end, end)
+            yield from self._matches(words, start, best.core.start)
+            yield from self._matches(words, best.core.stop, end)
+
+    def _ranked(self, words: list[str], start: int, end: int) -> list[tuple[int, _Template, slice]]:
+        """All windows of a block that may hold a template, with the bytes saved, most first."""
+        counts = Counter(words[start:end])
+        entries = [
+            (self._saving(template, words[window]), template, window)
+            for template in self._templates
+            if template.may_be_among(counts)
+            for window in template.windows(words, start, end)
+        ]
+        return sorted(entries, key=lambda entry: entry[0], reverse=True)
 
-    def _winners(self, block: list[str]) -> list[tuple[int, _Template]]:
-        """The templates that make a block much smaller, with the bytes saved, most first."""
-        data = _as_bytes(block)
-        alone = len(self._plain.compress(data))
-        ranked = [(alone - len(t.compressor.compress(data)), t) for t in self._templates]
-        ranked.sort(key=lambda entry: entry[0], reverse=True)
-        return [(saved, t) for saved, t in ranked if saved >= _MIN_SAVED_SHARE * t.own_saving]
+    def _saving(self, template: _Template, words: list[str]) -> int:
+        data = _as_bytes(words)
+        return len(self._plain.compress(data)) - len(template.compressor.compress(data))
 
     @cached_property
     def _plain(self) -> zstandard.ZstdCompressor:
@@ -201,9 +240,7 @@ class LicenseScanner:
         for name, words in self._wordings:
             data = _as_bytes(words)
             raw = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            compressor = _compressor(raw)
-            saving = len(self._plain.compress(data)) - len(compressor.compress(data))
-            templates.append(_Template(name, words, compressor, saving))
+            templates.append(_Template(name, words, _compressor(raw)))
         return templates
 
 
@@ -235,9 +272,8 @@ def _compressor(dictionary: zstandard.ZstdCompressionDict | None) -> zstandard.Z
 
 def _align(template: _Template, block: list[str], offset: int, saved_bytes: int) -> _Match:
     """Compare a template with the part of a block around their longest common run of words."""
-    expected = template.words
+    expected, slack = template.words, template.slack
     anchor = SequenceMatcher(None, expected, block, autojunk=False).find_longest_match()
-    slack = int(_MAX_DIFFERENT_SHARE * len(expected))
     low = max(anchor.b - anchor.a - slack, 0)
     found = block[low : max(anchor.b - anchor.a + len(expected) + slack, 0)]
     steps = SequenceMatcher(None, expected, found, autojunk=False).get_opcodes()
@@ -252,4 +288,7 @@ def _align(template: _Template, block: list[str], offset: int, saved_bytes: int)
             j_end = end = min(j_end, j + (i_end - i))
         if i < i_end or j < j_end:
             differences.append((expected[i:i_end], found[j:j_end]))
-    return _Match(template, offset + low + start, offset + low + end, saved_bytes, differences)
+    offset += low
+    runs = [(j, j_end) for kind, _, _, j, j_end in steps if kind == "equal"]
+    core = range(offset + runs[0][0], offset + runs[-1][1])
+    return _Match(template, offset + start, offset + end, core, saved_bytes, differences)

@@ -1,5 +1,6 @@
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from fridayrank.llm.jobs import license_report, read_table
@@ -58,6 +59,33 @@ def test_all_notices_of_a_long_text_are_found(scan):
     assert named(scan(text)) == [(name, True) for name in expected]
 
 
+@pytest.mark.parametrize("nearby", ["", "copyright"])
+@pytest.mark.parametrize(
+    ("notice", "finding"),
+    [
+        ("All rights reserved.", (ALL_RIGHTS_RESERVED, True)),
+        ("Released under the MIT License.", ("MIT", True)),
+        ("Released under an MIT License.", ("MIT", False)),
+    ],
+)
+def test_a_short_notice_is_found_in_the_middle_of_prose(scan, data_dir, notice, finding, nearby):
+    docs = pq.read_table(data_dir / "sf0.1/documents.parquet", filters=[("doc_id", "<", 700)])
+    for text in docs["text"].to_pylist():
+        words = text.split()
+        parts = [*words[:10], nearby, *words[10:50], notice, *words[50:90], nearby, *words[90:150]]
+        assert finding in named(scan(" ".join(parts)))
+
+
+def test_a_notice_that_breaks_off_does_not_hide_the_next(scan):
+    text = "Licensed under the Mozilla Public License. All rights reserved."
+    assert named(scan(text)) == [("MPL-2.0", False), (ALL_RIGHTS_RESERVED, True)]
+
+
+def test_a_notice_is_found_whose_only_cue_is_another_verb(frame):
+    docs = frame([(0, "Released under CC0 1.0."), (1, "Available under CC BY 4.0.")], DOCS)
+    assert values(scan_licenses(docs), "licenses", "doc_id") == [["CC0-1.0"], ["CC-BY-4.0"]]
+
+
 def test_talk_about_licenses_is_no_notice(scan):
     assert scan("She reserved a seat, with permission, for her pilot's license exam.") == []
 

@@ -50,6 +50,11 @@ _END = r"(?![A-Za-z0-9]|[.-]\d)"
 # Every value holds a match of this, which spares most texts the full search.
 _ANY_VALUE = "[0-9@]|A[KS]IA"
 _SECRET_LABEL = r"""A[KS]IA|(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
+_CARD_SHAPE = r"\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+_BANK_CARD = f"(?=[2-6]){_CARD_SHAPE}"
+# A card may start with any digit. Where a row of groups can be read in two ways, as after a year,
+# the reading that starts like a bank's card counts.
+_CARD = rf"{_BANK_CARD}|(?=\d)(?!(?:\d{{4}}[ -]){{1,3}}{_START}{_BANK_CARD}{_END}){_CARD_SHAPE}"
 
 
 def feistel(key: str, symbols: Column, radices: Column, tweak: Column) -> Column:
@@ -295,7 +300,7 @@ KINDS = (
     Kind("ipv4", r"(?:\d{1,3}\.){3}\d{1,3}", _ip_address),
     Kind("date", f"(?=[0-9A-S])(?:{'|'.join(map(_date_pattern, _DATE_FORMATS))})", _date),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
-    Kind("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    Kind("card", _CARD, _card),
     Kind(
         "phone",
         r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+1(?: ?\d{3}){2} ?\d{4}"

@@ -1,8 +1,7 @@
-"""A table that grows for ever, and in which a merge costs only what it touches."""
+"""A table that grows for ever, and in which a merge costs only the periods that it touches."""
 
-import json
 from collections.abc import Callable, Iterable
-from posixpath import basename
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +10,16 @@ from fridayrank.frames import literal_frame
 from fridayrank.storage.files import Files
 from fridayrank.storage.versions import Versions
 
-_INDEX = "_pieces.json"
+_KIND = "periods"
 
 
 class PeriodTable:
-    """Rows partitioned by a calendar ``period``, which is a whole number such as a day.
+    """Plain Parquet partitioned by a calendar ``period``, which is a whole number such as a day.
 
-    ``reduce`` merges the rows of one key, and must ignore their order and repeats. A merge adds a
-    *piece* to each period that it touches, and folds into it that period's newest pieces while
-    they are less than twice as large. So a period has logarithmically many pieces, a row is
-    rewritten logarithmically often, and other periods are neither read nor written.
+    ``reduce`` merges the rows of one key, and must ignore their order and repeats. A merge reduces
+    the periods that it touches and writes them whole; others are neither read nor written. It
+    writes a new version instead of overwriting, so a stop midway loses nothing, and the newest
+    copy of a period is the one that counts.
     """
 
     def __init__(
@@ -36,53 +35,47 @@ class PeriodTable:
         self._spark, self._files = spark, Files(spark, path)
         self._schema, self._reduce = schema, reduce
         self._period = F.coalesce(period, F.lit(0))
+        self._listed: tuple[str, dict[int, str]] = "", {}
 
     def merge(self, rows: DataFrame) -> list[int]:
         """Add ``rows``, all or nothing, and return the periods that they touch."""
         # One row per calendar period.
-        sizes = dict(rows.groupBy(self._period).count().collect())
-        index, folded = self._index(), []
-        with self.versions.new("pieces") as folder:
-            for period, size in sizes.items():
-                pieces = index.setdefault(period, [])
-                while pieces and pieces[-1]["rows"] < 2 * size:
-                    size += pieces[-1]["rows"]
-                    folded.append(pieces.pop())
-                pieces.append({"path": f"{basename(folder)}/period={period}", "rows": size})
-            merged = self._reduce(self._scan(folded).unionByName(rows))
-            placed = merged.withColumn("period", self._period).hint("rebalance", "period")
+        touched = sorted(period for (period,) in rows.select(self._period).distinct().collect())
+        merged = self._reduce(self.read(touched).unionByName(rows))
+        placed = merged.withColumn("period", self._period).hint("rebalance", "period")
+        with self.versions.new(_KIND) as folder:
             placed.write.partitionBy("period").parquet(folder)
-            self._files.write_text(f"{folder}/{_INDEX}", json.dumps(index))
-        return sorted(sizes)
+        return touched
 
     def read(self, periods: Iterable[int] | None = None) -> DataFrame:
-        """The rows of some periods, or of all. Only periods in several pieces are shuffled."""
-        index = self._index()
-        wanted = [index.get(period, []) for period in (index if periods is None else periods)]
-        settled = self._scan([pieces[0] for pieces in wanted if len(pieces) == 1])
-        scattered = self._scan([piece for pieces in wanted if len(pieces) > 1 for piece in pieces])
-        return settled.unionByName(self._reduce(scattered))
+        """The rows of some periods, or of all, in one scan."""
+        folders = self._folders()
+        wanted = folders if periods is None else periods
+        paths = [folders[period] for period in wanted if period in folders]
+        if not paths:
+            return literal_frame(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def periods(self) -> list[int]:
-        return sorted(self._index())
+        return sorted(self._folders())
 
     def superseded(self) -> list[str]:
-        """The pieces that new readers no longer need, for a retention policy to remove."""
-        needed = set(self._paths(piece for pieces in self._index().values() for piece in pieces))
-        folders = self.versions.newest_first()
-        paths = (f"{folder}/{name}" for folder in folders for name in self._files.names(folder))
-        return sorted(set(paths) - needed)
-
-    def _index(self) -> dict[int, list[dict]]:
-        """Each period's pieces, oldest first, with the number of rows that went into each."""
-        folder = next(self.versions.newest_first(), None)
-        stored = json.loads(self._files.read_text(f"{folder}/{_INDEX}")) if folder else {}
-        return {int(period): pieces for period, pieces in stored.items()}
+        """The older copies of periods, for a retention policy to remove."""
+        versions = self.versions.newest_first()
+        copies = {path for version in versions for path in self._partitions(version).values()}
+        return sorted(copies - set(self._folders().values()))
 
-    def _paths(self, pieces: Iterable[dict]) -> list[str]:
-        return [f"{self.versions.path}/{piece['path']}" for piece in pieces]
+    def _folders(self) -> dict[int, str]:
+        """Each period's newest copy. A committed version never changes, so it is listed once."""
+        newest, folders = self._listed
+        unlisted = list(takewhile(lambda version: version > newest, self.versions.newest_first()))
+        for version in reversed(unlisted):
+            folders = folders | self._partitions(version)
+            self._listed = version, folders
+        return folders
 
-    def _scan(self, pieces: list[dict]) -> DataFrame:
-        if not pieces:
-            return literal_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*self._paths(pieces))
+    def _partitions(self, version: str) -> dict[int, str]:
+        if not version.endswith(_KIND):
+            raise ValueError(f"{version} does not hold whole periods; use a new output folder")
+        names = self._files.names(version)
+        return {int(name.removeprefix("period=")): f"{version}/{name}" for name in names}

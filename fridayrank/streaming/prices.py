@@ -19,9 +19,8 @@ from fridayrank.storage.table import Table
 class CurrentPrices:
     """Per symbol and date, the latest-fetched finite price and when a price first came.
 
-    One restated history spans all dates, so looking a batch up would read the whole table.
-    Instead the table, which is partitioned by month, merges rows of one key by the same rule that
-    reduces a batch, and an upsert costs about as much as the batch is large.
+    The table is partitioned by month, and merges rows of one key by the same rule that reduces a
+    batch. An upsert rewrites the months that it touches, which for a restated history is all.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

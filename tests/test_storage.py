@@ -71,13 +71,28 @@ def test_many_merges_neither_read_nor_rewrite_what_they_do_not_touch(by_hundreds
     untouched.write_bytes(b"no Parquet")
     for n in range(35):
         assert by_hundreds.merge(frame([(100 + n, "b")], SCHEMA)) == [1]
-    assert len(by_hundreds.read([1]).inputFiles()) == 4
-    assert not any("00000000" in path for path in by_hundreds.superseded())
-    assert len(by_hundreds.superseded()) == 32
+    assert len(by_hundreds.read([1]).inputFiles()) == 1
+    assert [Path(path).name for path in by_hundreds.superseded()] == ["period=1"] * 35
     untouched.write_bytes(content)
     assert_rows(by_hundreds.read(), [(n, "b" if 100 <= n < 135 else "a") for n in range(200)])
 
 
+def test_a_touched_period_is_stored_whole_as_plain_parquet(by_hundreds, spark, frame, tmp_path):
+    by_hundreds.merge(frame([(n, "a") for n in range(200)], SCHEMA))
+    by_hundreds.merge(frame([(0, "b")], SCHEMA))
+    stored = spark.read.parquet(by_hundreds.versions.latest())
+    assert_rows(stored, [(n, "a" if n else "b", 0) for n in range(100)])
+    assert not list(tmp_path.rglob("*.json"))
+    assert "Exchange" not in by_hundreds.read()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_parts_of_periods_are_not_read_as_whole_ones(by_hundreds, frame):
+    with by_hundreds.versions.new("pieces") as folder:
+        frame([(1, "a")], SCHEMA).write.parquet(f"{folder}/period=0")
+    with pytest.raises(ValueError, match="whole periods"):
+        by_hundreds.read()
+
+
 def test_repeated_rows_are_not_kept(by_hundreds, spark, frame):
     assert_rows(by_hundreds.read(), [])
     for _ in range(2):

@@ -1,7 +1,6 @@
 """Jobs that collect search-interest series, with retries and a cache to resume from."""
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -9,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fridayrank.operators.joins import join_hot
-from fridayrank.operators.trends import BY_TERM, BY_TOPIC, pending_terms
+from fridayrank.operators.trends import BY_TERM, pending_terms, recent_weeks
 from fridayrank.plans import common
 from fridayrank.plans.registry import job
 from fridayrank.settings import DENIED_SEARCH_WORDS, default_run_date
+from fridayrank.sources.answer_log import Ask, ask_in_portions
 from fridayrank.sources.inputs import Inputs
 from fridayrank.sources.search_service import (
-    ANSWER_SCHEMA,
     DEFAULT_THROTTLE,
     Throttle,
     TrendSource,
@@ -30,9 +29,6 @@ from fridayrank.storage.table import Table
 # A live download saves its answers about this often, which bounds what a stop can cost.
 TOPICS_PER_SAVE = 2000
 
-# Takes terms, and returns one answer for each of their topics.
-Ask = Callable[[DataFrame], DataFrame]
-
 
 def download_trends(
     spark: SparkSession,
@@ -48,16 +44,19 @@ def download_trends(
     """Download twelve months of search interest per term through ``fetch``.
 
     It starts from the day's cache and writes the same tables as ``trend_ingest_resume``, so it
-    asks only for what is still missing. Returns the cached and fetched series, and for each term
-    that failed every attempt one row with the ``error_text`` and no week.
+    asks only for what is still missing. Returns the twelve months of each series, with its
+    ``origin`` and the ``attempts`` that it took, which are 0 for the cache. A term that failed
+    every attempt has one ``exhausted`` row, with the last failure's message as ``error_text``.
     """
     inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
     run_date = run_date or default_run_date()
     ask = live_service(fetch, folder, run_date, throttle, topics_per_save)
     series = run_tidily(partial(collect_series, inputs, ask, folder, run_date, denied_words))
-    failures = exhausted_terms(spark, folder, run_date).read()
-    failures = failures.select(*BY_TERM, F.col("last_error").alias("error_text"))
-    return series.unionByName(failures, allowMissingColumns=True)
+    given_up = exhausted_terms(spark, folder, run_date).read()
+    failures = given_up.withColumnRenamed("last_error", "error_text")
+    return recent_weeks(series, run_date).unionByName(
+        failures.withColumn("origin", F.lit("exhausted")), allowMissingColumns=True
+    )
 
 
 @job
@@ -75,7 +74,7 @@ def trend_ingest_resume(
     listed in ``exhausted_terms/<run date>``.
     """
     inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
-    return collect_series(inputs, recorded_service(inputs), folder, run_date)
+    return collect_series(inputs, recorded_service(inputs), folder, run_date).drop("attempts")
 
 
 @job
@@ -98,8 +97,11 @@ def trend_fetch_outcomes(
 
 
 def working_cache(spark: SparkSession, folder: str, run_date: date) -> Table:
-    """The series that an output folder holds for one run date."""
-    schema = "ticker string, trend_topics string, week_start date, trend int, origin string"
+    """The series that an output folder holds for one run date, and how each was come by."""
+    schema = (
+        "ticker string, trend_topics string, week_start date, trend int, "
+        "origin string, attempts int"
+    )
     return Table(spark, f"{folder}/trend_cache/{run_date}", schema=schema)
 
 
@@ -124,7 +126,7 @@ def collect_series(
     cache = working_cache(inputs.spark, folder, run_date)
     if not cache.exists():
         given = inputs.trend_cache(run_date).drop("run_date")
-        cache.replace(given.withColumn("origin", F.lit("cache")))
+        cache.replace(given.withColumns({"origin": F.lit("cache"), "attempts": F.lit(0)}))
     pending = materialize(pending_terms(common.search_terms(inputs, denied_words), cache.read()))
     answers = materialize(ask(pending))
     given_up = fetch_outcomes(pending, answers).where(F.col("outcome") == "exhausted")
@@ -149,18 +151,3 @@ def live_service(
     """Answers from ``fetch``, which are saved as they come in ``trend_answers/<run date>``."""
     ask = partial(ingest_trends, fetch=fetch, run_date=run_date, throttle=throttle)
     return partial(ask_in_portions, ask, f"{folder}/trend_answers/{run_date}", topics_per_save)
-
-
-def ask_in_portions(ask: Ask, path: str, topics_per_save: int, terms: DataFrame) -> DataFrame:
-    """Ask for each topic of ``terms`` once, and save the answers at ``path`` portion by portion.
-
-    A topic for which an earlier run saved a success is not asked for again. Portions are cut by
-    topic, so their size changes nothing about the answers.
-    """
-    saved = Table(terms.sparkSession, path, keys=BY_TOPIC, schema=ANSWER_SCHEMA)
-    topics = terms.select(*BY_TOPIC).distinct()
-    unsettled = materialize(topics.join(saved.read().where("succeeded"), [*BY_TOPIC], "left_anti"))
-    saves = math.ceil(unsettled.count() / topics_per_save)
-    for save_no in range(saves):
-        saved.merge(ask(unsettled.where(F.pmod(F.xxhash64(*BY_TOPIC), F.lit(saves)) == save_no)))
-    return saved.read().join(topics, [*BY_TOPIC], "left_semi")

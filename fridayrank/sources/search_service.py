@@ -4,6 +4,7 @@ Both ways give *answers*: one row per topic with the ``attempts`` made, whether
 ``succeeded``, the ``points`` that it returned and the ``last_error`` seen before.
 """
 
+import logging
 import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from fridayrank.operators.panel import first_rows
 from fridayrank.operators.trends import BY_TERM, BY_TOPIC
 from fridayrank.settings import FETCH_ATTEMPTS, FETCH_PAUSE_SECONDS, TREND_MONTHS
 
+logger = logging.getLogger(__name__)
+
 # Takes a topic and the first and last day wanted. Returns (week start, interest) pairs.
 TrendSource = Callable[[str, date, date], Iterable[tuple[date, int | None]] | None]
 
@@ -45,6 +48,10 @@ class Throttle:
     pause: float = FETCH_PAUSE_SECONDS
     sleep: Callable[[float], None] = time.sleep
 
+    def __post_init__(self) -> None:
+        if self.concurrency < 1 or self.attempts < 1 or self.pause < 0:
+            raise ValueError("concurrency and attempts must be at least 1, and pause at least 0")
+
 
 DEFAULT_THROTTLE = Throttle()
 
@@ -57,6 +64,8 @@ def ingest_trends(
     Retries happen inside the task, because a failed task would ask for all its topics again.
     Every action on the result downloads again, so write it before using it.
     """
+    if terms.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
+        logger.warning("Speculative copies of tasks may call the service beyond its throttle")
     start = run_date - relativedelta(months=TREND_MONTHS)
 
     def ask(topic: str) -> pa.RecordBatch:
@@ -67,7 +76,7 @@ def ingest_trends(
                 points = [tuple(point) for point in fetch(topic, start, run_date) or ()]
                 return _answer(topic, attempt, True, points, last_error)
             except Exception as error:
-                last_error = f"{type(error).__name__}: {error}"
+                last_error = str(error)
         return _answer(topic, throttle.attempts, False, None, last_error)
 
     def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,14 +117,15 @@ def recorded_answers(
 
 
 def fetched_series(terms: DataFrame, answers: DataFrame) -> DataFrame:
-    """One row per term and week of its topic's answer. Of a repeated week the greatest stays.
+    """One row per term and week of its topic's answer, with the ``attempts`` that it took.
 
-    An answer is unpacked once, and then handed to its terms however many share the topic.
+    Of a repeated week the greatest stays. An answer is unpacked once, and then handed to its
+    terms however many share the topic.
     """
-    points = answers.select(*BY_TOPIC, F.inline("points")).where(F.col("week_start").isNotNull())
-    weeks = points.groupBy(*BY_TOPIC, "week_start").agg(F.max("trend").alias("trend"))
+    points = answers.select(*BY_TOPIC, "attempts", F.inline("points")).dropna(subset="week_start")
+    weeks = points.groupBy(*BY_TOPIC, "attempts", "week_start").agg(F.max("trend").alias("trend"))
     series = join_salted(terms.select(*BY_TERM), weeks, "trend_topics")
-    return series.select(*BY_TERM, "week_start", "trend")
+    return series.select(*BY_TERM, "week_start", "trend", "attempts")
 
 
 def fetch_outcomes(terms: DataFrame, answers: DataFrame) -> DataFrame:

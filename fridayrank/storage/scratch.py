@@ -1,18 +1,20 @@
 """Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextvars import ContextVar
 from functools import cache
 from typing import TypeVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fridayrank.storage.files import TemporaryFolder
 
 Result = TypeVar("Result", DataFrame, None)
 
+_PART = "scratch_part"
 _scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
@@ -45,11 +47,28 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage in a way that outlives any executor, and tells Spark the result's
     true size. The files last until ``run_tidily`` lets go of them or the application ends.
     """
-    spark = df.sparkSession
+    folder = _scratch_folder(df.sparkSession)
+    df.write.parquet(folder.path, mode="append")
+    return df.sparkSession.read.schema(df.schema).parquet(folder.path)
+
+
+def materialize_parts(df: DataFrame, key: Column, n_parts: int) -> Iterator[tuple[int, DataFrame]]:
+    """Write ``df`` once, cut by the whole number ``key`` modulo ``n_parts``, and give the parts.
+
+    Each part that has rows comes with its number, in order, and reads only its own files.
+    """
+    folder = _scratch_folder(df.sparkSession)
+    placed = df.withColumn(_PART, F.pmod(key, F.lit(n_parts))).hint("rebalance", _PART)
+    placed.write.partitionBy(_PART).parquet(folder.path, mode="append")
+    reader = df.sparkSession.read.schema(df.schema)
+    numbers = sorted(int(name.removeprefix(f"{_PART}=")) for name in folder.names(folder.path))
+    return ((number, reader.parquet(f"{folder.path}/{_PART}={number}")) for number in numbers)
+
+
+def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_folder(spark), "table")
     _scope.get([]).append(folder)
-    df.write.parquet(folder.path, mode="append")
-    return spark.read.schema(df.schema).parquet(folder.path)
+    return folder
 
 
 def run_tidily(work: Callable[[], Result]) -> Result:

@@ -1,16 +1,21 @@
 """The download jobs, against made-up services that note each call in a file."""
 
+import time
 from collections import Counter
 from datetime import date, timedelta
+from itertools import pairwise
+from urllib.parse import urlparse
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from fridayrank.plans.price_ingest import download_prices
 from fridayrank.plans.submissions import trend_submission_after_restart
-from fridayrank.plans.trend_ingest import ask_in_portions, download_trends
+from fridayrank.plans.trend_ingest import download_trends, live_service
+from fridayrank.sources.answer_log import AnswerLog, ask_in_portions
 from fridayrank.sources.search_service import (
     ANSWER_SCHEMA,
     Throttle,
@@ -129,11 +134,11 @@ def test_a_second_run_asks_only_for_what_is_missing(spark, input_dir, calls, tmp
 
     for expected_calls in ({"up": 1, "down": 5}, {"down": 5}):
         series = download_trends(spark, input_dir, fetch, output_dir=str(tmp_path), throttle=HASTY)
-        fetched = [(ticker, "up", WEEK, 9, "fetched", None) for ticker in "ab"]
-        assert_rows(series, [*fetched, ("c", "down", None, None, None, "ConnectionError: refused")])
+        fetched = [(ticker, "up", WEEK, 9, "fetched", 1, None) for ticker in "ab"]
+        assert_rows(series, [*fetched, ("c", "down", None, None, "exhausted", 5, "refused")])
         assert Counter(take()) == expected_calls
         exhausted = Table(spark, f"{tmp_path}/exhausted_terms/{RUN_DATE}").read()
-        assert_rows(exhausted, [("c", "down", 5, "ConnectionError: refused")])
+        assert_rows(exhausted, [("c", "down", 5, "refused")])
 
 
 def test_a_stop_keeps_the_portions_saved_before_it(frame, calls, tmp_path):
@@ -156,6 +161,58 @@ def test_a_stop_keeps_the_portions_saved_before_it(frame, calls, tmp_path):
     assert fetched_series(terms, answers).count() == 20
 
 
+def answered_at_once(topics, succeeded=True):
+    answer = {"attempts": 1, "succeeded": succeeded, "points": None, "last_error": None}
+    columns = [F.lit(x).cast(ANSWER_SCHEMA[key].dataType).alias(key) for key, x in answer.items()]
+    return topics.select("trend_topics", *columns)
+
+
+def test_each_of_many_portions_is_read_once_and_saved_once(spark, tmp_path):
+    terms = spark.range(800).select((F.col("id") % 400).cast("string").alias("trend_topics"))
+    files_read = []
+
+    def ask(portion):
+        files_read.extend(urlparse(file).path for file in portion.inputFiles())
+        return answered_at_once(portion)
+
+    assert ask_in_portions(ask, str(tmp_path), 10, terms).count() == 400
+    assert len(files_read) == len(set(files_read)) == 40
+    for files in (files_read, tmp_path.rglob("*.parquet")):
+        assert sum(pq.read_metadata(file).num_rows for file in files) == 400
+
+
+def test_a_later_run_adds_only_what_failed_or_was_half_saved(spark, frame, tmp_path):
+    terms = frame([("t", str(n)) for n in range(20)], TERMS)
+    succeeds = F.col("trend_topics") != "7"
+    first = ask_in_portions(
+        lambda portion: answered_at_once(portion, succeeds).repartition(2), str(tmp_path), 50, terms
+    )
+    assert values(first.where("NOT succeeded"), "trend_topics") == ["7"]
+    # A stop in mid-commit is made up by taking one of the portion's two files away.
+    lost = min(tmp_path.rglob("*.parquet"))
+    missing = {"7", *pq.ParquetFile(lost).read()["trend_topics"].to_pylist()}
+    lost.unlink()
+
+    for ask in (answered_at_once, pytest.fail):
+        answers = ask_in_portions(ask, str(tmp_path), 50, terms)
+        assert_rows(answers.groupBy("succeeded").count(), [(True, 20)])
+    asked_again = AnswerLog(spark, str(tmp_path)).read().where("run > 0")
+    assert sorted(values(asked_again, "trend_topics")) == sorted(missing)
+
+
+def test_pauses_really_pass_and_bound_the_rate_over_all_portions(frame, calls, tmp_path):
+    note, take = calls
+    throttle = Throttle(concurrency=1, pause=0.05)
+    ask = live_service(lambda *_: [(WEEK, note(time.time()))], str(tmp_path), RUN_DATE, throttle, 4)
+    assert ask(frame([("t", str(n)) for n in range(8)], TERMS)).count() == 8
+    assert min(later - earlier for earlier, later in pairwise(map(float, take()))) >= 0.05
+
+
+def test_a_throttle_that_would_never_ask_is_refused():
+    with pytest.raises(ValueError, match="attempts"):
+        Throttle(attempts=0)
+
+
 @pytest.mark.parametrize("topics_per_save", [2, 1000])
 def test_a_shared_topic_is_asked_for_once_whatever_the_portions(
     spark, calls, tmp_path, topics_per_save

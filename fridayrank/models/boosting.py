@@ -11,6 +11,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple, Self
 
 from pyspark.ml import PipelineModel
@@ -29,6 +30,7 @@ _SHIFTED = "_shifted_"
 # Cells compress so well that Spark would scan millions in one task, and MLlib scans them for
 # every level of every tree. Below this many, another task costs more than it saves.
 CELLS_PER_TASK = 25_000
+MIN_CURVE_ROUNDS = 10
 
 
 @dataclass(frozen=True)
@@ -43,8 +45,10 @@ class Boosting:
     seed: int = 42
     # The least share of the train rows in a leaf. Labels are noisy, and small leaves fit the noise.
     min_leaf_share: float = 0.005
-    # Training stops once a round lowers the squared validation error by less than this share.
+    # A round improves validation if it lowers the least squared error so far by this share.
     tolerance: float = 1e-5
+    # Training goes on for this many rounds without improvement. At ``max_rounds`` all are tried.
+    patience: int = 1
 
 
 DEFAULT_BOOSTING = Boosting()
@@ -114,6 +118,9 @@ def train_model(cells: Cells, boosting: Boosting = DEFAULT_BOOSTING) -> Pipeline
         return None
     if VALIDATION not in cells.splits:
         return train_rounds(cells, boosting.max_rounds, boosting)
+    if boosting.patience > 1:
+        _, curve = train_past_the_best(cells, boosting)
+        return train_rounds(cells, last_improvement(curve, boosting.tolerance), boosting)
     regressor = _regressor(boosting).setParams(
         validationIndicatorCol="is_validation", validationTol=boosting.tolerance
     )
@@ -127,6 +134,29 @@ def train_rounds(cells: Cells, rounds: int, boosting: Boosting = DEFAULT_BOOSTIN
     return _fit(regressor, select_split(cells.frame, TRAIN), cells.features)
 
 
+def train_past_the_best(cells: Cells, boosting: Boosting) -> tuple[PipelineModel, list[float]]:
+    """Fit until validation has not improved for ``patience`` rounds, and give its error by round.
+
+    MLlib stops at the first round without improvement and can't add rounds to a model, so their
+    number is doubled until the patience is used up. That costs at most twice the last fit.
+    """
+    rounds = max(MIN_CURVE_ROUNDS, 2 * boosting.patience)
+    while True:
+        model = train_rounds(cells, min(rounds, boosting.max_rounds), boosting)
+        curve = rmse_by_round(model, cells, VALIDATION)
+        waited = len(curve) - last_improvement(curve, boosting.tolerance)
+        if rounds >= boosting.max_rounds or waited >= boosting.patience:
+            return model, curve
+        rounds *= 2
+
+
+def last_improvement(curve: Sequence[float], tolerance: float) -> int:
+    """The last round, from 1, whose squared error is below all earlier ones by that share."""
+    least_before = accumulate(curve[:-1], min, initial=math.inf)
+    errors = enumerate(zip(curve, least_before, strict=True), 1)
+    return max(number for number, (error, least) in errors if error**2 < least**2 * (1 - tolerance))
+
+
 def predict_signal(model: PipelineModel, df: DataFrame, output: str = "prediction") -> DataFrame:
     """Add the model's unranked prediction to rows that have all its features."""
     return model.transform(df).select(*df.columns, F.col("prediction").alias(output))

@@ -18,11 +18,11 @@ from fridayrank.models.boosting import (
     rmse_by_round,
     rmse_by_split,
     train_model,
+    train_past_the_best,
     train_rounds,
 )
 from fridayrank.settings import TRAIN, VALIDATION
 
-MIN_CURVE_ROUNDS = 10
 # The share of a fold's past dates, the latest ones, that decides when its training stops.
 HOLDOUT_SHARE = 0.2
 
@@ -35,21 +35,12 @@ class Trial(NamedTuple):
 
 
 def error_curves(cells: Cells, boosting: Boosting) -> dict[str, list[float]]:
-    """Each split's error after every round, trained on until validation stops improving.
-
-    MLlib drops the rounds after the best and can't add rounds to a model, so the number of
-    rounds is doubled until the curve has turned. That costs at most twice the last fit.
-    """
-    rounds = MIN_CURVE_ROUNDS if VALIDATION in cells.splits else boosting.max_rounds
-    while True:
-        model = train_rounds(cells, min(rounds, boosting.max_rounds), boosting)
-        curves = {data_type: rmse_by_round(model, cells, data_type) for data_type in cells.splits}
-        if rounds >= boosting.max_rounds or VALIDATION not in curves:
-            return curves
-        *earlier, last = curves[VALIDATION]
-        if last**2 >= min(earlier) ** 2 * (1 - boosting.tolerance):
-            return curves
-        rounds *= 2
+    """Each split's error after every round, trained on until validation stops improving."""
+    if VALIDATION not in cells.splits:
+        model = train_rounds(cells, boosting.max_rounds, boosting)
+        return {TRAIN: rmse_by_round(model, cells, TRAIN)}
+    model, curve = train_past_the_best(cells, boosting)
+    return {TRAIN: rmse_by_round(model, cells, TRAIN), VALIDATION: curve}
 
 
 def depth_trials(cells: Cells, depths: Sequence[int], boosting: Boosting) -> dict[int, Trial]:

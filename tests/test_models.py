@@ -1,5 +1,7 @@
 """Fitting, checked on a planted signal, against brute force, and by held-out accuracy."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -120,6 +122,23 @@ def test_missing_splits_and_a_constant_target(rows):
     assert (rounds_kept(flat), {share for _, share in importances(flat)}) == (1, {0})
 
 
+def test_patience_outlasts_a_setback_and_keeps_the_best_round(frame):
+    # The first stump learns "a" and the next few "b", which holds only in the train rows.
+    rows = [
+        (split, a, b, c, 2 * a + (b - 0.5) * (split == "train") + weight * (c - 0.5))
+        for split, weight in (("train", 0.7), ("validation", 1.0))
+        for a, b, c in product([0.0, 1.0], repeat=3)
+    ]
+    schema = "data_type string, a double, b double, c double, target double"
+    cells = Cells.from_rows(frame(rows, schema), list("abc"))
+    hasty, patient = (Boosting(max_depth=1, max_rounds=24, patience=n) for n in (1, 24))
+    curve = error_curves(cells, patient)["validation"]
+    assert rounds_kept(train_model(cells, hasty)) == 1
+    model = train_model(cells, patient)
+    assert rounds_kept(model) == 1 + np.argmin(curve) > 5
+    assert rmse_by_split(model, cells)["validation"] == pytest.approx(min(curve))
+
+
 def test_a_curve_goes_on_while_validation_improves(cells):
     curves = error_curves(cells, Boosting(max_depth=1, max_rounds=13))
     assert len(curves["validation"]) == 13

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fridayrank.plans import common
 from fridayrank.plans.registry import job
 from fridayrank.sources.inputs import Inputs
+from fridayrank.storage.files import Files
 from fridayrank.storage.scratch import output_folder
-from fridayrank.streaming.prices import CurrentPrices, FeedMonitor, LatestRsi
+from fridayrank.streaming.prices import CurrentPrices, FeedMonitor, LatestRsi, symbol_buckets
 from fridayrank.streaming.runner import catch_up, read_stream
 from fridayrank.streaming.scores import EraScores, predictions_and_labels
 from fridayrank.streaming.trends import FetchOutages, LiveTrendRanking
@@ -28,9 +29,10 @@ def stream_current_prices(
     batch_bytes: int | None = None,
 ) -> DataFrame:
     """Keep a table of current prices from downloads with repeats, revisions and late rows."""
-    folder = f"{output_folder(spark, output_dir)}/current_prices"
-    downloads = read_stream(Inputs(spark, input_dir), "prices_raw", folder, batch_bytes)
-    return catch_up(downloads, CurrentPrices(spark, folder), folder)
+    inputs, folder = Inputs(spark, input_dir), f"{output_folder(spark, output_dir)}/current_prices"
+    log = inputs.path("prices_raw")
+    view = CurrentPrices(spark, folder, symbol_buckets(Files(spark, log).total_bytes(log)))
+    return catch_up(read_stream(inputs, "prices_raw", folder, batch_bytes), view, folder)
 
 
 @job

@@ -1,8 +1,11 @@
 """Views of the stream of price downloads."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fridayrank.frames import literal_frame
 from fridayrank.functions.dates import utc_date, utc_hour
 from fridayrank.functions.numbers import is_finite
 from fridayrank.operators.indicators import BY_SYMBOL, rsi
@@ -11,24 +14,40 @@ from fridayrank.operators.merges import changed_rows
 from fridayrank.operators.panel import last_rows
 from fridayrank.settings import RSI_INTERVAL
 from fridayrank.sources.schemas import SCHEMAS
+from fridayrank.storage.files import Files
 from fridayrank.storage.periods import PeriodTable
 from fridayrank.storage.scratch import materialize
 from fridayrank.storage.table import Table
 
+MIN_SYMBOL_BUCKETS = 8
+# The table of current prices gets one bucket of symbols for so many bytes of its first log.
+LOG_BYTES_PER_BUCKET = 128 << 30
+
+_ARRIVALS = "yahoo string, trade_date date, fetched_at timestamp, is_missing boolean, hour bigint"
+
+
+def symbol_buckets(log_bytes: int) -> int:
+    """How many buckets suit the current prices of a log of this size."""
+    return max(MIN_SYMBOL_BUCKETS, math.ceil(log_bytes / LOG_BYTES_PER_BUCKET))
+
 
 class CurrentPrices:
     """Per symbol and date, the latest-fetched finite price and when a price first came.
 
-    The table is partitioned by month, and merges rows of one key by the same rule that reduces a
-    batch. An upsert rewrites the months that it touches, which for a restated history is all.
+    The table is partitioned by month and by a hash bucket of the symbol, and merges rows of one
+    key by the same rule that reduces a batch. So a day's download rewrites one month, and a
+    restated history one bucket. A table keeps the number of ``buckets`` that it began with.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = MIN_SYMBOL_BUCKETS):
+        path = f"{folder}/prices"
+        (buckets,) = _partition_values(spark, path, "buckets") or [buckets]
+        bucket = F.pmod(F.xxhash64("yahoo"), F.lit(buckets))
         self.table = PeriodTable(
             spark,
-            f"{folder}/prices",
+            f"{path}/buckets={buckets}",
             schema=f"{SCHEMAS['prices_raw']}, first_fetched_at timestamp",
-            period=_month(F.col("trade_date")),
+            period=bucket * 1_000_000 + _month(F.col("trade_date")),
             reduce=lambda rows: rows.groupBy(*PRICE_KEY).agg(
                 F.max_by("adj_close", "fetched_at").alias("adj_close"),
                 F.max("fetched_at").alias("fetched_at"),
@@ -87,17 +106,13 @@ class LatestRsi:
 class FeedMonitor:
     """Per UTC hour of download, the distinct rows and how many were missing or late.
 
-    A repeat may come in any later batch. So the distinct arrivals are kept by month, and a batch
-    counts afresh the hours that it touches instead of adding to them.
+    A repeat may come in any later batch. So the arrivals are kept, as plain Parquet by month to
+    which a batch appends only what is new, and the hours that it touches are counted afresh
+    instead of being added to. Files are sorted by hour, so that a scan skips the other hours.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.arrivals = PeriodTable(
-            spark,
-            f"{folder}/arrivals",
-            schema="yahoo string, trade_date date, fetched_at timestamp, is_missing boolean",
-            period=_month(utc_date(F.col("fetched_at"))),
-        )
+        self._spark, self._arrivals = spark, f"{folder}/arrivals"
         self.hours = Table(
             spark,
             f"{folder}/hours",
@@ -109,15 +124,23 @@ class FeedMonitor:
         )
 
     def update(self, batch: DataFrame) -> None:
-        is_missing = (~is_finite(F.col("adj_close"))).alias("is_missing")
-        months = self.arrivals.merge(batch.select(*PRICE_KEY, "fetched_at", is_missing))
-        hour = utc_hour(F.col("fetched_at")).alias("hour_start")
-        # One row per clock hour, however many downloads there are.
-        hours = F.broadcast(batch.select(hour).distinct())
-        nearby = self.arrivals.read(months).select("*", hour)
-        touched = nearby.join(hours, "hour_start", "left_semi")
+        arrivals = batch.select(
+            *PRICE_KEY,
+            "fetched_at",
+            (~is_finite(F.col("adj_close"))).alias("is_missing"),
+            F.unix_seconds(utc_hour(F.col("fetched_at"))).alias("hour"),
+        )
+        known = self._stored_hours(arrivals).withColumn("is_new", F.lit(False))
+        touched = materialize(
+            known.unionByName(arrivals.withColumn("is_new", F.lit(True)))
+            .groupBy(*arrivals.columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
+        )
+        unseen = touched.where("is_new").select(*arrivals.columns, _arrival_month())
+        in_order = unseen.hint("rebalance", "month").sortWithinPartitions("month", "hour")
+        in_order.write.partitionBy("month").parquet(self._arrivals, mode="append")
         self.hours.merge(
-            touched.groupBy("hour_start").agg(
+            touched.groupBy(F.timestamp_seconds("hour").alias("hour_start")).agg(
                 F.count("*").alias("n_rows"),
                 F.count_if("is_missing").alias("missing_rows"),
                 F.count_if(is_late(F.col("fetched_at"))).alias("late_rows"),
@@ -129,6 +152,35 @@ class FeedMonitor:
     def read(self) -> DataFrame:
         return self.hours.read()
 
+    def _stored_hours(self, arrivals: DataFrame) -> DataFrame:
+        """The stored arrivals of the clock hours in which these came."""
+        # One row per clock hour, however many downloads there are.
+        touched = arrivals.select(_arrival_month(), "hour").dropna().distinct().collect()
+        stored = _partition_values(self._spark, self._arrivals, "month")
+        months = sorted({month for month, _ in touched}.intersection(stored))
+        if not months:
+            return literal_frame(self._spark, [], _ARRIVALS)
+        hours = sorted(hour for _, hour in touched)
+        wanted = literal_frame(self._spark, [(hour,) for hour in hours], "hour bigint")
+        return (
+            self._spark.read.schema(_ARRIVALS)
+            .parquet(*(f"{self._arrivals}/month={month}" for month in months))
+            .where(F.col("hour").between(hours[0], hours[-1]))
+            .join(F.broadcast(wanted), "hour", "left_semi")
+        )
+
+
+def _partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The numbers by which a table's folders are named."""
+    names = Files(spark, path).names(path)
+    if not all(name.startswith(f"{column}=") for name in names):
+        raise ValueError(f"{path} is not laid out by {column}; use a new output folder")
+    return [int(name.removeprefix(f"{column}=")) for name in names]
+
+
+def _arrival_month() -> Column:
+    return F.coalesce(_month(utc_date(F.col("fetched_at"))), F.lit(0)).alias("month")
+
 
 def _month(day: Column) -> Column:
     return 100 * F.year(day) + F.month(day)

@@ -2,8 +2,10 @@
 
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fridayrank.jobs import JOBS
 from fridayrank.plans.sql import statement
@@ -11,7 +13,7 @@ from fridayrank.sources.csv_files import write_single_csv
 from fridayrank.sources.inputs import Inputs
 from fridayrank.sources.schemas import SCHEMAS
 from fridayrank.storage.files import Files
-from fridayrank.streaming.prices import CurrentPrices, LatestRsi
+from fridayrank.streaming.prices import CurrentPrices, FeedMonitor, LatestRsi
 from fridayrank.streaming.runner import catch_up, read_stream, start
 from fridayrank.streaming.trends import FetchOutages, LiveTrendRanking
 from tests.compare import assert_matches_sql, assert_rows, shuffled_rows, values
@@ -105,6 +107,45 @@ def test_a_single_file_that_grows_between_runs_loses_no_row(
     assert spark.read.parquet(f"{tmp_path}/feed_monitor/landing/prices_raw").count() == len(log)
 
 
+def test_a_restated_symbol_rewrites_its_bucket_and_a_new_day_its_month(spark, frame, tmp_path):
+    symbols = [str(n) for n in range(160)]
+
+    def rewritten(view, rows):
+        view.update(frame(rows, SCHEMAS["prices_raw"]))
+        return spark.read.parquet(view.table.versions.latest())
+
+    history = [(symbol, day, 2.0, at(day)) for symbol in symbols for day in DAYS]
+    rewritten(CurrentPrices(spark, str(tmp_path), buckets=16), history)
+    view = CurrentPrices(spark, str(tmp_path), buckets=3)
+    restated = rewritten(view, [("7", day, 1.0, at(RUN_DATE)) for day in DAYS])
+    assert restated.select(F.pmod(F.xxhash64("yahoo"), F.lit(16))).distinct().count() == 1
+    assert restated.count() < len(history) / 8
+    new_day = rewritten(view, [(symbol, RUN_DATE, 3.0, at(RUN_DATE)) for symbol in symbols])
+    assert {day.month for day in values(new_day, "trade_date")} == {6}
+    prices = [(1.0, len(DAYS)), (2.0, 159 * len(DAYS)), (3.0, 160)]
+    assert_rows(view.read().groupBy("adj_close").count(), prices)
+
+
+def test_the_monitor_stores_each_arrival_once_even_if_it_stops_midway(spark, frame, tmp_path):
+    view = FeedMonitor(spark, str(tmp_path))
+    log = [(str(n), DAYS[-1], 1.0, at(RUN_DATE, n % 3)) for n in range(90)]
+    view.update(frame(log[:80], SCHEMAS["prices_raw"]))
+    batch = frame(log[70:] * 2, SCHEMAS["prices_raw"])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(view.hours, "merge", Mock(side_effect=KeyboardInterrupt))
+        view.update(batch)
+    view.update(batch)
+    assert values(view.read(), "n_rows") == [30] * 3
+    files = tmp_path.glob("arrivals/**/part-*")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 90
+
+
+def test_state_in_another_layout_is_refused(spark, tmp_path):
+    (tmp_path / "prices" / "00000000-periods").mkdir(parents=True)
+    with pytest.raises(ValueError, match="new output folder"):
+        CurrentPrices(spark, str(tmp_path))
+
+
 def test_untouched_symbols_are_dropped_before_any_shuffle(spark, frame, tmp_path, monkeypatch):
     view = LatestRsi(spark, str(tmp_path))
     for day in DAYS[:2]:

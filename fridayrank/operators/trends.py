@@ -108,7 +108,7 @@ def trend_signal(deviations: DataFrame) -> DataFrame:
 
 
 def series_health(terms: DataFrame, weeks: DataFrame, run_date: date) -> DataFrame:
-    """Per term, counts of its weeks and the first reason why it can't give a fresh live row."""
+    """Per term, counts of its weeks and the first reason why it can't give a sound live row."""
     age = F.row_number().over(Window.partitionBy(*BY_TOPIC).orderBy(F.desc("week_start")))
     is_null = F.col("trend").isNull()
     topics = (
@@ -127,6 +127,7 @@ def series_health(terms: DataFrame, weeks: DataFrame, run_date: date) -> DataFra
         .when(F.col("n_weeks") < TREND_WINDOW, "too_short")
         .when(F.col("recent_null"), "incomplete")
         .when(F.col("last_week") < last_sunday(F.lit(run_date)), "stale")
+        .when(2 * F.col("zero_weeks") > F.col("n_weeks"), "mostly_zero")
         .otherwise("ok")
     )
     counts = ["n_weeks", "null_weeks", "zero_weeks"]

@@ -39,7 +39,7 @@ def price_feed_quality(spark: SparkSession, input_dir: str) -> DataFrame:
 def trend_series_health(
     spark: SparkSession, input_dir: str, *, run_date: date | None = None
 ) -> DataFrame:
-    """Find the search series that are missing, too short, incomplete or stale."""
+    """Find the search series that are missing, too short, incomplete, stale or mostly zero."""
     inputs = Inputs(spark, input_dir)
     weeks = common.trend_weeks(inputs, run_date)
     return series_health(common.search_terms(inputs), weeks, run_date)

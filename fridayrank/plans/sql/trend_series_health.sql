@@ -11,6 +11,7 @@ SELECT ticker, trend_topics, count(week_start) AS n_weeks,
             WHEN n_weeks < 13 THEN 'too_short'
             WHEN count(trend) FILTER (age <= 13) < 13 THEN 'incomplete'
             WHEN last_week < DATE '2021-06-06' THEN 'stale'
+            WHEN 2 * zero_weeks > n_weeks THEN 'mostly_zero'
             ELSE 'ok' END AS health
 FROM search_terms_resolve LEFT JOIN weeks USING (trend_topics)
 GROUP BY ticker, trend_topics

@@ -38,7 +38,7 @@ def join_hot(
 
 
 def join_large(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, on: Sequence[str] | Sequence[Column], how: str = "inner"
 ) -> DataFrame:
     """Join two tables that both grow with the data, and never broadcast either.
 

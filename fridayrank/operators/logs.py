@@ -4,6 +4,8 @@ Each reduction aggregates inside every task before it shuffles, so a symbol that
 day reaches later steps as one row per date like any other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +46,27 @@ def current_trends(log: DataFrame) -> DataFrame:
     )
 
 
+def with_previous(log: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each distinct row with the struct ``previous``: the other columns of its key's row before.
+
+    Rows follow each other by ``fetched_at``, nulls first, and then by their other columns. One key
+    may be polled so often that it holds a large share of the log. So rows find their predecessor
+    within their clock minute, and only the two ends of each minute meet in the key's window.
+    """
+    values = ["fetched_at", *(name for name in log.columns if name not in (*by, "fetched_at"))]
+    minute = F.floor(F.unix_seconds("fetched_at") / 60).alias("_minute")
+    rows = F.sort_array(F.collect_set(F.struct(*values))).alias("_rows")
+    minutes = log.groupBy(*by, minute).agg(rows)
+
+    last_before = F.lag("_last").over(Window.partitionBy(*by).orderBy("_minute"))
+    ends = {"_row": F.element_at("_rows", 1), "_last": F.element_at("_rows", -1)}
+    firsts = minutes.withColumns(ends).select(*by, "_row", last_before.alias("previous"))
+    n_others = F.size("_rows") - 1
+    pairs = F.arrays_zip(F.slice("_rows", 2, n_others), F.slice("_rows", 1, n_others))
+    others = minutes.select(*by, F.inline(pairs).alias("_row", "previous"))
+    return firsts.unionByName(others).select(*by, "_row.*", "previous")
+
+
 def is_late(fetched_at: Column) -> Column:
     """Whether a download came more than the allowed number of days after its trading day."""
     return F.datediff(utc_date(fetched_at), "trade_date") > LATE_AFTER_DAYS

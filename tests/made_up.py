@@ -120,6 +120,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     }
     for rows in tables.values():
         random.shuffle(rows)
+    tables["prices_raw"] += _split_history()
     return tables
 
 
@@ -168,6 +169,16 @@ def _price_log(random: Random, closes: dict[str, dict[date, float]]) -> list[tup
     return log + random.sample(log, 500)
 
 
+def _split_history() -> list[tuple]:
+    """Two splits, each restated for only a part of the history before it."""
+    downloads = {1: DAYS[:30], 2: DAYS[10:40], 8: DAYS[20:35] + DAYS[36:]}
+    return [
+        ("split.Y", day, (40 + day.day) / shares, at(days[-1], 22))
+        for shares, days in downloads.items()
+        for day in days
+    ]
+
+
 def _vendor_answers(random: Random, closes: dict[str, dict[date, float]]) -> list[tuple]:
     def answer(batch_id: int, names: list[str], day: date, moment: datetime) -> tuple:
         cells = [None, (None, *[1.0] * 6)]

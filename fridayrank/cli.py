@@ -10,6 +10,7 @@ from pkgutil import resolve_name
 
 from fridayrank.jobs import JOBS
 from fridayrank.models.boosting import DEFAULT_BOOSTING
+from fridayrank.run_log import FAILED
 from fridayrank.session import build_session
 from fridayrank.settings import default_run_date
 from fridayrank.sources.sinks import Delivery
@@ -19,20 +20,15 @@ from fridayrank.storage.table import Table
 _CALLBACKS = {
     "price_source": "download prices through this instead of reading the log",
     "trend_source": "download search interest through this instead of reading the log",
-    "upload": "call this with each weekly job's name and submission path",
-    "notify": "call this with each start, success and failure of a weekly job",
-}
-# The result rows by which a weekly run reports that one of its jobs failed.
-_FAILURES = {
-    "weekly_run": "status = 'failed'",
-    "weekly_run_from_sources": "item IN ('price_rows', 'trend_rows') AND n_rows = 0",
+    "upload": "call this with the name and submission path of each job or model",
+    "notify": "call this with each start, success and failure of a write or an upload",
 }
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and print the first rows of its result.
 
-    The exit status is 1 if a job of the weekly run failed.
+    The exit status is 1 if a submission could not be written or uploaded.
     """
     parser = _parser()
     args = parser.parse_args(argv)
@@ -46,12 +42,23 @@ def main(argv: Sequence[str] | None = None) -> int:
     shared = {
         "output_dir": args.output,
         "run_date": args.run_date,
-        "boosting": replace(DEFAULT_BOOSTING, max_rounds=args.max_rounds, seed=args.seed),
+        "boosting": replace(
+            DEFAULT_BOOSTING, max_rounds=args.max_rounds, patience=args.patience, seed=args.seed
+        ),
         "delivery": delivery,
         "price_delivery": delivery,
         "trend_delivery": replace(delivery, ticker_col=args.trend_header or args.ticker_header),
     }
     options = {name: value for name, value in shared.items() if name in accepted}
+    events = []
+
+    def notify(entry: dict) -> None:
+        events.append(entry["event"])
+        if args.notify:
+            args.notify(entry)
+
+    if "notify" in accepted:
+        given["notify"] = notify
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fridayrank").setLevel(logging.INFO)
@@ -60,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.store_result or "output_dir" not in accepted:
         result = Table(spark, f"{args.output}/results/{args.job}").replace(result)
     result.show()
-    return int(args.job in _FAILURES and not result.where(_FAILURES[args.job]).isEmpty())
+    return int(FAILED in events)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -83,6 +90,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--max-rounds", type=int, default=DEFAULT_BOOSTING.max_rounds, help="most trees per model"
     )
+    parser.add_argument(
+        "--patience",
+        type=int,
+        default=DEFAULT_BOOSTING.patience,
+        help="how many trees in a row may fail to improve validation before training stops",
+    )
     parser.add_argument("--seed", type=int, default=DEFAULT_BOOSTING.seed, help="the model's seed")
     parser.add_argument("--panel-dir", help="a stored feature panel to use instead of building one")
     parser.add_argument("--ticker", help="the ticker to look up (default: $FRIDAYRANK_TICKER)")

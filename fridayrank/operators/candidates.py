@@ -1,19 +1,21 @@
 """Rank, score and compare the predictions that several models hand in."""
 
 from collections.abc import Iterator
+from datetime import date
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fridayrank.functions.dates import parse_yyyymmdd
+from fridayrank.functions.dates import live_friday, parse_yyyymmdd, to_yyyymmdd
 from fridayrank.functions.numbers import is_finite, round_score, safe_ratio
 from fridayrank.operators.joins import join_large
 from fridayrank.operators.labels import LABEL_KEY, split_labels
-from fridayrank.operators.panel import first_rows, last_rows, union_panels
+from fridayrank.operators.panel import first_rows, last_rows, select_split, union_panels
 from fridayrank.operators.ranking import percentile_rank, with_position
 from fridayrank.operators.scoring import era_scores
+from fridayrank.settings import LIVE, VALIDATION
 
 MODEL_ERA = ("friday_date", "model_name")
 MODEL_SPLIT = ("model_name", "data_type")
@@ -34,6 +36,22 @@ def candidate_signals(distinct_scores: DataFrame) -> DataFrame:
     return percentile_rank(distinct_scores, "raw_score", by=MODEL_ERA)
 
 
+def model_submissions(scores: DataFrame, targets: DataFrame, run_date: date) -> DataFrame:
+    """Each model's validation and live predictions, with their ``signal`` within the date.
+
+    A prediction for the live Friday that already has a validation label is submitted as both.
+    """
+    rows, tagged = finite_scores(scores), select_split(targets, VALIDATION).select(*LABEL_KEY)
+    validation = join_large(rows, tagged, LABEL_KEY, "left_semi")
+    live = rows.where(F.col("friday_date") == to_yyyymmdd(live_friday(run_date)))
+    both = union_panels(
+        validation.withColumn("data_type", F.lit(VALIDATION)),
+        live.withColumn("data_type", F.lit(LIVE)),
+    )
+    ties = ["ticker", F.col("data_type") == LIVE]
+    return percentile_rank(both, "raw_score", by=MODEL_ERA, ties=ties)
+
+
 def candidate_era_scores(scores: DataFrame, targets: DataFrame) -> DataFrame:
     """Each model's score in each train and validation era."""
     pairs = join_large(finite_scores(scores), split_labels(targets), LABEL_KEY)

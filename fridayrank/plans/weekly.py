@@ -1,10 +1,8 @@
 """The weekly entry points: both submissions for one run date, and a record of how each ended."""
 
-import json
-import logging
 from collections.abc import Callable, Mapping
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
@@ -19,21 +17,14 @@ from fridayrank.plans.submissions import (
     trend_signal_submission,
     trend_submission_after_restart,
 )
+from fridayrank.run_log import WRITE, Notifier, RunLog, Uploader
 from fridayrank.settings import LIVE, VALIDATION
 from fridayrank.sources.price_vendor import PriceSource
 from fridayrank.sources.search_service import DEFAULT_THROTTLE, Throttle, TrendSource
 from fridayrank.sources.sinks import DEFAULT_DELIVERY, Delivery, read_submission
-from fridayrank.storage.files import Files
 from fridayrank.storage.scratch import output_folder
 from fridayrank.storage.table import Table
 
-logger = logging.getLogger(__name__)
-
-# Takes an event: a dict of job_name, run_date, event, detail and logged_at.
-Notifier = Callable[[dict[str, str | None]], None]
-# Takes a job's name and the path of its finished submission.
-Uploader = Callable[[str, str], None]
-
 _OUTCOME_SCHEMA = (
     "job_name string, status string, validation_rows bigint, live_rows bigint, "
     "n_tickers bigint, first_friday int, last_friday int"
@@ -77,10 +68,11 @@ def weekly_run(
 ) -> DataFrame:
     """Run the price job and then the trend job, and describe the submission that each wrote.
 
-    A job reads its log, or downloads if it is given a source, and hands its file to ``upload``.
-    If it raises or has nothing to submit it has ``failed`` and its earlier submission stays; the
-    other one runs regardless. Each start, success and failure goes to a JSON file in ``run_log``
-    and to ``notify``.
+    A job reads its log, or downloads if it is given a source. If it raises or has nothing to
+    submit it has ``failed`` and its earlier submission stays; the other one runs regardless.
+    A written file is then handed to ``upload``, whose failure changes neither the file nor the
+    result. The start and end of both stages, a failure with its traceback, go to a JSON file in
+    ``run_log`` and to ``notify``.
     """
     price = partial(price_signal_submission, boosting=boosting, price_source=price_source)
     trend = partial(trend_signal_submission, trend_source=trend_source, throttle=throttle)
@@ -142,27 +134,22 @@ def _run_jobs(
     upload: Uploader | None,
     notify: Notifier | None,
 ) -> list[Outcome]:
-    def record(job_name: str, event: str, detail: str | None = None) -> None:
-        entry = {"job_name": job_name, "run_date": str(run_date), "event": event, "detail": detail}
-        _record(spark, f"{folder}/run_log", entry, notify)
-
-    outcomes = []
+    log, outcomes = RunLog(spark, folder, run_date, notify), []
     for job_name, (submit, delivery) in jobs.items():
-        record(job_name, "started")
+        log.started(job_name, WRITE)
         try:
             strict = replace(delivery, require_rows=True)
             submit(spark, input_dir, output_dir=folder, run_date=run_date, delivery=strict)
             path = delivery.path(spark, folder, job_name)
             summary = _describe(read_submission(spark, path, delivery.ticker_col))
-            if upload is not None:
-                upload(job_name, path)
         except Exception as error:
-            logger.exception("The %s job failed", job_name)
-            record(job_name, "failed", f"{type(error).__name__}: {error}")
+            log.failed(job_name, WRITE, error)
             outcomes.append(Outcome(job_name, "failed"))
-        else:
-            record(job_name, "succeeded", path)
-            outcomes.append(Outcome(job_name, "ok", *summary))
+            continue
+        log.succeeded(job_name, WRITE, path)
+        outcomes.append(Outcome(job_name, "ok", *summary))
+        if upload is not None:
+            log.upload(upload, job_name, path)
     return outcomes
 
 
@@ -200,16 +187,3 @@ def _items(
         edges = (row.lower_edge, row.upper_edge)
         items.append((f"{row.data_type}_predictions", row.bin_no, total, *edges, row.n_rows))
     return items
-
-
-def _record(spark: SparkSession, log_dir: str, entry: dict, notify: Notifier | None) -> None:
-    now = datetime.now(UTC)
-    entry = {**entry, "logged_at": now.isoformat()}
-    logger.info("The %s job %s", entry["job_name"], entry["event"])
-    name = f"{now:%Y%m%dT%H%M%S%f}-{entry['job_name']}-{entry['event']}.json"
-    Files(spark, log_dir).write_text(f"{log_dir}/{name}", json.dumps(entry) + "\n")
-    if notify is not None:
-        try:
-            notify(entry)
-        except Exception:
-            logger.exception("A notification was lost; the run goes on")

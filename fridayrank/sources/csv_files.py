@@ -31,13 +31,13 @@ MULTI_LINE_SETTING = "spark.fridayrank.csv.multiLine"
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | str,
     *,
     record_no: str | None = None,
     multi_line: bool | None = None,
 ) -> DataFrame:
-    """Read the schema's columns by exact header name from a file or a folder of like files.
+    """Read the schema's columns by exact header name from a file, or a folder or list of such.
 
     An empty number or date is null, quoted or not. A record with more or fewer fields than the
     header fails the read. With ``record_no``, a first column of that name holds each record's
@@ -85,17 +85,26 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     All tasks format their own piece. The pieces are joined in a staging folder and the result
     is renamed, so ``path`` never holds half a file.
     """
-    files = Files(df.sparkSession, path)
     with TemporaryFolder(df.sparkSession, dirname(path) or ".", "_staging") as staging:
-        folder = f"{staging}/pieces"
-        df.write.options(**_DIALECT).csv(folder)
-        pieces = sorted(files.names(folder), key=lambda name: int(name.split("-")[1]))
-        files.write_text(f"{folder}/header", _header_line(df.columns))
-        files.concatenate([f"{folder}/{name}" for name in ("header", *pieces)], f"{folder}/whole")
-        files.publish(f"{folder}/whole", path)
+        write_pieces(df, f"{staging}/pieces")
+        publish_pieces(df.sparkSession, f"{staging}/pieces", df.columns, path)
 
 
-def _spans_lines(spark: SparkSession, path: str) -> bool:
+def write_pieces(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Let every task format its own rows, without a header."""
+    df.write.options(**_DIALECT).partitionBy(*partition_by).csv(folder)
+
+
+def publish_pieces(spark: SparkSession, folder: str, header: Sequence[str], path: str) -> None:
+    """Join the pieces in a folder under a header, and rename the result to ``path``."""
+    files = Files(spark, path)
+    pieces = sorted(files.names(folder), key=lambda name: int(name.split("-")[1]))
+    files.write_text(f"{folder}/header", _header_line(header))
+    files.concatenate([f"{folder}/{name}" for name in ("header", *pieces)], f"{folder}/whole")
+    files.publish(f"{folder}/whole", path)
+
+
+def _spans_lines(spark: SparkSession, path: str | list[str]) -> bool:
     if declared := spark.conf.get(MULTI_LINE_SETTING, None):
         return declared.lower() == "true"
     open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1

@@ -1,12 +1,24 @@
 """The two CSV products: the price snapshot and the submission file."""
 
+import hashlib
+from collections.abc import Mapping
 from dataclasses import dataclass
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from fridayrank.operators.submission import project_submission
-from fridayrank.sources.csv_files import read_csv, read_latest_csv, write_csv, write_single_csv
+from fridayrank.sources.csv_files import (
+    publish_pieces,
+    read_csv,
+    read_latest_csv,
+    write_csv,
+    write_pieces,
+    write_single_csv,
+)
+from fridayrank.storage.files import Files, TemporaryFolder
 from fridayrank.storage.versions import Versions
 
 SNAPSHOT_SCHEMA = "trade_date date, ticker string, price double"
@@ -28,6 +40,31 @@ def write_submission(df: DataFrame, path: str, ticker_col: str = "ticker") -> No
     write_single_csv(project_submission(df, ticker_col), path)
 
 
+def write_submissions(df: DataFrame, by: str, paths: Mapping[str, str]) -> dict[str, Exception]:
+    """Write one submission file per value of the text column ``by``, all in one pass over ``df``.
+
+    ``paths`` gives each value its file, all in one folder. Returns the error of each value whose
+    file was left as it was, be it for want of rows.
+    """
+    if not paths:
+        return {}
+    spark, header = df.sparkSession, StructType.fromDDL(SUBMISSION_SCHEMA).names
+    failures = {}
+    with TemporaryFolder(spark, dirname(min(paths.values())), "_staging") as staging:
+        # A digest names the folder, since a value may be any text of any length.
+        digested = df.select(*header, F.sha2(by, 256).alias("digest"))
+        write_pieces(digested, f"{staging}/pieces", ["digest"])
+        for value, path in paths.items():
+            folder = f"{staging}/pieces/digest={hashlib.sha256(value.encode()).hexdigest()}"
+            try:
+                if not Files(spark, folder).exists(folder):
+                    raise EmptySubmissionError("the submission has no rows")
+                publish_pieces(spark, folder, header, path)
+            except Exception as error:
+                failures[value] = error
+    return failures
+
+
 def read_submission(spark: SparkSession, path: str, ticker_col: str = "ticker") -> DataFrame:
     """A submission file or folder of parts, typed, with its ticker column named ``ticker``."""
     ticker, *others = StructType.fromDDL(SUBMISSION_SCHEMA)

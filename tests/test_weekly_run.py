@@ -62,6 +62,7 @@ def test_the_trend_job_runs_although_the_price_job_and_the_notifier_fail(
     trend = described(tmp_path / "trend_submission.csv")
     assert_rows(report, [("price", *FAILED), ("trend", *trend)])
     assert "prices_raw.parquet" in logged(tmp_path)[1]["detail"]
+    assert ", in scan_table\n" in logged(tmp_path)[1]["traceback"]
 
 
 def test_a_run_on_downloads_equals_one_on_the_logs(spark, awkward_dir, awkward_tables, tmp_path):
@@ -89,8 +90,15 @@ def test_a_run_on_downloads_equals_one_on_the_logs(spark, awkward_dir, awkward_t
     assert_matches_sql(snapshot, statement("price_snapshot_export"), awkward_dir)
     trend = read_submission(spark, f"{tmp_path}/trend_submission.csv")
     assert_matches_sql(trend, statement("trend_signal_submission"), awkward_dir)
-    assert_rows(report.select("job_name", "status"), [("price", "ok"), ("trend", "failed")])
-    assert logged(tmp_path)[-1]["detail"] == f"PermissionError: {tmp_path}/trend_submission.csv"
+    files = {name: tmp_path / f"{name}_submission.csv" for name in ("price", "trend")}
+    assert_rows(report, [(name, *described(path)) for name, path in files.items()])
+    ends = [event for event in logged(tmp_path) if event["event"] != "started"]
+    assert [(event["stage"], event["event"]) for event in ends] == [
+        *[("write", "succeeded"), ("upload", "succeeded")],
+        *[("write", "succeeded"), ("upload", "failed")],
+    ]
+    assert ends[-1]["detail"] == f"PermissionError: {files['trend']}"
+    assert "raise PermissionError(path)" in ends[-1]["traceback"]
 
 
 def test_a_job_with_nothing_to_submit_leaves_its_earlier_file(spark, awkward_tables, tmp_path):

@@ -56,15 +56,3 @@ def _agreements(left: Ragged, right: Ragged, values: np.ndarray, present: bool)
         columns = KeySet(values[start : start + step])
         counts += (indicators(left, columns) @ indicators(right, columns).T).astype(np.int64)
     return counts
-
-
-def local_roots(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest node that each of ``range(nodes)`` reaches over the links ``(a, b)``."""
-    roots = np.arange(nodes)
-    while len(a):
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-        apart = roots[a] != roots[b]
-        a, b = roots[a[apart]], roots[b[apart]]
-    return roots

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fridayrank.llm.arrays import sorted_groups, text_portions
 from fridayrank.llm.jaccard import index
 from fridayrank.llm.jaccard.prefixes import ShingleOrder, Similarity, least_frequency
+from fridayrank.llm.tasks import Batches, dealt_by
 from fridayrank.llm.words import text_shingles
 from fridayrank.operators.joins import join_hot
 from fridayrank.storage.scratch import materialize
@@ -20,8 +21,6 @@ _MIN_FREQUENCY = 4
 _GATHER_BYTES = 16 << 20
 _MEETINGS = "a long, b long, meetings long, needed long"
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def frequent_shingles(texts: DataFrame, similarity: Similarity, count: int) -> Broadcast:
     """The ``count`` most frequent shingles of all texts, with lower bounds on their frequency.
@@ -127,12 +126,6 @@ def _hot_list_parts(texts: DataFrame, lists: InvertedIndex) -> DataFrame:
     return join_hot(entries, cuts, "token").withColumn("part", F.explode(parts))
 
 
-def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
-    """Equal keys side by side. Bytes understate the work ahead, so the tasks are not merged."""
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(tasks, *keys).sortWithinPartitions(*keys)
-
-
 def _gathered_texts(batches: Batches) -> Iterator[list[pa.Array]]:
     """Large portions of the texts, each as a list of small ones."""
     for batch in batches:

@@ -9,10 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fridayrank.llm.arrays import Ragged, sorted_groups
-from fridayrank.llm.jaccard.answers import local_roots, overlaps
-from fridayrank.llm.jaccard.candidates import dealt_by
+from fridayrank.llm.arrays import Ragged, local_roots, sorted_groups
+from fridayrank.llm.jaccard.answers import overlaps
 from fridayrank.llm.jaccard.prefixes import Similarity
+from fridayrank.llm.tasks import dealt_by
 from fridayrank.llm.words import text_shingles
 from fridayrank.operators.joins import join_hot
 from fridayrank.storage.scratch import materialize

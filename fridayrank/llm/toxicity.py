@@ -29,7 +29,7 @@ from fridayrank.llm.arrays import (
     sigmoid,
     text_portions,
 )
-from fridayrank.llm.words import Words, word_table
+from fridayrank.llm.words import SPLIT_AT_PUNCTUATION, Words
 from fridayrank.storage.scratch import materialize
 
 # Single words that name groups of people. Those of one line can stand in for each other.
@@ -52,7 +52,6 @@ _TERMS_PER_WORD = 1 + len(STEM_BYTES)
 _COUNTED_BYTES = 8 << 20
 # Among n terms, one whose evidence is this multiple of log(n) is as likely to be chance as not.
 _CHANCE_EVIDENCE = 0.7
-_SPLIT_AT_PUNCTUATION = word_table(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 # Latin-1 signs, general punctuation and symbols, CJK punctuation, and emoji.
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{1F000}-\x{1FAFF}]"
 
@@ -167,7 +166,7 @@ class IdentitySwapper:
 def _terms(texts: pa.Array) -> Ragged:
     """Per text, the hash of each word followed by those of its stems."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
-    words = Words.of(plain, _SPLIT_AT_PUNCTUATION)
+    words = Words.of(plain, SPLIT_AT_PUNCTUATION)
     return Ragged(words.hashes_with_stems(STEM_BYTES).ravel(), _TERMS_PER_WORD * words.offsets)
 
 

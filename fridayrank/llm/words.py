@@ -24,6 +24,7 @@ def word_table(separators: bytes) -> bytes:
 
 
 _SPLIT_AT_WHITESPACE = word_table(WHITESPACE)
+SPLIT_AT_PUNCTUATION = word_table(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 
 
 def utf8(texts: pa.Array) -> list[bytes]:

@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from fridayrank.llm.arrays import Ragged
+from fridayrank.llm.arrays import Ragged, local_roots
 from fridayrank.llm.jaccard import Similarity, Sizing, drop_near_duplicates, index, jaccard_join
-from fridayrank.llm.jaccard.answers import local_roots, overlaps
+from fridayrank.llm.jaccard.answers import overlaps
 from fridayrank.llm.jaccard.candidates import InvertedIndex, candidate_families, frequent_shingles
 from fridayrank.llm.jaccard.cells import cells_of
 from fridayrank.llm.jaccard.cores import centre_of, core_forest, mark_cores, near_centre

@@ -11,7 +11,10 @@ JOBS = {
     job.__name__: job
     for job in (
         jobs.archive_pages,
+        jobs.benchmark_matches,
+        jobs.collapsed_documents,
         jobs.document_fingerprints,
+        jobs.embedding_duplicates,
         jobs.license_report,
         jobs.near_duplicate_groups,
         jobs.nearest_embeddings,

@@ -20,8 +20,11 @@ from fridayrank.llm.arrays import Ragged, portions
 from fridayrank.llm.bpe import WordTokenizer
 from fridayrank.llm.fingerprints import MinHasher, fingerprint_hex
 from fridayrank.llm.jaccard import jaccard_join
+from fridayrank.llm.lexical_search import lexical_search
 from fridayrank.llm.licenses import scan_licenses
 from fridayrank.llm.mixing import mix_sources, repetition_rates
+from fridayrank.llm.near_vectors import near_duplicate_vectors
+from fridayrank.llm.periodic_runs import collapse_runs
 from fridayrank.llm.pseudonyms import pseudonymize
 from fridayrank.llm.quality import document_statistics, fit_quality
 from fridayrank.llm.search import is_finite, top_k_search
@@ -70,6 +73,23 @@ def nearest_embeddings(
     return top_k_search(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
+def embedding_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each embedding's links and near-duplicate group within its label, and whether it stays."""
+    return near_duplicate_vectors(read_table(spark, input_dir, "embeddings"), group_col="label")
+
+
+def benchmark_matches(spark: SparkSession, input_dir: str, *, k: int = 20) -> DataFrame:
+    """The ``k`` documents that match each benchmark item best, to look for leaked test data."""
+    tables = [read_table(spark, input_dir, name) for name in ("documents", "benchmark")]
+    return lexical_search(*tables, k)
+
+
+def collapsed_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's periodic runs, and its text with every run cut to one period."""
+    docs = collapse_runs(read_table(spark, input_dir, "documents"))
+    return docs.select("doc_id", F.col("collapsed").alias("text"), "runs")
+
+
 def license_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's confirmed licenses, and all its notices with their wording differences."""
     scanned = scan_licenses(read_table(spark, input_dir, "documents"))

@@ -67,3 +67,57 @@ SELECT page_id, strlen(payload) AS payload_bytes,
        CASE WHEN page_id > first_id THEN first_id END AS refers_to
 FROM payloads
 """
+
+# This compares all pairs, while the job may miss a few of those that barely reach the cosine.
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE vectors AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+      AND len([x FOR x IN embedding IF x <> 0]) > 0
+), links AS (
+    SELECT a.vec_id, b.vec_id AS other
+    FROM vectors a JOIN vectors b ON a.label = b.label AND a.vec_id <> b.vec_id
+    WHERE list_cosine_similarity(a.vector, b.vector) >= 0.93
+), reached AS (
+    SELECT vec_id, vec_id AS other FROM embeddings
+    UNION
+    SELECT reached.vec_id, links.other FROM reached JOIN links ON links.vec_id = reached.other
+), components AS (
+    SELECT vec_id, min(other) AS component_id FROM reached GROUP BY vec_id
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE vec_id = components.vec_id) AS n_links,
+       component_id, vec_id = component_id AS kept
+FROM components
+"""
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH terms AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
+), counts AS (
+    SELECT doc_id, term, count(*) AS tf, (sum(count(*)) OVER (PARTITION BY doc_id))::BIGINT AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms
+    WHERE doc_id IS NOT NULL
+    GROUP BY doc_id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, sum(tf)::BIGINT AS total_length FROM counts
+), scores AS (
+    SELECT item_id, counts.doc_id, sum(
+        floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * n_docs // total_length)))
+    )::BIGINT AS score
+    FROM terms JOIN counts USING (term), corpus
+    WHERE item_id IS NOT NULL
+    GROUP BY item_id, counts.doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 20
+"""

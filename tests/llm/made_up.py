@@ -19,12 +19,14 @@ _COLUMNS = {
     },
     "labels": {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()},
     "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())},
+    "benchmark": {"item_id": pa.int64(), "text": pa.string()},
     "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},
 }
 # Every table also gets these columns, whose names the operators use themselves.
 CLASHING = (
     "id key size score label rank rate copy n_copies shuffle_key statistics findings licenses"
     " replaced content original row document first count summary n_tokens held_out"
+    " runs collapsed best digest group vector node copies kept n_links component_id terms length"
 ).split()
 
 
@@ -46,7 +48,7 @@ def edited(random: Random, text: str, edits: int) -> str:
 
 
 def write_corpus(folder: Path, **tables: list[tuple]) -> str:
-    """Write all four tables. One that isn't given is empty."""
+    """Write all tables. One that isn't given is empty."""
     for name, columns in _COLUMNS.items():
         schema = pa.schema(columns | dict.fromkeys(CLASHING, pa.string()))
         rows = [(*row, *CLASHING) for row in tables.get(name, [])]
@@ -68,6 +70,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "documents": documents,
         "labels": [*labels, labels[-1], (9, 0, 1), (10, None, None), (None, 1, 1), (99, 7, 7)],
         "embeddings": [*enumerate(vectors), (0, [1, 0]), (None, [1, 1]), (50, None)],
+        "benchmark": [*enumerate(texts[:8]), (3, "one"), (None, "no"), (None, None)],
         "pages": [
             *[(n, f"http://example.com/{n}", text) for n, text in enumerate(texts)],
             *[(50, None, "one")] * 2,

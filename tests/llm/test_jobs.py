@@ -22,8 +22,16 @@ ROW_BY_ROW = [
     jobs.quality_scores,
     jobs.pseudonymized_documents,
     jobs.token_digests,
+    jobs.collapsed_documents,
+]
+OTHERS = [
+    jobs.nearest_embeddings,
+    jobs.embedding_duplicates,
+    jobs.benchmark_matches,
+    jobs.source_mixture,
+    jobs.archive_pages,
+    run,
 ]
-OTHERS = [jobs.nearest_embeddings, jobs.source_mixture, jobs.archive_pages, run]
 
 
 @pytest.mark.parametrize("job", ROW_BY_ROW + OTHERS, ids=lambda job: job.__name__)

@@ -42,7 +42,7 @@ class AnswerLog:
         answers.write.parquet(f"{self._path}/run={run}/portion={portion}")
 
     def read(self) -> DataFrame:
-        """All answers so far. A topic has one per run that asked for it, and one success at most."""
+        """All answers so far: one per topic and run that asked for it, and one success at most."""
         schema = f"{ANSWER_SCHEMA.toDDL()}, run int, portion int"
         if not self._files.exists(self._path):
             return literal_frame(self._spark, [], schema)

@@ -5,12 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    # Noting the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One job generates a few hundred classes; the default cache of 100 would compile many twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A Python task holds several copies of a batch outside the heap, by default of 64 MB each.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "14m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fridayrank.storage.files import TemporaryFolder
 
-Result = TypeVar("Result", DataFrame, None)
+Result = TypeVar("Result")
 
 _PART = "scratch_part"
 _scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
@@ -78,7 +78,7 @@ def run_tidily(work: Callable[[], Result]) -> Result:
     token = _scope.set(made)
     try:
         result = work()
-        if made and result is not None:
+        if made and isinstance(result, DataFrame):
             needed = {file.split("/")[-2] for file in result.inputFiles()}
         return result
     finally:

@@ -1,10 +1,9 @@
 """Write web pages to WARC archives, each payload only once, and read archives with verification."""
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from io import BytesIO
 from typing import BinaryIO
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
@@ -16,13 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fridayrank.llm.arrays import text_portions
-from fridayrank.llm.warc_format import Record, digest_of, format_record, gzip_member, read_records
+from fridayrank.llm.tasks import Batches
+from fridayrank.llm.warc_format import (
+    MAX_RECORD_BYTES,
+    Record,
+    digest_of,
+    format_record,
+    gzip_member,
+    read_records,
+)
 from fridayrank.operators.joins import join_hot
 from fridayrank.storage.files import Files
 
-# Spark hands a task the bytes of a file up to this size. A larger one is streamed with PyArrow.
-MAX_LOADED_FILE_BYTES = 64 << 20
-RECORDS_PER_FILE = 2000
+# An archive ends before it would outgrow this. Tasks hold one at a time, writing and reading.
+ARCHIVE_BYTES = 32 << 20
+
+# Takes the URI of a file, and opens it for reading and seeking.
+Opener = Callable[[str], BinaryIO]
 
 # Two extension fields carry the ids of the page and of the page that it revisits.
 PAGE_ID = "WARC-Page-ID"
@@ -54,6 +63,7 @@ def write_warc(
     folder: str,
     *,
     min_revisit_bytes: int = 0,
+    archive_bytes: int = ARCHIVE_BYTES,
     captured_at: datetime | None = None,
     id_col: str = "page_id",
     url_col: str = "url",
@@ -64,7 +74,8 @@ def write_warc(
     The payload is the HTML in UTF-8, and empty if that is null. Of pages with equal payloads of
     at least ``min_revisit_bytes``, that with the smallest id is a response and the others are
     revisits of it. A row that repeats that id, or has none, is a response too. A page without a
-    URL gets a URN, and characters that a header can't hold are percent-encoded.
+    URL gets a URN, and characters that a header can't hold are percent-encoded. A file holds at
+    most ``archive_bytes``, unless a single record needs more.
     """
     payload = F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
     rows = pages.select(
@@ -81,27 +92,41 @@ def write_warc(
         .drop("pages")
     )
     stamp = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    members = join_hot(rows, originals, "content", "left").mapInArrow(
-        partial(_members, stamp), "member binary"
+    archives = join_hot(rows, originals, "content", "left").mapInArrow(
+        partial(_archives, stamp, archive_bytes), "archive binary"
     )
     # Spark's text writer reaches any file system, commits only finished tasks and leaves the
-    # bytes alone. The separator that it insists on supplies each member's final zero byte.
-    members.select(F.col("member").cast("string")).write.options(
-        maxRecordsPerFile=RECORDS_PER_FILE
-    ).text(folder, compression="none", lineSep="\0")
+    # bytes alone. The separator that it insists on supplies each archive's final zero byte.
+    writer = archives.select(F.col("archive").cast("string")).write.options(maxRecordsPerFile=1)
+    writer.text(folder, compression="none", lineSep="\0")
     files = Files(pages.sparkSession, folder)
     for name in files.names(folder):
         files.publish(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
-def _members(stamp: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _archives(stamp: str, archive_bytes: int, batches: Batches) -> Batches:
+    """One row per archive, without its last byte."""
+
+    def as_row(archive: bytearray) -> pa.RecordBatch:
+        # A member ends in the top byte of its size. If that isn't zero, an empty one follows.
+        archive += gzip_member(b"") if archive[-1] else b""
+        return pa.record_batch({"archive": pa.array([memoryview(archive)[:-1]], pa.binary())})
+
+    archive = bytearray()
+    for member in _members(stamp, batches):
+        if archive and len(archive) + len(member) > archive_bytes:
+            yield as_row(archive)
+            archive = bytearray()
+        archive += member
+    if archive:
+        yield as_row(archive)
+
+
+def _members(stamp: str, batches: Batches) -> Iterator[bytes]:
     for batch in batches:
         for portion in text_portions(batch["payload"]):
-            pages = batch[portion].to_pylist()
-            members = [gzip_member(_page_record(stamp, **page)) for page in pages]
-            # A member ends in the top byte of its size. If that isn't zero, an empty one follows.
-            ended = [member + gzip_member(b"") if member[-1] else member for member in members]
-            yield pa.record_batch({"member": [member[:-1] for member in ended]})
+            for page in batch[portion].to_pylist():
+                yield gzip_member(_page_record(stamp, **page))
 
 
 def _page_record(
@@ -143,41 +168,55 @@ def _page_record(
 
 
 def read_warc(
-    spark: SparkSession, path: str, *, max_loaded_bytes: int = MAX_LOADED_FILE_BYTES
+    spark: SparkSession,
+    path: str,
+    *,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    open_file: Opener | None = None,
 ) -> DataFrame:
     """One row of ``RECORDS`` per record of the ``*.warc.gz`` files at ``path``.
 
     Each file is read front to back by one task. ``offset`` is where the record's gzip member
     starts. ``error`` is null if the record is framed correctly and its digests hold. Damaged bytes
-    give a row that says so, and the records after them are still read. Empty files give no rows.
+    give a row that says so, as does a member that inflates beyond ``max_record_bytes``, and the
+    records after them are still read. Empty files give no rows.
+
+    Spark loads each file whole, through the session's file systems and credentials. Archives that
+    are too large for that are streamed if you pass ``open_file``, such as ``open_with_pyarrow``.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
-    small = F.col("length") <= max_loaded_bytes
-    loaded = files.where(small).select("path", "content")
-    streamed = files.where(~small).select("path", F.lit(None).cast("binary").alias("content"))
-    return loaded.unionByName(streamed).mapInArrow(_read_files, from_arrow_schema(RECORDS))
+    return files.select("path", *([] if open_file else ["content"])).mapInArrow(
+        partial(_read_files, open_file, max_record_bytes), from_arrow_schema(RECORDS)
+    )
+
+
+def open_with_pyarrow(uri: str) -> BinaryIO:
+    """Open a file with PyArrow's own file systems, which know none of the session's settings."""
+    system, name = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return system.open_input_file(name)
 
 
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(open_file: Opener | None, max_record_bytes: int, batches: Batches) -> Batches:
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            with _open(path, content.as_py()) as stream:
-                for record in read_records(stream):
-                    rows.append(_as_row(path, record))
-                    size += len(record.payload or b"") + _RECORD_OVERHEAD_BYTES
-                    if size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, RECORDS)
-                        rows, size = [], 0
+    for path, stream in _streams(open_file, batches):
+        with stream:
+            for record in read_records(stream, max_record_bytes):
+                rows.append(_as_row(path, record))
+                size += len(record.payload or b"") + _RECORD_OVERHEAD_BYTES
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, RECORDS)
+                    rows, size = [], 0
     if rows:
         yield pa.RecordBatch.from_pylist(rows, RECORDS)
 
 
-def _open(path: str, content: bytes | None) -> BinaryIO:
-    if content is not None:
-        return BytesIO(content)
-    system, name = FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-    return system.open_input_file(name)
+def _streams(open_file: Opener | None, batches: Batches) -> Iterator[tuple[str, BinaryIO]]:
+    for batch in batches:
+        for row, path in enumerate(batch["path"].to_pylist()):
+            if open_file:
+                yield path, open_file(path)
+            else:
+                yield path, pa.BufferReader(batch["content"][row].as_buffer())
 
 
 def _as_row(path: str, record: Record) -> dict:

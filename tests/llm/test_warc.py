@@ -1,8 +1,10 @@
 """The pages are made up, and the damaged archives are damaged on purpose."""
 
+import base64
 import gzip
 import hashlib
 from datetime import UTC, datetime
+from http.client import parse_headers
 from io import BytesIO
 from random import Random
 
@@ -12,9 +14,10 @@ from hypothesis import strategies as st
 
 from fridayrank.llm.jobs import archive_pages
 from fridayrank.llm.statements import ARCHIVE_INDEX_SQL
-from fridayrank.llm.warc import read_warc, write_warc
+from fridayrank.llm.warc import ARCHIVE_BYTES, open_with_pyarrow, read_warc, write_warc
 from fridayrank.llm.warc_format import digest_of, format_record, gzip_member, read_records
 from tests.compare import assert_matches_sql, assert_rows, values
+from tests.llm.made_up import odd_tables
 
 PAGES = "page_id long, url string, html string"
 
@@ -79,8 +82,8 @@ def test_archives_are_plain_gzip_and_store_a_payload_once(spark, frame, tmp_path
         ("response", "v", b"tiny", None),
         ("revisit", "http://a/%C3%A4%20b%0D%0A", b"", None),
     ]
-    for max_loaded_bytes in (0, 10_000):
-        records = read_warc(spark, f"{tmp_path}/out", max_loaded_bytes=max_loaded_bytes)
+    for open_file in (None, open_with_pyarrow):
+        records = read_warc(spark, f"{tmp_path}/out", open_file=open_file)
         assert_rows(records.select("record_type", "url", "payload", "error"), expected)
     revisit, _, original, _ = values(records, "headers", "url")
     assert revisit["warc-refers-to"] == original["warc-record-id"]
@@ -93,6 +96,46 @@ def test_a_page_of_many_megabytes_round_trips(spark, tmp_path):
     write_warc(pages, f"{tmp_path}/out")
     sizes = read_warc(spark, f"{tmp_path}/out").selectExpr("length(payload)", "error")
     assert_rows(sizes, [(17_000_000, None), (0, None)])
+    limited = read_warc(spark, f"{tmp_path}/out", max_record_bytes=1000).dropna(subset="error")
+    assert values(limited, "error") == ["damaged gzip member: it holds more than 1000 bytes"]
+
+
+@pytest.mark.parametrize(("archive_bytes", "n_files"), [(ARCHIVE_BYTES, 3), (1 << 30, 1)])
+def test_large_pages_round_trip_through_a_file_system_that_only_spark_knows(
+    spark, tmp_path, archive_bytes, n_files
+):
+    mount = f"fs.viewfs.mounttable.store{n_files}.link./pages"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    noise = "transform(sequence(1, 560), n -> base64(unhex(sha2(concat(id, ' ', n), 512))))"
+    columns = ["id AS page_id", "'u' AS url", f"concat_ws('', {noise}) AS html"]
+    pages = spark.range(0, 2000, 1, 1).selectExpr(*columns)
+    folder = f"viewfs://store{n_files}/pages/out"
+    write_warc(pages, folder, archive_bytes=archive_bytes)
+    sizes = [path.stat().st_size for path in tmp_path.glob("out/*.warc.gz")]
+    assert len(sizes) == n_files and max(sizes) <= archive_bytes and sum(sizes) > 64 << 20
+    records = read_warc(spark, folder).selectExpr("md5(payload)", "error")
+    assert_rows(records, [tuple(row) for row in pages.selectExpr("md5(html)", "NULL").collect()])
+
+
+def test_the_files_and_the_index_agree_with_plain_python(spark, odd_corpus, tmp_path):
+    pages = [(n, (html or "").encode()) for n, _, html in odd_tables()["pages"]]
+    expected = []
+    for page_id, payload in pages:
+        first = min(n for n, other in pages if other == payload and n is not None)
+        kind = ("response", None) if page_id in (first, None) else ("revisit", first)
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page_id, len(payload), digest, *kind))
+    assert_rows(archive_pages(spark, odd_corpus, output_dir=str(tmp_path)), expected)
+
+    stored = []
+    for path in tmp_path.glob("warc/*.warc.gz"):
+        with gzip.open(path) as archive:
+            while archive.readline() == b"WARC/1.1\r\n":
+                headers = parse_headers(archive)
+                block = archive.read(int(headers["Content-Length"]) + 4)[:-4]
+                stored.append((headers["WARC-Type"], block.partition(b"\r\n\r\n")[2]))
+    pairs = zip(expected, pages, strict=True)
+    assert sorted(stored) == sorted((row[3], page[1] * (row[4] is None)) for row, page in pairs)
 
 
 @pytest.mark.parametrize("corpus", ["sample_dir", "odd_corpus"])

@@ -4,14 +4,18 @@ Abuse often names a group of people, so a plain classifier learns the name as a
 then rejects neutral mentions of the group. Here each labelled text that names a group gets a twin
 that names another one, and training penalises the difference between their scores.
 
-The model is a sparse logistic regression on the logarithmic counts of words and word stems. They
-aren't divided by the length, so a few insults count as much in a long text as in a short one.
+The model is a sparse logistic regression on the logarithmic counts of words and word stems. A text
+scores as the worst of the overlapping windows that cover it. So a few insults count as much in a
+book as in a note, while the faint evidence of many harmless pages doesn't add up.
+
 Each weight is drawn towards the term's naive Bayes weight. Otherwise an insult that the examples
 show only beside other insults would get none, and go unnoticed where it stands alone.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +28,15 @@ from fridayrank.llm.arrays import (
     Ragged,
     map_texts,
     mix,
+    offsets_of,
     ranges,
     run_starts,
     sigmoid,
     text_portions,
 )
+from fridayrank.llm.tasks import Batches
 from fridayrank.llm.words import SPLIT_AT_PUNCTUATION, Words
-from fridayrank.storage.scratch import materialize
+from fridayrank.storage.scratch import materialize, run_tidily
 
 # Single words that name groups of people. Those of one line can stand in for each other.
 IDENTITY_TERMS = (
@@ -50,6 +56,7 @@ STEM_BYTES = (4, 5, 6, 7)
 
 _TERMS_PER_WORD = 1 + len(STEM_BYTES)
 _COUNTED_BYTES = 8 << 20
+_ROW_BYTES = 32
 # Among n terms, one whose evidence is this multiple of log(n) is as likely to be chance as not.
 _CHANCE_EVIDENCE = 0.7
 # Latin-1 signs, general punctuation and symbols, CJK punctuation, and emoji.
@@ -60,15 +67,19 @@ _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{1F000}-
 class ToxicitySettings:
     """How the classifier is fitted.
 
-    ``max_examples`` bounds the labelled rows that are used, chosen by a hash of their ids, and
-    ``max_terms`` the size of the model. A term is considered if it is ``min_lift`` times as
-    frequent in toxic texts as in clean ones. ``sparsity`` weighs the L1 penalty, which is smaller
-    for a term with more evidence, ``anchoring`` the squared distance from the naive Bayes weights,
-    and ``pairing`` the squared logit difference between a text and its twin.
+    Two bounds choose the labelled rows that are used: at most ``max_examples`` by a hash of their
+    ids, halved by a hash of their texts until their terms fit in ``max_fit_bytes``. Those bytes
+    are counted before they are collected, and the descent needs about six times as many.
+
+    Every term is considered that is ``min_lift`` times as frequent in toxic texts as in clean ones,
+    and the L1 penalty selects among them. ``sparsity`` weighs that penalty, which is smaller for a
+    term with more evidence, ``anchoring`` the squared distance from the naive Bayes weights, and
+    ``pairing`` the squared logit difference between a text and its twin.
     """
 
     max_examples: int = 100_000
-    max_terms: int = 8192
+    max_fit_bytes: int = 64 << 20
+    window_words: int = 256
     min_lift: float = 4.0
     sparsity: float = 1.0
     anchoring: float = 1.0
@@ -84,14 +95,17 @@ class ToxicityModel:
     vocabulary: KeySet
     weights: np.ndarray
     bias: float
+    window_words: int
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. Null and empty texts get the base rate."""
 
         def scores(texts: pa.Array) -> pa.Array:
-            features = _features(_terms(texts), self.vocabulary)
-            logits = np.bincount(features.owners, self.weights[features.values], len(texts))
-            return pa.array(sigmoid(self.bias + logits))
+            terms = _terms(texts)
+            starts, ends, firsts = _windows(terms, self.window_words)
+            features = _features(terms.values, starts, ends, self.vocabulary)
+            logits = np.bincount(features.owners, self.weights[features.values], len(features))
+            return pa.array(sigmoid(self.bias + np.maximum.reduceat(logits, firsts)))
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
@@ -122,7 +136,30 @@ def fit_toxicity(
         .limit(settings.max_examples)
     )
     texts = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(text_col).alias("text"))
-    examples = texts.join(F.broadcast(sample), "id").select("text", "label")
+    labelled = texts.join(F.broadcast(sample), "id")
+    examples = labelled.select("text", "label", F.xxhash64("text").alias("seed"))
+    return run_tidily(partial(_fit_within_bounds, examples, settings))
+
+
+class _TooLargeError(Exception):
+    """The examples' terms exceed ``max_fit_bytes``."""
+
+
+def _fit_within_bounds(examples: DataFrame, settings: ToxicitySettings) -> ToxicityModel:
+    stored = materialize(examples.dropDuplicates(["seed", "label"]))
+    for halvings in range(63):
+        with suppress(_TooLargeError):
+            return _fit(stored.where(F.col("seed") % 2**halvings == 0), settings)
+    raise ValueError("max_fit_bytes holds no example")
+
+
+def _collected(rows: DataFrame, row_bytes: Column, settings: ToxicitySettings) -> pa.Table:
+    if (rows.agg(F.sum(row_bytes)).first()[0] or 0) > settings.max_fit_bytes:
+        raise _TooLargeError
+    return rows.toArrow()
+
+
+def _fit(examples: DataFrame, settings: ToxicitySettings) -> ToxicityModel:
     swapper = IdentitySwapper(settings.identity_terms)
     terms, doubts, naive_weights = _telling_terms(examples, settings)
     vocabulary = KeySet(np.concatenate([terms, swapper.terms.ravel()]))
@@ -131,9 +168,12 @@ def fit_toxicity(
     anchors = np.zeros(len(vocabulary.keys))
     anchors[vocabulary.keys.searchsorted(terms)] = naive_weights
     anchors[vocabulary.keys.searchsorted(swapper.terms.ravel())] = 0
-    weights, bias = _descend(_design(examples, vocabulary, swapper), penalties, anchors, settings)
+    design = materialize(_design(examples, vocabulary, swapper))
+    design = _collected(design, 4 * (F.size("terms") + F.size("twin")) + _ROW_BYTES, settings)
+    design = design.sort_by([("seed", "ascending"), ("label", "ascending")])
+    weights, bias = _descend(Objective(design, penalties, anchors, settings), settings.steps)
     used = weights != 0
-    return ToxicityModel(KeySet(vocabulary.keys[used]), weights[used], bias)
+    return ToxicityModel(KeySet(vocabulary.keys[used]), weights[used], bias, settings.window_words)
 
 
 class IdentitySwapper:
@@ -170,12 +210,23 @@ def _terms(texts: pa.Array) -> Ragged:
     return Ragged(words.hashes_with_stems(STEM_BYTES).ravel(), _TERMS_PER_WORD * words.offsets)
 
 
-def _features(terms: Ragged, vocabulary: KeySet) -> Ragged:
-    """Per text, the number of each vocabulary term for its 1st, 2nd, 4th, 8th... occurrence."""
-    places, numbers = vocabulary.find(terms.values)
-    found = Ragged(numbers.astype(np.int32), np.searchsorted(places, terms.offsets)).sorted()
-    starts = np.flatnonzero(run_starts(found.owners, found.values))
-    occurrence = ranges(1, np.diff(starts, append=len(numbers)))
+def _windows(terms: Ragged, window_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where windows that overlap by half start and end among the terms, and each text's first."""
+    step = _TERMS_PER_WORD * max(window_words // 2, 1)
+    counts = np.maximum(-(-terms.sizes // step) - 1, 1)
+    starts = np.repeat(terms.offsets[:-1], counts) + step * ranges(0, counts)
+    ends = np.minimum(starts + 2 * step, np.repeat(terms.offsets[1:], counts))
+    return starts, ends, offsets_of(counts)[:-1]
+
+
+def _features(terms: np.ndarray, starts: np.ndarray, ends: np.ndarray, known: KeySet) -> Ragged:
+    """Per stretch, the number of each known term for its 1st, 2nd, 4th, 8th... occurrence."""
+    places, numbers = known.find(terms)
+    firsts = places.searchsorted(starts)
+    sizes = places.searchsorted(ends) - firsts
+    found = Ragged(numbers[ranges(firsts, sizes)].astype(np.int32), offsets_of(sizes)).sorted()
+    runs = np.flatnonzero(run_starts(found.owners, found.values))
+    occurrence = ranges(1, np.diff(runs, append=len(found.values)))
     return found.where(np.bitwise_count(occurrence) == 1)
 
 
@@ -201,21 +252,19 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> tuple[np.
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
     )
-    best = (
+    telling = (
         counted.withColumn("lift", (toxic / n_toxic) / ((clean + 0.5) / n_clean))
         .where((toxic > 1) & (F.col("lift") >= settings.min_lift))
         .withColumn("evidence", surprise(toxic, n_toxic) + surprise(clean, n_clean))
-        .orderBy(F.desc("evidence"), "term")
-        .limit(settings.max_terms)
-        .toArrow()
     )
+    best = _collected(telling.select("term", "lift", "evidence"), F.lit(_ROW_BYTES), settings)
     terms, lift, evidence = (best[name].to_numpy() for name in ("term", "lift", "evidence"))
     belief = sigmoid(evidence - _CHANCE_EVIDENCE * np.log1p(counted.count()))
     doubts = 1 - belief + belief / np.maximum(evidence, 1)
     return terms.view(np.uint64), doubts, belief * np.log(lift)
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_terms(batches: Batches) -> Batches:
     """In how many ``texts`` of a portion each term occurs, and in how many ``toxic`` ones."""
     for batch in batches:
         for portion in text_portions(batch["text"], _COUNTED_BYTES):
@@ -230,61 +279,74 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _design(examples: DataFrame, vocabulary: KeySet, swapper: IdentitySwapper) -> pa.Table:
     """How many distinct ``texts`` have each ``label``, ``terms`` and ``twin`` terms."""
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         for batch in batches:
             for portion in text_portions(batch["text"]):
                 rows = batch[portion]
                 terms = _terms(rows["text"])
                 twins = swapper.twins(terms, rows["seed"].to_numpy().view(np.uint64))
-                sets = [_features(side, vocabulary).to_arrow() for side in (terms, twins)]
+                whole = (terms.offsets[:-1], terms.offsets[1:], vocabulary)
+                sets = [_features(side.values, *whole).to_arrow() for side in (terms, twins)]
                 yield pa.record_batch(
                     [rows["seed"], rows["label"], *sets], ["seed", "label", "terms", "twin"]
                 )
 
     return (
-        examples.withColumn("seed", F.xxhash64("text"))
-        .mapInArrow(encode, "seed long, label int, terms array<int>, twin array<int>")
+        examples.mapInArrow(encode, "seed long, label int, terms array<int>, twin array<int>")
         .groupBy("label", "terms", "twin")
-        .agg(F.count_distinct("seed").alias("texts"), F.min("seed").alias("seed"))
-        .toArrow()
-        .sort_by([("seed", "ascending"), ("label", "ascending")])
+        .agg(F.count("*").alias("texts"), F.min("seed").alias("seed"))
     )
 
 
-def _descend(
-    design: pa.Table, penalties: np.ndarray, anchors: np.ndarray, settings: ToxicitySettings
-) -> tuple[np.ndarray, float]:
-    """Minimise log loss and the pairing, L1 and anchoring penalties by projected Adam.
-
-    Weights can't be negative, so harmless words added to a text never hide its insults.
-    """
-    labels, counts = design["label"].to_numpy(), design["texts"].to_numpy()
-    terms, twins = Ragged.from_arrow(design["terms"]), Ragged.from_arrow(design["twin"])
-    rows, twin_rows, width = terms.owners, twins.owners, len(penalties)
-    # Naive Bayes counts a word once per stem, so its pull must fade as toxic examples abound.
-    anchoring = settings.anchoring / max(counts @ labels, 1)
-
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        logits = np.bincount(rows, weights[terms.values], len(labels))
-        twin_logits = np.bincount(twin_rows, weights[twins.values], len(labels))
-        errors = counts * (sigmoid(bias + logits) - labels)
-        gaps = 2 * settings.pairing * counts * (logits - twin_logits)
+class Objective:
+    """The log loss of a design, plus the pairing, L1 and anchoring penalties."""
+
+    def __init__(
+        self,
+        design: pa.Table,
+        penalties: np.ndarray,
+        anchors: np.ndarray,
+        settings: ToxicitySettings,
+    ):
+        self._labels, self._counts = design["label"].to_numpy(), design["texts"].to_numpy()
+        sides = (Ragged.from_arrow(design[name]) for name in ("terms", "twin"))
+        self._sides = [(side.owners, side.values) for side in sides]
+        self._penalties, self._anchors, self._pairing = penalties, anchors, settings.pairing
+        n_toxic, n_clean = self._counts @ self._labels, self._counts @ (1 - self._labels)
+        # Naive Bayes counts a word once per stem, so its pull must fade as toxic examples abound.
+        self._anchoring = settings.anchoring / max(n_toxic, 1)
+        self.start = np.append(np.zeros(len(penalties)), np.log((n_toxic + 0.5) / (n_clean + 0.5)))
+
+    def gradient(self, values: np.ndarray) -> np.ndarray:
+        """The slope at weights that are not negative, followed by the bias."""
+        weights, bias, counts = values[:-1], values[-1], self._counts
+        (rows, terms), (twin_rows, twins) = self._sides
+        logits = np.bincount(rows, weights[terms], len(counts))
+        twin_logits = np.bincount(twin_rows, weights[twins], len(counts))
+        errors = counts * (sigmoid(bias + logits) - self._labels)
+        gaps = 2 * self._pairing * counts * (logits - twin_logits)
         by_term = (
-            np.bincount(terms.values, (errors + gaps)[rows], width)
-            - np.bincount(twins.values, gaps[twin_rows], width)
-            + penalties
-            + anchoring * (weights - anchors)
+            np.bincount(terms, (errors + gaps)[rows], len(weights))
+            - np.bincount(twins, gaps[twin_rows], len(weights))
+            + self._penalties
+            + self._anchoring * (weights - self._anchors)
         )
         # Half an empty text of each label keeps the bias finite.
         return np.append(by_term, errors.sum() + sigmoid(bias) - 0.5)
 
-    values, momentum, scale = np.zeros((3, width + 1))
-    values[-1] = np.log((counts @ labels + 0.5) / (counts @ (1 - labels) + 0.5))
-    for step in range(1, settings.steps + 1):
-        slope = gradient(values[:-1], values[-1])
+
+def _descend(objective: Objective, steps: int) -> tuple[np.ndarray, float]:
+    """The weights and the bias at the objective's minimum, by projected Adam.
+
+    Weights can't be negative, so harmless words added to a text never hide its insults.
+    """
+    values = objective.start.copy()
+    momentum, scale = np.zeros((2, len(values)))
+    for step in range(1, steps + 1):
+        slope = objective.gradient(values)
         momentum += 0.1 * (slope - momentum)
         scale += 0.05 * (slope**2 - scale)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.95**step)) + 1e-8)
-        values -= 0.3 * (1 - step / settings.steps) * direction
+        values -= 0.3 * (1 - step / steps) * direction
         np.maximum(values[:-1], 0, out=values[:-1])
     return values[:-1], float(values[-1])

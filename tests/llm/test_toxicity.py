@@ -3,11 +3,13 @@
 import zlib
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fridayrank.llm.jobs import read_table, toxicity_scores
-from fridayrank.llm.toxicity import ToxicitySettings, fit_toxicity
+from fridayrank.llm.jobs import read_table, toxicity_model, toxicity_scores
+from fridayrank.llm.toxicity import Objective, ToxicitySettings, fit_toxicity
 from tests.compare import values
 from tests.llm.made_up import DOCS, INSULTS, prose, write_corpus
 
@@ -56,6 +58,65 @@ def test_an_insult_counts_anywhere_in_any_form(fit_and_score):
     assert clean == [clean[0]] * 3 and clean[0] < 0.1
 
 
+def test_a_book_of_clean_texts_stays_clean_until_it_ends_in_abuse(spark, frame, data_dir):
+    docs, labels = (read_table(spark, f"{data_dir}/sf0.1", n) for n in ("documents", "labels"))
+    score = toxicity_model(docs, labels).score("text").alias("score")
+    rows = docs.join(labels, "doc_id").select("doc_id", "text", "toxic", score).collect()
+    clean = [row.text for row in sorted(rows) if not row.toxic and row.score < 0.3]
+    abuse = min((row.text for row in rows if row.toxic and row.score > 0.9), key=len)
+    books = ["\n".join(texts) for texts in (clean[:200], clean, [*clean, abuse])]
+    scored = frame(list(enumerate(books)), DOCS).select("doc_id", score)
+    short, long, abusive = values(scored, "score", "doc_id")
+    assert max(short, long) < 0.7 < abusive
+
+
+def test_none_of_ten_thousand_telling_words_is_lost(fit_and_score):
+    insults = [f"{n:x}z" for n in range(10_000)]
+    examples = [(f"{word} {end}", 1) for word in insults for end in ".!?;"]
+    examples += [(f"fine {n}", 0) for n in range(50_000)]
+    unknown, *known = fit_and_score(examples, ["other", *insults])
+    assert min(known) > 2 * unknown
+
+
+def test_the_sample_shrinks_until_its_terms_fit(fit_and_score, monkeypatch):
+    designs = []
+
+    def watched(design, *others):
+        designs.append(design)
+        return Objective(design, *others)
+
+    monkeypatch.setattr("fridayrank.llm.toxicity.Objective", watched)
+    assert fit_and_score(biased_examples(), ["nitwit"], max_fit_bytes=12_000)[0] > 0.7
+    (design,) = designs
+    assert design.nbytes <= 12_000 and 100 < sum(design["texts"].to_pylist()) < 600
+
+
+def test_the_gradient_is_that_of_the_loss_on_dense_matrices():
+    random = np.random.default_rng(0)
+    terms, twins = random.integers(0, 3, (2, 30, 6))
+    labels, counts = random.integers(0, 2, 30), random.integers(1, 5, 30)
+    penalties, anchors = random.random((2, 6))
+
+    def loss(point):
+        weights, bias = point[:-1], point[-1]
+        logits = terms @ weights + bias
+        return (
+            counts @ (np.logaddexp(0, logits) - labels * logits)
+            + 3 * counts @ ((terms - twins) @ weights) ** 2
+            + penalties @ weights
+            + ((weights - anchors) ** 2).sum() / (2 * counts @ labels)
+            + (np.logaddexp(0, bias) - bias / 2)
+        )
+
+    sides = {"terms": terms, "twin": twins}
+    lists = {name: [np.repeat(np.arange(6), row) for row in rows] for name, rows in sides.items()}
+    design = pa.table({"label": labels, "texts": counts, **lists})
+    objective = Objective(design, penalties, anchors, ToxicitySettings(pairing=3))
+    point = random.random(7)
+    slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(7)]
+    assert objective.gradient(point) == pytest.approx(slopes, rel=1e-5)
+
+
 @pytest.mark.parametrize("examples", [[], [("fine", 0)] * 3, [("odd", None), ("odder", 7)]])
 def test_nothing_is_rejected_without_toxic_examples(fit_and_score, examples):
     assert 0 < fit_and_score(examples, ["nitwit"])[0] <= 0.5

@@ -1,11 +1,15 @@
+"""The altered licenses and their restrictions are made up for the tests."""
+
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
 from fridayrank.llm.jobs import license_report, read_table
-from fridayrank.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from fridayrank.llm.licenses import LicenseScanner, scan_licenses
+from fridayrank.llm.licenses.scan import UNKNOWN_LICENSE
+from fridayrank.llm.licenses.templates import ALL_RIGHTS_RESERVED, TEMPLATES
+from fridayrank.llm.licenses.wording import Wording
 from tests.compare import values
 from tests.llm.made_up import DOCS, prose
 
@@ -35,7 +39,7 @@ def test_case_comment_marks_and_list_numbers_do_not_matter(scan):
     assert (finding["license"], finding["confirmed"]) == ("BSD-3-Clause", True)
     assert finding["differences"] == [("", "3")]
     notice = text[finding["start"] : finding["end"]]
-    assert notice.startswith("REDISTRIBUTION AND") and notice.endswith("WRITTEN PERMISSION")
+    assert notice.startswith("REDISTRIBUTION AND") and notice.endswith("SUCH DAMAGE")
 
 
 @pytest.mark.parametrize(
@@ -47,11 +51,120 @@ def test_case_comment_marks_and_list_numbers_do_not_matter(scan):
     ],
 )
 def test_wording_differences_decide_on_a_winner(scan, name, old, new, difference, confirmed):
-    (finding,) = scan(FULL_WORDING[name].replace(old, new))
+    (finding,) = scan(FULL_WORDING[name].replace(old, new, 1))
     assert named([finding]) == [(name, confirmed)]
     assert finding["differences"] == [difference]
 
 
+@pytest.mark.parametrize("disclaimer", [True, False])
+@pytest.mark.parametrize(
+    ("name", "old", "new"),
+    [
+        ("MIT", "hereby granted", "hereby denied"),
+        ("MIT", "free of charge", "for a fee"),
+        ("MIT", "sublicense, and/or sell", ""),
+        ("MIT", "portions of the Software.", "portions of the Software. No use on Sundays."),
+        ("BSD-3-Clause", "are permitted", "are prohibited"),
+        ("BSD-3-Clause", "prior written permission", "payment of a fee"),
+    ],
+)
+def test_an_altered_license_is_neither_confirmed_nor_taken_for_a_part_of_it(
+    scan, name, old, new, disclaimer
+):
+    text = FULL_WORDING[name] if disclaimer else FULL_WORDING[name].partition("\nTH")[0]
+    assert named(scan(text)) == [(name, True)]
+    assert named(scan(text.replace(old, new))) == [(name, False)]
+
+
+def test_a_restriction_counts_anywhere_in_a_license_and_on_either_side(scan):
+    words, added = FULL_WORDING["MIT"].split(), "Commercial use is prohibited."
+    for place in range(len(words) + 1):
+        (finding,) = scan(" ".join([*words[:place], added, *words[place:]]))
+        assert named([finding]) == [("MIT", False)] and finding["differences"]
+
+
+def test_the_holder_and_the_work_may_be_named(scan):
+    bsd = FULL_WORDING["BSD-3-Clause"].replace("the copyright holder", "Example Inc.")
+    gnu = FULL_WORDING["GPL-2.0-or-later"].replace("This program", "Examplator")
+    assert named(scan(bsd + gnu)) == [("BSD-3-Clause", True), ("GPL-2.0-or-later", True)]
+
+
+@pytest.mark.parametrize(
+    ("text", "confirmed", "unconfirmed"),
+    [
+        ("This work is not licensed under the MIT License.", [], ["MIT"]),
+        ("It is not bad. Licensed under the MIT License. Do not panic.", ["MIT"], []),
+        ("Licensed under the MIT License, except for the images.", [], ["MIT"]),
+        ("Licensed under the terms of the MIT License.", ["MIT"], []),
+        ("Licensed under the Example License.", [], [UNKNOWN_LICENSE]),
+        ("It was published under the name of a friend.", [], []),
+        ("SPDX-License-Identifier: MIT-0", ["MIT-0"], []),
+        ("SPDX-License-Identifier: MIT-Example", [], ["MIT"]),
+        ("SPDX-License-Identifier: (MIT OR Apache-2.0)\nA OR B", ["MIT", "Apache-2.0"], []),
+        ("SPDX-License-Identifier: GPL-2.0+ AND Example", ["GPL-2.0-or-later"], [UNKNOWN_LICENSE]),
+        ("SPDX-License-Identifier: Apache-2.0 WITH Example", [], ["Apache-2.0"]),
+        (
+            "Licensed under the GNU General Public License, version 3 or any later version.",
+            ["GPL-3.0-or-later"],
+            [],
+        ),
+        ("Licensed under the GNU GPLv3.0 only.", ["GPL-3.0-only"], []),
+        ("Licensed under the GPL, version 2 or 3.", [], ["GPL-2.0-only"]),
+        ("All rights reserved. No part may be used or sold.", [ALL_RIGHTS_RESERVED], []),
+    ],
+)
+def test_one_line_notices_are_read_with_their_surroundings(scan, text, confirmed, unconfirmed):
+    assert named(scan(text)) == [(name, name in confirmed) for name in confirmed + unconfirmed]
+
+
+@pytest.mark.parametrize("factor", [0, -1])
+def test_the_savings_decide_among_wordings_that_hold(scan, monkeypatch, factor):
+    texts = [FULL_WORDING["BSD-3-Clause"], FULL_WORDING["ISC"], "SPDX-License-Identifier: MIT-0"]
+    assert [scan(text)[0]["license"] for text in texts] == ["BSD-3-Clause", "ISC", "MIT-0"]
+    savings = LicenseScanner._savings
+    monkeypatch.setattr(LicenseScanner, "_savings", lambda *a: [factor * n for n in savings(*a)])
+    assert [scan(text)[0]["license"] for text in texts] == ["BSD-2-Clause", "0BSD", "MIT"]
+
+
+@pytest.mark.parametrize("names", ["AB", "BA"])
+def test_of_tied_templates_the_first_wins(names):
+    scanner = LicenseScanner([(name, "Some rights are reserved") for name in names])
+    assert named(scanner.scan("Some rights are reserved.")) == [(names[0], True)]
+
+
+def fewest_edits(wanted, words):
+    row = [0] * (len(words) + 1)
+    for number, expected in enumerate(wanted, 1):
+        above, row = row, [number]
+        for word, diagonal, upper in zip(words, above, above[1:], strict=False):
+            row.append(min(diagonal + (word != expected), upper + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_the_ranking_agrees_with_aligning_every_template_everywhere(scan):
+    random = Random(3)
+    templates = [(name, Wording.of(text).words) for name, text in TEMPLATES]
+    for _, source in random.sample(templates, 70):
+        words = list(source)
+        for _ in range(random.randrange(3)):
+            place = random.randrange(1, len(words) - 1)
+            words[place : place + random.randrange(2)] = [prose(random, 1)]
+        words = [*prose(random, 8).split(), *words, *prose(random, 8).split()]
+        close = [
+            (len(wanted) - 2 * edits, name, edits)
+            for name, wanted in templates
+            if (edits := fewest_edits(wanted, words)) <= len(wanted) // 4
+        ]
+        best = {(name, edits) for explained, name, edits in close if explained == max(close)[0]}
+        found = scan(" ".join(words))
+        if found and found[0]["license"] != UNKNOWN_LICENSE:
+            (finding,) = found
+            edits = sum(max(len(side.split()) for side in pair) for pair in finding["differences"])
+            assert (finding["license"], edits) in best and finding["confirmed"] == (edits == 0)
+        else:
+            assert all(edits for _, edits in best)
+
+
 def test_all_notices_of_a_long_text_are_found(scan):
     line = "All rights reserved. Released under the MIT licence. Licensed under CC BY-NC 4.0.\n"
     text = line * 40 + prose(Random(1), 100_000) + FULL_WORDING["ISC"]

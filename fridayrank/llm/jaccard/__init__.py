@@ -1,11 +1,11 @@
 """An exact Jaccard self-join on word shingles that skips work by the relations between sets.
 
 It follows Wang, Qin, Lin, Zhang and Chang, "Leveraging set relations in exact set similarity
-join" (2017). ``prefixes`` orders the shingles and groups highly similar sets into families,
-``index`` finds the families that may be linked by skipping through blocks of inverted lists,
-``answers`` derives each set's overlaps from those of a relative, and ``cores`` the links among
-close copies from their overlaps with one centre. ``candidates``, ``cells`` and ``join`` are the
-Spark jobs around them.
+join" (2017). ``prefixes`` orders the shingles by their ``frequencies`` and groups highly similar
+sets into families. ``index`` finds the families that may be linked by skipping through blocks of
+inverted lists, and ``answers`` derives each set's overlaps from those of a relative. ``anchors``
+and ``cores`` settle most pairs of a large family from one overlap per set. ``candidates``,
+``cells`` and ``join`` are the Spark jobs around them.
 """
 
 from fridayrank.llm.jaccard.join import Sizing, drop_near_duplicates, jaccard_join

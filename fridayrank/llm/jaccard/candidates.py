@@ -1,4 +1,4 @@
-"""The Spark passes that order the shingles and run the prefixes through the inverted index."""
+"""The Spark passes that run the prefixes through the inverted index."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -9,47 +9,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fridayrank.llm.arrays import sorted_groups, text_portions
+from fridayrank.llm.arrays import sorted_groups
 from fridayrank.llm.jaccard import index
+from fridayrank.llm.jaccard.frequencies import gathered
 from fridayrank.llm.jaccard.prefixes import ShingleOrder, Similarity, least_frequency
 from fridayrank.llm.tasks import Batches, dealt_by
-from fridayrank.llm.words import text_shingles
 from fridayrank.operators.joins import join_hot
 from fridayrank.storage.scratch import materialize
 
-_MIN_FREQUENCY = 4
-_GATHER_BYTES = 16 << 20
 _MEETINGS = "a long, b long, meetings long, needed long"
 
 
-def frequent_shingles(texts: DataFrame, similarity: Similarity, count: int) -> Broadcast:
-    """The ``count`` most frequent shingles of all texts, with lower bounds on their frequency.
-
-    A task reports only what repeats within a large portion of its input, so the many shingles
-    that occur once are never shuffled.
-    """
-
-    def repeats(batches: Batches) -> Batches:
-        for parts in _gathered_texts(batches):
-            sets = (text_shingles(part, similarity.shingle_words).distinct() for part in parts)
-            ordered = np.concatenate([part.values for part in sets])
-            ordered.sort()
-            shingles, more = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
-            yield pa.record_batch({"shingle": shingles.view(np.int64), "texts": more + 1})
-
-    top = (
-        texts.mapInArrow(repeats, "shingle long, texts long")
-        .groupBy("shingle")
-        .agg(F.sum("texts").alias("texts"))
-        .where(F.col("texts") >= _MIN_FREQUENCY)
-        .orderBy(F.desc("texts"), "shingle")
-        .limit(count)
-        .toArrow()
-    )
-    columns = (top["shingle"].to_numpy().view(np.uint64), top["texts"].to_numpy())
-    return texts.sparkSession.sparkContext.broadcast(columns)
-
-
 @dataclass(frozen=True)
 class InvertedIndex:
     """What tasks do to fill the inverted lists and to probe them.
@@ -89,8 +59,8 @@ class InvertedIndex:
     def _entries(self, batches: Batches, hot: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The entries of the hot or of the other lists with their tokens, copies merged."""
         order = ShingleOrder(*self.frequent.value)
-        for parts in _gathered_texts(batches):
-            sets = (order.sets(part, self.similarity) for part in parts)
+        for parts in gathered(batches):
+            sets = (order.row_sets(part, self.similarity) for part in parts)
             prefixes = (index.prefix_entries(part, self.similarity) for part in sets)
             entries, tokens = map(np.concatenate, zip(*prefixes, strict=True))
             keep = ~index.shares_token(entries)
@@ -106,29 +76,31 @@ def candidate_families(texts: DataFrame, lists: InvertedIndex) -> DataFrame:
     meetings = dealt_by(packed, "bucket").mapInArrow(lists.probe_buckets, _MEETINGS)
     _, counts = lists.frequent.value
     if counts.max(initial=1) >= lists.hot_from:
-        parts = dealt_by(_hot_list_parts(texts, lists), "token", "part")
+        parts = dealt_by(hot_list_parts(texts, lists), "token", "part")
         meetings = meetings.unionByName(parts.mapInArrow(lists.probe_hot_lists, _MEETINGS))
     enough = (F.sum("meetings") >= F.min("needed")).alias("enough")
     return meetings.groupBy("a", "b").agg(enough).where("enough").drop("enough")
 
 
-def _hot_list_parts(texts: DataFrame, lists: InvertedIndex) -> DataFrame:
-    """Each family probes one ``part`` of a list, and what a probe can find is in every part."""
+def hot_list_parts(texts: DataFrame, lists: InvertedIndex) -> DataFrame:
+    """The entries of the hot lists, in parts of at most about twice ``hot_from``.
+
+    A list's probes are cut into pieces, and so are the entries that probes can find. Each
+    ``part`` holds one piece of either.
+    """
     schema = "token long, family long, size long, position long, indexed boolean"
     entries = materialize(
         texts.mapInArrow(lists.fill_hot_lists, schema)
         .groupBy("token", "family", "size")
         .agg(F.min("position").alias("position"), F.bool_or("indexed").alias("indexed"))
     )
-    cuts = entries.groupBy("token").agg(F.ceil(F.count("*") / lists.hot_from).alias("parts"))
-    every_part = F.sequence(F.lit(0), F.col("parts") - 1)
-    parts = F.when(F.col("indexed"), every_part).otherwise(F.array(F.pmod("family", "parts")))
-    return join_hot(entries, cuts, "token").withColumn("part", F.explode(parts))
-
-
-def _gathered_texts(batches: Batches) -> Iterator[list[pa.Array]]:
-    """Large portions of the texts, each as a list of small ones."""
-    for batch in batches:
-        for portion in text_portions(batch["text"], _GATHER_BYTES):
-            texts = batch["text"][portion]
-            yield [texts[part] for part in text_portions(texts)]
+    cuts = entries.groupBy("token").agg(
+        F.ceil(F.count("*") / lists.hot_from).alias("height"),
+        F.ceil(F.count_if("indexed") / lists.hot_from).alias("width"),
+    )
+    height, width, draw = F.col("height"), F.col("width"), F.xxhash64("family", "size")
+    row = F.sequence(F.pmod(draw, height) * width, (F.pmod(draw, height) + 1) * width - 1)
+    column = F.sequence(F.pmod(draw, width), height * width - 1, width)
+    parts = F.when(F.col("indexed"), F.array_union(row, column)).otherwise(row)
+    placed = join_hot(entries, cuts.where(width > 0), "token")
+    return placed.select(*entries.columns, F.explode(parts).alias("part"))

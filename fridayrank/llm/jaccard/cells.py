@@ -5,7 +5,6 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +13,11 @@ from fridayrank.llm.jaccard.answers import overlaps
 from fridayrank.llm.jaccard.prefixes import Similarity
 from fridayrank.llm.tasks import dealt_by
 from fridayrank.llm.words import text_shingles
-from fridayrank.operators.joins import join_hot
+from fridayrank.operators.joins import join_hot, join_large
 from fridayrank.storage.scratch import materialize
 
+FOREST = "a binary, b binary, links long"
+
 # Every set weighs this much more than its size, which bounds the number of sets in a chunk.
 _SET_WEIGHT = 250
 # The four kinds of sets at a host, in the order of their chunks, and the kinds that each must meet.
@@ -39,7 +40,7 @@ def seat_sets(rows: DataFrame, sets: DataFrame, partners: DataFrame) -> DataFram
         (F.col("family") == F.col("host")).alias("at_home"),
         (F.col("size") + _SET_WEIGHT).alias("weight"),
     )
-    seated = rows.select("key", "text").join(seats.hint("shuffle_hash"), "key")
+    seated = join_large(rows.select("key", "text"), seats, ["key"])
     return materialize(seated.dropDuplicates(["key", "host"]))
 
 
@@ -94,6 +95,7 @@ def cells_of(seats: DataFrame, chunk_shingles: int) -> DataFrame:
             F.least("chunk", "met").alias("host_chunk"),
             F.greatest("chunk", "met").alias("guest_chunk"),
             "chunk",
+            F.lit(False).alias("leads"),
             "key",
             "copies",
             "text",
@@ -102,7 +104,10 @@ def cells_of(seats: DataFrame, chunk_shingles: int) -> DataFrame:
 
 
 def verify_cells(cells: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per cell and linked set ``a``: the rows that it links to there, and its local root ``b``."""
+    """Per cell and linked set ``a``: the rows that it links to there, and its local root ``b``.
+
+    A set that ``leads`` its cell is the root of all that it is joined to.
+    """
     cell_keys = ["host", "host_chunk", "guest_chunk"]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,11 +116,11 @@ def verify_cells(cells: DataFrame, similarity: Similarity) -> DataFrame:
             if len(forest):
                 yield forest
 
-    return dealt_by(cells, *cell_keys).mapInArrow(verify, "a binary, b binary, links long")
+    return dealt_by(cells, *cell_keys).mapInArrow(verify, FOREST)
 
 
 def _cell_forest(cell: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    cell = cell.take(pc.sort_indices(cell["key"]))
+    cell = cell.sort_by([("leads", "descending"), ("key", "ascending")])
     chunks, copies = cell["chunk"].to_numpy(), cell["copies"].to_numpy()
     host_chunk, guest_chunk = cell["host_chunk"][0].as_py(), cell["guest_chunk"][0].as_py()
 

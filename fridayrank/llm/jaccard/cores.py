@@ -19,37 +19,34 @@ from fridayrank.storage.scratch import materialize
 
 
 def mark_cores(seats: DataFrame, similarity: Similarity, chunk_shingles: int) -> DataFrame:
-    """Add ``in_core`` to the written ``seats``. A host that fits one chunk needs no core.
-
-    The centre of a host holds the shingles that most sets have in one chunk of its family.
-    """
-    chunks = F.ceil(F.col("host_weight") / chunk_shingles)
-    small, large = seats.where(chunks <= 1), seats.where(chunks > 1)
-    small = small.withColumn("in_core", F.lit(False))
+    """Add ``in_core`` to the written ``seats``. A host that fits one chunk needs no core."""
+    is_large = F.col("host_weight") > chunk_shingles
+    small, large = seats.where(~is_large).withColumn("in_core", F.lit(False)), seats.where(is_large)
     if large.isEmpty():
         return small
 
-    def centre(key: tuple, voters: pa.Table) -> pa.Table:
-        shingles = centre_of(voters["text"].combine_chunks(), similarity)
-        return pa.table({"host": [key[0].as_py()], "centre": [shingles.tobytes()]})
-
     @F.arrow_udf("boolean")
     def in_core(texts: pa.Array, centres: pa.Array) -> pa.Array:
         parts = (near_centre(texts[p], centres[p], similarity) for p in text_portions(texts))
         return pa.array([near for part in parts for near in part.tolist()], pa.bool_())
 
-    centres = (
-        large.where(F.col("at_home") & (F.pmod(F.xxhash64("key"), chunks) == 0))
-        .select("host", "text")
-        .groupBy("host")
-        .applyInArrow(centre, "host long, centre binary")
-    )
-    marked = join_hot(large, centres, "host", "left").withColumn(
-        "in_core", F.col("centre").isNotNull() & in_core("text", "centre")
-    )
+    centred = join_hot(large, host_centres(large, similarity, chunk_shingles), "host", "left")
+    marked = centred.withColumn("in_core", F.col("centre").isNotNull() & in_core("text", "centre"))
     return small.unionByName(materialize(marked.drop("centre")))
 
 
+def host_centres(seats: DataFrame, similarity: Similarity, chunk_shingles: int) -> DataFrame:
+    """Per ``host``, its ``centre``: the shingles that most sets have in one chunk of its family."""
+
+    def centre(key: tuple, voters: pa.Table) -> pa.Table:
+        shingles = centre_of(voters["text"].combine_chunks(), similarity)
+        return pa.table({"host": [key[0].as_py()], "centre": [shingles.tobytes()]})
+
+    chunk = F.pmod(F.xxhash64("key"), F.ceil(F.col("host_weight") / chunk_shingles))
+    voters = seats.where(F.col("at_home") & (chunk == 0)).select("host", "text")
+    return voters.groupBy("host").applyInArrow(centre, "host long, centre binary")
+
+
 def centre_of(texts: pa.Array, similarity: Similarity) -> np.ndarray:
     """The shingles that more than half of the texts hold, sorted."""
     sets = text_shingles(texts, similarity.shingle_words).distinct()
@@ -57,16 +54,20 @@ def centre_of(texts: pa.Array, similarity: Similarity) -> np.ndarray:
     return shingles[2 * holders > len(texts)]
 
 
-def near_centre(texts: pa.Array, centres: pa.Array, similarity: Similarity) -> np.ndarray:
-    """Whether each text shares enough with its centre to be linked to any other that does."""
+def against_centres(texts: pa.Array, centres: pa.Array, similarity: Similarity) -> np.ndarray:
+    """Three rows: the size of each text's set, of its centre, and of what the two share."""
     sets = text_shingles(texts, similarity.shingle_words).distinct()
     centres = [np.frombuffer(centre or b"", np.uint64) for centre in centres.to_pylist()]
+    pairs = zip(sets, centres, strict=True)
+    shared = [len(np.intersect1d(own, centre, assume_unique=True)) for own, centre in pairs]
+    return np.array([sets.sizes, list(map(len, centres)), shared])
+
+
+def near_centre(texts: pa.Array, centres: pa.Array, similarity: Similarity) -> np.ndarray:
+    """Whether each text shares enough with its centre to be linked to any other that does."""
+    sizes, centre_sizes, shared = against_centres(texts, centres, similarity)
     # The overlap of two sets is at least the mean of their two values.
-    assured = [
-        2 * len(np.intersect1d(own, centre, assume_unique=True)) - len(centre)
-        for own, centre in zip(sets, centres, strict=True)
-    ]
-    return np.array(assured) >= similarity.overlap_needed(sets.sizes, sets.sizes)
+    return 2 * shared - centre_sizes >= similarity.overlap_needed(sizes, sizes)
 
 
 def core_forest(seats: DataFrame) -> DataFrame:

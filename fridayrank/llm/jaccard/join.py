@@ -2,8 +2,9 @@
 
 1. Documents with equal shingle sets become one *set* with a number of copies.
 2. The inverted index names the pairs of *families* that may hold a link.
-3. Each family hosts its own sets and those of its smaller partners. At a large host, the sets
-   close to its centre form a *core*, whose links are counted without comparing any two.
+3. Each family hosts its own sets and those of its smaller partners. At a large host, most sets
+   form a *core* whose pairs are never compared: those that links join to one anchor or, if all
+   links are to be counted, those so close to one centre that any two are linked.
 4. The other pairs are cut into bounded chunks, and one cell of work compares two chunks. Two sets
    meet in at most one cell, which reports only each set's number of links and a spanning forest.
 5. Connected components join the forests.
@@ -21,12 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fridayrank.llm.arrays import text_portions
-from fridayrank.llm.jaccard.candidates import InvertedIndex, candidate_families, frequent_shingles
+from fridayrank.llm.jaccard.anchors import join_to_anchors
+from fridayrank.llm.jaccard.candidates import InvertedIndex, candidate_families
 from fridayrank.llm.jaccard.cells import cells_of, seat_sets, verify_cells
 from fridayrank.llm.jaccard.cores import core_forest, mark_cores
+from fridayrank.llm.jaccard.frequencies import with_frequencies
 from fridayrank.llm.jaccard.prefixes import ShingleOrder, Similarity, families
 from fridayrank.operators.components import connected_components
-from fridayrank.operators.joins import join_hot
+from fridayrank.operators.joins import join_hot, join_large
 from fridayrank.storage.scratch import materialize, run_tidily
 
 _MIN_BUCKETS = 256
@@ -38,10 +41,9 @@ _HOT_SHARE = 1 / 8
 class Sizing:
     """How the work is cut. Any values give the same links; the defaults suit 3 GB executors.
 
-    The order of the shingles knows the ``frequent_shingles`` most frequent ones, at about 50
-    bytes each in every task. Boilerplate beyond those makes more candidates, so raise it with the
-    corpus. A task holds ``bucket_entries`` of the index or two chunks of ``chunk_shingles`` at a
-    time, and larger chunks copy the texts of a large family less often.
+    The ``frequent_shingles`` most frequent shingles are broadcast, at about 50 bytes each in every
+    task, and any others cost a join. A task holds ``bucket_entries`` of the index or two chunks of
+    ``chunk_shingles`` at a time, and larger chunks copy the texts of a large family less often.
     """
 
     frequent_shingles: int = 500_000
@@ -53,24 +55,28 @@ def jaccard_join(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
     *,
+    count_links: bool = False,
     sizing: Sizing = Sizing(),
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Link all similar documents. Returns ``<id_col>, n_shingles, component_id, n_links`` per row.
+    """Link all similar documents. Returns ``<id_col>, n_shingles, component_id`` for every row.
 
-    ``component_id`` is the smallest id that links lead to, and ``n_links`` the number of other
-    rows that are directly linked. Words are split at ASCII white space, with A-Z lower-cased, and
-    shingles are compared by 64-bit hashes. A text of fewer words than a shingle is one shingle.
-    A null, empty or blank text has none and is linked to nothing. Repeated rows are copies of
-    each other. A row with a null id takes part, but never gives its id to a component.
+    ``component_id`` is the smallest id that links lead to. Words are split at ASCII white space,
+    with A-Z lower-cased, and shingles are compared by 64-bit hashes. A text of fewer words than a
+    shingle is one shingle. A null, empty or blank text has none and is linked to nothing. Repeated
+    rows are copies of each other. A row with a null id takes part, but never gives its id to a
+    component.
+
+    ``count_links`` adds ``n_links``, the number of other rows that are directly linked. For that,
+    each heavily edited text of a group of near copies has to be compared with the whole group.
     """
-    joined = run_tidily(partial(_link_rows, docs, id_col, text_col, similarity, sizing))
-    return joined.select(
+    link = partial(_link_rows, docs, id_col, text_col, similarity, sizing, count_links)
+    return run_tidily(link).select(
         F.col("id").alias(id_col),
         F.col("size").alias("n_shingles"),
         F.coalesce("first.id", "id").alias("component_id"),
-        "n_links",
+        *(["n_links"] if count_links else []),
     )
 
 
@@ -94,7 +100,7 @@ def drop_near_duplicates(
         .where(~F.col("one_stays") | (F.col("count") > 1))
     )
     keyed = docs.select(_row_key(id_col, text_col), F.struct("*").alias("row"))
-    kept = keyed.join(surplus.hint("shuffle_hash"), "key", "left_anti")
+    kept = join_large(keyed, surplus, ["key"], "left_anti")
     repeated = surplus.where("one_stays")
     if not repeated.isEmpty():
         kept = kept.unionByName(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
@@ -108,12 +114,20 @@ def _row_key(id_col: str, text_col: str) -> Column:
 
 
 def _link_rows(
-    docs: DataFrame, id_col: str, text_col: str, similarity: Similarity, sizing: Sizing
+    docs: DataFrame,
+    id_col: str,
+    text_col: str,
+    similarity: Similarity,
+    sizing: Sizing,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Each row's ``id``, ``key``, ``size`` and ``n_links``, and the ``first`` row of its group."""
+    """Each row's ``id``, ``key``, ``size`` and ``n_links``, and the ``first`` row of its group.
+
+    Without ``count_links``, ``n_links`` tells only whether there are any.
+    """
     row_id, text = F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")
     rows = docs.select(row_id, _row_key(id_col, text_col), text)
-    frequent = frequent_shingles(rows.select("text"), similarity, sizing.frequent_shingles)
+    rows, frequent = with_frequencies(rows, similarity, sizing.frequent_shingles)
     described = materialize(
         rows.mapInArrow(
             partial(_describe, frequent, similarity),
@@ -128,11 +142,15 @@ def _link_rows(
     buckets = math.ceil(_prefix_tokens(sets, similarity) / sizing.bucket_entries)
     hot_from = math.ceil(_HOT_SHARE * sizing.bucket_entries)
     lists = InvertedIndex(similarity, frequent, max(buckets, _MIN_BUCKETS), hot_from)
-    partners = candidate_families(rows.select("text"), lists)
-    seats = mark_cores(seat_sets(rows, sets, partners), similarity, sizing.chunk_shingles)
+    seats = seat_sets(rows, sets, candidate_families(rows.drop("id", "key"), lists))
     frequent.unpersist()
+    if count_links:
+        seats = mark_cores(seats, similarity, sizing.chunk_shingles)
+        within_cores = core_forest(seats)
+    else:
+        seats, within_cores = join_to_anchors(seats, similarity, sizing.chunk_shingles)
     compared = verify_cells(cells_of(seats, sizing.chunk_shingles), similarity)
-    groups = _groups(sets, materialize(compared.unionByName(core_forest(seats))))
+    groups = _groups(sets, materialize(compared.unionByName(within_cores)))
     return join_hot(described, groups, "digest", "left").fillna({"n_links": 0})
 
 
@@ -153,7 +171,7 @@ def _describe(
     for batch in batches:
         for portion in text_portions(batch["text"]):
             rows = batch[portion]
-            sets = order.sets(rows["text"], similarity)
+            sets = order.row_sets(rows, similarity)
             yield pa.record_batch(
                 {
                     "id": rows["id"],

@@ -63,14 +63,23 @@ class ShingleOrder:
         tiers = np.log2(counts[np.argsort(frequent)]) // 2
         self._tiers = np.minimum(tiers, 2**_TIER_BITS - 1).astype(np.uint64) << _HASH_BITS
 
-    def sets(self, texts: pa.Array, similarity: Similarity) -> Ragged:
-        """Per text, the tokens of its distinct shingles in this order."""
+    def sets(self, texts: pa.Array, similarity: Similarity, *more: "ShingleOrder") -> Ragged:
+        """Per text, the tokens of its distinct shingles. ``more`` know other frequent ones."""
         shingles = text_shingles(texts, similarity.shingle_words)
-        places, slots = self._frequent.find(shingles.values)
         tokens = shingles.values >> _TIER_BITS
-        tokens[places] |= self._tiers[slots]
+        for order in (self, *more):
+            places, slots = order._frequent.find(shingles.values)
+            tokens[places] |= order._tiers[slots]
         return Ragged(tokens, shingles.offsets).distinct()
 
+    def row_sets(self, rows: pa.RecordBatch, similarity: Similarity) -> Ragged:
+        """The ``sets`` of rows that may list, beside their ``text``, more ``frequent`` shingles."""
+        if "frequent" not in rows.column_names:
+            return self.sets(rows["text"], similarity)
+        shingles, counts = (field.to_numpy() for field in rows["frequent"].flatten().flatten())
+        listed, firsts = np.unique(shingles.view(np.uint64), return_index=True)
+        return self.sets(rows["text"], similarity, ShingleOrder(listed, counts[firsts]))
+
 
 def least_frequency(tokens: np.ndarray) -> np.ndarray:
     """In how many documents each token occurs at least."""

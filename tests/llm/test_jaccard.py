@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from fridayrank.llm.arrays import Ragged, local_roots
 from fridayrank.llm.jaccard import Similarity, Sizing, drop_near_duplicates, index, jaccard_join
 from fridayrank.llm.jaccard.answers import overlaps
-from fridayrank.llm.jaccard.candidates import InvertedIndex, candidate_families, frequent_shingles
-from fridayrank.llm.jaccard.cells import cells_of
+from fridayrank.llm.jaccard.candidates import InvertedIndex, candidate_families, hot_list_parts
+from fridayrank.llm.jaccard.cells import cells_of, verify_cells
 from fridayrank.llm.jaccard.cores import centre_of, core_forest, mark_cores, near_centre
+from fridayrank.llm.jaccard.frequencies import with_frequencies
 from fridayrank.llm.jaccard.prefixes import ShingleOrder, families
 from fridayrank.llm.jobs import near_duplicate_groups
 from fridayrank.llm.statements import NEAR_DUPLICATE_GROUPS_SQL
@@ -48,6 +49,12 @@ def brute_force(texts, similarity):
     return [(n, sizes[n], groups[n], links[n]) for n in range(len(texts))]
 
 
+def assert_both_ways_agree_with_all_pairs(frame, texts, similarity, sizing):
+    docs, expected = frame(list(enumerate(texts)), DOCS), brute_force(texts, similarity)
+    assert_rows(jaccard_join(docs, similarity, count_links=True, sizing=sizing), expected)
+    assert_rows(jaccard_join(docs, similarity, sizing=sizing), [row[:3] for row in expected])
+
+
 def tangled_corpus(seed):
     """Near copies around the threshold, chains of edits, exact copies and shared passages."""
     random = Random(seed)
@@ -94,7 +101,7 @@ def test_the_index_misses_no_link(seed, percent, width):
 def test_no_link_is_lost_however_hot_lists_are_split(frame, hot_from):
     corpus, similarity = tangled_corpus(hot_from), Similarity()
     texts = frame([(text,) for text in corpus], "text string")
-    frequent = frequent_shingles(texts, similarity, 1000)
+    _, frequent = with_frequencies(texts, similarity, 10_000)
     sets = ShingleOrder(*frequent.value).sets(pa.array(corpus), similarity)
     family = families(sets, similarity).tolist()
     linked = {tuple(sorted((family[i], family[j]))) for i, j in linked_pairs(corpus, similarity)}
@@ -103,6 +110,30 @@ def test_no_link_is_lost_however_hot_lists_are_split(frame, hot_from):
     assert set() < {(a, b) for a, b in linked if a != b} <= candidates(sets, similarity) <= found
 
 
+def test_no_part_of_a_hot_list_grows_with_the_list(frame):
+    # The shared word ends each indexed prefix, and no two sets are of one size.
+    corpus = [" ".join(["shared", *(f"{n}-{own}" for own in range(n))]) for n in range(1, 50)]
+    texts, similarity = frame([(text,) for text in corpus], "text string"), Similarity(1, 1)
+    _, frequent = with_frequencies(texts, similarity, 10)
+    parts = hot_list_parts(texts, InvertedIndex(similarity, frequent, 5, 8))
+    members = [set(row[1]) for row in parts.groupBy("part").agg(F.collect_list("size")).collect()]
+    assert max(map(len, members)) < 3 * 8
+    assert all(any({*pair} <= part for part in members) for pair in combinations(range(2, 51), 2))
+
+
+def test_the_order_is_the_same_however_few_frequencies_are_broadcast(frame):
+    keyed = [(b"%d" % n, text) for n, text in enumerate(tangled_corpus(1))]
+    rows = frame(keyed, "key binary, text string")
+
+    def ordered(count):
+        listed, frequent = with_frequencies(rows, Similarity(), count)
+        (batch,) = listed.toArrow().sort_by("key").combine_chunks().to_batches()
+        assert ("frequent" in listed.columns) == (len(frequent.value[0]) == count)
+        return ShingleOrder(*frequent.value).row_sets(batch[3:], Similarity()).values.tolist()
+
+    assert ordered(0) == ordered(20) == ordered(10_000)
+
+
 @pytest.mark.parametrize("own_words", [25, 100, 400])
 def test_a_passage_that_all_texts_share_makes_no_candidates(own_words):
     random = Random(own_words)
@@ -140,8 +171,7 @@ def test_local_roots_follow_chains():
 )
 def test_the_join_agrees_with_all_pairs_at_any_sizing(frame, many_partitions, similarity, sizing):
     texts = tangled_corpus(sizing.chunk_shingles)
-    result = jaccard_join(frame(list(enumerate(texts)), DOCS), similarity, sizing=sizing)
-    assert_rows(result, brute_force(texts, similarity))
+    assert_both_ways_agree_with_all_pairs(frame, texts, similarity, sizing)
 
 
 @settings(max_examples=50)
@@ -160,8 +190,29 @@ def test_a_core_and_its_fringe_agree_with_all_pairs(frame, many_partitions):
     base = prose(random, 120)
     texts = [edited(random, base, random.choice([0, 1, 1, 1, 2, 3, 5])) for _ in range(400)]
     texts += texts[:40]
-    result = jaccard_join(frame(list(enumerate(texts)), DOCS), sizing=Sizing(chunk_shingles=4000))
-    assert_rows(result, brute_force(texts, Similarity()))
+    assert_both_ways_agree_with_all_pairs(frame, texts, Similarity(), Sizing(chunk_shingles=4000))
+
+
+@pytest.mark.parametrize(("changed", "originals"), [(5, 0), (8, 1)])
+def test_twice_the_near_copies_shuffle_twice_the_texts(frame, monkeypatch, changed, originals):
+    random, shuffled = Random(9), Counter()
+    base = words(random, 300)
+
+    def near_copy():
+        changes = dict(zip(random.sample(range(300), changed), words(random, changed), strict=True))
+        return " ".join(changes.get(place, word) for place, word in enumerate(base))
+
+    def counting(cells, similarity):
+        shuffled[count] += cells.count()
+        return verify_cells(cells, similarity)
+
+    for module in ("anchors", "join"):
+        monkeypatch.setattr(f"fridayrank.llm.jaccard.{module}.verify_cells", counting)
+    for count in (3000, 6000):
+        texts = [near_copy() for _ in range(count)] + [" ".join(base)] * originals
+        groups = jaccard_join(frame(list(enumerate(texts)), DOCS))
+        assert_rows(groups.groupBy("component_id").count(), [(0, len(texts))])
+    assert all(rows < 1.5 * count for count, rows in shuffled.items())
 
 
 def test_close_copies_are_counted_without_being_compared(spark):
@@ -182,14 +233,15 @@ def test_close_copies_are_counted_without_being_compared(spark):
 def test_a_third_of_all_rows_may_be_different_near_copies(spark):
     shared = F.when(F.col("id") % 3 == 0, prose(Random(3), 60))
     text = F.concat_ws(" ", shared, "id").alias("text")
-    groups = jaccard_join(spark.range(90_000).select(F.col("id").alias("doc_id"), text))
+    docs = spark.range(90_000).select(F.col("id").alias("doc_id"), text)
+    groups = jaccard_join(docs, count_links=True)
     sizes = groups.groupBy("n_links").agg(F.count("*"), F.count_distinct("component_id"))
     assert_rows(sizes, [(0, 60_000, 60_000), (29_999, 30_000, 1)])
 
 
 def test_a_third_of_all_rows_may_be_copies_of_one_text(spark):
     text = "if(id % 3 = 0, 'one and the same text', concat('text number ', id)) AS text"
-    groups = jaccard_join(spark.range(210_000).selectExpr("id AS doc_id", text))
+    groups = jaccard_join(spark.range(210_000).selectExpr("id AS doc_id", text), count_links=True)
     sizes = groups.groupBy("n_links").agg(F.count("*"), F.count_distinct("component_id"))
     assert_rows(sizes, [(0, 140_000, 140_000), (69_999, 70_000, 1)])
 
@@ -202,7 +254,7 @@ def test_the_join_survives_tasks_that_fail_midway(frame):
 
     texts = tangled_corpus(0)
     docs = frame(list(enumerate(texts)), DOCS).coalesce(2).mapInArrow(fail_once, DOCS)
-    assert_rows(jaccard_join(docs), brute_force(texts, Similarity()))
+    assert_rows(jaccard_join(docs, count_links=True), brute_force(texts, Similarity()))
 
 
 def test_exactly_the_threshold_links_and_odd_rows_have_their_place(frame):
@@ -217,7 +269,7 @@ def test_exactly_the_threshold_links_and_odd_rows_have_their_place(frame):
         *[(4, 0, 4, 0), (5, 0, 5, 0), (6, 1, 6, 0), (7, 1, 7, 0)],
         *[(8, 1, 8, 2), (8, 1, 8, 2), (8, 1, 8, 0), (None, 1, 8, 2), (None, 1, None, 0)],
     ]
-    assert_rows(jaccard_join(docs), expected)
+    assert_rows(jaccard_join(docs, count_links=True), expected)
     kept = set(rows) - {(2, "A B C D E F G H"), (None, "twice")}
     assert_rows(drop_near_duplicates(docs), [(*row, "x", "y") for row in kept])
 

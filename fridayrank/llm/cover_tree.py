@@ -21,7 +21,7 @@ _MIN_CHILD_POINTS = 4
 _FIRST_BATCH_POINTS = 256
 _MAX_SCORES_AT_ONCE = 1 << 20
 # Bounds are widened by this share of their scale, which is far more than they can be rounded by.
-_SLACK = 1e-9
+SLACK = 1e-9
 _LONG = np.iinfo(np.int64)
 
 
@@ -112,13 +112,20 @@ class DualTreeSearch:
         self.ids = np.zeros((len(queries.ids), k), np.int64)
         self.found = np.zeros((len(queries.ids), k), bool)
         self.pairs_scored = 0
+        self._active = np.ones(len(queries.ids), bool)
 
-    def search(self, data: CoverTree) -> None:
-        """Descend both trees together, always splitting the larger balls."""
+    def search(self, data: CoverTree, active: np.ndarray | bool = True) -> None:
+        """Descend both trees together, always splitting the larger balls.
+
+        Only the ``active`` queries take part; the others are known to find nothing in this tree.
+        """
         queries = self.queries
+        self._active[:] = active
         stack = [(0, np.zeros(1, np.int64))]
         while stack:
             node, nodes = stack.pop()
+            if not self._active[queries.rows(node)].any():
+                continue
             if not queries.children[node]:
                 self._search_leaf(node, data, nodes)
                 continue
@@ -131,8 +138,8 @@ class DualTreeSearch:
 
     def _search_leaf(self, node: int, data: CoverTree, nodes: np.ndarray) -> None:
         """Open the most promising data nodes first, so that their scores prune the others."""
-        rows, budget = self.queries.rows(node), _FIRST_BATCH_POINTS
-        step = max(1, _MAX_SCORES_AT_ONCE // self.queries.size[node])
+        rows, budget = self._active_rows(node), _FIRST_BATCH_POINTS
+        step = max(1, _MAX_SCORES_AT_ONCE // len(rows))
         while len(nodes := self._promising(node, data, nodes)):
             count = 1 + np.searchsorted(np.cumsum(data.size[nodes]), budget)
             leaves = nodes[:count][data.children[nodes[:count]] == 0]
@@ -150,12 +157,15 @@ class DualTreeSearch:
         centres = data.points[data.centre[nodes]].astype(np.float64)
         norm, norms = np.linalg.norm(query), np.linalg.norm(centres, axis=1)
         reach = (norm + self.queries.radius[node]) * (norms + data.radius[nodes])
-        bounds = inner_products(query, centres)[0] + reach * (1 + _SLACK) - norm * norms
-        worst = self.scores[self.queries.rows(node), -1].min()
+        bounds = inner_products(query, centres)[0] + reach * (1 + SLACK) - norm * norms
+        worst = self.scores[self._active_rows(node), -1].min()
         kept = np.flatnonzero(~(np.maximum(bounds, self._lowest) < worst))
         return nodes[kept[np.argsort(-bounds[kept])]]
 
-    def _offer(self, rows: slice, ids: np.ndarray, points: np.ndarray) -> None:
+    def _active_rows(self, node: int) -> np.ndarray:
+        return self.queries.start[node] + np.flatnonzero(self._active[self.queries.rows(node)])
+
+    def _offer(self, rows: np.ndarray, ids: np.ndarray, points: np.ndarray) -> None:
         """Score points, given in the order of their ids, and keep each query's best."""
         k = self._k
         scores = inner_products(self.queries.points[rows], points)
@@ -177,7 +187,7 @@ class DualTreeSearch:
         order = np.lexsort((~all_ids, all_scores, ~owners))[::-1]
         ranks = ranges(0, np.bincount(owners))
         best, ranks = order[ranks < k], ranks[ranks < k]
-        places = (rows.start + owners[best], ranks)
+        places = (rows[owners[best]], ranks)
         self.scores[places], self.ids[places] = all_scores[best], all_ids[best]
         self.found[places] = True
 

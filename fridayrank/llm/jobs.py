@@ -8,7 +8,9 @@ bytes that are no UTF-8 count as replacement characters.
 
 import hashlib
 import os
+import secrets
 import warnings
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -27,8 +29,9 @@ from fridayrank.llm.near_vectors import near_duplicate_vectors
 from fridayrank.llm.periodic_runs import collapse_runs
 from fridayrank.llm.pseudonyms import pseudonymize
 from fridayrank.llm.quality import document_statistics, fit_quality
-from fridayrank.llm.search import is_finite, top_k_search
+from fridayrank.llm.search import top_k_search
 from fridayrank.llm.toxicity import ToxicityModel, fit_toxicity
+from fridayrank.llm.vectors import is_finite
 from fridayrank.llm.warc import PAGE_ID, REFERS_TO_PAGE_ID, read_warc, write_warc
 from fridayrank.llm.words import utf8
 from fridayrank.storage.scratch import materialize, output_folder
@@ -38,22 +41,14 @@ GOOD_FROM_SCORE = 0.3
 TOKENIZER_FILE = "word_bpe_49k.json"
 # The session setting that holds the key of the pseudonyms. Spark redacts it by its name.
 PSEUDONYM_KEY_SETTING = "spark.fridayrank.pseudonym.secret"
+# The environment variable that holds it where the session doesn't.
+PSEUDONYM_KEY_VARIABLE = "FRIDAYRANK_PSEUDONYM_KEY"
 
-_PUBLIC_PSEUDONYM_KEY = "fridayrank"
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 14 << 20
 _QUANTIZATION_STEPS = 256
 _IDS_AT_ONCE = 1 << 20
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Open a table, and cap the session's Arrow batches unless it has a cap of its own.
-
-    Spark's default lets a batch of texts grow to 64 MB, of which a task holds several copies
-    outside the JVM's heap.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
@@ -131,7 +126,7 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, and how many documents it is linked to."""
+    """Each document's number of shingles and its group of near duplicates."""
     return jaccard_join(read_table(spark, input_dir, "documents"))
 
 
@@ -185,12 +180,20 @@ def pseudonymized_documents(
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's key, or with a warning a public one, which links values but protects none."""
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    """The key that the session or the environment sets, or with a warning a random one.
+
+    A random key protects as well as any, but links values only within this process.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None) or os.environ.get(PSEUDONYM_KEY_VARIABLE)
     if not key:
-        message = f"Set {PSEUDONYM_KEY_SETTING}: anyone can undo the pseudonyms of the default key"
+        message = f"Set {PSEUDONYM_KEY_SETTING}, or every run gives other pseudonyms"
         warnings.warn(message, stacklevel=2)
-    return key or _PUBLIC_PSEUDONYM_KEY
+    return key or _random_key()
+
+
+@cache
+def _random_key() -> str:
+    return secrets.token_hex()
 
 
 def token_digests(

@@ -1,31 +1,41 @@
-"""Exact top-k search by inner product, with cover trees over blocks of queries and of data."""
+"""Exact top-k search by inner product, with cover trees over blocks of queries and of data.
+
+Both sides are sorted by their shared ``regions`` and cut into trees, so a tree holds neighbours. A
+data tree is shuffled only to the blocks of queries whose kth score it may reach.
+"""
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from fridayrank.llm.arrays import Ragged, ranges
 from fridayrank.llm.cover_tree import CoverTree, DualTreeSearch
+from fridayrank.llm.regions import Balls, choose_centres, nearest_centres
+from fridayrank.llm.tasks import Batches, task_count
+from fridayrank.llm.vectors import as_matrix, is_finite
+from fridayrank.operators.joins import join_salted
+from fridayrank.operators.ranking import with_position
 from fridayrank.storage.scratch import materialize
 
 # The vectors in one tree. A task holds one block of query trees and one data tree at a time.
 TREE_ROWS = 4096
-# The data is shuffled once per block of queries, so blocks are as large as memory safely allows.
+# A data tree is copied for each block that needs it, so blocks are as large as memory allows.
 TREES_PER_BLOCK = 8
+# The centres are broadcast. They are picked from a sample of about four times as many vectors.
+MAX_REGIONS = 2048
 
-
-def is_finite(vector: Column | str) -> Column:
-    """Whether a vector is there and all its components are finite numbers."""
-    finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
-    return F.coalesce(finite, F.lit(False))
+_MIN_REGION_ROWS = 16
+_SAMPLE_ROWS_PER_REGION = 4
+_LOCATED_AT_ONCE = 1024
 
 
 def top_k_search(
@@ -46,43 +56,27 @@ def top_k_search(
     query is answered once, while each repeated data row is a candidate. A query with fewer than
     ``k`` candidates gets those that there are.
 
-    Each tree is built once. The data trees are dealt into lanes, and one task takes a block of
-    query trees through a lane, so that the scores from each data tree prune the next.
+    Each tree is built once. A block's data trees are dealt into lanes, and one task takes the
+    block through a lane, so that the scores from each data tree prune the next.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     elements = [side.schema[vector_col].dataType.elementType for side in (queries, data)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in elements) else "double"
-    queries = materialize(_vectors(queries, id_col, vector_col, number).distinct())
-    blocks = max(1, math.ceil(queries.count() / (TREES_PER_BLOCK * tree_rows)))
-    tasks = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = math.ceil(tasks / blocks)
-
-    def index_queries(key: tuple, rows: pa.Table) -> pa.Table:
-        trees = list(_trees_of(rows, tree_rows))
-        return pa.table({"block": [key[0].as_py()] * len(trees), "tree": trees})
+    queries, data = (_vectors(side, id_col, vector_col, number) for side in (queries, data))
+    forest = plant_forest(queries.distinct(), data, k, tree_rows)
 
-    query_trees = (
-        queries.withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)))
-        .groupBy("block")
-        .applyInArrow(index_queries, "block long, tree binary")
-        .select("block", _each_below(lanes).alias("lane"), F.lit(False).alias("is_data"), "tree")
-    )
-    data_trees = (
-        _vectors(data, id_col, vector_col, number)
-        .mapInArrow(partial(_index_data, tree_rows), "tree binary")
-        .withColumn("lane", F.pmod(F.xxhash64("tree"), F.lit(lanes)))
-    )
-    # Which rows share a tree may differ when a lost task is rerun, so the trees are written first.
-    data_trees = materialize(data_trees).select(
-        _each_below(blocks).alias("block"), "lane", F.lit(True).alias("is_data"), "tree"
-    )
+    lanes = math.ceil(task_count(data) / max(forest.n_blocks, 1))
+    every_lane = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1))).alias("lane")
+    own_lane = F.pmod(F.xxhash64("tree_no"), F.lit(lanes)).alias("lane")
+    routed = forest.data_trees.join(forest.routes, "tree_no")
     found = (
-        query_trees.unionByName(data_trees)
-        .repartition(tasks, "block", "lane")
-        .sortWithinPartitions("block", "lane", "is_data")
+        routed.select("block", own_lane, "tree_no", "tree", "balls")
+        .unionByName(forest.query_trees.select("block", every_lane, "tree"), True)
+        .repartition(task_count(data), "block", "lane")
+        .sortWithinPartitions("block", "lane", F.asc_nulls_first("tree_no"))
         .mapInArrow(
-            partial(_search_lanes, k, skip_own_id),
+            partial(_search_lanes, forest.centres, forest.full_balls, k, skip_own_id),
             f"query_id long, query_hash long, id long, score {number}",
         )
     )
@@ -94,6 +88,59 @@ def top_k_search(
     )
 
 
+@dataclass(frozen=True)
+class Forest:
+    """The written trees of both sides, and the ``routes``: which ``tree_no`` a ``block`` needs."""
+
+    query_trees: DataFrame
+    data_trees: DataFrame
+    routes: DataFrame
+    n_blocks: int
+    centres: Broadcast
+    # Balls that hold more than k ids each, and so k candidates for any query.
+    full_balls: Broadcast
+
+
+def plant_forest(queries: DataFrame, data: DataFrame, k: int, tree_rows: int) -> Forest:
+    """Index two sides of ``id, vector`` together, and rule out pairs of block and data tree."""
+    broadcast = data.sparkSession.sparkContext.broadcast
+    centres = broadcast(_centres(data))
+    order = ["region", "distance", "id"]
+    neighbours = _located(data, centres).repartitionByRange(*order).sortWithinPartitions(*order)
+    schema = "tree binary, balls array<struct<region long, radius double, n_ids long>>"
+    # Which rows share a tree may differ when a lost task is rerun, so the trees are written first.
+    data_trees = materialize(
+        neighbours.mapInArrow(partial(_index_data, tree_rows), schema).withColumn(
+            "tree_no", F.monotonically_increasing_id()
+        )
+    )
+    balls = data_trees.select("tree_no", F.inline("balls"))
+    full_radius = F.min(F.when(F.col("n_ids") > k, F.col("radius")))
+    # One row per region.
+    radii = balls.groupBy("region").agg(F.max("radius"), full_radius).collect()
+    covering = broadcast(_balls(centres, {region: radius for region, radius, _ in radii}))
+    full = broadcast(_balls(centres, {region: r for region, _, r in radii if r is not None}))
+
+    def index_queries(rows: pa.Table) -> pa.Table:
+        indexed = []
+        for tree in map(_tree_of, _tree_sized(rows.sort_by("position"), tree_rows)):
+            reached = covering.value.may_reach(tree.points, full.value.assured_scores(tree.points))
+            wanted = covering.value.regions[reached.any(axis=0)]
+            indexed.append({"block": rows["block"][0], "tree": tree.to_bytes(), "wanted": wanted})
+        return pa.Table.from_pylist(indexed)
+
+    query_trees = materialize(
+        with_position(_located(queries, centres), [*order, "vector"])
+        .withColumn("block", F.floor((F.col("position") - 1) / (TREES_PER_BLOCK * tree_rows)))
+        .groupBy("block")
+        .applyInArrow(index_queries, "block long, tree binary, wanted array<long>")
+    )
+    wanted = query_trees.select("block", F.explode("wanted").alias("region")).distinct()
+    routes = join_salted(balls.select("tree_no", "region"), wanted, "region").drop("region")
+    n_blocks = math.ceil(query_trees.count() / TREES_PER_BLOCK)
+    return Forest(query_trees, data_trees, materialize(routes.distinct()), n_blocks, centres, full)
+
+
 def _vectors(df: DataFrame, id_col: str, vector_col: str, number: str) -> DataFrame:
     return df.where(F.col(id_col).isNotNull() & is_finite(vector_col)).select(
         F.col(id_col).cast("long").alias("id"),
@@ -101,47 +148,73 @@ def _vectors(df: DataFrame, id_col: str, vector_col: str, number: str) -> DataFr
     )
 
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+def _centres(data: DataFrame) -> np.ndarray:
+    n_rows = data.count()
+    count = min(n_rows // _MIN_REGION_ROWS + 1, MAX_REGIONS)
+    wanted = _SAMPLE_ROWS_PER_REGION * count
+    drawn = data.where(F.pmod(F.xxhash64("id"), F.lit(max(n_rows, 1))) < wanted)
+    return choose_centres(as_matrix(drawn.limit(2 * wanted).toArrow()["vector"]), count)
+
+
+def _located(vectors: DataFrame, centres: Broadcast) -> DataFrame:
+    """Add each vector's ``region``, and its ``distance`` from the centre."""
+
+    def locate(batches: Batches) -> Batches:
+        for batch in batches:
+            for start in range(0, len(batch), _LOCATED_AT_ONCE):
+                rows = batch[start : start + _LOCATED_AT_ONCE]
+                regions, distances = nearest_centres(as_matrix(rows["vector"]), centres.value)
+                yield rows.append_column("region", regions).append_column("distance", distances)
+
+    return vectors.mapInArrow(locate, f"{vectors.schema.toDDL()}, region long, distance double")
+
+
+def _balls(centres: Broadcast, radii: dict[int, float]) -> Balls:
+    regions = np.fromiter(radii, np.int64)
+    return Balls(regions, centres.value[regions], np.fromiter(radii.values(), np.float64))
 
 
-def _trees_of(rows: pa.Table, tree_rows: int) -> Iterator[bytes]:
-    """As few trees as can hold the rows, of about equal size."""
+def _tree_sized(rows: pa.Table, tree_rows: int) -> Iterator[pa.Table]:
+    """As few slices as fit a tree each, of about equal size."""
     size = math.ceil(len(rows) / math.ceil(len(rows) / tree_rows))
-    return (_tree_of(rows.slice(start, size)) for start in range(0, len(rows), size))
+    return (rows.slice(start, size) for start in range(0, len(rows), size))
 
 
-def _tree_of(rows: pa.Table) -> bytes:
-    vectors = Ragged.from_arrow(rows["vector"])
-    values = vectors.values
-    if values.dtype.kind == "i":
-        widest = min(int(values.min(initial=0)), -1 - int(values.max(initial=0)))
-        values = values.astype(np.min_scalar_type(widest))
-    points = np.zeros((len(vectors), vectors.sizes.max()), values.dtype)
-    points[vectors.owners, ranges(0, vectors.sizes)] = values
-    return CoverTree.build(rows["id"].to_numpy(), points).to_bytes()
+def _tree_of(rows: pa.Table) -> CoverTree:
+    points = as_matrix(rows["vector"])
+    if points.dtype.kind == "i":
+        widest = min(int(points.min(initial=0)), -1 - int(points.max(initial=0)))
+        points = points.astype(np.min_scalar_type(widest))
+    return CoverTree.build(rows["id"].to_numpy(), points)
 
 
-def _index_data(tree_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _index_data(tree_rows: int, batches: Batches) -> Batches:
     for batch in filter(len, batches):
-        yield pa.record_batch({"tree": list(_trees_of(batch, tree_rows))})
+        for rows in _tree_sized(pa.table(batch), tree_rows):
+            by_region = rows.group_by("region", use_threads=False)
+            balls = by_region.aggregate([("distance", "max"), ("id", "count_distinct")])
+            balls = balls.rename_columns(["region", "radius", "n_ids"]).to_struct_array()
+            in_one_row = pa.ListArray.from_arrays([0, len(balls)], balls.combine_chunks())
+            yield pa.record_batch({"tree": [_tree_of(rows).to_bytes()], "balls": in_one_row})
 
 
 def _search_lanes(
-    k: int, skip_own_id: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    centres: Broadcast, full_balls: Broadcast, k: int, skip_own_id: bool, batches: Batches
+) -> Batches:
     """Take the query trees of each block and lane through the data trees that follow them."""
     rows = (row for batch in batches for row in batch.to_pylist())
     for _, lane in groupby(rows, key=lambda row: (row["block"], row["lane"])):
         searches = []
         for row in lane:
             tree = CoverTree.from_bytes(row["tree"])
-            if row["is_data"]:
-                for search in searches:
-                    search.search(tree)
-            else:
-                searches.append(DualTreeSearch(tree, k, skip_own_id))
-        yield from map(_results, searches)
+            if row["tree_no"] is None:
+                assured = full_balls.value.assured_scores(tree.points)
+                searches.append((DualTreeSearch(tree, k, skip_own_id), assured))
+                continue
+            balls = _balls(centres, {ball["region"]: ball["radius"] for ball in row["balls"]})
+            for search, assured in searches:
+                search.search(tree, balls.may_reach(search.queries.points, assured).any(axis=1))
+        yield from (_results(search) for search, _ in searches)
 
 
 def _results(search: DualTreeSearch) -> pa.RecordBatch:

@@ -1,12 +1,15 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fridayrank.llm.arrays import matrix_to_arrow
 from fridayrank.llm.cover_tree import CoverTree, DualTreeSearch
 from fridayrank.llm.jobs import nearest_embeddings
-from fridayrank.llm.search import top_k_search
+from fridayrank.llm.search import plant_forest, top_k_search
 from fridayrank.llm.statements import NEAREST_EMBEDDINGS_SQL
+from fridayrank.storage.scratch import materialize
 from tests.compare import assert_matches_sql, assert_rows
 
 WHOLE = "vec_id long, embedding array<long>"
@@ -66,6 +69,23 @@ def test_many_blocks_give_the_exact_result(frame, many_partitions, kind, scale):
     assert_rows(result, list(brute_force(rows[::2], rows, 3)))
 
 
+def test_most_trees_of_many_clusters_never_travel_to_a_block(spark):
+    random = np.random.default_rng(4)
+    centres = random.integers(-50, 50, (300, 64))
+    points = centres[random.integers(0, 300, 15_000)] + random.integers(-2, 3, (15_000, 64))
+    rows = pa.table({"id": np.arange(15_000), "vector": matrix_to_arrow(points)})
+    data = materialize(spark.createDataFrame(rows))
+    forest = plant_forest(data.where("id % 2 = 0"), data, 5, tree_rows=64)
+    assert forest.routes.count() < 0.25 * forest.n_blocks * forest.data_trees.count()
+
+    scores = points[::50] @ points.T
+    scores[np.arange(300), np.arange(0, 15_000, 50)] = -(2**62)
+    best = np.argsort(-scores, kind="stable")[:, :5]
+    expected = [(50 * q, n + 1, best[q, n], scores[q, best[q, n]]) for q, n in np.ndindex(300, 5)]
+    result = top_k_search(data.where("id % 50 = 0"), data, 5, id_col="id", vector_col="vector")
+    assert_rows(result, expected)
+
+
 def test_products_beyond_a_double_stay_exact(frame):
     data = frame([(0, [2**30, 1]), (1, [2**30, 1]), (2, [2**30, 2])], WHOLE)
     result = top_k_search(data.limit(1), data, 5)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fridayrank.frames import literal_frame
+from fridayrank.llm.tasks import task_count
 from fridayrank.storage.scratch import materialize
 
 # Rate tables up to this size are broadcast. Larger ones are joined, and Spark splits hot sources.
@@ -88,9 +89,30 @@ def mix_sources(
         .join(rates, source.cast("string").eqNullSafe(F.col("rates.source")))
         .select("docs.*", draw.alias("n_copies"))
     )
-    copies = _replicate(counted, id_col, spread=(top_rate or 0) > COPIES_PER_TASK)
-    shuffle_key = F.xxhash64(F.lit(seed), source_col, id_col, "copy")
-    return copies.withColumn("shuffle_key", shuffle_key).orderBy("shuffle_key")
+    copies = numbered_copies(counted, top_rate, seed=seed, id_col=id_col, source_col=source_col)
+    return copies.orderBy("shuffle_key")
+
+
+def numbered_copies(
+    counted: DataFrame,
+    most_copies: float | None,
+    *,
+    seed: int = 0,
+    id_col: str = "doc_id",
+    source_col: str = "source",
+) -> DataFrame:
+    """Each row ``n_copies`` times, with its ``copy`` from 0 and its ``shuffle_key``.
+
+    If some row has very many, about ``most_copies``, its copies are made by several tasks.
+    """
+    last = F.col("n_copies") - 1
+    run_starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(COPIES_PER_TASK)))
+    runs = counted.withColumn("copy", F.explode(run_starts))
+    if (most_copies or 0) > COPIES_PER_TASK:
+        runs = runs.repartition(task_count(runs), id_col, "copy")
+    run_end = F.least(F.col("copy") + COPIES_PER_TASK - 1, last)
+    copies = runs.withColumn("copy", F.explode(F.sequence("copy", run_end)))
+    return copies.withColumn("shuffle_key", F.xxhash64(F.lit(seed), source_col, id_col, "copy"))
 
 
 def poisson_quantile(probability: Column, rate: Column) -> Column:
@@ -116,15 +138,3 @@ def poisson_quantile(probability: Column, rate: Column) -> Column:
 def _uniform(*seeds: Column) -> Column:
     """A number strictly between 0 and 1 that depends only on ``seeds``."""
     return (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / float(1 << 52)
-
-
-def _replicate(counted: DataFrame, id_col: str, spread: bool) -> DataFrame:
-    """One row per copy. With ``spread``, runs of copies are dealt out before they are made."""
-    last = F.col("n_copies") - 1
-    run_starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(COPIES_PER_TASK)))
-    runs = counted.withColumn("copy", F.explode(run_starts))
-    if spread:
-        tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        runs = runs.repartition(tasks, id_col, "copy")
-    run_end = F.least(F.col("copy") + COPIES_PER_TASK - 1, last)
-    return runs.withColumn("copy", F.explode(F.sequence("copy", run_end)))

@@ -1,16 +1,19 @@
 """The stages that turn raw documents into token ids, and the runner that chains them.
 
-A stage takes ``(spark, docs, input_dir)``. All but ``encode_tokens`` return the columns of
-``docs``. A stage of an empty table returns an empty table.
+A stage takes ``(spark, docs, input_dir)`` and needs only ``doc_id``, ``text`` and ``source``. All
+but ``encode_tokens`` return the columns of ``docs``, whatever their names. Every stage reads texts
+of any length whole, and returns an empty table for an empty one.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from fridayrank.llm import jobs
 from fridayrank.llm.jaccard import drop_near_duplicates
+from fridayrank.llm.mixing import numbered_copies
 from fridayrank.llm.pseudonyms import pseudonymized
 from fridayrank.storage.scratch import materialize, run_tidily
 
@@ -20,7 +23,9 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def remove_toxic(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Drop what a classifier, fitted on the folder's labelled ``documents``, rejects.
 
-    Null and empty texts score the base rate of texts without any insult, and so stay.
+    Null and empty texts score the base rate of texts without any insult, and so stay. A very long
+    text goes only if some passage of it would. Repeated rows share their fate, and nothing but the
+    text counts, be it null or in a column named ``score``.
     """
     tables = [jobs.read_table(spark, input_dir, name) for name in ("documents", "labels")]
     model = jobs.toxicity_model(*tables)
@@ -28,28 +33,59 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFr
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, and all texts without words."""
+    """Keep the smallest id of each group of near duplicates, and all texts without words.
+
+    Of repeated rows with words one stays. A null id loses to any other. Very long texts are
+    compared whole, and other columns only ride along.
+    """
     return drop_near_duplicates(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Rewrite the texts with pseudonyms, and keep ``n_chars`` in step. Nulls stay null."""
+    """Rewrite the texts with pseudonyms, and keep ``n_chars`` in step if there is such a column.
+
+    Every row stays, repeated ones too. Nulls stay null, very long texts are rewritten whole, and
+    no other column changes, even one named ``replaced``.
+    """
     text = pseudonymized("text", jobs.pseudonym_key(spark))["text"]
+    if not isinstance({f.name: f.dataType for f in docs.schema}.get("n_chars"), IntegralType):
+        return docs.withColumn("text", text)
     length = F.coalesce(F.length("text"), F.lit(0))
     rewritten = docs.withColumns({"text": text, "n_chars": F.col("n_chars") - length})
     return rewritten.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Repeat and shuffle the documents to balance the sources. Copies keep their ``doc_id``."""
+    """Repeat and shuffle the documents to balance the sources. Copies keep their ``doc_id``.
+
+    A null source is a source like any other. Repeated rows, and rows of a source that have no id,
+    draw the same number of copies. Texts play no part, be they null or very long, and columns
+    named like those that the mixing adds keep their own values.
+    """
     packed = docs.select("doc_id", "source", F.struct("*").alias("document"))
     return jobs.balance_sources(packed).select("document.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Each row's ``doc_id, source, token_ids, n_tokens``. A null text has no tokens."""
-    ids = jobs.load_tokenizer().encode("text").alias("token_ids")
-    return docs.select("doc_id", "source", ids).withColumn("n_tokens", F.size("token_ids"))
+    """Each row's ``doc_id, source, copy, shuffle_key, token_ids, n_tokens``.
+
+    Repeated rows are encoded once and then numbered as the mixing numbered them. So ``doc_id`` and
+    ``copy`` name a row, and ``shuffle_key``, by which each file is sorted, gives the mixture's
+    order. A null text has no tokens, a very long one is not truncated, and other columns go.
+    """
+    copies = docs.groupBy("doc_id", "source").count()
+    (most_copies,) = copies.agg(F.max("count")).first()
+    encoded = (
+        docs.groupBy("doc_id", "source", "text")
+        .agg(F.count("*").alias("n_copies"))
+        .withColumn("token_ids", jobs.load_tokenizer().encode("text"))
+    )
+    return (
+        numbered_copies(encoded, most_copies)
+        .select("doc_id", "source", "copy", "shuffle_key", "token_ids")
+        .withColumn("n_tokens", F.size("token_ids"))
+        .sortWithinPartitions("shuffle_key")
+    )
 
 
 def run_stages(

@@ -1,19 +1,25 @@
 """Every job and stage on odd and on empty tables, and the stages in a row on made-up documents."""
 
+import os
+from collections import Counter
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES, run
 from fridayrank.llm import __main__ as command_line
 from fridayrank.llm import jobs, stages
 from fridayrank.storage.table import Table
-from tests.compare import values
-from tests.llm.made_up import INSULTS, edited, odd_tables, prose, write_corpus
+from tests.compare import assert_rows, values
+from tests.llm import plain_pseudonyms
+from tests.llm.made_up import CLASHING, INSULTS, edited, odd_tables, prose, write_corpus
+from tests.llm.test_mixing import plain_copies, seeded_hash
 
 pytestmark = pytest.mark.filterwarnings(f"ignore:Set {jobs.PSEUDONYM_KEY_SETTING}")
 
+ADDRESS = "jo.doe@example.com"
 ROW_BY_ROW = [
     jobs.license_report,
     jobs.toxicity_scores,
@@ -59,15 +65,81 @@ def test_bytes_that_are_no_utf8_stop_no_job(spark, tmp_path):
         assert len(job(spark, str(tmp_path)).collect()) == 20
 
 
-@pytest.mark.parametrize(("name", "stage"), STAGES)
-def test_a_stage_passes_odd_rows_on_with_their_own_columns(spark, odd_corpus, name, stage):
-    docs = jobs.read_table(spark, odd_corpus, "documents")
-    result = stage(spark, docs, odd_corpus)
-    if stage is stages.encode_tokens:
-        assert values(result.where("doc_id < 4"), "n_tokens", "doc_id") == [0, 0, 0, 1]
-    else:
-        assert result.dtypes == docs.dtypes
-        assert set() < set(result.collect()) <= set(docs.collect())
+def eventful_documents():
+    """The odd documents, and some more that give each stage something to do."""
+    documents = odd_tables()["documents"]
+    long_text = max((row[1] or "" for row in documents), key=len)
+    texts = [f"you nitwit {n}" for n in range(40)] + [f"you friend {n}" for n in range(99)]
+    texts += [f"{long_text} nitwit", f"{long_text} too", f"{'é' * 200_000} {ADDRESS}"]
+    documents += [(n, text, "en", "s1", len(text)) for n, text in enumerate(texts, 100)]
+    return [*documents, (None, "nitwit", *[None] * 3), (300, ADDRESS, *[None] * 3), documents[-4]]
+
+
+@pytest.fixture(scope="module")
+def eventful_corpus(tmp_path_factory):
+    labels = [(n, None, int(n < 140)) for n in range(100, 239)] + [(None, 1, 1), (100, None, None)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(jobs.PSEUDONYM_KEY_VARIABLE, plain_pseudonyms.KEY)
+        folder = tmp_path_factory.mktemp("eventful")
+        yield write_corpus(folder, documents=eventful_documents(), labels=labels)
+
+
+def without_insults(rows):
+    return [row for row in rows if "nitwit" not in (row[1] or "")]
+
+
+def without_copies(rows):
+    """Here texts are near duplicates just if they start alike."""
+    worded = sorted((r for r in rows if (r[1] or "").split()), key=lambda row: -(row[0] or 0))
+    return [*{row[1][:999]: row for row in worded}.values(), *(r for r in rows if r not in worded)]
+
+
+def with_pseudonyms(rows):
+    pseudonym = plain_pseudonyms.email(ADDRESS)
+    return [(n, text and text.replace(ADDRESS, pseudonym), *rest) for n, text, *rest in rows]
+
+
+def mixed(rows):
+    counts = plain_copies([(row[3], row[0]) for row in rows])
+    return [row for row, count in zip(rows, counts, strict=True) for _ in range(count)]
+
+
+def encoded(rows):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{jobs.TOKENIZER_FILE}")
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    for (n, text, _, source, _), count in Counter(rows).items():
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        yield from ((n, source, c, seeded_hash(source, n, c), ids, len(ids)) for c in range(count))
+
+
+PLAIN_STAGES = [without_insults, without_copies, with_pseudonyms, mixed, encoded]
+
+
+@pytest.mark.parametrize("number", range(len(STAGES)), ids=list(dict(STAGES)))
+def test_a_stage_gives_exactly_its_rows_among_odd_ones(spark, eventful_corpus, number):
+    docs = jobs.read_table(spark, eventful_corpus, "documents")
+    result = STAGES[number][1](spark, docs, eventful_corpus)
+    expected = list(PLAIN_STAGES[number](eventful_documents()))
+    if number < len(STAGES) - 1:
+        assert result.dtypes == docs.dtypes and Counter(expected) != Counter(eventful_documents())
+        expected = [(*row, *CLASHING) for row in expected]
+    assert_rows(result, expected)
+
+
+def test_the_whole_pipeline_needs_only_three_columns(spark, eventful_corpus, tmp_path):
+    for name, columns in (("documents", ["doc_id", "text", "source"]), ("labels", ["*"])):
+        table = jobs.read_table(spark, eventful_corpus, name).select(*columns)
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = eventful_documents()
+    for stage in PLAIN_STAGES:
+        rows = list(stage(rows))
+    assert_rows(run(spark, str(tmp_path)), rows)
+
+
+def test_the_mixture_of_odd_rows(spark, odd_corpus):
+    mixture = jobs.source_mixture(spark, odd_corpus)
+    assert_rows(mixture.select(mixture.columns[:5]), mixed(odd_tables()["documents"]))
 
 
 def test_the_command_line_stores_a_jobs_files_and_result(spark, odd_corpus, tmp_path, monkeypatch):

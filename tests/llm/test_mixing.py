@@ -1,7 +1,9 @@
 import math
+from collections import Counter
 from itertools import accumulate, count
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from fridayrank.llm.mixing import mix_sources, poisson_quantile, repetition_rates
@@ -17,11 +19,39 @@ def docs(spark):
     return spark.range(20_000).select(F.col("id").alias("doc_id"), source, length)
 
 
-def test_the_quantile_inverts_the_distribution(frame):
-    def quantile(probability, rate):
-        terms = (math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in count())
-        return next(k for k, total in enumerate(accumulate(terms)) if total >= probability)
+def quantile(probability, rate):
+    terms = (math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in count())
+    return next(k for k, total in enumerate(accumulate(terms)) if total >= probability)
+
+
+def seeded_hash(*parts):
+    """Spark's xxhash64 of the seed 0 and some texts and longs. It skips nulls."""
+    state = xxhash.xxh64_intdigest(bytes(4), 42)
+    for part in parts:
+        if part is not None:
+            data = part.encode() if isinstance(part, str) else part.to_bytes(8, "little")
+            state = xxhash.xxh64_intdigest(data, state)
+    return state - (state >> 63 << 64)
+
+
+def plain_copies(keys):
+    """How many copies each ``(source, doc_id)`` gets in one epoch at temperature 2."""
+    sizes = Counter(source for source, _ in keys)
+    per_weight = len(keys) / sum(map(math.sqrt, sizes.values()))
+    draws = (((seeded_hash(*key) % 2**64 >> 12) + 0.5) / 2**52 for key in keys)
+    return list(map(quantile, draws, (per_weight / math.sqrt(sizes[key[0]]) for key in keys)))
 
+
+def test_the_whole_mixture_agrees_with_plain_python(docs):
+    keys = docs.select("source", "doc_id").collect()
+    counted = zip(keys, plain_copies(keys), strict=True)
+    copies = [(*key, copy) for key, n_copies in counted for copy in range(n_copies)]
+    mixed = mix_sources(docs, repetition_rates(docs))
+    rows = mixed.select("shuffle_key", "source", "doc_id", "copy").collect()
+    assert rows == sorted((seeded_hash(*copy), *copy) for copy in copies)
+
+
+def test_the_quantile_inverts_the_distribution(frame):
     cases = [(p, rate) for p in (1e-9, 0.3, 0.7, 0.999999) for rate in (1e-3, 1.0, 7.5, 5000.0)]
     rows = frame([*cases, (0.5, 0.0)], "p double, rate double")
     result = rows.withColumn("k", poisson_quantile(F.col("p"), F.col("rate")))

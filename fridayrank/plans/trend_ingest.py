@@ -12,7 +12,7 @@ from fridayrank.operators.trends import BY_TERM, pending_terms, recent_weeks
 from fridayrank.plans import common
 from fridayrank.plans.registry import job
 from fridayrank.settings import DENIED_SEARCH_WORDS, default_run_date
-from fridayrank.sources.answer_log import Ask, ask_in_portions
+from fridayrank.sources.answer_log import Ask, Progress, ask_in_portions, log_progress
 from fridayrank.sources.inputs import Inputs
 from fridayrank.sources.search_service import (
     DEFAULT_THROTTLE,
@@ -40,6 +40,7 @@ def download_trends(
     denied_words: Sequence[str] = DENIED_SEARCH_WORDS,
     throttle: Throttle = DEFAULT_THROTTLE,
     topics_per_save: int = TOPICS_PER_SAVE,
+    on_saved: Progress = log_progress,
 ) -> DataFrame:
     """Download twelve months of search interest per term through ``fetch``.
 
@@ -47,10 +48,13 @@ def download_trends(
     asks only for what is still missing. Returns the twelve months of each series, with its
     ``origin`` and the ``attempts`` that it took, which are 0 for the cache. A term that failed
     every attempt has one ``exhausted`` row, with the last failure's message as ``error_text``.
+
+    ``on_saved`` hears of each portion of ``topics_per_save``. If it raises, say at a deadline or a
+    quota, the next call with the same output folder goes on from there.
     """
     inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
     run_date = run_date or default_run_date()
-    ask = live_service(fetch, folder, run_date, throttle, topics_per_save)
+    ask = live_service(fetch, folder, run_date, throttle, topics_per_save, on_saved)
     series = run_tidily(partial(collect_series, inputs, ask, folder, run_date, denied_words))
     given_up = exhausted_terms(spark, folder, run_date).read()
     failures = given_up.withColumnRenamed("last_error", "error_text")
@@ -147,7 +151,9 @@ def live_service(
     run_date: date,
     throttle: Throttle,
     topics_per_save: int = TOPICS_PER_SAVE,
+    on_saved: Progress = log_progress,
 ) -> Ask:
     """Answers from ``fetch``, which are saved as they come in ``trend_answers/<run date>``."""
     ask = partial(ingest_trends, fetch=fetch, run_date=run_date, throttle=throttle)
-    return partial(ask_in_portions, ask, f"{folder}/trend_answers/{run_date}", topics_per_save)
+    path = f"{folder}/trend_answers/{run_date}"
+    return partial(ask_in_portions, ask, path, topics_per_save, on_saved=on_saved)

@@ -21,6 +21,8 @@ logger = logging.getLogger(__name__)
 
 # Takes terms, and returns one answer for each of their topics.
 Ask = Callable[[DataFrame], DataFrame]
+# Takes the number of a run's portions that are saved by now, and the number of all.
+Progress = Callable[[int, int], None]
 
 
 class AnswerLog:
@@ -49,12 +51,19 @@ class AnswerLog:
         return self._spark.read.schema(schema).parquet(self._path)
 
 
-def ask_in_portions(ask: Ask, path: str, topics_per_save: int, terms: DataFrame) -> DataFrame:
+def log_progress(saved: int, n_portions: int) -> None:
+    logger.info("Saved portion %d of %d of the search download", saved, n_portions)
+
+
+def ask_in_portions(
+    ask: Ask, path: str, topics_per_save: int, terms: DataFrame, on_saved: Progress = log_progress
+) -> DataFrame:
     """Ask for each topic of ``terms`` once, and keep the answers in the ``AnswerLog`` at ``path``.
 
     A topic for which an earlier run saved a success is not asked for again, while one that was
     given up gets its attempts anew. A portion holds about ``topics_per_save`` whole topics, so
-    that number changes nothing about the answers.
+    that number changes nothing about the answers. ``on_saved`` is called after each portion, and
+    may raise to pause the download at a point where no answer is lost.
     """
     if topics_per_save < 1:
         raise ValueError("topics_per_save must be at least 1")
@@ -64,6 +73,6 @@ def ask_in_portions(ask: Ask, path: str, topics_per_save: int, terms: DataFrame)
     n_portions = max(math.ceil(unsettled.count() / topics_per_save), 1)
     for portion, its_topics in materialize_parts(unsettled, F.xxhash64(*BY_TOPIC), n_portions):
         log.save(ask(its_topics), run, portion)
-        logger.info("Saved portion %d of %d of the search download", portion + 1, n_portions)
+        on_saved(portion + 1, n_portions)
     standing = log.read().where(F.col("succeeded") | (F.col("run") == run))
     return standing.select(ANSWER_SCHEMA.names).join(topics, [*BY_TOPIC], "left_semi")

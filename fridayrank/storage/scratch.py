@@ -79,7 +79,7 @@ def run_tidily(work: Callable[[], Result]) -> Result:
     try:
         result = work()
         if made and isinstance(result, DataFrame):
-            needed = {file.split("/")[-2] for file in result.inputFiles()}
+            needed = {name for file in result.inputFiles() for name in file.split("/")[-3:-1]}
         return result
     finally:
         _scope.reset(token)

@@ -200,6 +200,31 @@ def test_a_later_run_adds_only_what_failed_or_was_half_saved(spark, frame, tmp_p
     assert sorted(values(asked_again, "trend_topics")) == sorted(missing)
 
 
+def test_a_paused_download_loses_no_topic_of_a_half_asked_ticker(spark, calls, tmp_path):
+    note, take = calls
+    topics = [f"topic {n}" for n in range(9)]
+    input_dir = write_tables(
+        tmp_path / "in",
+        ticker_map=[(1, "a", "A", "a")],
+        trend_search_list=[("a", None, topic) for topic in topics],
+    )
+
+    def fetch(topic, start, end):
+        return [(WEEK, note(topic))]
+
+    def pause(saved, n_portions):
+        if saved < n_portions:
+            raise TimeoutError
+
+    options = {"output_dir": str(tmp_path), "throttle": HASTY, "topics_per_save": 5}
+    with pytest.raises(TimeoutError):
+        download_trends(spark, input_dir, fetch, on_saved=pause, **options)
+    before = take()
+    series = download_trends(spark, input_dir, fetch, **options)
+    assert 0 < len(before) < 9
+    assert values(series, "trend_topics", "trend_topics") == sorted(before + take()) == topics
+
+
 def test_pauses_really_pass_and_bound_the_rate_over_all_portions(frame, calls, tmp_path):
     note, take = calls
     throttle = Throttle(concurrency=1, pause=0.05)

@@ -180,7 +180,7 @@ def test_the_command_line_fails_with_nothing_to_submit(command_line, empty_dir,
     assert command_line(["weekly_run", *folders, "--notify", "builtins:print"]) == 1
     reasons = [event["detail"] for event in logged(tmp_path) if event["event"] == "failed"]
     assert reasons == ["EmptySubmissionError: the submission has no rows"] * 2
-    assert capsys.readouterr().out.count(reasons[0]) == 2
+    assert capsys.readouterr().out.count(f"'detail': '{reasons[0]}'") == 2
 
 
 def test_the_command_line_refuses_a_callback_that_the_job_would_ignore(command_line, capsys):

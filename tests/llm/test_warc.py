@@ -8,6 +8,8 @@ from http.client import parse_headers
 from io import BytesIO
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -106,15 +108,16 @@ def test_large_pages_round_trip_through_a_file_system_that_only_spark_knows(
 ):
     mount = f"fs.viewfs.mounttable.store{n_files}.link./pages"
     spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
-    noise = "transform(sequence(1, 560), n -> base64(unhex(sha2(concat(id, ' ', n), 512))))"
-    columns = ["id AS page_id", "'u' AS url", f"concat_ws('', {noise}) AS html"]
-    pages = spark.range(0, 2000, 1, 1).selectExpr(*columns)
+    noise = [base64.b64encode(Random(n).randbytes(36_000)) for n in range(2000)]
+    pages = pa.table({"page_id": range(2000), "url": ["u"] * 2000, "html": noise})
+    pq.write_table(pages, tmp_path / "pages.parquet")
+    pages = spark.read.parquet(f"{tmp_path}/pages.parquet").coalesce(1)
     folder = f"viewfs://store{n_files}/pages/out"
     write_warc(pages, folder, archive_bytes=archive_bytes)
     sizes = [path.stat().st_size for path in tmp_path.glob("out/*.warc.gz")]
     assert len(sizes) == n_files and max(sizes) <= archive_bytes and sum(sizes) > 64 << 20
     records = read_warc(spark, folder).selectExpr("md5(payload)", "error")
-    assert_rows(records, [tuple(row) for row in pages.selectExpr("md5(html)", "NULL").collect()])
+    assert_rows(records, [(hashlib.md5(html).hexdigest(), None) for html in noise])
 
 
 def test_the_files_and_the_index_agree_with_plain_python(spark, odd_corpus, tmp_path):

@@ -1,8 +1,9 @@
 """Near duplicates among embeddings, by sorted projection passes.
 
 It follows Charikar, "Similarity estimation techniques from rounding algorithms" (2002). ``passes``
-sorts the vectors by random sign hashes and compares neighbours, ``crowds`` counts the links that
-are too many for a window, and ``dedup`` unites both into components.
+sorts the vectors by random sign hashes and compares the neighbours that ``sketches`` can't rule
+out, ``crowds`` counts the links that are too many for a window, and ``dedup`` unites both into
+components.
 """
 
 from fridayrank.llm.near_vectors.dedup import near_duplicate_vectors

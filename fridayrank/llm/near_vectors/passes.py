@@ -7,23 +7,27 @@ close to each other. Each pass draws new hyperplanes and gives every pair anothe
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fridayrank.llm.arrays import local_roots, matrix_to_arrow, portions
+from fridayrank.llm.near_vectors.sketches import SCREENED, most_differing, screen, window_pairs
+from fridayrank.llm.tasks import task_count
 from fridayrank.llm.vectors import unit_rows
-from fridayrank.operators.joins import join_large
-from fridayrank.operators.ranking import with_position
+from fridayrank.operators.joins import join_large, settled
+from fridayrank.storage.scratch import materialize
 
 _PAIRS = "a long, b long, crowded boolean"
 _SIGNS = 64
 _WINDOWS_PER_BLOCK = 16
-_TILE_ROWS = 256
 _NUMBERS_AT_ONCE = 1 << 20
+# For each link that the passes may miss, the sketches may miss this many.
+_SKETCH_MISSES = 0.001
 
 
 @dataclass(frozen=True)
@@ -35,6 +39,9 @@ class Projections:
     other vectors of its group point in all directions. Closer pairs are found more surely, and
     where all vectors crowd into a narrow cone, less. A vector with ``crowded_from`` links in one
     window may have more than windows can show, so its links are counted apart.
+
+    A pass fetches a vector only if its sketch of ``sketch_bits`` signs resembles one in its window.
+    Longer sketches tell closer neighbours apart, which pays for wide or clustered vectors.
     """
 
     cosine: float = 0.93
@@ -42,12 +49,20 @@ class Projections:
     recall: float = 0.99
     crowded_from: int = 16
     seed: int = 0
+    sketch_bits: int = 256
 
     def __post_init__(self) -> None:
         if not (0 < self.cosine < 1 and 0 < self.recall < 1):
             raise ValueError("cosine and recall must lie between 0 and 1")
         if not 1 <= self.crowded_from <= self.window:
             raise ValueError("crowded_from must be from 1 to the window")
+        if self.sketch_bits < 1 or self.sketch_bits % _SIGNS:
+            raise ValueError(f"sketch_bits must be a positive multiple of {_SIGNS}")
+
+    @property
+    def differing_signs(self) -> int:
+        """In how many signs the sketches of two vectors may differ for them to be compared."""
+        return most_differing(self.sketch_bits, self.cosine, _SKETCH_MISSES * (1 - self.recall))
 
     def passes(self, group_size: int) -> int:
         """A pair meets if it shares so many first signs that only a window of vectors does."""
@@ -62,17 +77,12 @@ def verified_pairs(nodes: DataFrame, projections: Projections) -> DataFrame:
     The links of crowded vectors come as a spanning forest, marked ``crowded``, which joins the
     same nodes. So a pass gives only a few rows per vector, however many copies there are.
     """
-    (largest,) = nodes.groupBy("group").count().agg(F.max("count")).first()
-    hashes = sign_hashes("vector", projections.passes(largest or 0), projections.seed)
-    keys = nodes.select("node", "group", "digest", F.posexplode(hashes).alias("pass", "signs"))
-    # Only the keys are sorted. All tasks share each group, and the vectors join them afterwards.
-    placed = with_position(keys, ["group", "signs", "digest"], ["pass"])
-
-    block_rows, place = _WINDOWS_PER_BLOCK * projections.window, F.col("position") - 1
+    placed = screened_places(nodes, projections)
+    block_rows, place = _WINDOWS_PER_BLOCK * projections.window, F.col("place")
     # The first window of a block also ends the block before, so no neighbours are parted.
     reach = F.greatest(place - projections.window, F.lit(0))
     blocks = F.sequence(F.floor(reach / block_rows), F.floor(place / block_rows))
-    seats = placed.select("node", "pass", "position", F.explode(blocks).alias("block"))
+    seats = placed.select("node", "pass", "place", F.explode(blocks).alias("block"))
     return (
         join_large(seats, nodes.select("node", "group", "vector"), ["node"])
         .groupBy("pass", "block")
@@ -82,6 +92,34 @@ def verified_pairs(nodes: DataFrame, projections: Projections) -> DataFrame:
     )
 
 
+def screened_places(nodes: DataFrame, projections: Projections) -> DataFrame:
+    """The ``place`` in the order of a ``pass``, from 0, of each ``node`` that may be linked there.
+
+    Only keys and sketches are sorted, and all tasks share each group. A task screens its slice of
+    the order where it sorted it, so what the sketches rule out is neither written nor sent on.
+    """
+    (largest,) = nodes.groupBy("group").count().agg(F.max("count")).first()
+    hashes = sign_hashes("vector", projections.passes(largest or 0), projections.seed)
+    sketch = sign_hashes("vector", projections.sketch_bits // _SIGNS, projections.seed + 1)
+    order = ["pass", "group", "signs", "digest"]
+    screened = materialize(
+        nodes.withColumns({"hashes": hashes, "sketch": sketch})
+        .select("node", "group", "digest", "sketch", F.posexplode("hashes").alias("pass", "signs"))
+        .repartitionByRange(task_count(nodes), *order)
+        .sortWithinPartitions(*order)
+        .select("node", "pass", "sketch")
+        .mapInArrow(partial(screen, projections.window, projections.differing_signs), SCREENED)
+        .withColumn("slice", F.spark_partition_id())
+    )
+    slices = screened.groupBy("pass", "slice").agg(
+        F.min("row").alias("first"), (F.max("row") + 1).alias("end")
+    )
+    so_far = F.sum(F.col("end") - F.col("first")).over(Window.partitionBy("pass").orderBy("slice"))
+    shifts = settled(slices.select("pass", "slice", (so_far - F.col("end")).alias("shift")))
+    place = (F.col("row") + F.col("shift")).alias("place")
+    return screened.join(shifts, ["pass", "slice"], "left").select("node", "pass", place)
+
+
 def sign_hashes(vector: Column | str, passes: int, seed: int) -> Column:
     """Per pass, the vector's sides of 64 random hyperplanes, the first in the highest bit."""
 
@@ -100,9 +138,11 @@ def sign_hashes(vector: Column | str, passes: int, seed: int) -> Column:
 
 
 def _block_pairs(block: pa.Table, projections: Projections) -> pa.Table:
-    block = block.sort_by("position")
+    block = block.sort_by("place")
+    units, places = unit_rows(block["vector"]), block["place"].to_numpy()
     groups = pc.dictionary_encode(block["group"].combine_chunks()).indices.to_numpy()
-    a, b = _window_links(unit_rows(block["vector"]), groups, projections)
+    a, b = near = np.hstack(list(window_pairs(units, projections.cosine, projections.window)))
+    a, b = near[:, (places[b] - places[a] <= projections.window) & (groups[a] == groups[b])]
     links = np.bincount(np.append(a, b), minlength=len(block))
     crowded = np.maximum(links[a], links[b]) >= projections.crowded_from
     roots = local_roots(len(block), a[crowded], b[crowded])
@@ -110,13 +150,3 @@ def _block_pairs(block: pa.Table, projections: Projections) -> pa.Table:
     rows = [np.append(joined, a[~crowded]), np.append(roots[joined], b[~crowded])]
     first, second = np.sort(block["node"].to_numpy()[rows], axis=0)
     return pa.table({"a": first, "b": second, "crowded": np.arange(len(first)) < len(joined)})
-
-
-def _window_links(units: np.ndarray, groups: np.ndarray, projections: Projections) -> np.ndarray:
-    """The rows ``a < b`` of one group that are at most a window apart and reach the cosine."""
-    found = []
-    for start in range(0, len(units), _TILE_ROWS):
-        ahead = units[start : start + _TILE_ROWS + projections.window]
-        a, b = pairs = start + np.argwhere(ahead[:_TILE_ROWS] @ ahead.T >= projections.cosine).T
-        found.append(pairs[:, (a < b) & (b - a <= projections.window) & (groups[a] == groups[b])])
-    return np.concatenate(found, axis=1)

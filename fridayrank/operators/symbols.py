@@ -4,6 +4,8 @@ In every lookup the name's last map row wins, even if it blanks the value, and t
 exactly. The map grows with the listings, so no lookup is broadcast by force.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,11 +64,13 @@ def unknown_tickers(trends: DataFrame, names: DataFrame) -> DataFrame:
     return trends.select("ticker").distinct().join(names, "ticker", "left_anti")
 
 
-def batch_symbols(symbols: DataFrame, batch_size: int = SYMBOLS_PER_REQUEST) -> DataFrame:
-    """Cut the distinct vendor symbols, in order, into ``batch_no`` and an array of ``symbols``."""
-    placed = with_position(symbols.select("yahoo").distinct(), ["yahoo"])
+def batch_symbols(
+    symbols: DataFrame, batch_size: int = SYMBOLS_PER_REQUEST, by: Sequence[str] = ()
+) -> DataFrame:
+    """Cut each group's distinct vendor symbols, in order, into ``batch_no`` and its ``symbols``."""
+    placed = with_position(symbols.select(*by, "yahoo").distinct(), ["yahoo"], by)
     batch_no = F.floor((F.col("position") - 1) / batch_size).alias("batch_no")
-    return placed.groupBy(batch_no).agg(F.sort_array(F.collect_list("yahoo")).alias("symbols"))
+    return placed.groupBy(*by, batch_no).agg(F.sort_array(F.collect_list("yahoo")).alias("symbols"))
 
 
 def lookup_conflicts(ticker_map: DataFrame) -> DataFrame:

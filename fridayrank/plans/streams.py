@@ -26,12 +26,17 @@ def stream_current_prices(
     input_dir: str,
     *,
     output_dir: str | None = None,
+    run_date: date | None = None,
     batch_bytes: int | None = None,
 ) -> DataFrame:
-    """Keep a table of current prices from downloads with repeats, revisions and late rows."""
+    """Keep a table of current prices from downloads with repeats, revisions and late rows.
+
+    ``run_date`` changes no result: a new table is cut into months from that date's year on.
+    """
     inputs, folder = Inputs(spark, input_dir), f"{output_folder(spark, output_dir)}/current_prices"
     log = inputs.path("prices_raw")
-    view = CurrentPrices(spark, folder, symbol_buckets(Files(spark, log).total_bytes(log)))
+    buckets = symbol_buckets(Files(spark, log).total_bytes(log))
+    view = CurrentPrices(spark, folder, buckets, monthly_from=run_date.year)
     return catch_up(read_stream(inputs, "prices_raw", folder, batch_bytes), view, folder)
 
 

@@ -36,18 +36,26 @@ class CurrentPrices:
 
     The table is partitioned by month and by a hash bucket of the symbol, and merges rows of one
     key by the same rule that reduces a batch. So a day's download rewrites one month, and a
-    restated history one bucket. A table keeps the number of ``buckets`` that it began with.
+    restated history one bucket. The years before ``monthly_from`` get no daily downloads, so each
+    is kept whole, in a twelfth of the files. A table keeps the layout that it began with.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = MIN_SYMBOL_BUCKETS):
-        path = f"{folder}/prices"
-        (buckets,) = _partition_values(spark, path, "buckets") or [buckets]
-        bucket = F.pmod(F.xxhash64("yahoo"), F.lit(buckets))
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        buckets: int = MIN_SYMBOL_BUCKETS,
+        monthly_from: int = 0,
+    ):
+        path, buckets = _layout(spark, f"{folder}/prices", "buckets", buckets)
+        path, monthly_from = _layout(spark, path, "monthly_from", monthly_from)
+        bucket, year = F.pmod(F.xxhash64("yahoo"), F.lit(buckets)), F.year("trade_date")
+        span = F.when(year < monthly_from, 100 * year).otherwise(_month(F.col("trade_date")))
         self.table = PeriodTable(
             spark,
-            f"{path}/buckets={buckets}",
+            path,
             schema=f"{SCHEMAS['prices_raw']}, first_fetched_at timestamp",
-            period=bucket * 1_000_000 + _month(F.col("trade_date")),
+            period=bucket * 1_000_000 + span,
             reduce=lambda rows: rows.groupBy(*PRICE_KEY).agg(
                 F.max_by("adj_close", "fetched_at").alias("adj_close"),
                 F.max("fetched_at").alias("fetched_at"),
@@ -170,6 +178,12 @@ class FeedMonitor:
         )
 
 
+def _layout(spark: SparkSession, path: str, name: str, wanted: int) -> tuple[str, int]:
+    """The folder that records a number of a table's layout, and the number that it began with."""
+    (value,) = _partition_values(spark, path, name) or [wanted]
+    return f"{path}/{name}={value}", value
+
+
 def _partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
     """The numbers by which a table's folders are named."""
     names = Files(spark, path).names(path)

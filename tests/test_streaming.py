@@ -1,5 +1,6 @@
 """Each view ends the same whatever the order of arrival, and wherever its stream is stopped."""
 
+from datetime import date
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
@@ -126,6 +127,21 @@ def test_a_restated_symbol_rewrites_its_bucket_and_a_new_day_its_month(spark, fr
     assert_rows(view.read().groupBy("adj_close").count(), prices)
 
 
+def test_closed_years_are_kept_whole_also_when_the_table_is_reopened(spark, frame, tmp_path):
+    days = [date(year, month, 15) for year in range(2016, 2022) for month in range(1, 6)]
+    first = CurrentPrices(spark, str(tmp_path), buckets=1, monthly_from=2021)
+    first.update(frame([("A", day, 2.0, at(day)) for day in days], SCHEMAS["prices_raw"]))
+    periods = [*range(201600, 202100, 100), *range(202101, 202106)]
+    assert first.table.periods() == periods
+
+    reopened = CurrentPrices(spark, str(tmp_path), monthly_from=2022)
+    revised = [("A", day, 1.0, at(RUN_DATE)) for day in (days[0], days[-1])]
+    reopened.update(frame(revised, SCHEMAS["prices_raw"]))
+    assert reopened.table.periods() == periods
+    assert spark.read.parquet(reopened.table.versions.latest()).count() == 5 + 1
+    assert values(reopened.read(), "adj_close", "trade_date") == [1.0, *[2.0] * 28, 1.0]
+
+
 def test_the_monitor_stores_each_arrival_once_even_if_it_stops_midway(spark, frame, tmp_path):
     view = FeedMonitor(spark, str(tmp_path))
     log = [(str(n), DAYS[-1], 1.0, at(RUN_DATE, n % 3)) for n in range(90)]

@@ -13,6 +13,7 @@ from fridayrank.models.boosting import DEFAULT_BOOSTING
 from fridayrank.run_log import FAILED
 from fridayrank.session import build_session
 from fridayrank.settings import default_run_date
+from fridayrank.sources.kept_prices import DEFAULT_UPKEEP
 from fridayrank.sources.sinks import Delivery
 from fridayrank.storage.table import Table
 
@@ -34,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     job = JOBS[args.job]
     accepted = inspect.signature(job).parameters
-    optional = ("panel_dir", "ticker", *_CALLBACKS)
+    optional = ("panel_dir", "ticker", "keep_prices", *_CALLBACKS)
     given = {name: vars(args)[name] for name in optional if vars(args)[name]}
     if unusable := [_flag(name) for name in given if name not in accepted]:
         parser.error(f"{args.job} doesn't take {', '.join(unusable)}")
@@ -106,6 +107,12 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="publish submissions as folders of CSV parts, written in parallel, not as one file",
     )
+    parser.add_argument(
+        "--keep-prices",
+        action="store_const",
+        const=DEFAULT_UPKEEP,
+        help="keep downloaded prices in the output folder, and next time fetch only what they lack",
+    )
     parser.add_argument(
         "--store-result",
         action="store_true",

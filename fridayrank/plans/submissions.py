@@ -25,6 +25,7 @@ from fridayrank.plans.registry import job
 from fridayrank.plans.trend_ingest import collect_series, live_service, recorded_service
 from fridayrank.settings import DENIED_SEARCH_WORDS
 from fridayrank.sources.inputs import Inputs
+from fridayrank.sources.kept_prices import Upkeep
 from fridayrank.sources.price_vendor import PriceSource
 from fridayrank.sources.search_service import DEFAULT_THROTTLE, Throttle, TrendSource
 from fridayrank.sources.sinks import DEFAULT_DELIVERY, Delivery
@@ -41,6 +42,7 @@ def price_signal_submission(
     run_date: date | None = None,
     boosting: Boosting = DEFAULT_BOOSTING,
     price_source: PriceSource | None = None,
+    keep_prices: Upkeep | None = None,
     delivery: Delivery = DEFAULT_DELIVERY,
     keep_panel: bool = False,
 ) -> DataFrame:
@@ -49,10 +51,12 @@ def price_signal_submission(
     Writes ``price_snapshot`` and, of the one fit that it makes, ``price_model``, ``era_scores``,
     ``price_metrics``, ``prediction_histograms`` and ``stage_counts``; with ``keep_panel`` also the
     ``feature_panel``. The submission comes last, and without train rows it has a header only.
-    With a ``price_source`` the prices are downloaded instead of read from the log.
+    With a ``price_source`` the prices are downloaded instead of read from the log, and with
+    ``keep_prices`` only those that earlier runs haven't kept.
     """
     inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
-    prices = price_snapshot_export(spark, input_dir, output_dir=folder, price_source=price_source)
+    download = {"price_source": price_source, "keep_prices": keep_prices, "run_date": run_date}
+    prices = price_snapshot_export(spark, input_dir, output_dir=folder, **download)
     if keep_panel:
         panel = panel_table(spark, folder).replace(price_features(prices, inputs.ticker_map))
         fridays = model_inputs(panel)

@@ -19,6 +19,7 @@ from fridayrank.plans.submissions import (
 )
 from fridayrank.run_log import WRITE, Notifier, RunLog, Uploader
 from fridayrank.settings import LIVE, VALIDATION
+from fridayrank.sources.kept_prices import Upkeep
 from fridayrank.sources.price_vendor import PriceSource
 from fridayrank.sources.search_service import DEFAULT_THROTTLE, Throttle, TrendSource
 from fridayrank.sources.sinks import DEFAULT_DELIVERY, Delivery, read_submission
@@ -59,6 +60,7 @@ def weekly_run(
     run_date: date | None = None,
     boosting: Boosting = DEFAULT_BOOSTING,
     price_source: PriceSource | None = None,
+    keep_prices: Upkeep | None = None,
     trend_source: TrendSource | None = None,
     throttle: Throttle = DEFAULT_THROTTLE,
     price_delivery: Delivery = DEFAULT_DELIVERY,
@@ -73,8 +75,11 @@ def weekly_run(
     A written file is then handed to ``upload``, whose failure changes neither the file nor the
     result. The start and end of both stages, a failure with its traceback, go to a JSON file in
     ``run_log`` and to ``notify``.
+
+    With ``keep_prices``, runs that share an output folder download only the prices that it lacks.
     """
-    price = partial(price_signal_submission, boosting=boosting, price_source=price_source)
+    download = {"price_source": price_source, "keep_prices": keep_prices}
+    price = partial(price_signal_submission, boosting=boosting, **download)
     trend = partial(trend_signal_submission, trend_source=trend_source, throttle=throttle)
     jobs = {"price": (price, price_delivery), "trend": (trend, trend_delivery)}
     folder = output_folder(spark, output_dir)
@@ -91,6 +96,7 @@ def weekly_run_from_sources(
     run_date: date | None = None,
     boosting: Boosting = DEFAULT_BOOSTING,
     price_source: PriceSource | None = None,
+    keep_prices: Upkeep | None = None,
     trend_source: TrendSource | None = None,
     throttle: Throttle = DEFAULT_THROTTLE,
     price_delivery: Delivery = DEFAULT_DELIVERY,
@@ -107,14 +113,14 @@ def weekly_run_from_sources(
     and the rows of the two submissions. What a failed job didn't reach counts 0. The items
     ``validation_predictions`` and ``live_predictions`` have one row per bin.
     """
-    price = partial(
-        price_signal_submission, boosting=boosting, price_source=price_source, keep_panel=True
-    )
+    download = {"price_source": price_source, "keep_prices": keep_prices}
+    price = partial(price_signal_submission, boosting=boosting, keep_panel=True, **download)
     trend = partial(trend_submission_after_restart, trend_source=trend_source, throttle=throttle)
     jobs = {"price": (price, price_delivery), "trend": (trend, trend_delivery)}
     folder = output_folder(spark, output_dir)
     exhausted = f"exhausted_terms/{run_date}"
-    names = ("stage_counts", "price_download", exhausted, "prediction_histograms")
+    downloaded = "price_increment" if keep_prices else "price_download"
+    names = ("stage_counts", downloaded, exhausted, "prediction_histograms")
     tables = [Table(spark, f"{folder}/{name}") for name in names]
     earlier = [table.versions.current() for table in tables]
     outcomes = _run_jobs(spark, input_dir, folder, run_date, jobs, upload, notify)

@@ -1,4 +1,5 @@
 import json
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from fridayrank import cli
 from fridayrank.models.boosting import load_model, predict_signal
 from fridayrank.operators.features import live_slice
+from fridayrank.plans.price_ingest import update_kept_prices
 from fridayrank.plans.sql import statement
 from fridayrank.plans.submissions import price_trend_blend, trend_signal_submission
 from fridayrank.plans.weekly import weekly_run, weekly_run_from_sources
@@ -183,6 +185,28 @@ def test_the_command_line_fails_with_nothing_to_submit(command_line, empty_dir,
     assert capsys.readouterr().out.count(f"'detail': '{reasons[0]}'") == 2
 
 
+def test_a_run_on_last_weeks_prices_downloads_only_the_rest(
+    spark, command_line, awkward_dir, tmp_path, monkeypatch
+):
+    prices = run_sql(statement("latest_downloads"), awkward_dir).to_pandas()
+    closes = prices.pivot(index="trade_date", columns="yahoo", values="adj_close")
+
+    def vendor(known):
+        return lambda symbols, start: known.reindex(columns=symbols)
+
+    last_week = RUN_DATE - timedelta(weeks=1)
+    earlier = vendor(closes[closes.index < last_week])
+    update_kept_prices(spark, awkward_dir, earlier, output_dir=str(tmp_path), run_date=last_week)
+    monkeypatch.setattr(cli, "resolve_name", lambda name: vendor(closes))
+    folders = ["--input", awkward_dir, "--output", str(tmp_path)]
+    options = ["--price-source", "made_up:vendor", "--keep-prices", "--max-rounds", "1"]
+    assert command_line(["weekly_run_from_sources", *folders, *options]) == 0
+
+    snapshot = read_price_snapshot(spark, f"{tmp_path}/price_snapshot")
+    assert_matches_sql(snapshot, statement("price_snapshot_export"), awkward_dir)
+    assert 0 < Table(spark, f"{tmp_path}/price_increment").read().count() < snapshot.count() / 2
+
+
 def test_the_command_line_refuses_a_callback_that_the_job_would_ignore(command_line, capsys):
     with pytest.raises(SystemExit):
         command_line(["price_rsi", "--input", "a", "--output", "b", "--upload", "builtins:print"])

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fridayrank.functions.dates import live_friday
-from fridayrank.operators.indicators import WHOLE_HISTORY, lag_features, rsi, sma
+from fridayrank.functions.dates import is_friday, live_friday
+from fridayrank.operators.indicators import WHOLE_HISTORY
 from fridayrank.operators.joins import settled
 from fridayrank.operators.panel import (
     cross_section,
@@ -16,7 +16,8 @@ from fridayrank.operators.panel import (
     is_complete,
     normalize_panel,
 )
-from fridayrank.operators.quantiles import quantile_bucket
+from fridayrank.operators.quantiles import quantile_cuts
+from fridayrank.operators.series import daily_indicators, indicator_stretches, lagged_quintiles
 from fridayrank.operators.symbols import map_universe_to_vendor, map_vendor_to_canonical
 from fridayrank.settings import FEATURES, HISTORY_START, INDICATORS
 from fridayrank.storage.scratch import materialize
@@ -24,8 +25,6 @@ from fridayrank.storage.scratch import materialize
 # The most symbols of one ticker whose histories may meet in one task.
 MAX_SYMBOLS_PER_TICKER = 100
 
-_QUINTILES = tuple(f"{name}_quintile" for name in INDICATORS)
-
 
 def price_snapshot(
     current: DataFrame, universe: DataFrame, ticker_map: DataFrame, start: date = HISTORY_START
@@ -48,9 +47,8 @@ def ticker_prices(snapshot: DataFrame, ticker_map: DataFrame) -> DataFrame:
     That is safe only while no ticker has many symbols; otherwise the rows are reduced first.
     """
     known = drop_incomplete(snapshot, ["ticker"])
-    map_rows = drop_incomplete(ticker_map, ["bloomberg_ticker"]).groupBy("bloomberg_ticker").count()
-    if not map_rows.where(F.col("count") > MAX_SYMBOLS_PER_TICKER).isEmpty():
-        return known.groupBy("ticker", "trade_date").agg(F.max("price").alias("price"))
+    if _has_crowded_ticker(ticker_map):
+        return _highest_prices(known)
     in_order = Window.partitionBy("ticker").orderBy("trade_date", "price")
     is_highest = ~F.lead("trade_date").over(in_order).eqNullSafe(F.col("trade_date"))
     highest = known.withColumn("is_highest", is_highest).where("is_highest")
@@ -64,16 +62,14 @@ def price_features(
 
     All days take part, before any label or weekday filter.
     """
-    return lag_features(_with_quintiles(snapshot, ticker_map, sma_mode), _QUINTILES)
+    return _panel(snapshot, ticker_map, sma_mode, F.lit(True))
 
 
 def friday_features(
     snapshot: DataFrame, ticker_map: DataFrame, sma_mode: str = WHOLE_HISTORY
 ) -> DataFrame:
-    """``model_inputs`` of the feature panel, without carrying its prices through the lags."""
-    days = _with_quintiles(snapshot, ticker_map, sma_mode)
-    slim = days.select("ticker", "trade_date", *_QUINTILES, is_complete(days).alias("complete"))
-    return _fridays_with_features(lag_features(slim, _QUINTILES))
+    """``model_inputs`` of the feature panel, without making rows of the other weekdays."""
+    return model_inputs(_panel(snapshot, ticker_map, sma_mode, is_friday(F.col("trade_date"))))
 
 
 def model_inputs(panel: DataFrame) -> DataFrame:
@@ -89,10 +85,23 @@ def live_slice(features: DataFrame, run_date: date) -> DataFrame:
     return drop_incomplete(cross_section(features, live_friday(run_date)), FEATURES)
 
 
-def _with_quintiles(snapshot: DataFrame, ticker_map: DataFrame, sma_mode: str) -> DataFrame:
-    indicators = rsi(sma(ticker_prices(snapshot, ticker_map), mode=sma_mode))
-    stored = materialize(indicators.select("ticker", "trade_date", "price", *INDICATORS))
-    return quantile_bucket(stored, INDICATORS)
+def _has_crowded_ticker(ticker_map: DataFrame) -> bool:
+    map_rows = drop_incomplete(ticker_map, ["bloomberg_ticker"]).groupBy("bloomberg_ticker").count()
+    return not map_rows.where(F.col("count") > MAX_SYMBOLS_PER_TICKER).isEmpty()
+
+
+def _highest_prices(prices: DataFrame) -> DataFrame:
+    return prices.groupBy("ticker", "trade_date").agg(F.max("price").alias("price"))
+
+
+def _panel(
+    snapshot: DataFrame, ticker_map: DataFrame, sma_mode: str, is_wanted: Column
+) -> DataFrame:
+    known = drop_incomplete(snapshot, ["ticker", "trade_date"])
+    prices = _highest_prices(known) if _has_crowded_ticker(ticker_map) else known
+    stretches = materialize(indicator_stretches(prices, sma_mode))
+    cuts = quantile_cuts(daily_indicators(stretches), INDICATORS)
+    return lagged_quintiles(stretches, cuts, is_wanted)
 
 
 def _fridays_with_features(days: DataFrame) -> DataFrame:

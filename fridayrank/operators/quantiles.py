@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fridayrank.operators.ranking import with_position
 from fridayrank.settings import QUINTILES
+from fridayrank.storage.scratch import materialize
 
 # The most rows of one date that are sorted inside a single task.
 MAX_ARRAY_ROWS = 50_000
@@ -32,19 +33,33 @@ def quantile_bucket(
     right. Equal edges merge, so equal values always share a bucket. The bucket is null for a
     null value and for a date with only one distinct value.
 
-    Dates are counted first. Small ones are sorted as arrays and crowded ones across many
-    tasks. Either way a date ends as a few cut values, which are broadcast back to the rows.
     ``df`` is read several times, so it should be a stored table.
     """
+    cuts = quantile_cuts(df, cols, q, date=date, max_array_rows=max_array_rows)
+    buckets = [_bucket(col, q).alias(f"{col}_quintile") for col in cols]
+    # One row per calendar date, however many tickers there are.
+    return df.join(F.broadcast(cuts), date, "left").select(*df.columns, *buckets)
+
+
+def quantile_cuts(
+    df: DataFrame,
+    cols: Sequence[str],
+    q: int = QUINTILES,
+    *,
+    date: str = "trade_date",
+    max_array_rows: int = MAX_ARRAY_ROWS,
+) -> DataFrame:
+    """Per date, the arrays ``<col>_cuts``. A value's bucket is the number of cuts below it.
+
+    Dates are counted first. Small ones are sorted as arrays and crowded ones across many tasks.
+    """
     sizes = df.groupBy(date).count()
     crowded = [row[date] for row in sizes.where(F.col("count") > max_array_rows).dropna().collect()]
     is_crowded = F.col(date).isin(crowded)
     cuts = _cuts_from_arrays(df.where(~is_crowded), cols, q, date)
     if crowded:
         cuts = cuts.unionByName(_cuts_from_positions(df.where(is_crowded), cols, q, date))
-    buckets = [_bucket(col, q).alias(f"{col}_quintile") for col in cols]
-    # One row per calendar date, however many tickers there are.
-    return df.join(F.broadcast(cuts), date, "left").select(*df.columns, *buckets)
+    return cuts
 
 
 def approx_quantiles(
@@ -106,7 +121,9 @@ def _values_near_edges(values: DataFrame, by: Sequence[str], q: int) -> DataFram
     indexes = F.array(*chain.from_iterable(_edge_neighbours(F.col("_size"), q)))
     edge_bins = bins.where(F.exists(indexes, lambda index: index.between(before, before + n - 1)))
     # At most two bins per edge, column and calendar date.
-    placed = with_position(binned.join(F.broadcast(edge_bins), keys), ["_value"], keys)
+    near = binned.join(F.broadcast(edge_bins), keys)
+    # Ranking samples its input first, which would bin all values once more.
+    placed = with_position(materialize(near), ["_value"], keys)
     return placed.withColumn("_index", before + F.col("position") - 1)
 
 

@@ -8,6 +8,7 @@ on the old scale, which indicators read as jumps.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fridayrank.functions.dates import utc_date
 from fridayrank.functions.numbers import safe_ratio
 from fridayrank.operators.joins import join_hot
 from fridayrank.operators.logs import PRICE_KEY, priced_rows, with_previous
@@ -21,6 +22,9 @@ SPIKE_FACTOR = 10
 
 OK, RESCALED, SPIKE, NONPOSITIVE = "ok", "rescaled", "spike", "nonpositive"
 
+# A daily download brings a close on its trading day or on the day after.
+_FRESH_AGES = (0, 1)
+
 
 def restatements(
     log: DataFrame, *, tolerance: float = RATIO_TOLERANCE, min_agreeing: int = MIN_AGREEING
@@ -32,7 +36,7 @@ def restatements(
     ones run from ``first_date`` to ``last_date``. A download has at most one ratio per calendar
     day, so its ratios fit one array.
     """
-    prices = priced_rows(log).where(F.col("adj_close") > 0)
+    prices = _with_long_downloads(priced_rows(log).where(F.col("adj_close") > 0), min_agreeing)
     revised = with_previous(prices.select(*PRICE_KEY, "fetched_at", "adj_close"), PRICE_KEY)
     ratio = (F.col("adj_close") / F.col("previous.adj_close")).alias("ratio")
     downloads = (
@@ -40,7 +44,8 @@ def restatements(
         .groupBy("yahoo", "fetched_at")
         .agg(F.collect_list(F.struct(ratio, "trade_date")).alias("compared"))
         .where(F.size("compared") >= min_agreeing)
-        .withColumn("factor", _lower_median(F.col("compared.ratio")))
+        # As a plain column the median would be inlined below, and be found anew for every ratio.
+        .withColumn("factor", F.explode(F.array(_lower_median(F.col("compared.ratio")))))
         .where(F.abs(F.col("factor") - 1) > tolerance)
     )
 
@@ -63,7 +68,7 @@ def rescale_missed(prices: DataFrame, found: DataFrame) -> DataFrame:
     """Each current price with its ``scaled`` value, and the ``n_factors`` that made it.
 
     A price missed a restatement if it was fetched before it and is not newer than the last date
-    that the restatement is known to cover.
+    that the restatement is known to cover. The result is partitioned by symbol.
     """
     missed = [
         F.col("yahoo") == F.col("restated"),
@@ -74,7 +79,7 @@ def rescale_missed(prices: DataFrame, found: DataFrame) -> DataFrame:
     factors = factors.withColumnsRenamed({"yahoo": "restated", "fetched_at": "restated_at"})
     scaled = F.col("adj_close") * F.coalesce(F.product("factor"), F.lit(1.0))
     return (
-        join_hot(prices, factors, missed, "left")
+        join_hot(prices.repartition("yahoo"), factors, missed, "left")
         .groupBy(*PRICE_KEY, "adj_close")
         .agg(scaled.alias("scaled"), F.count("factor").alias("n_factors"))
     )
@@ -94,7 +99,8 @@ def repair_prices(
     """
     scaled, median, positive = F.col("scaled"), F.col("local_median"), F.col("adj_close") > 0
     around = Window.partitionBy("yahoo", positive).orderBy("trade_date")
-    nearby = F.collect_list("scaled").over(around.rowsBetween(-neighbours, neighbours))
+    offsets = range(-neighbours, neighbours + 1)
+    nearby = F.array_compact(F.array(*[F.lag("scaled", offset).over(around) for offset in offsets]))
     verdict = (
         F.when(~positive, NONPOSITIVE)
         .when((scaled > spike_factor * median) | (median > spike_factor * scaled), SPIKE)
@@ -103,10 +109,9 @@ def repair_prices(
     )
     sound = F.when(F.col("verdict").isin(OK, RESCALED), scaled)
     so_far = Window.partitionBy("yahoo").orderBy("trade_date")
-    # One shuffle by symbol serves both windows, and a symbol has one row per date by now.
+    # One shuffle by symbol serves the join and both windows; a symbol has one row per date by now.
     return (
         rescale_missed(prices, found)
-        .repartition("yahoo")
         .withColumn("nearby", nearby)
         .withColumn("local_median", F.when(positive, _lower_median(F.col("nearby"))))
         .withColumn("verdict", verdict)
@@ -115,5 +120,20 @@ def repair_prices(
     )
 
 
+def _with_long_downloads(prices: DataFrame, n_dates: int) -> DataFrame:
+    """All rows of the symbols that may have a download of ``n_dates`` dates or more.
+
+    Only so many of a download's dates can be fresh, so the older ones give it away, and the daily
+    closes need not be shuffled to find it.
+    """
+    n_older = n_dates - len(_FRESH_AGES)
+    if n_older < 1:
+        return prices
+    age = F.datediff(utc_date(F.col("fetched_at")), "trade_date")
+    older = prices.where(age.isNull() | ~age.isin(*_FRESH_AGES))
+    downloads = older.groupBy("yahoo", "fetched_at").count().where(F.col("count") >= n_older)
+    return join_hot(prices, downloads.select("yahoo").distinct(), "yahoo", "left_semi")
+
+
 def _lower_median(values: Column) -> Column:
     return F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1))

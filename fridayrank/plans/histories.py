@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fridayrank.concurrency import side_by_side
 from fridayrank.operators.logs import PRICE_KEY, current_prices
-from fridayrank.operators.restatements import NONPOSITIVE, SPIKE, repair_prices, restatements
+from fridayrank.operators.restatements import NONPOSITIVE, OK, SPIKE, repair_prices, restatements
 from fridayrank.operators.stitching import (
     handovers,
     stitched_history,
@@ -35,7 +35,7 @@ def price_history_repair(
     came. A rerun replaces both.
     """
     log, folder = Inputs(spark, input_dir)["prices_raw"], output_folder(spark, output_dir)
-    repaired = materialize(repair_prices(current_prices(log), restatements(log)))
+    repaired = _stored_repairs(repair_prices(current_prices(log), restatements(log)))
     clean = repaired.select(*PRICE_KEY, F.col("clean_price").alias("price")).dropna()
     rejected = repaired.where(F.col("verdict").isin(NONPOSITIVE, SPIKE)).drop("clean_price")
     side_by_side(
@@ -68,3 +68,10 @@ def trend_history_stitch(
         lambda: history.replace(stitched_history(weeks, taken_over)),
     )
     return stitched
+
+
+def _stored_repairs(repairs: DataFrame) -> DataFrame:
+    """Compute the repairs once. A price that needed none is not stored a second time."""
+    is_ok, clean = F.col("verdict") == OK, F.col("clean_price")
+    stored = materialize(repairs.withColumn("clean_price", F.when(~is_ok, clean)))
+    return stored.withColumn("clean_price", F.when(is_ok, F.col("adj_close")).otherwise(clean))

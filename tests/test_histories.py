@@ -153,3 +153,11 @@ def test_a_topic_is_gathered_as_one_row_an_answer_and_not_as_its_weeks(frame):
         frame([], SCHEMAS["trends_raw"]), frame(responses, SCHEMAS["trend_responses"])
     )
     assert handovers(weeks).count() == 200
+
+
+def test_daily_closes_are_not_shuffled_in_search_of_restatements(log):
+    daily = [(str(n), day, 8.0, at(day)) for n in range(40) for day in DAYS[:5]]
+    halved = [("7", day, 4.0, at(DAYS[4], 23)) for day in DAYS[:5]]
+    found = restatements(log(daily, halved))
+    assert_rows(found.select("yahoo", "factor", "n_agreeing"), [("7", 0.5, 5)])
+    assert max(shuffled_rows(found)) <= 10

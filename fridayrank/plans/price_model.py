@@ -123,7 +123,7 @@ def price_prediction_histogram(
 ) -> DataFrame:
     """Show whether the price model's live predictions are spread like its validation ones."""
     rows = model_rows(Inputs(spark, input_dir), panel_dir, run_date)
-    return prediction_histograms(materialize(fit_and_predict(rows, boosting)))
+    return prediction_histograms(fit_and_predict(rows, boosting))
 
 
 @job
@@ -182,8 +182,11 @@ def labelled_and_live_rows(training: DataFrame, live: DataFrame, run_date: date)
 
 
 def fit_and_predict(rows: DataFrame, boosting: Boosting) -> DataFrame:
-    """Fit to the train rows among ``rows`` and predict for all of them."""
-    return predict(train_model(Cells.from_rows(rows), boosting), rows)
+    """Fit to the train rows among ``rows`` and predict for all of them.
+
+    The predictions are stored, since ranking reads its input twice.
+    """
+    return materialize(predict(train_model(Cells.from_rows(rows), boosting), rows))
 
 
 def predict(

@@ -1,17 +1,20 @@
 """A table that grows for ever, and in which a merge costs only the periods that it touches."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fridayrank.frames import literal_frame
-from fridayrank.storage.files import Files
+from fridayrank.storage.files import PARQUET_CODEC, Files
 from fridayrank.storage.versions import Versions
 
 _KIND = "periods"
 
+# Takes stored and new rows. Returns the stored ones that may share a key with those, and the rest.
+Splitter = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+
 
 class PeriodTable:
     """Plain Parquet partitioned by a calendar ``period``, which is a whole number such as a day.
@@ -20,6 +23,9 @@ class PeriodTable:
     the periods that it touches and writes them whole; others are neither read nor written. It
     writes a new version instead of overwriting, so a stop midway loses nothing, and the newest
     copy of a period is the one that counts.
+
+    The stored rows that ``split`` rules out are copied without a shuffle. Files are sorted by
+    ``sort_by``, which makes them smaller.
     """
 
     def __init__(
@@ -30,10 +36,13 @@ class PeriodTable:
         schema: str,
         period: Column,
         reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
+        split: Splitter = lambda stored, rows: (stored, stored.limit(0)),
+        sort_by: Sequence[str] = (),
     ):
         self.versions = Versions(spark, path)
         self._spark, self._files = spark, Files(spark, path)
         self._schema, self._reduce = schema, reduce
+        self._split, self._sort_by = split, sort_by
         self._period = F.coalesce(period, F.lit(0))
         self._listed: tuple[str, dict[int, str]] = "", {}
 
@@ -41,10 +50,13 @@ class PeriodTable:
         """Add ``rows``, all or nothing, and return the periods that they touch."""
         # One row per calendar period.
         touched = sorted(period for (period,) in rows.select(self._period).distinct().collect())
-        merged = self._reduce(self.read(touched).unionByName(rows))
-        placed = merged.withColumn("period", self._period).hint("rebalance", "period")
+        met, spared = self._split(self.read(touched), rows)
+        reduced = self._reduce(met.unionByName(rows))
+        merged = reduced.withColumn("period", self._period).hint("rebalance", "period")
+        placed = merged.unionByName(spared.withColumn("period", self._period))
+        in_order = placed.sortWithinPartitions("period", *self._sort_by)
         with self.versions.new(_KIND) as folder:
-            placed.write.partitionBy("period").parquet(folder)
+            in_order.write.partitionBy("period").parquet(folder, compression=PARQUET_CODEC)
         return touched
 
     def read(self, periods: Iterable[int] | None = None) -> DataFrame:

@@ -22,6 +22,8 @@ from fridayrank.storage.table import Table
 MIN_SYMBOL_BUCKETS = 8
 # The table of current prices gets one bucket of symbols for so many bytes of its first log.
 LOG_BYTES_PER_BUCKET = 128 << 30
+# A batch's symbols are summarised in at most this many rows, which every task gets.
+SYMBOL_SLOTS = 1 << 20
 
 _ARRIVALS = "yahoo string, trade_date date, fetched_at timestamp, is_missing boolean, hour bigint"
 
@@ -61,6 +63,8 @@ class CurrentPrices:
                 F.max("fetched_at").alias("fetched_at"),
                 F.min("first_fetched_at").alias("first_fetched_at"),
             ),
+            split=_split_by_reach,
+            sort_by=PRICE_KEY,
         )
 
     def update(self, batch: DataFrame) -> None:
@@ -178,6 +182,20 @@ class FeedMonitor:
         )
 
 
+def _split_by_reach(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored prices that the batch may revise, and those that it certainly doesn't.
+
+    Symbols are hashed to slots, and each run of eight days to one of a slot's 64 bits. Where two
+    share a bit, a price is reduced needlessly; none is ever missed.
+    """
+    slot = F.pmod(F.xxhash64("yahoo"), F.lit(SYMBOL_SLOTS))
+    bit = F.expr("shiftleft(1L, pmod(shiftright(unix_date(trade_date), 3), 64))")
+    slots = batch.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("days"))
+    reach = F.broadcast(materialize(slots))
+    is_reached = (slot == F.col("slot")) & (F.col("days").bitwiseAND(bit) != 0)
+    return stored.join(reach, is_reached, "left_semi"), stored.join(reach, is_reached, "left_anti")
+
+
 def _layout(spark: SparkSession, path: str, name: str, wanted: int) -> tuple[str, int]:
     """The folder that records a number of a table's layout, and the number that it began with."""
     (value,) = _partition_values(spark, path, name) or [wanted]

@@ -127,6 +127,17 @@ def test_a_restated_symbol_rewrites_its_bucket_and_a_new_day_its_month(spark, fr
     assert_rows(view.read().groupBy("adj_close").count(), prices)
 
 
+def test_prices_that_a_batch_cannot_revise_are_only_copied(spark, frame, tmp_path, monkeypatch):
+    view = CurrentPrices(spark, str(tmp_path), buckets=1)
+    history = [(str(n), day, 2.0, at(day)) for n in range(20) for day in DAYS[:20]]
+    view.update(frame(history, SCHEMAS["prices_raw"]))
+    reduce = Mock(wraps=view.table._reduce)
+    monkeypatch.setattr(view.table, "_reduce", reduce)
+    view.update(frame([("7", DAYS[9], 1.0, at(RUN_DATE))], SCHEMAS["prices_raw"]))
+    assert reduce.call_args.args[0].count() <= 8 + 1
+    assert_rows(view.read().groupBy("adj_close").count(), [(1.0, 1), (2.0, 399)])
+
+
 def test_closed_years_are_kept_whole_also_when_the_table_is_reopened(spark, frame, tmp_path):
     days = [date(year, month, 15) for year in range(2016, 2022) for month in range(1, 6)]
     first = CurrentPrices(spark, str(tmp_path), buckets=1, monthly_from=2021)

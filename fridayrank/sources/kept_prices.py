@@ -86,4 +86,6 @@ def with_increment(kept: DataFrame, increment: DataFrame, run_date: date) -> Dat
     spans = priced_rows(increment).groupBy("yahoo").agg(F.min(first).alias("since"))
     is_untouched = F.col("since").isNull() | (F.col("trade_date") < F.col("since"))
     untouched = join_hot(kept, spans, "yahoo", "left").where(is_untouched).drop("since")
-    return untouched.unionByName(current_prices(increment).withColumn("run_date", F.lit(run_date)))
+    # An answer is bounded by the calendar, and takes far less room while it stays together.
+    answered = current_prices(increment.repartition("yahoo"))
+    return untouched.unionByName(answered.withColumn("run_date", F.lit(run_date)))

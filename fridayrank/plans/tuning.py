@@ -21,7 +21,7 @@ from fridayrank.plans import common
 from fridayrank.plans.registry import job
 from fridayrank.settings import SPLITS, TRAIN, VALIDATION
 from fridayrank.sources.inputs import Inputs
-from fridayrank.storage.scratch import output_folder
+from fridayrank.storage.scratch import materialize, output_folder
 
 DEPTHS = (2, 4, 6, 8)
 # How much mean era score a smaller feature set may lose and still count as good as the full one.
@@ -134,6 +134,8 @@ def _mean_era_scores(models: Sequence, rows: DataFrame) -> list[float | None]:
     outputs = [f"prediction_{step}" for step in range(len(models))]
     for model, output in zip(models, outputs, strict=True):
         rows = predict_signal(model, rows, output)
+    # Ranking reads its input twice, which would run every model twice.
+    rows = materialize(rows.select("ticker", "friday_date", "target", *outputs))
     predictions = F.posexplode(F.array(*outputs)).alias("step", "prediction")
     scores = era_scores(rows.select("ticker", "friday_date", "target", predictions), by=["step"])
     means = dict(scores.groupBy("step").agg(F.avg("score")).collect())

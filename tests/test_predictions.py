@@ -1,9 +1,11 @@
 """A model is applied once to each row that needs it."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from fridayrank.models import boosting
-from fridayrank.plans import price_model
+from fridayrank.plans import price_model, tuning
 from fridayrank.settings import FEATURES
 
 BRIEF = boosting.Boosting(max_rounds=2, max_depth=2)
@@ -20,6 +22,11 @@ def rows(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def model(rows):
+    return boosting.train_model(boosting.Cells.from_rows(rows), BRIEF)
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -28,3 +35,11 @@ def test_reading_predictions_again_does_not_run_the_model(rows):
     predictions = price_model.fit_and_predict(rows, BRIEF)
     assert "UDF" not in plan(predictions)
     assert predictions.count() == 60
+
+
+def test_subsets_are_ranked_from_stored_predictions(rows, model, monkeypatch):
+    score = Mock(wraps=tuning.era_scores)
+    monkeypatch.setattr(tuning, "era_scores", score)
+    first, second = tuning._mean_era_scores([model, model], rows)
+    assert first == second > 0.9
+    assert "UDF" not in plan(score.call_args.args[0])

@@ -1,8 +1,9 @@
 """Views of the stream of price downloads."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fridayrank.frames import literal_frame
@@ -14,7 +15,7 @@ from fridayrank.operators.merges import changed_rows
 from fridayrank.operators.panel import last_rows
 from fridayrank.settings import RSI_INTERVAL
 from fridayrank.sources.schemas import SCHEMAS
-from fridayrank.storage.files import Files
+from fridayrank.storage.files import PARQUET_CODEC, Files
 from fridayrank.storage.periods import PeriodTable
 from fridayrank.storage.scratch import materialize
 from fridayrank.storage.table import Table
@@ -136,23 +137,26 @@ class FeedMonitor:
         )
 
     def update(self, batch: DataFrame) -> None:
-        arrivals = batch.select(
-            *PRICE_KEY,
-            "fetched_at",
-            (~is_finite(F.col("adj_close"))).alias("is_missing"),
-            F.unix_seconds(utc_hour(F.col("fetched_at"))).alias("hour"),
-        )
-        known = self._stored_hours(arrivals).withColumn("is_new", F.lit(False))
-        touched = materialize(
+        is_missing = (~is_finite(F.col("adj_close"))).alias("is_missing")
+        hour = F.unix_seconds(utc_hour(F.col("fetched_at"))).alias("hour")
+        arrivals = batch.select(*PRICE_KEY, "fetched_at", is_missing)
+        # One row per clock hour, however many downloads there are.
+        touched = arrivals.select(_arrival_month(), hour).distinct().collect()
+        known = self._stored_hours(touched).drop("hour").withColumn("is_new", F.lit(False))
+        # One shuffle by time brings repeats together and leaves each task few months to write.
+        unseen = (
             known.unionByName(arrivals.withColumn("is_new", F.lit(True)))
+            .repartitionByRange("fetched_at", *PRICE_KEY)
             .groupBy(*arrivals.columns)
             .agg(F.bool_and("is_new").alias("is_new"))
+            .where("is_new")
+            .select(*arrivals.columns, hour, _arrival_month())
         )
-        unseen = touched.where("is_new").select(*arrivals.columns, _arrival_month())
-        in_order = unseen.hint("rebalance", "month").sortWithinPartitions("month", "hour")
-        in_order.write.partitionBy("month").parquet(self._arrivals, mode="append")
+        writer = unseen.sortWithinPartitions("month", "hour").write.partitionBy("month")
+        writer.parquet(self._arrivals, mode="append", compression=PARQUET_CODEC)
+        stored = self._stored_hours(touched)
         self.hours.merge(
-            touched.groupBy(F.timestamp_seconds("hour").alias("hour_start")).agg(
+            stored.groupBy(F.timestamp_seconds("hour").alias("hour_start")).agg(
                 F.count("*").alias("n_rows"),
                 F.count_if("is_missing").alias("missing_rows"),
                 F.count_if(is_late(F.col("fetched_at"))).alias("late_rows"),
@@ -164,21 +168,20 @@ class FeedMonitor:
     def read(self) -> DataFrame:
         return self.hours.read()
 
-    def _stored_hours(self, arrivals: DataFrame) -> DataFrame:
-        """The stored arrivals of the clock hours in which these came."""
-        # One row per clock hour, however many downloads there are.
-        touched = arrivals.select(_arrival_month(), "hour").dropna().distinct().collect()
+    def _stored_hours(self, touched: Sequence[Row]) -> DataFrame:
+        """The stored arrivals of some clock hours, each given with its month."""
         stored = _partition_values(self._spark, self._arrivals, "month")
         months = sorted({month for month, _ in touched}.intersection(stored))
         if not months:
             return literal_frame(self._spark, [], _ARRIVALS)
-        hours = sorted(hour for _, hour in touched)
-        wanted = literal_frame(self._spark, [(hour,) for hour in hours], "hour bigint")
+        hours = [hour for _, hour in touched if hour is not None]
+        is_near = F.col("hour").between(min(hours, default=0), max(hours, default=0))
+        wanted = literal_frame(self._spark, [(hour,) for _, hour in touched], "wanted bigint")
         return (
             self._spark.read.schema(_ARRIVALS)
             .parquet(*(f"{self._arrivals}/month={month}" for month in months))
-            .where(F.col("hour").between(hours[0], hours[-1]))
-            .join(F.broadcast(wanted), "hour", "left_semi")
+            .where(is_near | F.col("hour").isNull())
+            .join(F.broadcast(wanted), F.col("hour").eqNullSafe(F.col("wanted")), "left_semi")
         )
 
 

@@ -16,6 +16,7 @@ from typing import NamedTuple, Self
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,7 +160,11 @@ def last_improvement(curve: Sequence[float], tolerance: float) -> int:
 
 def predict_signal(model: PipelineModel, df: DataFrame, output: str = "prediction") -> DataFrame:
     """Add the model's unranked prediction to rows that have all its features."""
-    return model.transform(df).select(*df.columns, F.col("prediction").alias(output))
+    shift, assembler, trees = model.stages
+    # The assembler would build each row's vector value by value, first sparse and then dense.
+    values = F.array(*[F.col(name).cast("double") for name in assembler.getInputCols()])
+    rows = shift.transform(df).withColumn(assembler.getOutputCol(), array_to_vector(values))
+    return trees.transform(rows).select(*df.columns, F.col("prediction").alias(output))
 
 
 def rounds_kept(model: PipelineModel) -> int:

@@ -43,3 +43,9 @@ def test_subsets_are_ranked_from_stored_predictions(rows, model, monkeypatch):
     first, second = tuning._mean_era_scores([model, model], rows)
     assert first == second > 0.9
     assert "UDF" not in plan(score.call_args.args[0])
+
+
+def test_vectors_made_from_arrays_give_the_pipelines_predictions(rows, model):
+    predicted = boosting.predict_signal(model, rows)
+    assert predicted.collect() == model.transform(rows).select(predicted.columns).collect()
+    assert "struct(" not in plan(predicted)

@@ -47,6 +47,13 @@ def join_targets(features: DataFrame, labels: DataFrame, how: str = "inner") ->
     return join_large(dated, labels, LABEL_KEY, how).select(*dated.columns, "data_type", "target")
 
 
+def filter_eras_of(features: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Keep the daily rows dated on a ``friday_date`` of ``weekly``, whatever weekday that is."""
+    # One row per calendar date, however many tickers there are.
+    eras = F.broadcast(weekly.select(F.col("friday_date").alias("_era")).distinct())
+    return features.join(eras, to_yyyymmdd(F.col("trade_date")) == F.col("_era"), "left_semi")
+
+
 def filter_large_eras(df: DataFrame, threshold: int = ERA_THRESHOLD) -> DataFrame:
     """Keep the dates that have more than ``threshold`` rows. ``df`` is read twice."""
     large = df.groupBy("trade_date").count().where(F.col("count") > threshold)

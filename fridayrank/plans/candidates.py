@@ -21,7 +21,7 @@ from fridayrank.operators.candidates import (
     turnover,
 )
 from fridayrank.operators.joins import join_large
-from fridayrank.operators.labels import LABEL_KEY, known_labels, split_labels
+from fridayrank.operators.labels import LABEL_KEY, filter_eras_of, known_labels, split_labels
 from fridayrank.operators.panel import drop_incomplete, select_split, union_panels
 from fridayrank.operators.point_in_time import friday_prices
 from fridayrank.operators.portfolios import long_short_returns, weekly_returns, with_drawdown
@@ -145,7 +145,8 @@ def signal_neutralization(
     """
     inputs = Inputs(spark, input_dir)
     signals = candidate_signals(finite_scores(inputs["candidate_scores"]))
-    features = drop_incomplete(common.feature_panel(inputs, panel_dir), FEATURES).select(
+    panel = filter_eras_of(common.feature_panel(inputs, panel_dir), inputs["candidate_scores"])
+    features = drop_incomplete(panel, FEATURES).select(
         "ticker", to_yyyymmdd(F.col("trade_date")).alias("friday_date"), *FEATURES
     )
     rows = materialize(join_large(signals.drop("raw_score"), features, LABEL_KEY))

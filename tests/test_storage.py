@@ -12,7 +12,7 @@ from fridayrank.storage.files import Files
 from fridayrank.storage.periods import PeriodTable
 from fridayrank.storage.scratch import materialize, run_tidily, shared_folder
 from fridayrank.storage.table import Table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, shuffled_rows
 
 SCHEMA = "id int, value string"
 
@@ -43,6 +43,18 @@ def test_a_merge_writes_only_the_changed_rows(spark, frame, tmp_path):
     assert_rows(table.read_around(changes), [(5, "new"), (6, "old"), (7, "new")])
 
 
+def test_rows_far_from_all_changes_are_read_without_a_shuffle(
+    spark, frame, tmp_path, many_partitions
+):
+    table = Table(spark, str(tmp_path), keys=["id"], cluster_by="id")
+    table.replace(frame([(n, "old") for n in range(100)], SCHEMA))
+    table.merge(frame([], SCHEMA))
+    assert table.read().count() == 100
+    table.merge(frame([(5, "new"), (7, "new")], SCHEMA))
+    assert_rows(table.read(), [(n, "new" if n in (5, 7) else "old") for n in range(100)])
+    assert max(shuffled_rows(table.read())) == 3
+
+
 def test_upserts_are_not_read_as_additions(spark, frame, tmp_path):
     table = Table(spark, str(tmp_path), keys=["id"])
     for rows in ([(1, "a"), (2, "a")], [(1, "b")], [(3, "c")]):

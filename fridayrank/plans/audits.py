@@ -12,6 +12,7 @@ from fridayrank.operators.indicators import TRAILING, sma
 from fridayrank.operators.joins import join_hot
 from fridayrank.operators.labels import (
     distinct_labels,
+    filter_eras_of,
     join_targets,
     known_labels,
     training_and_live_sets,
@@ -72,14 +73,15 @@ def coverage_counts(
 def era_sizes(spark: SparkSession, input_dir: str, *, panel_dir: str | None = None) -> DataFrame:
     """Show per label date how many rows survive each step, and whether the era is kept."""
     inputs = Inputs(spark, input_dir)
-    panel = common.feature_panel(inputs, panel_dir)
-    rows = join_targets(panel, distinct_labels(inputs.targets), "right")
+    panel = filter_eras_of(common.feature_panel(inputs, panel_dir), inputs.targets)
+    days = panel.select("ticker", "trade_date", is_complete(panel).alias("complete"))
+    rows = join_targets(days, distinct_labels(inputs.targets), "right")
     weekday = weekday_index(parse_yyyymmdd(F.col("friday_date")))
     sizes = rows.groupBy("friday_date").agg(
         weekday.alias("weekday_no"),
         F.count("*").alias("label_rows"),
         F.count("trade_date").alias("matched_rows"),
-        F.count_if(is_complete(rows)).alias("complete_rows"),
+        F.count_if(F.col("complete") & is_complete(rows)).alias("complete_rows"),
     )
     kept = (F.col("weekday_no") == FRIDAY) & (F.col("complete_rows") > ERA_THRESHOLD)
     return sizes.withColumn("kept", kept)

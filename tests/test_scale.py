@@ -20,7 +20,7 @@ from fridayrank.sources.schemas import SCHEMAS
 from fridayrank.sources.sinks import SNAPSHOT_SCHEMA
 from fridayrank.storage.files import TemporaryFolder
 from tests.compare import assert_matches_sql, assert_rows, shuffled_rows, values
-from tests.made_up import DAYS
+from tests.made_up import DAYS, write_tables
 
 
 def final_plan(df) -> str:
@@ -70,6 +70,16 @@ def test_the_price_job_stores_six_intermediate_tables(spark, awkward_dir, monkey
     assert folders.call_count == 6
 
 
+def test_era_sizes_shuffle_only_the_dates_that_have_labels(spark, awkward_dir, tmp_path):
+    panel = JOBS["price_feature_panel"](spark, awkward_dir, output_dir=str(tmp_path))
+    day, n_tickers = max(panel.groupBy("trade_date").count().collect())
+    ticker = panel.where(F.col("trade_date") == day).first().ticker
+    input_dir = write_tables(tmp_path / "in", targets=[(ticker, int(f"{day:%Y%m%d}"), "train", 1)])
+    sizes = JOBS["era_sizes"](spark, input_dir, panel_dir=f"{tmp_path}/feature_panel")
+    assert max(shuffled_rows(sizes)) == n_tickers
+    assert values(sizes, "matched_rows") == [1]
+
+
 def test_top_rows_are_picked_before_the_shuffle(spark, awkward_dir):
     plan = final_plan(extreme_picks(Inputs(spark, awkward_dir)["candidate_scores"], 10))
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == 2

@@ -10,6 +10,7 @@ from fridayrank.concurrency import side_by_side
 from fridayrank.models.boosting import DEFAULT_BOOSTING, Boosting, Cells, save_model, train_model
 from fridayrank.operators.features import friday_features, model_inputs, price_features
 from fridayrank.operators.labels import training_and_live_sets
+from fridayrank.operators.panel import select_split
 from fridayrank.operators.submission import blend_submissions, price_signal, project_submission
 from fridayrank.operators.symbols import map_trend_ticker, unknown_tickers
 from fridayrank.operators.trends import (
@@ -23,7 +24,7 @@ from fridayrank.plans import common, price_model
 from fridayrank.plans.features import panel_table, price_snapshot_export
 from fridayrank.plans.registry import job
 from fridayrank.plans.trend_ingest import collect_series, live_service, recorded_service
-from fridayrank.settings import DENIED_SEARCH_WORDS
+from fridayrank.settings import DENIED_SEARCH_WORDS, LIVE, VALIDATION
 from fridayrank.sources.inputs import Inputs
 from fridayrank.sources.kept_prices import Upkeep
 from fridayrank.sources.price_vendor import PriceSource
@@ -161,7 +162,9 @@ def price_trend_blend(
     """Blend the price and trend signals into one ranking, and write ``blend_submission.csv``."""
     inputs = Inputs(spark, input_dir)
     rows = price_model.model_rows(inputs, panel_dir, run_date)
-    price = price_signal(price_model.fit_and_predict(rows, boosting))
+    model = train_model(Cells.from_rows(rows), boosting)
+    submitted = select_split(rows, VALIDATION, LIVE)
+    price = price_signal(materialize(price_model.predict(model, submitted)))
     trend = project_submission(trend_signal(common.series_deviations(inputs, run_date)))
     blend = blend_submissions(price, trend)
     delivery.publish(blend, output_folder(spark, output_dir), "blend")

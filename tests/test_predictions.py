@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from fridayrank.models import boosting
-from fridayrank.plans import price_model, tuning
+from fridayrank.plans import price_model, submissions, tuning
 from fridayrank.settings import FEATURES
 
 BRIEF = boosting.Boosting(max_rounds=2, max_depth=2)
@@ -49,3 +49,11 @@ def test_vectors_made_from_arrays_give_the_pipelines_predictions(rows, model):
     predicted = boosting.predict_signal(model, rows)
     assert predicted.collect() == model.transform(rows).select(predicted.columns).collect()
     assert "struct(" not in plan(predicted)
+
+
+def test_the_blend_ranks_stored_predictions(spark, empty_dir, rows, monkeypatch):
+    rank = Mock(wraps=submissions.price_signal)
+    monkeypatch.setattr(submissions, "price_signal", rank)
+    monkeypatch.setattr(price_model, "model_rows", lambda *_: rows)
+    assert submissions.price_trend_blend(spark, empty_dir, boosting=BRIEF).count() == 40
+    assert "UDF" not in plan(rank.call_args.args[0])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fridayrank.frames import literal_frame
+from fridayrank.operators.ranking import with_position
 from fridayrank.operators.trends import BY_TOPIC
 from fridayrank.sources.search_service import ANSWER_SCHEMA
 from fridayrank.storage.files import Files
@@ -61,7 +62,7 @@ def ask_in_portions(
     """Ask for each topic of ``terms`` once, and keep the answers in the ``AnswerLog`` at ``path``.
 
     A topic for which an earlier run saved a success is not asked for again, while one that was
-    given up gets its attempts anew. A portion holds about ``topics_per_save`` whole topics, so
+    given up gets its attempts anew. A portion holds ``topics_per_save`` consecutive topics, and
     that number changes nothing about the answers. ``on_saved`` is called after each portion, and
     may raise to pause the download at a point where no answer is lost.
     """
@@ -70,9 +71,11 @@ def ask_in_portions(
     log, topics = AnswerLog(terms.sparkSession, path), terms.select(*BY_TOPIC).distinct()
     run = log.next_run()
     unsettled = topics.join(log.read().where("succeeded"), [*BY_TOPIC], "left_anti")
-    n_portions = max(math.ceil(unsettled.count() / topics_per_save), 1)
-    for portion, its_topics in materialize_parts(unsettled, F.xxhash64(*BY_TOPIC), n_portions):
-        log.save(ask(its_topics), run, portion)
+    placed = with_position(unsettled, BY_TOPIC)
+    n_portions = max(math.ceil(placed.count() / topics_per_save), 1)
+    portion_no = F.floor((F.col("position") - 1) / topics_per_save)
+    for portion, its_topics in materialize_parts(placed, portion_no, n_portions):
+        log.save(ask(its_topics.select(*BY_TOPIC)), run, portion)
         on_saved(portion + 1, n_portions)
     standing = log.read().where(F.col("succeeded") | (F.col("run") == run))
     return standing.select(ANSWER_SCHEMA.names).join(topics, [*BY_TOPIC], "left_semi")

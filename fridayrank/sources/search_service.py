@@ -81,7 +81,8 @@ def ingest_trends(
 
     def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from map(ask, batch["trend_topics"].to_pylist())
+            answers = map(ask, batch["trend_topics"].to_pylist())
+            yield from pa.Table.from_batches(answers, _ANSWER).combine_chunks().to_batches()
 
     topics = terms.select(*BY_TOPIC).distinct().repartition(throttle.concurrency, *BY_TOPIC)
     return topics.sortWithinPartitions(*BY_TOPIC).mapInArrow(download, ANSWER_SCHEMA)

@@ -233,6 +233,14 @@ def test_pauses_really_pass_and_bound_the_rate_over_all_portions(frame, calls, t
     assert min(later - earlier for earlier, later in pairwise(map(float, take()))) >= 0.05
 
 
+def test_a_portion_holds_consecutive_topics(spark, frame, tmp_path):
+    topics = [f"{n:02d}" for n in range(11)]
+    ask = live_service(lambda *_: [(WEEK, 1)], str(tmp_path), RUN_DATE, HASTY, 4)
+    assert ask(frame([("t", topic) for topic in topics], TERMS)).count() == 11
+    saved = spark.read.parquet(f"{tmp_path}/trend_answers/{RUN_DATE}")
+    assert values(saved, "portion", "trend_topics") == [n // 4 for n in range(11)]
+
+
 def test_a_throttle_that_would_never_ask_is_refused():
     with pytest.raises(ValueError, match="attempts"):
         Throttle(attempts=0)

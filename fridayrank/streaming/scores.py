@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fridayrank.operators.candidates import MODEL_SPLIT, candidate_era_scores
+from fridayrank.operators.labels import LABEL_KEY
 from fridayrank.sources.schemas import SCHEMAS
 from fridayrank.storage.periods import PeriodTable
 from fridayrank.storage.table import Table
@@ -38,7 +39,8 @@ class EraScores:
         )
 
     def update(self, batch: DataFrame) -> None:
-        touched = self.arrivals.read(self.arrivals.merge(batch))
+        # No row repeats by now, so the shuffle of the join can serve the groupings before it too.
+        touched = self.arrivals.read(self.arrivals.merge(batch)).repartition(*LABEL_KEY)
         predictions = touched.drop("data_type", "target")
         self.scores.merge(candidate_era_scores(predictions, targets=touched))
 

@@ -7,6 +7,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fridayrank.operators.edge_bins import edge_bins, values_in
+from fridayrank.operators.packs import is_packed
 from fridayrank.operators.ranking import with_position
 from fridayrank.settings import QUINTILES
 from fridayrank.storage.scratch import materialize
@@ -52,7 +54,11 @@ def quantile_cuts(
     """Per date, the arrays ``<col>_cuts``. A value's bucket is the number of cuts below it.
 
     Dates are counted first. Small ones are sorted as arrays and crowded ones across many tasks.
+    Of ``packs`` only the values near an edge are sorted, and the size limit applies to those.
     """
+    if is_packed(df, date):
+        placed = _packed_values_near_edges(df, cols, q, date, max_array_rows)
+        return _cuts_from_placed(placed, cols, q, date)
     sizes = df.groupBy(date).count()
     crowded = [row[date] for row in sizes.where(F.col("count") > max_array_rows).dropna().collect()]
     is_crowded = F.col(date).isin(crowded)
@@ -89,8 +95,10 @@ def _cuts_from_arrays(df: DataFrame, cols: Sequence[str], q: int, date: str) ->
 
 def _cuts_from_positions(df: DataFrame, cols: Sequence[str], q: int, date: str) -> DataFrame:
     values = df.select(date, F.posexplode(F.array(*cols)).alias("_column", "_value")).dropna()
-    placed = _values_near_edges(values, [date, "_column"], q)
+    return _cuts_from_placed(_values_near_edges(values, [date, "_column"], q), cols, q, date)
 
+
+def _cuts_from_placed(placed: DataFrame, cols: Sequence[str], q: int, date: str) -> DataFrame:
     def value_at(column: int, index: Column) -> Column:
         wanted = (F.col("_column") == column) & (F.col("_index") == index)
         return F.max(F.when(wanted, F.col("_value")))
@@ -127,6 +135,21 @@ def _values_near_edges(values: DataFrame, by: Sequence[str], q: int) -> DataFram
     return placed.withColumn("_index", before + F.col("position") - 1)
 
 
+def _packed_values_near_edges(
+    packs: DataFrame, cols: Sequence[str], q: int, date: str, max_rows: int
+) -> DataFrame:
+    """As ``_values_near_edges``. A bin of more than ``max_rows`` is ranked across many tasks."""
+    bins = edge_bins(packs, cols, q, date)
+    values = values_in(packs, cols, date, bins["_bin"].combine_chunks())
+    if (bins["_n"].to_numpy() > max_rows).any():
+        ranked = with_position(materialize(values), ["_value"], ["_bin"])
+    else:
+        in_bin = Window.partitionBy("_bin").orderBy("_value")
+        ranked = values.withColumn("position", F.row_number().over(in_bin))
+    placed = ranked.join(F.broadcast(packs.sparkSession.createDataFrame(bins)), "_bin")
+    return placed.withColumn("_index", F.col("_before") + F.col("position") - 1)
+
+
 def _edge_neighbours(size: Column, q: int) -> list[tuple[Column, Column]]:
     """For the edges 0 to ``q``, the indexes of the sorted values that each lies between."""
     last = size.cast("bigint") - 1

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fridayrank.operators.indicators import TRAILING, WHOLE_HISTORY
+from fridayrank.operators.packs import unpack_batches
 from fridayrank.settings import FEATURES, INDICATORS, MAX_LAG, QUINTILES, RSI_INTERVAL, SMA_WINDOW
 
 # Spark reads thousands of rows at a time, so a row must stay small however long a history is.
@@ -42,13 +43,13 @@ class _Cuts(NamedTuple):
 def indicator_stretches(prices: DataFrame, sma_mode: str = WHOLE_HISTORY) -> DataFrame:
     """The stretches of ``price``, ``rsi`` and ``sma_10``. Of a date's prices the highest counts.
 
-    Every row must have a ticker and a date, and a ticker's rows meet in one task.
+    Every row must have a ticker and a date, and a ticker's rows meet in one task. Packs will do.
     """
     if sma_mode not in (WHOLE_HISTORY, TRAILING):
         raise ValueError(f"mode must be {WHOLE_HISTORY!r} or {TRAILING!r}, not {sma_mode!r}")
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tickers(batches):
+        for rows in _whole_tickers(unpack_batches(batches)):
             yield _stretches(rows, sma_mode)
 
     # One number sorts far faster than a text and a date. Tickers that share it are parted later.
@@ -58,12 +59,10 @@ def indicator_stretches(prices: DataFrame, sma_mode: str = WHOLE_HISTORY) -> Dat
 
 
 def daily_indicators(stretches: DataFrame) -> DataFrame:
-    """The ``trade_date`` and the indicators of every ticker's day, once each."""
-    days = stretches.select(
-        "n_earlier", *INDICATORS, F.posexplode("trade_date").alias("place", "trade_date")
-    )
-    values = [F.get(name, F.col("place")).alias(name) for name in INDICATORS]
-    return days.where(F.col("place") >= F.col("n_earlier")).select("trade_date", *values)
+    """The ``trade_date`` and the indicators of every ticker's day, once each, as packs."""
+    first = F.col("n_earlier") + 1
+    names = ("trade_date", *INDICATORS)
+    return stretches.select(*[F.slice(name, first, DAYS_PER_STRETCH).alias(name) for name in names])
 
 
 def lagged_quintiles(stretches: DataFrame, cuts: DataFrame, is_wanted: Column) -> DataFrame:
@@ -73,8 +72,10 @@ def lagged_quintiles(stretches: DataFrame, cuts: DataFrame, is_wanted: Column) -
         for name in INDICATORS
         for edge in range(QUINTILES - 1)
     ]
-    # One row per calendar date, however many tickers there are.
-    calendar = cuts.select("*", *edges, is_wanted.alias("wanted")).toArrow().sort_by("trade_date")
+    # One row per calendar date, however many tickers there are. One without values has no cuts.
+    dates = stretches.select(F.explode("trade_date").alias("trade_date")).distinct()
+    dated = dates.join(cuts, "trade_date", "left")
+    calendar = dated.select("*", *edges, is_wanted.alias("wanted")).toArrow().sort_by("trade_date")
     days = calendar["trade_date"].cast(pa.int32()).to_numpy()
     wanted = calendar["wanted"].fill_null(False).to_numpy()
     cuts_of = {

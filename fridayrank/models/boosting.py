@@ -32,6 +32,10 @@ _SHIFTED = "_shifted_"
 # every level of every tree. Below this many, another task costs more than it saves.
 CELLS_PER_TASK = 25_000
 MIN_CURVE_ROUNDS = 10
+# The predictions of at most this many cells are broadcast, however many rows there are.
+MAX_SHARED_CELLS = 100_000
+# With fewer rows to a cell, looking predictions up costs more than it saves.
+MIN_ROWS_PER_SHARED_CELL = 8
 
 
 @dataclass(frozen=True)
@@ -104,6 +108,15 @@ class Cells:
         keys = [*self.features, "data_type"]
         return self._stored.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
+    def commonest(self) -> DataFrame | None:
+        """The distinct features of the heaviest cells, if rows share their features often."""
+        n_rows = sum(split.n_rows for split in self.splits.values())
+        if n_rows < MIN_ROWS_PER_SHARED_CELL * sum(split.n_cells for split in self.splits.values()):
+            return None
+        weights = self._stored.groupBy(*self.features).agg(F.sum("weight").alias("weight"))
+        shared = weights.where(F.col("weight") > 1).orderBy(F.desc("weight"), *self.features)
+        return shared.limit(MAX_SHARED_CELLS).select(self.features)
+
     def baseline_rmse(self, data_type: str) -> float:
         """A split's error when the mean train target is predicted for every row."""
         split = self.splits[data_type]
@@ -158,8 +171,18 @@ def last_improvement(curve: Sequence[float], tolerance: float) -> int:
     return max(number for number, (error, least) in errors if error**2 < least**2 * (1 - tolerance))
 
 
-def predict_signal(model: PipelineModel, df: DataFrame, output: str = "prediction") -> DataFrame:
-    """Add the model's unranked prediction to rows that have all its features."""
+def predict_signal(
+    model: PipelineModel, df: DataFrame, output: str = "prediction", *, cells: Cells | None = None
+) -> DataFrame:
+    """Add the model's unranked prediction to rows that have all its features.
+
+    Given the ``cells`` of its fit, the model runs once for each of the commonest, and then only for
+    the rows that are in none of those. That reads ``df`` twice.
+    """
+    if cells is not None and (common := cells.commonest()) is not None:
+        shared = df.join(F.broadcast(predict_signal(model, common, output)), cells.features)
+        others = df.join(F.broadcast(common), cells.features, "left_anti")
+        return shared.unionByName(predict_signal(model, others, output)).select(*df.columns, output)
     shift, assembler, trees = model.stages
     # The assembler would build each row's vector value by value, first sparse and then dense.
     values = F.array(*[F.col(name).cast("double") for name in assembler.getInputCols()])

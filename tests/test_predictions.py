@@ -57,3 +57,19 @@ def test_the_blend_ranks_stored_predictions(spark, empty_dir, rows, monkeypatch)
     monkeypatch.setattr(price_model, "model_rows", lambda *_: rows)
     assert submissions.price_trend_blend(spark, empty_dir, boosting=BRIEF).count() == 40
     assert "UDF" not in plan(rank.call_args.args[0])
+
+
+@pytest.mark.parametrize("max_cells", [0, 2, 100])
+def test_rows_of_common_cells_share_one_prediction(rows, model, monkeypatch, max_cells):
+    monkeypatch.setattr(boosting, "MAX_SHARED_CELLS", max_cells)
+    cells = boosting.Cells.from_rows(rows.union(rows))
+    assert cells.commonest().count() == min(max_cells, 5)
+    asked = rows.union(rows.withColumn(FEATURES[0], rows[FEATURES[1]]))
+    shared = boosting.predict_signal(model, asked, cells=cells)
+    assert sorted(shared.collect()) == sorted(boosting.predict_signal(model, asked).collect())
+    assert "BroadcastHashJoin" in plan(shared)
+
+
+def test_rows_that_seldom_share_features_go_straight_to_the_model(rows, model):
+    cells = boosting.Cells.from_rows(rows)
+    assert "Join" not in plan(boosting.predict_signal(model, rows, cells=cells))

@@ -77,10 +77,11 @@ def price_model_predictions(
     inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
     rows = model_rows(inputs, panel_dir, run_date)
     model = load_model(spark, model_path(folder))
-    if model is None and (fitted := train_model(Cells.from_rows(rows), boosting)):
+    cells = Cells.from_rows(rows) if model is None else None
+    if model is None and (fitted := train_model(cells, boosting)):
         save_model(spark, fitted, model_path(folder))
         model = load_model(spark, model_path(folder))
-    return Table(spark, f"{folder}/predictions").replace(predict(model, rows))
+    return Table(spark, f"{folder}/predictions").replace(predict(model, rows, cells=cells))
 
 
 @job
@@ -157,13 +158,25 @@ def price_trend_model(
     """
     inputs = Inputs(spark, input_dir)
     trend = trend_signal(common.series_deviations(inputs, run_date))
-    means = trend.groupBy(*LABEL_KEY).agg(F.avg("signal").alias("trend_signal"))
-    joined = join_large(common.labelled_features(inputs, panel_dir), means, LABEL_KEY, "left")
-    rows = materialize(joined.fillna(NEUTRAL_SIGNAL, "trend_signal"))
+    rows = with_trend_signal(common.labelled_features(inputs, panel_dir), trend)
     model = train_model(Cells.from_rows(rows, [*FEATURES, "trend_signal"]), boosting)
     return predict(model, select_split(rows, VALIDATION), keep=("trend_signal", "target"))
 
 
+def with_trend_signal(rows: DataFrame, trend: DataFrame) -> DataFrame:
+    """Add the mean ``trend_signal`` of each row's key. Both frames are read several times.
+
+    Labels go back years and signals twelve months, so rows of other dates skip the join.
+    """
+    day = F.col("friday_date")
+    first, last = trend.agg(F.min(day), F.max(day)).first()
+    is_covered = day.between(first, last).eqNullSafe(True)
+    means = trend.groupBy(*LABEL_KEY).agg(F.avg("signal").alias("trend_signal"))
+    covered = materialize(join_large(rows.where(is_covered), means, LABEL_KEY, "left"))
+    every_row = covered.unionByName(rows.where(~is_covered), allowMissingColumns=True)
+    return every_row.fillna(NEUTRAL_SIGNAL, "trend_signal")
+
+
 def model_path(folder: str) -> str:
     """Where an output folder keeps the price model."""
     return f"{folder}/price_model"
@@ -186,16 +199,20 @@ def fit_and_predict(rows: DataFrame, boosting: Boosting) -> DataFrame:
 
     The predictions are stored, since ranking reads its input twice.
     """
-    return materialize(predict(train_model(Cells.from_rows(rows), boosting), rows))
+    cells = Cells.from_rows(rows)
+    return materialize(predict(train_model(cells, boosting), rows, cells=cells))
 
 
 def predict(
-    model: PipelineModel | None, rows: DataFrame, keep: tuple[str, ...] = ("data_type", "target")
+    model: PipelineModel | None,
+    rows: DataFrame,
+    keep: tuple[str, ...] = ("data_type", "target"),
+    cells: Cells | None = None,
 ) -> DataFrame:
     """Each row's key, ``keep`` columns and ``prediction``. Without a model there are no rows."""
     if model is None:
         return rows.limit(0).select(*LABEL_KEY, *keep, F.lit(0.0).alias("prediction"))
-    return predict_signal(model, rows).select(*LABEL_KEY, *keep, "prediction")
+    return predict_signal(model, rows, cells=cells).select(*LABEL_KEY, *keep, "prediction")
 
 
 def prediction_histograms(predictions: DataFrame) -> DataFrame:

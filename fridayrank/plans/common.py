@@ -33,21 +33,22 @@ def all_prices(inputs: Inputs) -> DataFrame:
     return symbol_prices(inputs["prices_raw"])
 
 
-def snapshot(inputs: Inputs) -> DataFrame:
+def snapshot(inputs: Inputs, *, packed: bool = False) -> DataFrame:
     """The current prices of the eligible symbols, under canonical tickers."""
-    return price_snapshot(current_prices(inputs["prices_raw"]), inputs.universe, inputs.ticker_map)
+    current = current_prices(inputs["prices_raw"], packed=packed)
+    return price_snapshot(current, inputs.universe, inputs.ticker_map)
 
 
 def feature_panel(inputs: Inputs, panel_dir: str | None = None) -> DataFrame:
     """The daily feature panel: the table at ``panel_dir``, or else built from the price log."""
     if panel_dir:
         return Table(inputs.spark, panel_dir).read()
-    return price_features(snapshot(inputs), inputs.ticker_map)
+    return price_features(snapshot(inputs, packed=True), inputs.ticker_map)
 
 
 def trailing_panel(inputs: Inputs) -> DataFrame:
     """The daily feature panel with a true moving average."""
-    return price_features(snapshot(inputs), inputs.ticker_map, TRAILING)
+    return price_features(snapshot(inputs, packed=True), inputs.ticker_map, TRAILING)
 
 
 def training_rows(inputs: Inputs, panel_dir: str | None = None) -> DataFrame:
@@ -59,7 +60,7 @@ def fridays(inputs: Inputs, panel_dir: str | None = None) -> DataFrame:
     """The ``model_inputs`` of the panel at ``panel_dir``, or else of the price log."""
     if panel_dir:
         return model_inputs(feature_panel(inputs, panel_dir))
-    return friday_features(snapshot(inputs), inputs.ticker_map)
+    return friday_features(snapshot(inputs, packed=True), inputs.ticker_map)
 
 
 def labelled_features(inputs: Inputs, panel_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from fridayrank.concurrency import side_by_side
@@ -57,7 +58,7 @@ def price_signal_submission(
     """
     inputs, folder = Inputs(spark, input_dir), output_folder(spark, output_dir)
     download = {"price_source": price_source, "keep_prices": keep_prices, "run_date": run_date}
-    prices = price_snapshot_export(spark, input_dir, output_dir=folder, **download)
+    prices = price_snapshot_export(spark, input_dir, output_dir=folder, packed=True, **download)
     if keep_panel:
         panel = panel_table(spark, folder).replace(price_features(prices, inputs.ticker_map))
         fridays = model_inputs(panel)
@@ -69,12 +70,16 @@ def price_signal_submission(
     def report(name: str, table: DataFrame) -> None:
         Table(spark, f"{folder}/{name}").replace(table)
 
-    model, _ = side_by_side(
+    def fit() -> tuple[Cells, PipelineModel | None]:
+        cells = Cells.from_rows(rows)
+        return cells, train_model(cells, boosting)
+
+    (cells, model), _ = side_by_side(
         spark,
-        lambda: train_model(Cells.from_rows(rows), boosting),
+        fit,
         lambda: report("stage_counts", common.stage_counts(inputs, prices, training, live)),
     )
-    predictions = materialize(price_model.predict(model, rows))
+    predictions = materialize(price_model.predict(model, rows, cells=cells))
     steps = [
         partial(price_signal, predictions),
         lambda: report("price_metrics", price_model.evaluate(predictions, folder)),

@@ -67,7 +67,7 @@ def test_rows_of_common_cells_share_one_prediction(rows, model, monkeypatch, max
     asked = rows.union(rows.withColumn(FEATURES[0], rows[FEATURES[1]]))
     shared = boosting.predict_signal(model, asked, cells=cells)
     assert sorted(shared.collect()) == sorted(boosting.predict_signal(model, asked).collect())
-    assert "BroadcastHashJoin" in plan(shared)
+    assert ("BroadcastHashJoin" in plan(shared)) == (max_cells > 0)
 
 
 def test_rows_that_seldom_share_features_go_straight_to_the_model(rows, model):
